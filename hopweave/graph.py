@@ -94,7 +94,7 @@ class SimpleGraph:
         )
 
     def adjacency(self) -> Adjacency:
-        """The arcs, laid out for an iterative algorithm."""
+        """The arcs, ready for an iterative algorithm."""
         return Adjacency(self.arcs, self.hubs)
 
 
@@ -193,25 +193,26 @@ class Graph:
         return SimpleGraph.from_edges(self.edges)
 
     def adjacency(self, direction: Direction = "either") -> Adjacency:
-        """The distinct arcs between different vertices, laid out for an iterative algorithm."""
+        """The distinct arcs between different vertices, ready for an iterative algorithm."""
         if direction == "either":
-            return Adjacency(oriented(links_of(self.edges), direction, ("a", "b")), self.hubs)
+            return self.simple.adjacency()
         arcs = oriented(self.edges.selectExpr("src", "dst").where("src <> dst"), direction)
-        return Adjacency(arcs.distinct(), self.hubs)
+        return Adjacency(materialize(arcs.distinct()))
 
     def two_way_adjacency(self) -> Adjacency:
         """One layout for runs in all directions: each link gives an arc both ways.
 
         An arc is ``forward`` if an edge runs along it and ``backward`` if one runs against it.
         """
-        links = links_of(self.edges, "bool_or(src < dst) AS up", "bool_or(src > dst) AS down")
-        arcs = oriented(links, "either", ("a", "b")).selectExpr(
+        flags = "bool_or(src < dst) AS up", "bool_or(src > dst) AS down"
+        simple = SimpleGraph.from_edges(self.edges, *flags)
+        arcs = simple.arcs.selectExpr(
             "src",
             "dst",
             "if(src < dst, up, down) AS forward",
             "if(src < dst, down, up) AS backward",
         )
-        return Adjacency(arcs, self.hubs)
+        return Adjacency(arcs, simple.hubs)
 
     def map_vertices(self, **attributes: Expression) -> Self:
         """Add or replace vertex attributes with expressions over ``id`` and the present ones."""

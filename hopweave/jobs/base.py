@@ -37,7 +37,7 @@ class Stopwatch:
 
 
 def publish_result(
-    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **figures: str
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), /, **figures: str
 ) -> JobResult:
     """Publish ``rows`` and report the SQL aggregates ``figures``, taken during the write."""
     observed, observation = observe(rows, **figures)

@@ -1,12 +1,9 @@
 """Breadth-first search jobs."""
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from hopweave.graph import Graph
 from hopweave.jobs.base import JobResult, Stopwatch, publish_result
 from hopweave.operators import traversal
-from hopweave.operators.degrees import neighbor_counts
 from hopweave.sources.edge_list import EdgeList
 from hopweave.sources.tables import SEARCH_ROOTS, GraphTables, read_table
 
@@ -48,16 +45,11 @@ def resumable_search(
 ) -> JobResult:
     """Search from the best-connected vertex, saving progress so that a rerun continues it.
 
-    With ``stop_at`` the run ends once distances up to that level are known.
+    With ``stop_at`` the run ends once distances up to that level are known. Progress is kept in
+    ``output/progress``, and the distances so far go to ``output/distances``.
     """
-    return continue_search(source.load(spark), output, stop_at)
-
-
-def continue_search(graph: Graph, output: str, stop_at: int | None = None) -> JobResult:
-    """:func:`resumable_search` on a graph that is loaded already."""
-    hub = neighbor_counts(graph).orderBy(F.desc("degree"), "id").limit(1)
-    reached = traversal.resumable_search(graph, hub, output, stop_at)
-    return JobResult(graph.ids.join(reached, "id", "left"))
+    distances = traversal.search_from_hub(source.load(spark), f"{output}/progress", stop_at)
+    return publish_result(distances, f"{output}/distances", reached="count(dist)", depth="max(dist)")
 
 
 def distance_index(spark: SparkSession, tables: GraphTables, roots: str, output: str) -> JobResult:

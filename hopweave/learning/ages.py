@@ -1,5 +1,6 @@
 """Infer a person's age from the ages of their neighbours."""
 
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
@@ -14,28 +15,35 @@ YOUNGEST, OLDEST = 1, 120
 PLAUSIBLE_AGE = f"if(age BETWEEN {YOUNGEST} AND {OLDEST}, age, NULL)"
 
 # Summaries of the neighbours' known ages. A median keeps one counter per age, however big the hub.
-_FEATURES = {"informed": "1", "mean_age": "avg(known_age)", "median_age": "median(known_age)"}
+_FEATURES = {"informed": "count({}) > 0", "mean_age": "avg({})", "median_age": "median({})"}
 
 
 def infer_ages(graph: Graph, held_out_percent: int = 20, seed: int = 0) -> DataFrame:
     """Per listed person: ``known_age`` (null if implausible), ``predicted_age`` and ``held_out``.
 
-    A linear model is trained on the people with a known age who are not held out. A person's own
-    age never describes them, not even through a self-loop.
+    A linear model is trained without the ages of the held-out people, neither as labels nor as
+    features. A person's own age never describes them, not even through a self-loop.
     """
-    people = graph.listed.selectExpr("id", f"{PLAUSIBLE_AGE} AS known_age")
-    senders = people.where("known_age IS NOT NULL").toDF("src", "known_age")
+    people = graph.listed.selectExpr(
+        "id",
+        f"{PLAUSIBLE_AGE} AS known_age",
+        f"pmod(xxhash64({seed}, id), 100) < {held_out_percent} AS held_out",
+    )
+    senders = people.where("known_age IS NOT NULL").withColumnRenamed("id", "src")
     arcs = oriented(links_of(graph.edges), "either", ("a", "b"))
+    summaries = {
+        f"{prefix}{name}": summary.format(ages)
+        for prefix, ages in (("", "known_age"), ("training_", "if(held_out, NULL, known_age)"))
+        for name, summary in _FEATURES.items()
+    }
     heard = (
         lookup(arcs, senders, "src", "inner", hot=graph.hubs)
         .groupBy(F.expr("dst AS id"))
-        .agg(*exprs(*(f"double({value}) AS {name}" for name, value in _FEATURES.items())))
+        .agg(*exprs(*(f"double({summary}) AS {name}" for name, summary in summaries.items())))
     )
     trains = "known_age IS NOT NULL AND NOT held_out"
     described = Checkpoint(
-        people.join(heard, "id", "left")
-        .fillna(0, list(_FEATURES))
-        .selectExpr("*", f"pmod(xxhash64({seed}, id), 100) < {held_out_percent} AS held_out"),
+        people.join(heard, "id", "left").fillna(0, list(summaries)),
         youngest=f"min(if({trains}, known_age, NULL))",
         oldest=f"max(if({trains}, known_age, NULL))",
     )
@@ -44,8 +52,10 @@ def infer_ages(graph: Graph, held_out_percent: int = 20, seed: int = 0) -> DataF
         predicted = described.rows.withColumn("prediction", F.lit(float(only_guess)))
     else:
         assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-        examples = assembler.transform(described.rows)
+        examples = described.rows.where(trains).selectExpr(
+            "known_age", *(f"training_{name} AS {name}" for name in _FEATURES)
+        )
         regression = GeneralizedLinearRegression(labelCol="known_age", regParam=1e-3)
-        predicted = regression.fit(examples.where(trains)).transform(examples)
+        predicted = Pipeline(stages=[assembler, regression]).fit(examples).transform(described.rows)
     bounded = f"least(greatest(prediction, {YOUNGEST}), {OLDEST}) AS predicted_age"
     return predicted.selectExpr("id", "known_age", bounded, "held_out")

@@ -29,8 +29,8 @@ def pagerank(graph: Graph, iterations: int = 20, damping: float = 0.85) -> DataF
     saved = Checkpoint(start, vertices="count(*)", stranded="count_if(out_degree = 0)")
     vertices, stranded = saved.metrics["vertices"], [saved.metrics["stranded"]]
     stored = [(saved.rows, {0: "term0"})]
-    arcs = graph.edges.groupBy("src", "dst").agg(F.expr("count(*) AS copies"))
-    with Adjacency(arcs, HotKeys(graph.edges, "src")) as adjacency:
+    arcs = materialize(graph.edges.groupBy("src", "dst").agg(F.expr("count(*) AS copies")))
+    with Adjacency(arcs, HotKeys(arcs, "src")) as adjacency:
         state = saved.rows
         for stride in strides(iterations):
             names = {k + 1: f"term{k + 1 - stride.start}" for k in stride}
@@ -86,7 +86,7 @@ def betweenness(graph: Graph, roots: DataFrame) -> DataFrame:
         step = superstep(adjacency, pass_back, [*waiting.columns, "turn"], ["root"])
         count_down = {"turn": F.expr("turn - 1"), "active": F.expr("turn = 1")}
         done = waiting
-        for stride in strides(depth - 1):
+        for stride in strides(depth - 1, length=None if adjacency.is_small else 1):
             deepest, nearest = depth - stride.start, depth - stride.stop
             state = (
                 done.where(f"dist = {deepest}")

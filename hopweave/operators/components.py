@@ -110,11 +110,10 @@ def changed_labels(labels: DataFrame, new_edges: DataFrame) -> DataFrame:
 
 def _contract(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
     """One pass: a row per vertex and label ``seen`` for it, with the ``label`` that it keeps."""
-    links = edges.selectExpr("least(src, dst) AS a", "greatest(src, dst) AS b", *scope).distinct()
-    hubs = HotKeys(edges, "src", "dst")
+    links = _from_quiet_ends(edges, scope, deduplicate=seed > 0)
     vertex = f"OVER (PARTITION BY {', '.join(['id', *scope])} ORDER BY label)"
     return (
-        links.repartition(*exprs("a", *scope, hubs.one_slice("a", ["b"])))
+        links.repartition(*exprs("a", *scope))
         # Sorting keeps a vertex's links in one chunk and makes a retried task repeat its labels.
         .sortWithinPartitions(*exprs(*scope, "a", "b"))
         .mapInArrow(partial(label_chunks, seed=seed), links.toDF("id", "label", *scope).schema)
@@ -126,3 +125,18 @@ def _contract(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
             f"row_number() {vertex} = 1 AS is_first",
         )
     )
+
+
+def _from_quiet_ends(edges: DataFrame, scope: Sequence[str], deduplicate: bool) -> DataFrame:
+    """The edges as ``(a, b)``, turned so that no value of ``a`` has many rows.
+
+    An edge at a hub is filed under its other end. Edges between two hubs, which include every
+    edge with very many copies, are few once their repeats are gone. Other repeats do no harm and
+    are worth a shuffle only in the contracted graphs, which consist mostly of them.
+    """
+    hubs = HotKeys(edges, "src", "dst")
+    turn = f"{hubs.contain('src')} OR (src > dst AND NOT {hubs.contain('dst')})"
+    links = edges.selectExpr(f"if({turn}, dst, src) AS a", f"if({turn}, src, dst) AS b", *scope)
+    if deduplicate:
+        return links.distinct()
+    return links.where(f"NOT {hubs.contain('a')}").union(links.where(hubs.contain("a")).distinct())

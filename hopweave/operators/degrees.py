@@ -36,7 +36,7 @@ def with_degrees(graph: Graph) -> DataFrame:
 
 def neighbor_counts(graph: Graph) -> DataFrame:
     """Every vertex's ``id`` and ``degree``, the number of other vertices joined to it."""
-    return graph.ids.join(graph.simple.degrees, "id", "left").fillna(0, ["degree"])
+    return graph.ids.join(graph.simple.count_degrees(), "id", "left").fillna(0, ["degree"])
 
 
 def degree_distribution(graph: Graph) -> DataFrame:

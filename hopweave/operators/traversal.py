@@ -5,6 +5,7 @@ Unreached vertices have null distances, and every search ends by itself.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +16,16 @@ from hopweave.graph import (
     FOLLOWS_DIRECTION,
     Direction,
     Graph,
+    SimpleGraph,
     in_directions,
-    links_of,
-    oriented,
 )
 from hopweave.operators.components import component_sizes
+from hopweave.operators.degrees import neighbor_counts
 from hopweave.operators.pregel import Merge, VertexProgram, pregel, superstep
 from hopweave.plans.adjacency import Adjacency
 from hopweave.plans.checkpoints import Checkpoint, materialize
-from hopweave.plans.iteration import Step, advance, converge, repeat, strides, union_all
+from hopweave.plans.frontier import LevelSearch
+from hopweave.plans.iteration import Step
 from hopweave.plans.ranking import running_sums
 from hopweave.plans.skew import lookup
 from hopweave.sources.versioned import VersionedTable
@@ -44,28 +46,34 @@ def search(
     Each value of the ``scope`` columns of ``roots`` is a search of its own. ``carry`` names further
     columns of ``roots`` that travel with the search: for each, what a vertex passes on and how a
     newly reached vertex merges what its predecessors pass.
+    """
+    make_step = partial(_search_step, scope=scope, carry=carry)
+    return LevelSearch(make_step, single_visit=not scope).run(adjacency, roots, max_hops)
+
 
-    A link spans at most two adjacent levels, so older levels leave the working set at each
-    checkpoint: a step's shuffle grows with the frontier, not with everything visited.
+def search_from_each(
+    adjacency: Adjacency, roots: DataFrame, max_hops: int | None = None
+) -> DataFrame:
+    """Search from each of the distinct ``roots``: ``root``, ``id`` and ``dist`` where reached.
+
+    Searches run in batches of 64, one bit of a mask each, so a message serves all the searches
+    of a batch that cross an arc at the same time (Then and others, 2014).
     """
-    state = roots.selectExpr("*", "0L AS dist", "true AS active")
-    step = _search_step(adjacency, scope, carry or {})
-    settled = []
-    for stride in strides(max_hops):
-        saved = advance(state, step, len(stride))
-        state = saved.rows
-        if not saved.metrics["active"] or stride.stop == max_hops:
-            break
-        settled.append(state.where(f"dist < {stride.stop - 1}"))
-        state = state.where(f"dist >= {stride.stop - 1}")
-    return union_all([*settled, state]).drop("active")
+    numbered = roots.selectExpr("id AS root", "monotonically_increasing_id() AS n")
+    bits = materialize(
+        numbered.selectExpr("root", "n DIV 64 AS batch", "shiftleft(1L, int(n % 64)) AS bit")
+    )
+    masks = LevelSearch(_masked_step).run(adjacency, bits.toDF("id", "batch", "mask"), max_hops)
+    decoded = lookup(masks, bits, "batch", "inner").where("mask & bit <> 0")
+    return decoded.selectExpr("root", "id", "dist")
 
 
 def directed_search(graph: Graph, roots: DataFrame, directions: Sequence[Direction]) -> DataFrame:
     """Search in several directions at once: ``id``, ``direction`` and ``dist`` where reached."""
-    state = in_directions(roots.selectExpr("id", "0L AS dist", "true AS active"), directions)
+    make_step = partial(_search_step, scope=["direction"], usable=FOLLOWS_DIRECTION)
+    start = in_directions(roots.selectExpr("id"), directions)
     with graph.two_way_adjacency() as adjacency:
-        return converge(state, _search_step(adjacency, ["direction"], {}, FOLLOWS_DIRECTION))
+        return LevelSearch(make_step, undirected=False).run(adjacency, start)
 
 
 def choose_root(graph: Graph, root: int | None = None) -> DataFrame:
@@ -147,10 +155,8 @@ def nearest_root(graph: Graph, roots: DataFrame) -> DataFrame:
 
 def distances_from_each(graph: Graph, roots: DataFrame, max_hops: int | None = None) -> DataFrame:
     """``root``, ``id`` and ``dist`` for every root that is a vertex and all that it reaches."""
-    start = known_roots(graph, roots).selectExpr("id", "id AS root")
     with graph.adjacency() as adjacency:
-        reached = search(adjacency, start, scope=["root"], max_hops=max_hops)
-    return reached.selectExpr("root", "id", "dist")
+        return search_from_each(adjacency, known_roots(graph, roots), max_hops)
 
 
 def component_roots(graph: Graph) -> DataFrame:
@@ -199,24 +205,28 @@ def resumable_search(
     """
     progress = VersionedTable(graph.spark, folder, "id bigint, dist bigint")
     progress.add(roots.selectExpr("id", "0L AS dist"), version=0)
-    with graph.adjacency() as adjacency:
-        step = _search_step(adjacency, (), {})
-        for stride in strides(stop_at, start=progress.version):
-            recent = progress.read().where(f"dist >= {stride.start - 1}")
-            state = recent.selectExpr("*", f"dist = {stride.start} AS active")
-            if state.where("active").isEmpty():
-                break
-            found = repeat(state, step, len(stride)).where(f"dist > {stride.start}")
-            progress.add(found.drop("active"), version=stride.stop)
+    level = progress.version
+    frontier, behind = (progress.read().where(f"dist = {dist}") for dist in (level, level - 1))
+    if not frontier.isEmpty():
+        with graph.adjacency() as adjacency:
+            rest = LevelSearch(_search_step, single_visit=True)
+            for reached, found in rest.levels(adjacency, frontier, behind, level, stop_at):
+                progress.add(found, version=reached)
     return progress.read()
 
 
+def search_from_hub(graph: Graph, folder: str, stop_at: int | None = None) -> DataFrame:
+    """Every vertex's ``dist`` by a :func:`resumable_search` from the one with most neighbours."""
+    hub = neighbor_counts(graph).orderBy(F.desc("degree"), "id").limit(1)
+    return graph.ids.join(resumable_search(graph, hub, folder, stop_at), "id", "left")
+
+
 def cheapest_paths(graph: Graph, root: int | None = None, cost: str = "attr") -> DataFrame:
     """Every vertex's least total ``cost`` from the root and the fewest ``hops`` at that cost.
 
     Edges can be crossed either way; those whose integer ``cost`` is null or negative cannot.
     """
-    links = links_of(graph.edges.where(f"{cost} >= 0"), f"min({cost}) AS toll")
+    priced = SimpleGraph.from_edges(graph.edges.where(f"{cost} >= 0"), f"min({cost}) AS toll")
     program = VertexProgram(
         send={"offer": "struct(best.cost + toll AS cost, best.hops + 1 AS hops)"},
         merge={"offer": F.min},
@@ -224,7 +234,7 @@ def cheapest_paths(graph: Graph, root: int | None = None, cost: str = "attr") ->
         stay_active="best IS NULL OR offer < best",
     )
     start = choose_root(graph, root).selectExpr("id", "struct(0L AS cost, 0L AS hops) AS best")
-    with Adjacency(oriented(links, "either", ("a", "b")), graph.hubs) as adjacency:
+    with priced.adjacency() as adjacency:
         reached = pregel(adjacency, start, program)
     return graph.ids.join(reached.selectExpr("id", "best.*"), "id", "left")
 
@@ -240,13 +250,38 @@ def ego_subgraphs(graph: Graph, roots: DataFrame, hops: int = 2) -> DataFrame:
 
 
 def _search_step(
-    adjacency: Adjacency, scope: Sequence[str], carry: Carried, usable: str = "true"
+    adjacency: Adjacency,
+    scope: Sequence[str] = (),
+    carry: Carried | None = None,
+    usable: str = "true",
 ) -> Step:
-    passed = {"dist": (f"if({usable}, dist + 1, NULL)", F.min), **carry}
+    passed = {"dist": (f"if({usable}, dist + 1, NULL)", F.min), **(carry or {})}
     program = VertexProgram(
         send={f"new_{name}": value for name, (value, _) in passed.items()},
         merge={f"new_{name}": merge for name, (_, merge) in passed.items()},
         update={name: f"if(dist IS NULL, new_{name}, {name})" for name in passed},
         stay_active="dist IS NULL",
     )
-    return superstep(adjacency, program, [*carry, "dist"], scope)
+    return superstep(adjacency, program, list(passed), scope)
+
+
+def _masked_step(adjacency: Adjacency) -> Step:
+    """A level for rows ``(id, batch, dist, mask)``: the searches that arrive at that distance."""
+    moved = exprs(
+        "coalesce(dst, id) AS id",
+        "batch",
+        "if(dst IS NULL, dist, dist + 1) AS dist",
+        "dst IS NOT NULL AS active",
+        "mask",
+    )
+    keys = exprs("id", "batch", "dist", "active")
+    earlier = "PARTITION BY id, batch ORDER BY dist ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    merged, first_time = exprs(
+        "bit_or(mask) AS mask", f"mask & ~nvl(bit_or(mask) OVER ({earlier}), 0) AS mask"
+    )
+
+    def step(state: DataFrame) -> DataFrame:
+        arrivals = adjacency.gather(adjacency.scatter(state).select(*moved))
+        return arrivals.groupBy(*keys).agg(merged).select(*keys, first_time).where("mask <> 0")
+
+    return step

@@ -1,4 +1,4 @@
-"""Arcs laid out once, so that an iterative algorithm never shuffles them again."""
+"""Join vertex state to arcs again and again, without shuffling the arcs more than once."""
 
 from functools import cached_property
 from typing import Self
@@ -6,19 +6,25 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hopweave import jvm
 from hopweave.functions.columns import exprs
-from hopweave.plans.skew import HotKeys
+from hopweave.plans.checkpoints import materialize
+from hopweave.plans.skew import HotKeys, is_broadcast, lookup_ends
+
+# A loop rebuilds a broadcast for each of its queries, which pays only well below the usual limit.
+_SMALL_BYTES = 4 * 2**20
 
 
 class Adjacency:
-    """Arcs ``(src, dst, ...)``, cached in partitions sorted by ``src``.
+    """Arcs ``(src, dst, ...)`` for an iterative algorithm; they should come from a stored table.
 
-    Vertex state that was just grouped by ``id`` is already partitioned like the arcs, so a
-    superstep costs one shuffle, that of its messages. A hub's arcs are sliced over all
-    partitions; only graphs with hubs pay a second shuffle to copy the state to the slices.
+    The join follows the measured sizes. Few arcs are broadcast, and so are few senders. When both
+    sides are large, the arcs are cached in partitions sorted by ``src``. State that was just
+    grouped by ``id`` is partitioned alike, so a superstep then costs one shuffle, that of its
+    messages. A hub's arcs are sliced over all partitions; only graphs with hubs pay a second
+    shuffle, which copies the state to the slices.
 
-    Use it as a context manager: the cache is filled on first use and released on exit. A lost
-    partition is rebuilt from ``arcs``.
+    Use it as a context manager to release the cache. A lost partition is rebuilt from ``arcs``.
     """
 
     def __init__(self, arcs: DataFrame, hubs: HotKeys | None = None):
@@ -34,15 +40,28 @@ class Adjacency:
             self._cached.unpersist(blocking=False)
             self._cached = None
 
+    @cached_property
+    def is_small(self) -> bool:
+        """Whether the arcs are few enough to be broadcast."""
+        limit = min(_SMALL_BYTES, jvm.broadcast_limit(self._arcs.sparkSession))
+        return jvm.estimated_bytes(self._arcs) <= limit
+
     def scatter(self, state: DataFrame) -> DataFrame:
         """Pair the vertices of ``state (id, active, ...)`` with their arcs.
 
         An active vertex gets a row per arc. Every vertex also keeps at least one row with a null
-        ``dst``, which carries its own state through the shuffle that delivers the messages. The
-        state is thus read once per superstep, and plans grow linearly when supersteps are chained.
+        ``dst``, which carries its own state through the shuffle that delivers the messages. A
+        computed state is read only once, so plans grow linearly when supersteps are chained.
         """
+        if self.is_small:
+            arcs = F.broadcast(self._arcs)
+        elif is_broadcast(senders := state.where("active")):
+            sent = self._arcs.join(F.broadcast(senders), F.expr("id = src"))
+            return sent.unionByName(state, allowMissingColumns=True)
+        else:
+            arcs = self._partitioned()
         slots, condition = self._join_parts
-        return state.select(*slots).join(self._layout(), condition, "left")
+        return state.select(*slots).join(arcs, condition, "left")
 
     def gather(self, messages: DataFrame) -> DataFrame:
         """Prepare ``messages (id, ...)`` for groupings by ``id`` and further columns.
@@ -52,20 +71,30 @@ class Adjacency:
         """
         return messages if self._hubs else messages.repartition(F.expr("id"))
 
-    def _layout(self) -> DataFrame:
+    def without(self, finished: DataFrame) -> "Adjacency":
+        """A new, stored adjacency that lacks the arcs from and to the ids in ``finished``."""
+        left = lookup_ends(self._arcs, finished.selectExpr("id"), "left_anti", hot=self._hubs)
+        return Adjacency(materialize(left))
+
+    @cached_property
+    def _is_sliced(self) -> bool:
+        return not self.is_small and bool(self._hubs)
+
+    def _partitioned(self) -> DataFrame:
         if self._cached is None:
             arcs, keys = self._arcs, ["src"]
-            if self._hubs:
+            if self._is_sliced:
                 arcs = arcs.selectExpr("*", f"{self._hubs.one_slice('src', ['dst'])} AS _slice")
                 keys.append("_slice")
             self._cached = arcs.repartition(*keys).sortWithinPartitions(*keys).persist()
-            # Plans can rely on the cache's partitioning and size only once it is filled.
-            self._cached.write.format("noop").mode("append").save()
-        return self._cached
+            # Plans can rely on the cache's partitioning only once it is filled.
+            self._cached.count()
+        return self._cached.hint("merge")
 
     @cached_property
     def _join_parts(self) -> tuple[list[Column], Column]:
-        sending = f"concat(array(-1), {self._hubs.all_slices('id')})"
-        slots = exprs("*", f"explode(if(active, {sending}, array(-1))) AS _slot")
-        matches = "_slot = _slice" if self._hubs else "_slot >= 0"
+        """Columns that give a state row a slot per slice plus slot -1, and the join condition."""
+        slices = self._hubs.all_slices("id") if self._is_sliced else "array(0)"
+        slots = exprs("*", f"explode(if(active, concat(array(-1), {slices}), array(-1))) AS _slot")
+        matches = "_slot = _slice" if self._is_sliced else "_slot >= 0"
         return slots, F.expr(f"id = src AND {matches}")

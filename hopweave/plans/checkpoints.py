@@ -26,7 +26,7 @@ class Checkpoint:
     learns whether it is finished without reading its result a second time.
     """
 
-    def __init__(self, rows: DataFrame, **metrics: str):
+    def __init__(self, rows: DataFrame, /, **metrics: str):
         self._spark = rows.sparkSession
         self._path = scratch_path(self._spark, "table")
         observed, observation = observe(rows, **metrics) if metrics else (rows, None)
@@ -44,7 +44,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Checkpoint(rows).rows
 
 
-def observe(rows: DataFrame, **metrics: str) -> tuple[DataFrame, Observation]:
+def observe(rows: DataFrame, /, **metrics: str) -> tuple[DataFrame, Observation]:
     """Attach named aggregates that the next action on the returned rows evaluates in passing."""
     observation = Observation()
     named = exprs(*(f"{metric} AS {name}" for name, metric in metrics.items()))

@@ -14,10 +14,10 @@ Step = Callable[[DataFrame], DataFrame]
 STEPS_PER_CHECKPOINT = 5
 
 
-def strides(limit: int | None = None, start: int = 0) -> Iterator[range]:
+def strides(limit: int | None = None, start: int = 0, length: int | None = None) -> Iterator[range]:
     """The step numbers from ``start`` up to ``limit``, in the groups that run as one query."""
     while limit is None or start < limit:
-        stop = start + STEPS_PER_CHECKPOINT
+        stop = start + (length or STEPS_PER_CHECKPOINT)
         yield range(start, stop if limit is None else min(stop, limit))
         start = stop
 

@@ -96,8 +96,8 @@ def bfs_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A search from the best-connected peer that stops at two hops, then resumes and finishes."""
     data = Dataset(spark, data_dir)
     graph, progress = data.peer_graph(), data.output()
-    search.continue_search(graph, progress, stop_at=2)
-    return search.continue_search(graph, progress).rows
+    traversal.search_from_hub(graph, progress, stop_at=2)
+    return traversal.search_from_hub(graph, progress)
 
 
 BFS_RESUME_AFTER_STOP_SQL = f"""{ON_PEERS},
