@@ -118,7 +118,6 @@ def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
 def _bind(target: Callable, options: dict[str, Any]) -> dict[str, Any]:
     bound = {}
     for parameter in _parameters(target):
-        kind = parameter.annotation
-        is_group = is_dataclass(kind)
-        bound[parameter.name] = kind(**_bind(kind, options)) if is_group else options[parameter.name]
+        name, kind = parameter.name, parameter.annotation
+        bound[name] = kind(**_bind(kind, options)) if is_dataclass(kind) else options[name]
     return bound

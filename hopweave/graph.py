@@ -17,26 +17,21 @@ from hopweave.schema import EDGE_COLUMNS, VERTEX_COLUMNS, require_columns
 Direction = Literal["out", "in", "either"]
 DIRECTIONS: tuple[Direction, ...] = ("out", "in", "either")
 
-# Whether state with a ``direction`` column may cross an arc of ``Graph.two_way_adjacency``.
-FOLLOWS_DIRECTION = "CASE direction WHEN 'out' THEN forward WHEN 'in' THEN backward ELSE true END"
-
 
 def oriented(edges: DataFrame, direction: Direction, ends=("src", "dst")) -> DataFrame:
     """The arcs ``(src, dst, ...)`` that follow edges forwards, backwards or both ways."""
-    if direction not in DIRECTIONS:
-        raise ValueError(f"direction must be one of {DIRECTIONS}, not {direction!r}")
     tail, head = ends
     forward, backward = [f"{tail} AS src", f"{head} AS dst"], [f"{head} AS src", f"{tail} AS dst"]
     both = [f"stack(2, {tail}, {head}, {head}, {tail}) AS (src, dst)"]
     others = [quoted(name) for name in edges.columns if name not in ends]
-    return edges.selectExpr(*{"out": forward, "in": backward, "either": both}[direction], *others)
+    arc = {"out": forward, "in": backward, "either": both}[_checked(direction)]
+    return edges.selectExpr(*arc, *others)
 
 
-def in_directions(state: DataFrame, directions: Sequence[Direction]) -> DataFrame:
-    """Repeat vertex state once per ``direction``, for runs that share a two-way adjacency."""
-    if not directions or not set(directions) <= set(DIRECTIONS):
-        raise ValueError(f"directions must be some of {DIRECTIONS}, not {directions!r}")
-    return state.selectExpr("*", f"explode(array({', '.join(map(repr, directions))})) AS direction")
+def along(direction: Direction, value: str) -> str:
+    """SQL for ``value`` on the arcs of a two-way adjacency that run in ``direction``, else null."""
+    usable = {"out": "forward", "in": "backward", "either": "true"}[_checked(direction)]
+    return f"if({usable}, {value}, NULL)"
 
 
 def unordered(edges: DataFrame) -> DataFrame:
@@ -53,6 +48,12 @@ def links_of(edges: DataFrame, *aggregates: Expression, scope: Sequence[str] = (
     return unordered(edges).groupBy(*exprs("a", "b", *scope)).agg(*exprs(*aggregates))
 
 
+def _checked(direction: Direction) -> Direction:
+    if direction not in DIRECTIONS:
+        raise ValueError(f"direction must be one of {DIRECTIONS}, not {direction!r}")
+    return direction
+
+
 class SimpleGraph:
     """An undirected graph without self-loops or parallel edges.
 
@@ -178,7 +179,9 @@ class Graph:
     @cached_property
     def vertices(self) -> DataFrame:
         """Every vertex with its attributes."""
-        return self.listed.join(self.ends.distinct(), "id", "full")
+        # As a union, so that a filter that needs an attribute spares the scan of the edges.
+        unlisted = self.ends.distinct().join(self.listed, "id", "left_anti")
+        return self.listed.unionByName(unlisted, allowMissingColumns=True)
 
     @cached_property
     def triplets(self) -> DataFrame:
@@ -234,7 +237,7 @@ class Graph:
 
         Every vertex of the result is listed.
         """
-        kept = materialize(self.vertices.where(vertex_condition))
+        kept = measured(self.vertices.where(vertex_condition))
         edges = lookup_ends(self.edges.where(edge_condition), kept.select("id"), "left_semi")
         return type(self)(kept, edges.selectExpr(*map(quoted, self.edges.columns)), self.hubs)
 

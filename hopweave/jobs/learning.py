@@ -37,7 +37,9 @@ def infer_ages(spark: SparkSession, tables: GraphTables, output: str) -> JobResu
     return publish_result(ages.infer_ages(tables.load(spark)), output, held_out_mae=error)
 
 
-def assign_roles(spark: SparkSession, tables: GraphTables, output: str, count: int = 5) -> JobResult:
+def assign_roles(
+    spark: SparkSession, tables: GraphTables, output: str, count: int = 5
+) -> JobResult:
     """Cluster the vertices into ``count`` structural roles, and report each centre and size."""
     assigned = roles.assign_roles(tables.load(spark), count)
     result = publish_result(assigned, output, vertices="count(*)")

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from hopweave.jobs.base import JobResult, Stopwatch, publish_result
-from hopweave.operators import traversal
+from hopweave.operators import landmarks, traversal
 from hopweave.sources.edge_list import EdgeList
 from hopweave.sources.tables import SEARCH_ROOTS, GraphTables, read_table
 
@@ -49,11 +49,13 @@ def resumable_search(
     ``output/progress``, and the distances so far go to ``output/distances``.
     """
     distances = traversal.search_from_hub(source.load(spark), f"{output}/progress", stop_at)
-    return publish_result(distances, f"{output}/distances", reached="count(dist)", depth="max(dist)")
+    return publish_result(
+        distances, f"{output}/distances", reached="count(dist)", depth="max(dist)"
+    )
 
 
 def distance_index(spark: SparkSession, tables: GraphTables, roots: str, output: str) -> JobResult:
     """Write the distance from each ``root_id`` in the ``roots`` table to all that it reaches."""
     wanted = read_table(spark, roots, SEARCH_ROOTS).selectExpr("root_id AS id")
-    distances = traversal.distances_from_each(tables.load(spark), wanted)
+    distances = landmarks.distances_from_each(tables.load(spark), wanted)
     return publish_result(distances, output, roots="count_if(dist = 0)", distances="count(*)")

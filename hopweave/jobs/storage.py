@@ -9,6 +9,9 @@ from hopweave.schema import EDGE_COLUMNS
 from hopweave.sources.edge_list import EdgeList, classify_lines, write_edge_list
 from hopweave.sources.tables import read_table
 
+# Up to this many parts are written without a shuffle. More are gathered first, to avoid tiny files.
+_MAX_FILES_PER_TASK = 16
+
 
 def load_edge_list(spark: SparkSession, source: EdgeList, output: str) -> JobResult:
     """Load edge-list text into the table ``output/edges``, which a rerun replaces.
@@ -35,8 +38,9 @@ def partition_edges(
 ) -> JobResult:
     """Write an edge table with a folder per part of a vertex-cut strategy, chosen by name."""
     placed = assign_parts(read_table(spark, edges, EDGE_COLUMNS), strategy, parts, column)
-    # Rebalancing gathers each part for few files, but splits a large one over many tasks.
-    return publish_result(placed.hint("rebalance", column), output, [column], edges="count(*)")
+    if parts > _MAX_FILES_PER_TASK:
+        placed = placed.hint("rebalance", column)
+    return publish_result(placed, output, [column], edges="count(*)")
 
 
 def merge_edge_changes(spark: SparkSession, edges: str, events: str, output: str) -> JobResult:
@@ -57,7 +61,9 @@ def upsert_vertices(spark: SparkSession, vertices: str, updates: str, output: st
     return _merge_feed(spark, VERTEX_FEED, vertices, updates, output)
 
 
-def _merge_feed(spark: SparkSession, feed: Feed, table: str, changes: str, output: str) -> JobResult:
+def _merge_feed(
+    spark: SparkSession, feed: Feed, table: str, changes: str, output: str
+) -> JobResult:
     stored = read_table(spark, table)
     records = read_table(spark, changes, dict(stored.dtypes))
     invalid = records.where(f"NOT {feed.is_valid}")

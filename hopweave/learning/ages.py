@@ -14,8 +14,13 @@ from hopweave.plans.skew import lookup
 YOUNGEST, OLDEST = 1, 120
 PLAUSIBLE_AGE = f"if(age BETWEEN {YOUNGEST} AND {OLDEST}, age, NULL)"
 
-# Summaries of the neighbours' known ages. A median keeps one counter per age, however big the hub.
-_FEATURES = {"informed": "count({}) > 0", "mean_age": "avg({})", "median_age": "median({})"}
+# Summaries of the neighbours' known ages. The skew tells how far a few relatives of another
+# generation pull the mean away from the bulk; unlike a median it needs only running sums.
+_FEATURES = {
+    "informed": "count({0}) > 0",
+    "mean_age": "avg({0})",
+    "skew_in_years": "if(var_pop({0}) > 0.01, skewness({0}) * stddev_pop({0}), 0)",
+}
 
 
 def infer_ages(graph: Graph, held_out_percent: int = 20, seed: int = 0) -> DataFrame:

@@ -15,7 +15,7 @@ COUNTS = ("in_degree", "out_degree", "triangles")
 
 
 def assign_roles(graph: Graph, roles: int = 5, seed: int = 0) -> DataFrame:
-    """Every vertex's ``id``, its :data:`COUNTS` and its ``role``, by k-means on their logarithms."""
+    """Every vertex's ``id``, :data:`COUNTS` and ``role``, by k-means on their logarithms."""
     counts = Checkpoint(
         triangles_per_vertex(graph).join(edge_degrees(graph.edges), "id", "left").fillna(0),
         vertices="count(*)",

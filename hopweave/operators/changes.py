@@ -53,5 +53,5 @@ VERTEX_FEED = Feed(("id",), time="changed_at", sequence="update_id", put="upsert
 
 
 def added_edges(events: DataFrame) -> DataFrame:
-    """The events of an edge feed that add an edge, whatever their times; for graphs that only grow."""
+    """The events that add an edge, whatever their times; for graphs that only grow."""
     return events.where("op = 'add' AND src IS NOT NULL AND dst IS NOT NULL")

@@ -68,6 +68,6 @@ def truss(edges: DataFrame, k: int = 4) -> DataFrame:
         stay_active="spare >= 0 AND spare < lost",
     )
     with Adjacency(arcs) as adjacency:
-        nodes = converge(start, superstep(adjacency, cascade, start.columns))
-    kept = links.join(nodes.where("id >= 0 AND spare >= 0"), "id")
-    return kept.selectExpr("a", "b", f"spare + {k - 2} AS support")
+        spread = superstep(adjacency, cascade, start.columns)
+        alive = converge(start, lambda state: spread(state).where("spare >= 0 OR active"))
+    return links.join(alive, "id").selectExpr("a", "b", f"spare + {k - 2} AS support")

@@ -7,31 +7,24 @@ from pyspark.sql import functions as F
 
 from hopweave.functions.columns import Expression, as_column, exprs
 from hopweave.graph import Graph
-from hopweave.operators.components import (
-    connected_components,
-    group_sizes,
-    label_components,
-    name_groups,
-    spanning_edges,
-)
+from hopweave.operators.components import group_sizes, label_components, name_groups, spanning_edges
 from hopweave.operators.degrees import neighbor_counts, out_degrees
-from hopweave.operators.neighbors import paged_lists
 from hopweave.operators.traversal import component_roots, search, search_forest
 from hopweave.operators.triangles import local_clustering
 from hopweave.plans.checkpoints import Checkpoint, materialize
-from hopweave.plans.ranking import running_sums
+from hopweave.plans.ranking import paged_lists, running_sums
 from hopweave.plans.skew import HotKeys, lookup, lookup_ends, measured
 
 
 def member_lists(components: DataFrame, page_size: int = 1_000) -> DataFrame:
-    """The sorted ``members`` of each ``component``, by ``page`` so that a giant one stays usable."""
-    entries = measured(components.selectExpr("component AS id", "id AS entry", "1 AS copies"))
+    """The sorted ``members`` of each ``component``, cut into pages of bounded size."""
+    entries = measured(components.selectExpr("component AS id", "id AS entry"))
     pages = paged_lists(entries, page_size, HotKeys(entries, "id"))
     return pages.toDF("component", "page", "members")
 
 
 def component_profile(graph: Graph) -> DataFrame:
-    """Per ``component``: ``vertices``, ``edges``, ``simple_edges``, ``triangles`` and its ``hub``."""
+    """Per ``component``: ``vertices``, ``edges``, ``simple_edges``, ``triangles`` and ``hub``."""
     return (
         label_components(spanning_edges(graph))
         .join(local_clustering(graph.simple), "id", "left")
@@ -57,7 +50,7 @@ def matching_components(graph: Graph, key: Expression, *aggregates: Expression)
 
     Gives ``component``, ``key``, ``members`` and the ``aggregates`` over the members' attributes.
     """
-    keyed = graph.listed.withColumn("key", as_column(key)).where("key IS NOT NULL")
+    keyed = materialize(graph.listed.withColumn("key", as_column(key))).where("key IS NOT NULL")
     edges = graph.edges.where("src <> dst").selectExpr("src", "dst")
     matched = lookup_ends(edges, keyed.select("id", "key"), "inner", hot=graph.hubs)
     kept = materialize(matched.where("src_key = dst_key").selectExpr("src", "dst"))

@@ -40,7 +40,7 @@ def neighbor_counts(graph: Graph) -> DataFrame:
 
 
 def degree_distribution(graph: Graph) -> DataFrame:
-    """How many vertices have each ``in``, ``out`` and ``neighbors`` degree, and the tail's share."""
+    """How many vertices have each ``in``, ``out`` and ``neighbors`` degree, or a higher one."""
     ends = graph.edges.selectExpr("stack(2, dst, 'in', src, 'out') AS (id, kind)")
     linked = links_of(graph.edges).selectExpr("explode(array(a, b)) AS id", "'neighbors' AS kind")
     listed = graph.listed.selectExpr("id", "'listed' AS kind")

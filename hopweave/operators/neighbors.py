@@ -12,42 +12,21 @@ from hopweave.graph import Graph, SimpleGraph, links_of, oriented
 from hopweave.operators.triangles import with_multiplicity
 from hopweave.plans.checkpoints import materialize
 from hopweave.plans.iteration import union_all
-from hopweave.plans.ranking import running_sums_per_key
+from hopweave.plans.ranking import paged_lists
 from hopweave.plans.skew import HotKeys, lookup, lookup_ends, measured
 
 
-def paged_lists(entries: DataFrame, page_size: int, hot: HotKeys) -> DataFrame:
-    """Collect ``entries (id, entry, copies)`` into sorted lists, cut into pages.
-
-    Returns ``id``, ``page`` (from 0) and ``entries``. No array is longer than ``page_size``, and
-    the pages of a hot ``id`` are built by many tasks.
-    """
-    placed = running_sums_per_key(entries, "id", ["entry"], {"stop": "copies"}, hot)
-    start = "(stop - copies)"
-    pages = f"sequence(int({start} DIV {page_size}), int((stop - 1) DIV {page_size}))"
-    on_page = f"least(stop, (page + 1L) * {page_size}) - greatest({start}, page * {page_size}L)"
-    runs = f"collect_list(array_repeat(entry, int({on_page})))"
-    return (
-        placed.selectExpr("*", f"explode({pages}) AS page")
-        .groupBy("id", "page")
-        .agg(F.expr(f"sort_array(flatten({runs})) AS entries"))
-    )
-
-
 def neighbor_lists(graph: Graph, page_size: int = 1_000) -> DataFrame:
     """Every vertex's ``neighbors`` in ascending order, by ``page``.
 
     Each edge to or from another vertex gives an entry. A vertex without any has one empty page.
     """
-    links = links_of(graph.edges, "count(*) AS copies")
-    entries = oriented(links, "either", ("a", "b")).toDF("id", "entry", "copies")
-    pages = paged_lists(entries, page_size, graph.hubs)
-    looped = graph.edges.where("src = dst").selectExpr("src AS id")
-    maybe_alone = graph.listed.selectExpr("id").union(looped).distinct()
-    first_pages = maybe_alone.selectExpr("id", "0 AS page")
-    return pages.join(first_pages, ["id", "page"], "full").selectExpr(
-        "id", "page", "nvl(entries, array()) AS neighbors"
+    entries = (
+        oriented(graph.edges, "either")
+        .selectExpr("src AS id", "nullif(dst, src) AS entry")
+        .union(graph.listed.selectExpr("id", "NULL"))
     )
+    return paged_lists(entries, page_size, graph.hubs).toDF("id", "page", "neighbors")
 
 
 def shared_neighbors(
@@ -113,7 +92,7 @@ def root_neighbors(graph: Graph, roots: DataFrame) -> DataFrame:
 
 
 def near_pairs(simple: SimpleGraph, pairs: DataFrame, max_hops: int) -> DataFrame:
-    """Those of the distinct ``pairs (a < b)`` that are at most ``max_hops`` apart, with ``hops``."""
+    """Those of the distinct ``pairs (a < b)`` that lie within ``max_hops``, with ``hops``."""
     found = []
     for hops in range(1, max_hops + 1):
         pairs = materialize(pairs.join(found[-1], ["a", "b"], "left_anti") if found else pairs)

@@ -4,15 +4,17 @@ All rules are SQL text or Columns, so a superstep runs as generated code without
 """
 
 import itertools
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.functions.columns import Expression, as_column, exprs, quoted
-from hopweave.graph import FOLLOWS_DIRECTION, Direction, Graph, in_directions
+from hopweave.graph import Direction, Graph, along
 from hopweave.operators.messages import aggregate_messages
 from hopweave.plans.adjacency import Adjacency
 from hopweave.plans.checkpoints import Checkpoint
@@ -34,7 +36,7 @@ class VertexProgram:
 
     Attributes:
         send: The fields of a message, from the sender's state and the arc's columns. No message
-            is sent where the first field is null.
+            is sent where all fields are null.
         merge: For each field, the aggregate function that combines a receiver's messages.
         update: New values of state columns, from the old state and the merged fields. It applies
             only to vertices that received something.
@@ -51,13 +53,17 @@ class VertexProgram:
     initial_message: Mapping[str, Expression] | None = None
 
 
-def keep_smallest(column: str, usable: str = "true") -> VertexProgram:
-    """The program that spreads the smallest ``column`` over the arcs where ``usable`` holds."""
+def keep_smallest(**offers: str) -> VertexProgram:
+    """The program in which each named state column keeps the smallest value that it is offered.
+
+    ``keep_smallest(label="label")`` spreads labels, ``keep_smallest(dist="dist + 1")`` counts hops.
+    """
+    improves = (f"least({name}, new_{name}) IS DISTINCT FROM {name}" for name in offers)
     return VertexProgram(
-        send={"offer": f"if({usable}, {column}, NULL)"},
-        merge={"offer": F.min},
-        update={column: f"least({column}, offer)"},
-        stay_active=f"{column} IS NULL OR offer < {column}",
+        send={f"new_{name}": offer for name, offer in offers.items()},
+        merge={f"new_{name}": F.min for name in offers},
+        update={name: f"least({name}, new_{name})" for name in offers},
+        stay_active=" OR ".join(improves),
     )
 
 
@@ -71,9 +77,8 @@ def superstep(
     """
     own = [name for name in columns if name not in ("id", "active", *scope)]
     fields = {name: as_column(value) for name, value in program.send.items()}
-    first_field = next(iter(fields))
     is_message = F.expr("dst IS NOT NULL")
-    wanted = ~is_message | fields[first_field].isNotNull()
+    wanted = reduce(operator.or_, (value.isNotNull() for value in fields.values()), ~is_message)
     addressed = [
         *exprs("coalesce(dst, id) AS id", *scope),
         *exprs(*(f"if(dst IS NULL, {name}, NULL) AS {name}" for name in map(quoted, own))),
@@ -84,7 +89,7 @@ def superstep(
         *exprs(*(f"any_value({name}, true) AS {name}" for name in map(quoted, own))),
         *(program.merge[name](F.expr(name)).alias(name) for name in fields),
     ]
-    received = F.expr(f"{first_field} IS NOT NULL")
+    received = F.expr(" OR ".join(f"{name} IS NOT NULL" for name in fields))
     active = F.when(received & as_column(program.stay_active), True).otherwise(False)
     updated = [*keys, *_updated(own, program.update, received), active.alias("active")]
 
@@ -160,14 +165,32 @@ def pregel_on_triplets(
     return saved.rows.drop("active")
 
 
+def smallest_by_direction(
+    graph: Graph,
+    start: DataFrame,
+    directions: Sequence[Direction],
+    *,
+    per_hop: int = 0,
+    max_steps: int | None = None,
+) -> DataFrame:
+    """Spread ``start (id, value)`` in several directions at once, adding ``per_hop`` on each edge.
+
+    Returns ``id`` and, per direction, the smallest value to arrive: ``value_out``, ``value_in`` or
+    ``value_either``. Vertices that nothing reaches have no row.
+    """
+    offers = {f"value_{d}": along(d, f"value_{d} + {per_hop}") for d in directions}
+    state = start.selectExpr("id", *(f"value AS {name}" for name in offers))
+    with graph.two_way_adjacency() as adjacency:
+        return pregel(adjacency, state, keep_smallest(**offers), max_steps=max_steps)
+
+
 def smallest_heard(
     graph: Graph, directions: Sequence[Direction], max_steps: int | None = None
 ) -> DataFrame:
     """Per ``id`` and ``direction``, the smallest id (``label``) at most ``max_steps`` hops away."""
-    state = in_directions(graph.ids, directions).selectExpr("*", "id AS label")
-    program = keep_smallest("label", FOLLOWS_DIRECTION)
-    with graph.two_way_adjacency() as adjacency:
-        return pregel(adjacency, state, program, max_steps=max_steps, scope=["direction"])
+    start = graph.ids.selectExpr("id", "id AS value")
+    heard = smallest_by_direction(graph, start, directions, max_steps=max_steps)
+    return heard.toDF("id", *directions).unpivot("id", None, "direction", "label")
 
 
 def _updated(

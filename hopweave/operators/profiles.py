@@ -87,7 +87,7 @@ def condense(graph: Graph, group: Expression, default: int | str) -> DataFrame:
     """The graph between groups of vertices, one row per ``src_group`` and ``dst_group``.
 
     ``group`` is an expression over vertex attributes; ``default`` stands in where it is null or
-    the vertex is unlisted. Gives ``edges``, distinct ``sources`` and ``targets``, and ``mean_attr``.
+    the vertex is unlisted. Gives ``edges``, distinct ``sources`` and ``targets``, ``mean_attr``.
     """
     groups = graph.listed.select("id", as_column(group).alias("group"))
     return (

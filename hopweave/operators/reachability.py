@@ -6,16 +6,10 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.functions.columns import exprs
-from hopweave.graph import FOLLOWS_DIRECTION, Graph, in_directions
-from hopweave.operators.components import (
-    group_sizes,
-    label_components,
-    name_groups,
-    spanning_edges,
-)
+from hopweave.graph import Graph
+from hopweave.operators.components import group_sizes, label_components, name_groups, spanning_edges
 from hopweave.operators.degrees import edge_degrees
-from hopweave.operators.pregel import keep_smallest, pregel
+from hopweave.operators.pregel import smallest_by_direction
 from hopweave.operators.traversal import directed_search
 from hopweave.plans.checkpoints import Checkpoint, materialize
 from hopweave.plans.iteration import union_all
@@ -25,9 +19,7 @@ _FIRST_MARK = "-9223372036854775808L"
 
 
 def strong_components(graph: Graph) -> DataFrame:
-    """Every vertex's ``id``, ``component`` (the smallest id that it reaches and that reaches it)
-    and that component's ``size``.
-    """
+    """Every vertex's ``id``, strong ``component`` (named by its smallest id) and its ``size``."""
     found = [labels for labels, _ in _peel_components(graph)]
     if not found:
         return graph.ids.selectExpr("id", "id AS component", "1L AS size")
@@ -114,13 +106,5 @@ def _peel_components(graph: Graph) -> Iterator[tuple[DataFrame, bool]]:
 def _smallest_marks(graph: Graph, pivot: int, sweep: int) -> DataFrame:
     # The hash of a single 64-bit value is one-to-one, so different vertices draw different marks.
     mark = f"xxhash64({sweep}, id) ^ xxhash64({sweep}, {pivot}L) ^ {_FIRST_MARK}"
-    start = in_directions(graph.listed.selectExpr("id", f"{mark} AS mark"), ["out", "in"])
-    program = keep_smallest("mark", FOLLOWS_DIRECTION)
-    with graph.two_way_adjacency() as adjacency:
-        heard = pregel(adjacency, start, program, scope=["direction"])
-    return heard.groupBy("id").agg(
-        *exprs(
-            "min(mark) FILTER (WHERE direction = 'out') AS upstream",
-            "min(mark) FILTER (WHERE direction = 'in') AS downstream",
-        )
-    )
+    start = graph.listed.selectExpr("id", f"{mark} AS value")
+    return smallest_by_direction(graph, start, ["out", "in"]).toDF("id", "upstream", "downstream")

@@ -2,16 +2,18 @@
 
 from pyspark.sql import DataFrame
 
+from hopweave.functions.text import fill_in
 from hopweave.graph import Graph
 from hopweave.operators.degrees import with_degrees
+from hopweave.plans.checkpoints import materialize
 
 # The formats of the report's lines.
-COUNT_LINE = "'The graph has %s vertices', vertices"
-VERTEX_LINE = "'(%s,(%s,%s,%s))', id, name, surname, age"
-NAME_LINE = "'%s', name"
-OLDER_LINE = "'%s %s is %s years old', name, surname, age"
-EDGE_LINE = "'There is an edge from %s to %s with value %s', src_name, dst_name, attr"
-DEGREES_LINE = "'(%s,(%s,%s,%s,%s,%s))', id, name, surname, age, in_degree, out_degree"
+COUNT_LINE = "The graph has {vertices} vertices"
+VERTEX_LINE = "({id},({name},{surname},{age}))"
+NAME_LINE = "{name}"
+OLDER_LINE = "{name} {surname} is {age} years old"
+EDGE_LINE = "There is an edge from {src_name} to {dst_name} with value {attr}"
+DEGREES_LINE = "({id},({name},{surname},{age},{in_degree},{out_degree}))"
 
 
 def count_vertices(graph: Graph) -> DataFrame:
@@ -21,18 +23,19 @@ def count_vertices(graph: Graph) -> DataFrame:
 
 def edge_sentences(graph: Graph) -> DataFrame:
     """Every edge with a ``line`` that describes it by the names of its ends."""
-    return graph.triplets.selectExpr("src", "dst", "attr", f"format_string({EDGE_LINE}) AS line")
+    return graph.triplets.selectExpr("src", "dst", "attr", f"{fill_in(EDGE_LINE)} AS line")
 
 
 def describe_people(graph: Graph, older_than: int = 30, stronger_than: int = 5) -> DataFrame:
     """The report's ``section`` and ``line``, from one pass over vertices and one over triplets."""
-    count = count_vertices(graph).selectExpr("'count'", f"format_string({COUNT_LINE})")
-    vertex_lines = with_degrees(graph).selectExpr(
+    vertices = materialize(with_degrees(graph))
+    count = vertices.selectExpr("count(*) AS vertices").selectExpr("'count'", fill_in(COUNT_LINE))
+    vertex_lines = vertices.selectExpr(
         f"""stack(4,
-            'vertex', format_string({VERTEX_LINE}),
-            'name', format_string({NAME_LINE}),
-            'older', if(age > {older_than}, format_string({OLDER_LINE}), NULL),
-            'degrees', format_string({DEGREES_LINE})
+            'vertex', {fill_in(VERTEX_LINE)},
+            'name', {fill_in(NAME_LINE)},
+            'older', if(age > {older_than}, {fill_in(OLDER_LINE)}, NULL),
+            'degrees', {fill_in(DEGREES_LINE)}
         ) AS (section, line)"""
     )
     sections = f"if(attr > {stronger_than}, array('edge', 'strong_edge'), array('edge'))"

@@ -81,7 +81,7 @@ def _size(sketch: str) -> str:
 
 def _first_balls(simple: SimpleGraph, precision: int, seed: int) -> DataFrame:
     """``id``, ``degree`` and the sketch of the vertex and its neighbours."""
-    own, others = (f"hll_sketch_agg(xxhash64({seed}, {end}), {precision})" for end in ("src", "dst"))
+    own, others = (f"hll_sketch_agg(xxhash64({seed}, {x}), {precision})" for x in ("src", "dst"))
     return simple.arcs.groupBy(F.expr("src AS id")).agg(
         *exprs("count(*) AS degree", f"hll_union({own}, {others}) AS ball")
     )

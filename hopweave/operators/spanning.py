@@ -30,8 +30,8 @@ def minimum_spanning_forest(
     if last_links >= CHUNK_LINKS:
         raise ValueError(f"last_links must be below {CHUNK_LINKS}")
     weighted = links_of(edges.where(f"{weight} IS NOT NULL"), f"min({weight}) AS weight")
-    between = SimpleGraph(materialize(weighted.selectExpr("a", "b", "struct(weight, a, b) AS link")))
-    forest = []
+    links = materialize(weighted.selectExpr("a", "b", "struct(weight, a, b) AS link"))
+    between, forest = SimpleGraph(links), []
     while True:
         cheapest = between.arcs.groupBy("src").agg(F.expr("min(struct(link, dst)) AS pick"))
         picks = materialize(cheapest.selectExpr("src", "pick.dst", "pick.link"))
@@ -48,7 +48,7 @@ def minimum_spanning_forest(
 
 
 def bridges(graph: Graph) -> DataFrame:
-    """The links ``a < b`` whose loss splits a component, and the vertices that it would ``cut_off``.
+    """The links ``a < b`` whose loss splits a component, with the vertices it would ``cut_off``.
 
     A bridge is a link of the search forest that is the only one to leave the subtree below it.
     Every link gets a 128-bit fingerprint, and these are combined by XOR over each subtree, where
@@ -75,7 +75,7 @@ def bridges(graph: Graph) -> DataFrame:
 
 
 def _sum_subtrees(vertices: DataFrame, forest: DataFrame) -> DataFrame:
-    """Total ``low``, ``high`` and ``size`` over subtrees: each vertex passes up what it receives."""
+    """Total ``low``, ``high`` and ``size`` over subtrees: vertices pass up what they receive."""
     merges = {"size": F.sum, "low": F.bit_xor, "high": F.bit_xor}
     pass_up = VertexProgram(
         send={f"got_{name}": f"new_{name}" for name in merges},

@@ -27,7 +27,7 @@ def suggest_links(simple: SimpleGraph, count: int = 5, hub_degree: int = 256) ->
     Ties go to the smaller candidate. ``hub_degree`` affects only the cost, not the result.
     """
     busiest = simple.count_degrees().where(f"degree > {hub_degree}").orderBy(F.desc("degree"), "id")
-    hubs = Checkpoint(busiest.limit(_MAX_HUBS).selectExpr("id AS via"), hubs="count(*)")
+    hubs = Checkpoint(busiest.limit(_MAX_HUBS).toDF("via", "degree"), hubs="count(*)")
     spokes = simple.arcs.selectExpr("src AS via", "dst AS id")
     ordinary = spokes.join(F.broadcast(hubs.rows), "via", "left_anti")
     walks = ordinary.join(ordinary.toDF("via", "candidate"), "via")
@@ -38,10 +38,9 @@ def suggest_links(simple: SimpleGraph, count: int = 5, hub_degree: int = 256) ->
     if not hubs.metrics["hubs"]:
         return _best(_tally(evidence), count)
 
-    hub_spokes = spokes.join(F.broadcast(hubs.rows), "via", "left_semi")
-    hub_sets = materialize(
-        hub_spokes.groupBy("id").agg(F.expr("sort_array(collect_list(via)) AS hubs"))
-    )
+    busiest_first = F.expr("sort_array(collect_list(struct(degree, via)), false).via AS hubs")
+    hub_spokes = spokes.join(F.broadcast(hubs.rows), "via")
+    hub_sets = materialize(hub_spokes.groupBy("id").agg(busiest_first))
     pooled = _first_of_pools(simple, hub_sets, count)
     evidence.append(pooled.selectExpr("id", "candidate", "0 AS common", "false AS linked"))
     pairs = lookup_ends(materialize(_tally(evidence)), hub_sets, ends=("id", "candidate"))
@@ -76,12 +75,13 @@ def _first_of_pools(simple: SimpleGraph, hub_sets: DataFrame, count: int) -> Dat
     several = hub_sets.where("size(hubs) >= 2")
     classes = materialize(several.groupBy("hubs").agg(F.expr("min(id) AS pool")))
     by_class = materialize(several.join(classes, "hubs").selectExpr("id", "pool"))
-    class_hubs = classes.selectExpr("explode(hubs) AS hub", "pool")
+    # Of two shared hubs the quieter is the busiest of neither class, so that one is not joined on.
+    quieter = classes.selectExpr("explode(slice(hubs, 2, size(hubs))) AS hub", "pool", "hubs")
     overlapping = materialize(
-        class_hubs.join(class_hubs.toDF("hub", "other"), "hub")
-        .groupBy("pool", "other")
-        .count()
-        .where("count >= 2")
+        quieter.join(quieter.toDF("hub", "other", "other_hubs"), "hub")
+        .where("size(array_intersect(hubs, other_hubs)) >= 2")
+        .select("pool", "other")
+        .distinct()
     )
     class_draws = lookup(by_class, overlapping, "pool", "inner").selectExpr("id", "other AS pool")
     return _draw(by_hub.join(needs, "id"), by_hub).union(

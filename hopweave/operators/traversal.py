@@ -11,17 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.functions.columns import Expression, exprs
-from hopweave.graph import (
-    DIRECTIONS,
-    FOLLOWS_DIRECTION,
-    Direction,
-    Graph,
-    SimpleGraph,
-    in_directions,
-)
+from hopweave.graph import DIRECTIONS, Direction, Graph, SimpleGraph
 from hopweave.operators.components import component_sizes
 from hopweave.operators.degrees import neighbor_counts
-from hopweave.operators.pregel import Merge, VertexProgram, pregel, superstep
+from hopweave.operators.pregel import (
+    Merge,
+    VertexProgram,
+    keep_smallest,
+    pregel,
+    smallest_by_direction,
+    superstep,
+)
 from hopweave.plans.adjacency import Adjacency
 from hopweave.plans.checkpoints import Checkpoint, materialize
 from hopweave.plans.frontier import LevelSearch
@@ -51,29 +51,11 @@ def search(
     return LevelSearch(make_step, single_visit=not scope).run(adjacency, roots, max_hops)
 
 
-def search_from_each(
-    adjacency: Adjacency, roots: DataFrame, max_hops: int | None = None
-) -> DataFrame:
-    """Search from each of the distinct ``roots``: ``root``, ``id`` and ``dist`` where reached.
-
-    Searches run in batches of 64, one bit of a mask each, so a message serves all the searches
-    of a batch that cross an arc at the same time (Then and others, 2014).
-    """
-    numbered = roots.selectExpr("id AS root", "monotonically_increasing_id() AS n")
-    bits = materialize(
-        numbered.selectExpr("root", "n DIV 64 AS batch", "shiftleft(1L, int(n % 64)) AS bit")
-    )
-    masks = LevelSearch(_masked_step).run(adjacency, bits.toDF("id", "batch", "mask"), max_hops)
-    decoded = lookup(masks, bits, "batch", "inner").where("mask & bit <> 0")
-    return decoded.selectExpr("root", "id", "dist")
-
-
 def directed_search(graph: Graph, roots: DataFrame, directions: Sequence[Direction]) -> DataFrame:
     """Search in several directions at once: ``id``, ``direction`` and ``dist`` where reached."""
-    make_step = partial(_search_step, scope=["direction"], usable=FOLLOWS_DIRECTION)
-    start = in_directions(roots.selectExpr("id"), directions)
-    with graph.two_way_adjacency() as adjacency:
-        return LevelSearch(make_step, undirected=False).run(adjacency, start)
+    start = roots.selectExpr("id", "0L AS value")
+    found = smallest_by_direction(graph, start, directions, per_hop=1).toDF("id", *directions)
+    return found.unpivot("id", None, "direction", "dist").where("dist IS NOT NULL")
 
 
 def choose_root(graph: Graph, root: int | None = None) -> DataFrame:
@@ -109,7 +91,7 @@ def level_profile(graph: Graph, root: int | None = None) -> DataFrame:
     reached = directed_search(graph, choose_root(graph, root), DIRECTIONS)
     totals = graph.ids.selectExpr("count(*) AS vertices").where("vertices > 0")
     # The unreached are all vertices, less one for each that was reached.
-    everything = in_directions(totals, DIRECTIONS).selectExpr("direction", "-1", "vertices")
+    everything = totals.select(F.explode(F.lit(list(DIRECTIONS))), F.lit(-1), "vertices")
     return (
         reached.selectExpr("direction", "stack(2, dist, 1L, -1L, -1L) AS (dist, vertices)")
         .union(everything)
@@ -147,18 +129,12 @@ def search_from_nearest(
 
 
 def nearest_root(graph: Graph, roots: DataFrame) -> DataFrame:
-    """Every vertex's ``id``, nearest ``root`` and ``dist``. Roots that are no vertex are ignored."""
+    """Every vertex's ``id``, nearest ``root`` and ``dist``. Unknown roots are ignored."""
     with graph.adjacency() as adjacency:
         reached = search_from_nearest(adjacency, known_roots(graph, roots))
     return graph.ids.join(reached, "id", "left")
 
 
-def distances_from_each(graph: Graph, roots: DataFrame, max_hops: int | None = None) -> DataFrame:
-    """``root``, ``id`` and ``dist`` for every root that is a vertex and all that it reaches."""
-    with graph.adjacency() as adjacency:
-        return search_from_each(adjacency, known_roots(graph, roots), max_hops)
-
-
 def component_roots(graph: Graph) -> DataFrame:
     """The smallest ``id`` of every component."""
     return materialize(component_sizes(graph).selectExpr("component AS id"))
@@ -227,35 +203,17 @@ def cheapest_paths(graph: Graph, root: int | None = None, cost: str = "attr") ->
     Edges can be crossed either way; those whose integer ``cost`` is null or negative cannot.
     """
     priced = SimpleGraph.from_edges(graph.edges.where(f"{cost} >= 0"), f"min({cost}) AS toll")
-    program = VertexProgram(
-        send={"offer": "struct(best.cost + toll AS cost, best.hops + 1 AS hops)"},
-        merge={"offer": F.min},
-        update={"best": "least(best, offer)"},
-        stay_active="best IS NULL OR offer < best",
-    )
+    program = keep_smallest(best="struct(best.cost + toll AS cost, best.hops + 1 AS hops)")
     start = choose_root(graph, root).selectExpr("id", "struct(0L AS cost, 0L AS hops) AS best")
     with priced.adjacency() as adjacency:
         reached = pregel(adjacency, start, program)
     return graph.ids.join(reached.selectExpr("id", "best.*"), "id", "left")
 
 
-def ego_subgraphs(graph: Graph, roots: DataFrame, hops: int = 2) -> DataFrame:
-    """Per ``root``, the edges with both ends within ``hops``, with ``src_dist`` and ``dst_dist``."""
-    near = distances_from_each(graph, roots, hops)
-    sources = near.selectExpr("id AS src", "root", "int(dist) AS src_dist")
-    targets = near.selectExpr("id AS dst", "root", "int(dist) AS dst_dist")
-    leaving = lookup(graph.edges, sources, "src", "inner", hot=graph.hubs)
-    inside = lookup(leaving, targets, "dst", "inner", scope=["root"], hot=graph.hubs)
-    return inside.select("root", *graph.edges.columns, "src_dist", "dst_dist")
-
-
 def _search_step(
-    adjacency: Adjacency,
-    scope: Sequence[str] = (),
-    carry: Carried | None = None,
-    usable: str = "true",
+    adjacency: Adjacency, scope: Sequence[str] = (), carry: Carried | None = None
 ) -> Step:
-    passed = {"dist": (f"if({usable}, dist + 1, NULL)", F.min), **(carry or {})}
+    passed = {"dist": ("dist + 1", F.min), **(carry or {})}
     program = VertexProgram(
         send={f"new_{name}": value for name, (value, _) in passed.items()},
         merge={f"new_{name}": merge for name, (_, merge) in passed.items()},
@@ -263,25 +221,3 @@ def _search_step(
         stay_active="dist IS NULL",
     )
     return superstep(adjacency, program, list(passed), scope)
-
-
-def _masked_step(adjacency: Adjacency) -> Step:
-    """A level for rows ``(id, batch, dist, mask)``: the searches that arrive at that distance."""
-    moved = exprs(
-        "coalesce(dst, id) AS id",
-        "batch",
-        "if(dst IS NULL, dist, dist + 1) AS dist",
-        "dst IS NOT NULL AS active",
-        "mask",
-    )
-    keys = exprs("id", "batch", "dist", "active")
-    earlier = "PARTITION BY id, batch ORDER BY dist ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    merged, first_time = exprs(
-        "bit_or(mask) AS mask", f"mask & ~nvl(bit_or(mask) OVER ({earlier}), 0) AS mask"
-    )
-
-    def step(state: DataFrame) -> DataFrame:
-        arrivals = adjacency.gather(adjacency.scatter(state).select(*moved))
-        return arrivals.groupBy(*keys).agg(merged).select(*keys, first_time).where("mask <> 0")
-
-    return step

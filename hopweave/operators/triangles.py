@@ -67,7 +67,7 @@ def local_clustering(simple: SimpleGraph) -> DataFrame:
 
 
 def clustering_by_degree(simple: SimpleGraph) -> DataFrame:
-    """Transitivity and mean local clustering per band of degrees from one power of two to the next."""
+    """Transitivity and mean local clustering per band of degrees between powers of two."""
     return (
         local_clustering(simple)
         .where("degree >= 2")
@@ -177,7 +177,7 @@ def daily_growth(edges: DataFrame, dated_edges: DataFrame) -> DataFrame:
 
 
 def _wedge_lists(simple: SimpleGraph, side: str | None) -> DataFrame:
-    """Per pointed link ``u -> v``: the targets of ``u`` that rank after ``v``, and those of ``v``."""
+    """Per link ``u -> v``: the targets of ``u`` that rank after ``v``, and those of ``v``."""
     scope = simple.scope
     lists = _outgoing_lists(simple, side)
     rest = "slice({}, position + 2, size(targets))".format

@@ -15,17 +15,17 @@ _TAIL_RATIO = 16
 
 @dataclass(frozen=True)
 class LevelSearch:
-    """Finds the rows ``(id, dist, ...)`` of one level after another.
+    """Finds the rows ``(id, dist, ...)`` of one level after another, on undirected arcs.
+
+    A link spans at most two adjacent levels, so only the last two are kept in the working set.
 
     Attributes:
         make_step: Builds the superstep, which leaves the newly found rows active.
-        undirected: A link spans at most two adjacent levels, so older ones can be set aside.
         single_visit: No vertex is visited twice, as it is by searches that run side by side. The
             arcs of visited vertices can then be dropped, which makes a long, thin tail cheap.
     """
 
     make_step: Callable[[Adjacency], Step]
-    undirected: bool = True
     single_visit: bool = False
 
     def run(self, adjacency: Adjacency, roots: DataFrame, max_hops: int | None = None) -> DataFrame:
@@ -54,8 +54,7 @@ class LevelSearch:
             fresh = step(_as_state(frontier, behind)).where("active").drop("active")
             saved = Checkpoint(fresh, size="count(*)")
             visited.append(frontier)
-            behind = frontier if self.undirected else behind.unionByName(frontier)
-            frontier, level, size = saved.rows, level + 1, saved.metrics["size"]
+            behind, frontier, level, size = frontier, saved.rows, level + 1, saved.metrics["size"]
             yield level, frontier
             if not size:
                 return
@@ -70,7 +69,7 @@ class LevelSearch:
             yield stride.stop, saved.rows.where(f"dist > {stride.start}").drop("active")
             if not saved.metrics["active"]:
                 return
-            state = saved.rows.where(f"dist >= {stride.stop - 1 if self.undirected else 0}")
+            state = saved.rows.where(f"dist >= {stride.stop - 1}")
 
 
 def _as_state(frontier: DataFrame, behind: DataFrame) -> DataFrame:

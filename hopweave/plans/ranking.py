@@ -1,4 +1,4 @@
-"""Row numbers and running sums that do not send a whole table or group through one task."""
+"""Row numbers, running sums and lists that do not send a whole table or group through one task."""
 
 from collections.abc import Mapping, Sequence
 
@@ -49,6 +49,38 @@ def running_sums_per_key(
     return ordinary.unionByName(running_sums(rows.where(hot.contain(key)), order, sums, [key]))
 
 
+def paged_lists(entries: DataFrame, page_size: int, hot: HotKeys) -> DataFrame:
+    """Collect ``entries (id, entry)`` into sorted lists: ``id``, ``page`` (from 0) and ``entries``.
+
+    No array is longer than ``page_size``, and the pages of a hot ``id`` are built by many tasks.
+    A null entry adds nothing, but gives its ``id`` at least an empty first page.
+    """
+    place = "row_number() OVER (PARTITION BY id ORDER BY entry NULLS LAST) - 1"
+    pages = (
+        entries.where(f"NOT {hot.contain('id')}")
+        .selectExpr("*", f"int(({place}) DIV {page_size}) AS page")
+        .where("entry IS NOT NULL OR page = 0")
+        .groupBy("id", "page")
+        .agg(F.expr("sort_array(collect_list(entry)) AS entries"))
+    )
+    return pages.union(_hot_pages(entries.where(hot.contain("id")), page_size)) if hot else pages
+
+
+def _hot_pages(entries: DataFrame, page_size: int) -> DataFrame:
+    """Equal entries are placed as one run, which is cut at the page borders that it crosses."""
+    runs = entries.groupBy("id", "entry").agg(F.expr("count(entry) AS copies"))
+    start = "(stop - copies)"
+    pages = f"sequence(int({start} DIV {page_size}), int((stop - 1) DIV {page_size}), 1)"
+    on_page = f"least(stop, (page + 1L) * {page_size}) - greatest({start}, page * {page_size}L)"
+    pieces = f"collect_list(array_repeat(entry, int({on_page})))"
+    return (
+        running_sums(runs, ["entry"], {"stop": "copies"}, by=["id"])
+        .selectExpr("*", f"explode(if(copies = 0, array(0), {pages})) AS page")
+        .groupBy("id", "page")
+        .agg(F.expr(f"sort_array(flatten({pieces})) AS entries"))
+    )
+
+
 def _window_sums(
     rows: DataFrame, order: Sequence[Column | str], sums: Mapping[str, str], by: Sequence[str]
 ) -> DataFrame:

@@ -1,7 +1,9 @@
 """Joins that stay balanced when one key, such as a hub or a giant component, holds many rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 from functools import cached_property
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 
@@ -15,15 +17,16 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 # A key outside the most frequent thousand holds less than 0.1% of the rows and is joined as usual.
 MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 200
+# A table is not searched for hot keys if it would fit in the space of one, at this size of a row.
 _BYTES_PER_ROW = 64
-_SLICES_PER_PARTITION = 4
 
 
 class HotKeys:
     """The frequent values of one or more integer columns, and SQL to spread them over slices.
 
-    They are found from a sample on first use. The sample decides only how rows are laid out, never
-    what a query returns. An instance is false if there are none.
+    A key is hot if it has more rows than both ``spark.hopweave.hotKeyRows`` and half an average
+    shuffle partition. Hot keys are found from a sample on first use, which decides only how rows
+    are laid out and never what a query returns. An instance is false if there are none.
     """
 
     def __init__(self, rows: DataFrame, *columns: str):
@@ -31,45 +34,53 @@ class HotKeys:
         self._columns = columns
 
     @cached_property
-    def values(self) -> list[int]:
-        """Up to ``MAX_HOT_KEYS`` keys with about ``spark.hopweave.hotKeyRows`` rows or more."""
+    def slices(self) -> dict[int, int]:
+        """Each hot key with the number of slices to cut it into, a power of two."""
         conf = self._rows.sparkSession.conf
         hot_rows = int(conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         keys = self._rows.selectExpr(*self._columns)
         if jvm.estimated_bytes(keys) < hot_rows * _BYTES_PER_ROW:
-            return []
+            return {}
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-        frequent = (
+        counts = dict(
             keys.sample(fraction=fraction, seed=0)
             .selectExpr(f"explode(array({', '.join(self._columns)})) AS key")
-            .groupBy("key")
+            .where("key IS NOT NULL")
+            .rollup("key")
             .count()
-            .where(f"key IS NOT NULL AND count >= {hot_rows * fraction}")
+            .where(f"count >= {hot_rows * fraction}")
             .orderBy("count", ascending=False)
+            .take(MAX_HOT_KEYS + 1)
         )
-        return sorted(row.key for row in frequent.take(MAX_HOT_KEYS))
+        sampled_rows = counts.pop(None, 0) / len(self._columns)
+        partitions = int(conf.get("spark.sql.shuffle.partitions"))
+        threshold = max(hot_rows * fraction, sampled_rows / partitions / 2)
+        return {
+            key: 4 * 2 ** math.ceil(math.log2(count / threshold))
+            for key, count in counts.items()
+            if count >= threshold
+        }
 
     def __bool__(self) -> bool:
-        return bool(self.values)
-
-    @cached_property
-    def slices(self) -> int:
-        """How many pieces a hot key is cut into; enough to fill all partitions evenly."""
-        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return partitions * _SLICES_PER_PARTITION
+        return bool(self.slices)
 
     def contain(self, key: str) -> str:
         """SQL that tells whether ``key`` is hot."""
-        return f"{key} IN ({', '.join(f'{value}L' for value in self.values)})" if self else "false"
+        return _is_among(key, self.slices) if self else "false"
 
     def one_slice(self, key: str, spread_by: Sequence[str]) -> str:
         """SQL for a row's slice. It depends on the row alone, so a retried task picks the same."""
-        hashed = f"pmod(xxhash64({', '.join(map(quoted, spread_by))}), {self.slices})"
-        return f"if({self.contain(key)}, int({hashed}), 0)"
+        hashed = f"xxhash64({', '.join(map(quoted, spread_by))})"
+        return f"if({self.contain(key)}, int(pmod({hashed}, {self._slice_count(key)})), 0)"
 
     def all_slices(self, key: str) -> str:
         """SQL for the array of slices in which rows with ``key`` can lie."""
-        return f"if({self.contain(key)}, sequence(0, {self.slices - 1}), array(0))"
+        return f"if({self.contain(key)}, sequence(0, {self._slice_count(key)} - 1), array(0))"
+
+    def _slice_count(self, key: str) -> str:
+        by_count = groupby(sorted(self.slices, key=self.slices.get), self.slices.get)
+        cases = " ".join(f"WHEN {_is_among(key, keys)} THEN {count}" for count, keys in by_count)
+        return f"CASE {cases} ELSE 1 END" if cases else "1"
 
 
 def is_broadcast(table: DataFrame) -> bool:
@@ -129,3 +140,7 @@ def lookup_ends(
         prefixed = vertices.toDF(*(names.get(name, f"{end}_{name}") for name in vertices.columns))
         edges = lookup(edges, prefixed, end, how, scope=scope, hot=hot, spread_by=ends)
     return edges
+
+
+def _is_among(key: str, values: Iterable[int]) -> str:
+    return f"{key} IN ({', '.join(f'{value}L' for value in values)})"

@@ -29,7 +29,8 @@ sentences AS (
     FROM edges JOIN shown s ON s.id = src JOIN shown d ON d.id = dst
 )
 SELECT 'count' AS section, 'The graph has ' || count(*) || ' vertices' AS line FROM vertices
-UNION ALL SELECT 'vertex', '(' || id || ',(' || concat_ws(',', name, surname, age) || '))' FROM shown
+UNION ALL SELECT 'vertex', '(' || id || ',(' || concat_ws(',', name, surname, age) || '))'
+    FROM shown
 UNION ALL SELECT 'name', name FROM shown
 UNION ALL SELECT 'older', concat_ws(' ', name, surname, 'is', age, 'years old')
     FROM shown WHERE years > 30

@@ -60,14 +60,14 @@ def triangle_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TRIANGLE_LISTING_SQL = f"""{ON_PEOPLE},
-sides AS (SELECT least(src, dst) AS a, greatest(src, dst) AS b, max(attr) AS s FROM edges GROUP BY ALL)
+sides(a, b, s) AS (SELECT least(src, dst), greatest(src, dst), max(attr) FROM edges GROUP BY ALL)
 SELECT t.*, list_sort([ab.s, ac.s, bc.s], 'ASC', 'NULLS FIRST')[1] AS weakest
 FROM triangles t {_WITH_SIDES}
 """
 
 
 def edge_common_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every linked pair of people, their shared neighbours and how much their circles overlap."""
+    """For every linked pair of people, how many neighbours they share and what share that is."""
     edges = Dataset(spark, data_dir).table("people_edges")
     return triangles.link_overlap(SimpleGraph.from_edges(edges))
 

@@ -42,7 +42,9 @@ def crawl_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CRAWL_CHURN_SQL = f"""{ON_PEERS}, {_PEERS},
-items AS (SELECT crawl_date, [id] AS item FROM peers UNION SELECT crawl_date, [src, dst] FROM edges),
+items AS (
+    SELECT crawl_date, [id] AS item FROM peers UNION SELECT crawl_date, [src, dst] FROM edges
+),
 steps AS (
     SELECT crawl_date AS later, lag(crawl_date) OVER (ORDER BY crawl_date) AS earlier
     FROM edges GROUP BY crawl_date QUALIFY earlier IS NOT NULL

@@ -1,4 +1,4 @@
-"""A folder of Parquet tables that holds a people graph, a mesh graph and crawls of a peer network."""
+"""A folder of Parquet tables with a people graph, a mesh graph and crawls of a peer network."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -17,7 +17,7 @@ def link_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every person's age as their neighbours suggest it, beside the known age if it is plausible."""
+    """Every person's age as their neighbours suggest it, beside the known age if plausible."""
     data = Dataset(spark, data_dir)
     return learning.infer_ages(spark, data.people, data.output()).rows.drop("held_out")
 

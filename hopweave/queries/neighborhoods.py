@@ -125,7 +125,8 @@ def aggregate_neighbor_messages(spark: SparkSession, data_dir: str) -> DataFrame
 
 AGGREGATE_NEIGHBOR_MESSAGES_SQL = f"""{ON_PEOPLE}
 SELECT dst AS id, sum(copies)::BIGINT AS messages, min(age) AS min_age, max(age) AS max_age,
-    sum(age * copies) / sum(copies) AS mean_age, first(src ORDER BY age DESC, src) AS oldest_neighbor
+    sum(age * copies) / sum(copies) AS mean_age,
+    first(src ORDER BY age DESC, src) AS oldest_neighbor
 FROM arcs JOIN people ON people.id = src WHERE age IS NOT NULL GROUP BY dst
 """
 

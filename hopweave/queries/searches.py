@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopweave.graph import Graph
 from hopweave.jobs import search
-from hopweave.operators import centrality, traversal
+from hopweave.operators import centrality, landmarks, traversal
 from hopweave.queries.dataset import Dataset
 from hopweave.queries.graph_sql import FROM_ROOTS, ON_MESH, ON_PEERS, ON_PEOPLE, search_cte
 
@@ -67,7 +67,9 @@ start AS (SELECT id FROM vertices ORDER BY id LIMIT 1),
 turned AS (SELECT e.dst AS src, e.src AS dst FROM edges e),
 {search_cte("forwards", "SELECT 'out', id FROM start", "edges")},
 {search_cte("backwards", "SELECT 'in', id FROM start", "turned")},
-reached AS (FROM forwards UNION ALL FROM backwards UNION ALL SELECT 'either', id, dist FROM from_first)
+reached AS (
+    FROM forwards UNION ALL FROM backwards UNION ALL SELECT 'either', id, dist FROM from_first
+)
 SELECT root AS direction, dist, count(*) AS vertices FROM reached GROUP BY ALL
 UNION ALL SELECT root, -1, (SELECT count(*) FROM vertices) - count(*) FROM reached GROUP BY root
 """
@@ -130,7 +132,7 @@ LANDMARK_DISTANCES_SQL = f"{ON_PEOPLE}, {FROM_ROOTS} SELECT root, id, dist FROM
 def root_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chosen roots' reach, eccentricity, closeness and harmonic centrality."""
     data = Dataset(spark, data_dir)
-    return centrality.closeness(traversal.distances_from_each(data.people_graph(), data.roots()))
+    return centrality.closeness(landmarks.distances_from_each(data.people_graph(), data.roots()))
 
 
 ROOT_CLOSENESS_SQL = f"""{ON_PEOPLE}, {FROM_ROOTS}
@@ -170,7 +172,7 @@ SELECT id, price[1] AS cost, price[2] AS hops FROM vertices LEFT JOIN best USING
 def ego_subgraphs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each chosen root, the contacts among everyone within two hops of it."""
     data = Dataset(spark, data_dir)
-    return traversal.ego_subgraphs(Graph.from_edges(data.table("people_edges")), data.roots(), 2)
+    return landmarks.ego_subgraphs(Graph.from_edges(data.table("people_edges")), data.roots(), 2)
 
 
 EGO_SUBGRAPHS_SQL = f"""{ON_PEOPLE}, {FROM_ROOTS},

@@ -45,7 +45,8 @@ def validate_edge_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VALIDATE_EDGE_FILES_SQL = f"""
 SELECT file_name, count(*) AS lines, count(*) FILTER (kind = 'edge') AS edges,
-    count(*) FILTER (kind = 'skipped') AS skipped, count(*) FILTER (kind = 'malformed') AS malformed,
+    count(*) FILTER (kind = 'skipped') AS skipped,
+    count(*) FILTER (kind = 'malformed') AS malformed,
     min(line_no) FILTER (kind = 'malformed') AS first_malformed, malformed = 0 AS loadable
 FROM {CLASSIFIED_LINES} GROUP BY file_name
 """
@@ -71,8 +72,8 @@ def partition_edges_2d(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_edges_random(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contacts stored in 16 evenly filled buckets, with parallel edges together."""
     data = Dataset(spark, data_dir)
-    stored = storage.partition_edges(spark, data.people.edges, data.output(), "random", 16, "bucket")
-    return stored.rows
+    edges = data.people.edges
+    return storage.partition_edges(spark, edges, data.output(), "random", 16, "bucket").rows
 
 
 def merge_edge_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ class VersionedTable:
 
     def matching(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The rows of :meth:`read` whose key occurs in ``keys``. Few keys need no shuffle."""
-        return self.read(before).join(keys, self._key, "left_semi")
+        return self.read(before).join(keys.select(*self._key).distinct(), self._key, "left_semi")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the table's content, unless ``version`` has been written already."""

@@ -24,7 +24,8 @@ class LiveDegrees(StreamJob):
         super().__init__(spark, folder)
         schema = "src bigint, dst bigint, event_time timestamp_ntz, event_id bigint, op string"
         self.pairs = self.table("pairs", schema, key=["src", "dst"])
-        self.degrees = self.table("degrees", "id bigint, in_degree bigint, out_degree bigint", ["id"])
+        schema = "id bigint, in_degree bigint, out_degree bigint"
+        self.degrees = self.table("degrees", schema, key=["id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(EDGE_FEED.is_valid).select("src", "dst", "event_time", "event_id", "op")

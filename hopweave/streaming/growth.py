@@ -3,13 +3,12 @@
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hopweave.functions.columns import exprs
 from hopweave.graph import Graph, SimpleGraph, links_of
 from hopweave.operators.changes import added_edges
 from hopweave.operators.neighbors import shared_neighbors
-from hopweave.operators.pregel import VertexProgram, superstep
+from hopweave.operators.pregel import keep_smallest, superstep
 from hopweave.operators.traversal import choose_root, search
 from hopweave.operators.triangles import local_clustering
 from hopweave.plans.checkpoints import Checkpoint, materialize, scratch_scope
@@ -121,12 +120,7 @@ class LiveDistances(GrowingGraphJob):
         )
         if not shortcuts.metrics["found"]:
             return touched
-        relax = VertexProgram(
-            send={"offer": "dist + 1"},
-            merge={"offer": F.min},
-            update={"dist": "least(dist, offer)"},
-            stay_active="dist IS NULL OR offer < dist",
-        )
+        relax = keep_smallest(dist="dist + 1")
         state = stored.join(shortcuts.rows, "id", "left").selectExpr(
             "id", "start_dist", "dist", "dist AS before", "nvl(active, false) AS active"
         )

@@ -9,6 +9,10 @@ from hopweave.session import build_session
 from tests import datasets
 
 
+def pytest_addoption(parser):
+    parser.addoption("--exhaustive", action="store_true", help="run every query on every input")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
@@ -21,7 +25,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # On tables this small, compiling, describing and keeping plans takes most of the time.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",
         },
@@ -34,8 +38,9 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def strained_spark(spark) -> SparkSession:
-    """A session that plans as for huge tables: nothing is broadcast and 8 rows make a key hot."""
+    """A session that plans as for huge tables: nothing is broadcast and small hubs are hot."""
     session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "6")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set(HOT_KEY_ROWS_SETTING, "8")
     return session

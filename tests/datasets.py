@@ -59,7 +59,7 @@ def write_dataset(folder: Path, tables: dict[str, list[tuple]]) -> str:
 
 
 def awkward_edges(rng: random.Random) -> list[tuple]:
-    """Three hubs, a clique, a long tail, cycles in a row, a tree, loops, repeats and extreme ids."""
+    """Three hubs, a clique, a tail, cycles in a row, a tree, loops, repeats and extreme ids."""
     pairs = [(rng.randrange(40), rng.randrange(40)) for _ in range(70)]
     pairs += [(vertex, hub) for hub in (0, 1, 2) for vertex in rng.sample(range(50), 30 - 8 * hub)]
     pairs += [(3, 0)] * 40

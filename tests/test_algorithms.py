@@ -7,7 +7,15 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from hopweave.operators import cohesion, components, neighbors, spanning, suggestions, traversal
+from hopweave.operators import (
+    cohesion,
+    components,
+    landmarks,
+    neighbors,
+    spanning,
+    suggestions,
+    traversal,
+)
 from hopweave.operators.pregel import VertexProgram, pregel, pregel_on_triplets
 from tests import brute_force
 from tests.datasets import awkward_edges
@@ -54,7 +62,7 @@ def test_more_searches_than_fit_in_one_mask(spark):
     graph = graph_of(spark, PAIRS)
     reached = {root: brute_force.distances(NEIGHBORS, [root]) for root in NEIGHBORS}
     expected = [(root, *found) for root in reached for found in reached[root].items()]
-    assert sorted(traversal.distances_from_each(graph, graph.ids).collect()) == sorted(expected)
+    assert sorted(landmarks.distances_from_each(graph, graph.ids).collect()) == sorted(expected)
 
 
 def test_a_callers_program_with_summed_messages_and_an_initial_one(spark):
@@ -95,10 +103,13 @@ def test_search_as_a_program_on_triplets(spark, active_direction, expected):
     assert [None if d == float("inf") else d for _, d in sorted(result.collect())] == expected
 
 
-def test_pages_cut_through_a_run_of_repeats(spark):
-    graph = graph_of(spark, [(1, 2)] * 5 + [(3, 1), (0, 1), (4, 4)])
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_pages_cut_through_a_run_of_repeats(request, session):
+    edges = [(1, 2)] * 7 + [(3, 1), (0, 1), (1, 1)] + [(4, 4)] * 30
+    graph = graph_of(request.getfixturevalue(session), edges)
     pages = rows_of(neighbors.neighbor_lists(graph, page_size=3).where("id IN (1, 4)"))
-    assert pages == [(1, 0, [0, 2, 2]), (1, 1, [2, 2, 2]), (1, 2, [3]), (4, 0, [])]
+    assert pages == [(1, 0, [0, 2, 2]), (1, 1, [2, 2, 2]), (1, 2, [2, 2, 3]), (4, 0, [])]
+    assert set(graph.hubs.slices) == ({1, 4} if session == "strained_spark" else set())
 
 
 @pytest.mark.parametrize("session, hub_degree", [("spark", 10), ("strained_spark", 4)])
@@ -113,7 +124,8 @@ def test_suggestions_through_hubs_are_exact(request, session, hub_degree):
 
 
 def test_spanning_forest_by_contraction_alone(spark):
-    forest = spanning.minimum_spanning_forest(table_of(spark, "src dst attr", AWKWARD), last_links=0)
+    edges = table_of(spark, "src dst attr", AWKWARD)
+    forest = spanning.minimum_spanning_forest(edges, last_links=0)
     assert sorted(forest.collect()) == sorted(brute_force.spanning_forest(AWKWARD))
 
 

@@ -52,7 +52,7 @@ def test_salted_lookup_equals_the_plain_join(cluster, how):
 
 def test_salted_lookup_spreads_the_hot_key(cluster):
     rows, table = table_of(cluster, "key n", SKEWED), table_of(cluster, "key value", [(HUB, 1)])
-    assert HotKeys(rows, "key").values == [HUB]
+    assert list(HotKeys(rows, "key").slices) == [HUB]
     assert largest_share(rows.join(table, "key", "left")) > 1 / 3
     assert largest_share(lookup(rows, table, "key")) < 1 / 6
 
@@ -69,7 +69,7 @@ def test_a_superstep_shuffles_once_and_leaves_the_arcs_in_place(cluster):
     arcs = table_of(cluster, "src dst", [(n, n + 1) for n in range(50)])
     state = arcs.selectExpr("src AS id", "src AS label", "true AS active")
     with Adjacency(arcs) as adjacency:
-        step = superstep(adjacency, keep_smallest("label"), state.columns)
+        step = superstep(adjacency, keep_smallest(label="label"), state.columns)
         plan = final_plan(repeat(state, step, 3))
     shuffled_by = re.findall(r"Exchange hashpartitioning\((\w+)#.*ENSURE_REQUIREMENTS", plan)
     assert shuffled_by == ["id"] * (1 + 3)

@@ -63,8 +63,8 @@ def deliver_in_three(spark, name: str, folder: Path) -> list[tuple[str, pa.Table
         if number == 1:
             with pytest.raises(StreamingQueryException, match="simulated crash"):
                 crash_after_first_write(open_job(graph, state)).catch_up(stream)
-        result = open_job(graph, state).catch_up(stream).toArrow()
-        outcomes.append((datasets.write_dataset(folder / str(number), tables | {feed: arrived}), result))
+        so_far = datasets.write_dataset(folder / str(number), tables | {feed: arrived})
+        outcomes.append((so_far, open_job(graph, state).catch_up(stream).toArrow()))
     return outcomes
 
 

@@ -28,7 +28,8 @@ MULTIGRAPH = [(1, 2), (2, 1), (2, 3), (3, 1), (3, 1), (3, 3), (4, 5)]
 
 @pytest.fixture(scope="module")
 def people(spark) -> Graph:
-    return Graph.from_rows(spark, PEOPLE, CONTACTS, "id bigint, name string, surname string, age int")
+    schema = "id bigint, name string, surname string, age int"
+    return Graph.from_rows(spark, PEOPLE, CONTACTS, schema)
 
 
 def test_report_lines(people):
