@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from hopweave.functions.columns import exprs
 from hopweave.graph import Graph, SimpleGraph, links_of, oriented
 from hopweave.operators.degrees import neighbor_counts
-from hopweave.operators.pregel import VertexProgram, superstep
+from hopweave.operators.pregel import VertexProgram, ripple, superstep
 from hopweave.operators.triangles import list_triangles
 from hopweave.plans.adjacency import Adjacency
 from hopweave.plans.checkpoints import materialize
-from hopweave.plans.iteration import converge
+from hopweave.plans.iteration import STEPS_PER_CHECKPOINT, advance, converge
 
 
 def core_numbers(graph: Graph) -> DataFrame:
@@ -69,5 +69,12 @@ def truss(edges: DataFrame, k: int = 4) -> DataFrame:
     )
     with Adjacency(arcs) as adjacency:
         spread = superstep(adjacency, cascade, start.columns)
-        alive = converge(start, lambda state: spread(state).where("spare >= 0 OR active"))
-    return links.join(alive, "id").selectExpr("a", "b", f"spare + {k - 2} AS support")
+        # Most removals happen at once. What follows touches few nodes, so the rest lie still.
+        thinned = advance(
+            start, lambda state: spread(state).where("spare >= 0 OR active"), STEPS_PER_CHECKPOINT
+        ).rows
+        resting = thinned.drop("active")
+        stirred = ripple(adjacency, resting, thinned.where("active").drop("active"), cascade)
+    nodes = resting.union(stirred).where("id >= 0").groupBy("id").agg(F.expr("min(spare) AS spare"))
+    kept = links.join(nodes.where("spare >= 0"), "id")
+    return kept.selectExpr("a", "b", f"spare + {k - 2} AS support")

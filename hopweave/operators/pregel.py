@@ -18,10 +18,15 @@ from hopweave.graph import Direction, Graph, along
 from hopweave.operators.messages import aggregate_messages
 from hopweave.plans.adjacency import Adjacency
 from hopweave.plans.checkpoints import Checkpoint
-from hopweave.plans.iteration import Step, converge
+from hopweave.plans.iteration import Step, converge, iterate
+from hopweave.plans.pinned import pinned
 
 Merge = Callable[[Column], Column]
 
+# A run is quiet when it has this many resting vertices, in all and for each active one.
+QUIET_VERTICES = 50_000
+QUIET_RATIO = 50
+
 _SENDING_EDGES = {
     "out": "src_active",
     "in": "dst_active",
@@ -68,58 +73,81 @@ def keep_smallest(**offers: str) -> VertexProgram:
 
 
 def superstep(
-    adjacency: Adjacency, program: VertexProgram, columns: Sequence[str], scope: Sequence[str] = ()
+    adjacency: Adjacency,
+    program: VertexProgram,
+    columns: Sequence[str],
+    scope: Sequence[str] = (),
+    resting: DataFrame | None = None,
 ) -> Step:
     """One superstep, as a lazy function on state with the given ``columns`` and ``active``.
 
-    A vertex that is missing from the state joins it, with null columns, on its first message.
-    Each value of the ``scope`` columns is an independent run over the same arcs.
+    A vertex that is missing from the state joins it on its first message, with its row of
+    ``resting`` or else with nulls. Each value of the ``scope`` columns is an independent run.
     """
     own = [name for name in columns if name not in ("id", "active", *scope)]
     fields = {name: as_column(value) for name, value in program.send.items()}
     is_message = F.expr("dst IS NOT NULL")
     wanted = reduce(operator.or_, (value.isNotNull() for value in fields.values()), ~is_message)
-    addressed = [
-        *exprs("coalesce(dst, id) AS id", *scope),
-        *exprs(*(f"if(dst IS NULL, {name}, NULL) AS {name}" for name in map(quoted, own))),
-        *(F.when(is_message, value).alias(name) for name, value in fields.items()),
-    ]
-    keys = exprs("id", *scope)
+    receiver = exprs("coalesce(dst, id) AS id", *scope)
     merged = [
-        *exprs(*(f"any_value({name}, true) AS {name}" for name in map(quoted, own))),
-        *(program.merge[name](F.expr(name)).alias(name) for name in fields),
+        F.expr("bool_or(dst IS NULL) AS _held"),
+        *exprs(*(f"any_value(if(dst IS NULL, {n}, NULL), true) AS {n}" for n in map(quoted, own))),
+        *(program.merge[n](F.when(is_message, value)).alias(n) for n, value in fields.items()),
     ]
     received = F.expr(" OR ".join(f"{name} IS NOT NULL" for name in fields))
     active = F.when(received & as_column(program.stay_active), True).otherwise(False)
-    updated = [*keys, *_updated(own, program.update, received), active.alias("active")]
+    updated = [*_updated(["id", *scope, *own], program.update, received), active.alias("active")]
+    if resting is not None:
+        resting = resting.select("id", *scope, F.struct(*map(quoted, own)).alias("_rest"))
+        woken = {n: F.expr(f"if(_held, {quoted(n)}, _rest.{quoted(n)})") for n in own}
 
     def step(state: DataFrame) -> DataFrame:
-        messages = adjacency.scatter(state).where(wanted).select(*addressed)
-        if scope:
-            messages = adjacency.gather(messages)
-        return messages.groupBy(*keys).agg(*merged).select(*updated)
+        inboxes = adjacency.scatter(state).where(wanted).groupBy(*receiver).agg(*merged)
+        if resting is not None:
+            inboxes = inboxes.join(resting, ["id", *scope], "left").withColumns(woken)
+        return inboxes.select(*updated)
 
     return step
 
 
 def pregel(
-    adjacency: Adjacency,
-    state: DataFrame,
-    program: VertexProgram,
-    *,
-    max_steps: int | None = None,
-    scope: Sequence[str] = (),
+    adjacency: Adjacency, state: DataFrame, program: VertexProgram, max_steps: int | None = None
 ) -> DataFrame:
     """Run ``program`` on ``state (id, ...)`` until no message is sent or ``max_steps`` are done.
 
     Every vertex of ``state`` sends in the first superstep. The direction in which messages travel
-    is that of the ``adjacency``, as in ``graph.adjacency("out")``.
+    is that of the ``adjacency``, as in ``graph.adjacency("out")``. Most programs end with a long
+    tail in which few vertices change; that part runs as a :func:`ripple`.
     """
-    columns = state.columns
+    step = superstep(adjacency, program, state.columns)
     if program.initial_message:
         state = _receive_initial(state, program.initial_message, program.update)
-    step = superstep(adjacency, program, columns, scope)
-    return converge(state.selectExpr("*", "true AS active"), step, max_steps)
+    for done, saved in iterate(state.selectExpr("*", "true AS active"), step, max_steps):
+        state = saved.rows.drop("active")
+        size, active = saved.metrics["size"], saved.metrics["active"]
+        if active and done != max_steps and size >= max(QUIET_VERTICES, active * QUIET_RATIO):
+            senders = saved.rows.where("active").drop("active")
+            left = None if max_steps is None else max_steps - done
+            stirred = ripple(adjacency, state, senders, program, left)
+            return stirred.unionByName(state.join(stirred, "id", "left_anti"))
+    return state
+
+
+def ripple(
+    adjacency: Adjacency,
+    stored: DataFrame,
+    senders: DataFrame,
+    program: VertexProgram,
+    max_steps: int | None = None,
+) -> DataFrame:
+    """Run ``program`` from a few ``senders`` among the ``stored`` state.
+
+    Only the vertices that a message reaches are shuffled and written, and only they and the
+    senders are returned. The rest of the state stays where it is.
+    """
+    with pinned(stored, "id") as resting:
+        step = superstep(adjacency, program, stored.columns, resting=resting)
+        return converge(senders.selectExpr("*", "true AS active"), step, max_steps)
 
 
 def pregel_on_triplets(

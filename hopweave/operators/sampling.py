@@ -34,29 +34,30 @@ def estimate_triangles(
     """One row with an ``estimate`` of the number of triangles.
 
     Every triangle belongs to its least-connected corner, so no vertex owns many, not even a hub.
-    The triangles of a sample of vertices are counted exactly and scaled up. The sample starts with
-    about ``first_edges`` edges, whatever the graph's size, and grows until the standard error that
-    it shows is within ``relative_error``; on a graph with few triangles that is the whole graph.
+    The triangles of a sample of vertices are counted exactly and divided by each vertex's chance
+    to be drawn. That chance grows with the square of its degree, so a small, dense cluster is not
+    overlooked. The sample starts with about ``first_edges`` edges of ordinary vertices, whatever
+    the graph's size, and grows until the standard error that it shows is within ``relative_error``;
+    on a graph with few triangles that is the whole graph.
     """
     edges = graph.edges.where("src <> dst").selectExpr("src", "dst")
     glimpse = edges.where(f"pmod(xxhash64(src, dst), {_DEGREE_SAMPLING}) = 0")
     busy = measured(Graph.from_edges(glimpse).ends.groupBy("id").count().where("count > 2"))
-    ends = ", ".join(f"struct(nvl({end}_count, 0) AS n, {end} AS id)" for end in ("src", "dst"))
+    ends = ", ".join(f"struct(nvl({end}_count, 1) AS n, {end} AS id)" for end in ("src", "dst"))
     pointed = lookup_ends(edges, busy, hot=graph.hubs).selectExpr(
-        f"least({ends}).id AS u", f"greatest({ends}).id AS v"
+        f"least({ends}).id AS u", f"greatest({ends}).id AS v", f"pow(least({ends}).n, 2) AS weight"
     )
     share = min(1.0, first_edges / max(graph.edges.count(), 1))
     while True:
         owned = Checkpoint(
             _owned_triangles(pointed, share, seed),
-            found="nvl(sum(triangles), 0)",
-            squares="nvl(sum(pow(triangles, 2)), 0)",
+            total="nvl(sum(triangles / chance), 0)",
+            variance="nvl(sum(pow(triangles / chance, 2) * (1 - chance)), 0)",
         )
-        found, squares = owned.metrics["found"], owned.metrics["squares"]
-        error = math.sqrt(squares * (1 - share)) / found if found else 1.0
+        total, variance = owned.metrics["total"], owned.metrics["variance"]
+        error = math.sqrt(variance) / total if total else 1.0
         if share == 1 or error <= relative_error:
-            scaled = f"bigint(round(nvl(sum(triangles), 0) / double({share})))"
-            return owned.rows.selectExpr(f"{scaled} AS estimate")
+            return owned.rows.selectExpr("bigint(nvl(sum(triangles / chance), 0)) AS estimate")
         share = min(1.0, share * 1.5 * (error / relative_error) ** 2)
 
 
@@ -133,19 +134,21 @@ def random_walks(simple: SimpleGraph, walks: int = 2, steps: int = 8, seed: int
 
 
 def _owned_triangles(pointed: DataFrame, share: float, seed: int) -> DataFrame:
-    """Per sampled vertex ``u``, the ``triangles`` in which it points at both other corners."""
-    sampled = pointed.where(f"pmod(xxhash64({seed}, u), {2**40}) < {math.ceil(share * 2**40)}")
-    lists = materialize(sampled.groupBy("u").agg(F.expr("collect_set(v) AS targets")))
-    visits = lists.where("size(targets) > 1").selectExpr("u", "explode(targets) AS v", "targets")
+    """Per sampled vertex ``u``: its ``chance`` and the number of ``triangles`` that it owns."""
+    sampled = pointed.selectExpr("u", "v", f"least(weight * double({share}), 1) AS chance").where(
+        f"pmod(xxhash64({seed}, u), {2**50}) < chance * {2**50}"
+    )
+    lists = materialize(sampled.groupBy("u", "chance").agg(F.expr("collect_set(v) AS targets")))
+    visits = lists.where("size(targets) > 1").selectExpr("*", "explode(targets) AS v")
     onward = (
-        pointed.toDF("v", "w")
+        pointed.selectExpr("u AS v", "v AS w")
         .join(visits.selectExpr("v").distinct(), "v", "left_semi")
         .groupBy("v")
         .agg(F.expr("collect_set(w) AS onward"))
     )
     return (
         lookup(visits, onward, "v", "inner", spread_by=["u"])
-        .groupBy("u")
+        .groupBy("u", "chance")
         .agg(F.expr("sum(size(array_intersect(targets, onward))) AS triangles"))
     )
 

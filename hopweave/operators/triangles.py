@@ -161,18 +161,21 @@ def daily_growth(edges: DataFrame, dated_edges: DataFrame) -> DataFrame:
 
     Gives the day's ``new_links`` and ``new_triangles`` and the ``total_triangles`` by its end.
     """
-    outset = "DATE '0001-01-01'"
-    both = dated_edges.selectExpr("src", "dst", "day").union(edges.selectExpr("src", "dst", outset))
-    simple = SimpleGraph.from_edges(both, "unix_date(min(day)) AS day")
+    # Days are numbered, and the stored edges get a number before that of any date.
+    outset = -(2**31)
+    dated = dated_edges.selectExpr("src", "dst", "unix_date(day) AS day")
+    stored = edges.select("src", "dst", F.lit(outset))
+    simple = SimpleGraph.from_edges(dated.union(stored), "min(day) AS day")
     closings = list_triangles(simple, "day").selectExpr("greatest(uv, uw, vw)", "false")
     return (
         simple.links.selectExpr("day", "true AS is_link")
         .union(closings)
-        .groupBy(F.expr("date_from_unix_date(day) AS day"))
+        .groupBy("day")
         .agg(*exprs("count_if(is_link) AS new_links", "count_if(NOT is_link) AS new_triangles"))
         # The window holds one row per calendar day.
         .selectExpr("*", "sum(new_triangles) OVER (ORDER BY day) AS total_triangles")
         .where(f"day > {outset}")
+        .withColumn("day", F.date_from_unix_date("day"))
     )
 
 

@@ -1,50 +1,34 @@
 """Join vertex state to arcs again and again, without shuffling the arcs more than once."""
 
+from contextlib import ExitStack
 from functools import cached_property
-from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopweave import jvm
 from hopweave.functions.columns import exprs
 from hopweave.plans.checkpoints import materialize
+from hopweave.plans.pinned import is_small, pinned
 from hopweave.plans.skew import HotKeys, is_broadcast, lookup_ends
 
-# A loop rebuilds a broadcast for each of its queries, which pays only well below the usual limit.
-_SMALL_BYTES = 4 * 2**20
 
-
-class Adjacency:
+class Adjacency(ExitStack):
     """Arcs ``(src, dst, ...)`` for an iterative algorithm; they should come from a stored table.
 
     The join follows the measured sizes. Few arcs are broadcast, and so are few senders. When both
     sides are large, the arcs are cached in partitions sorted by ``src``. State that was just
     grouped by ``id`` is partitioned alike, so a superstep then costs one shuffle, that of its
-    messages. A hub's arcs are sliced over all partitions; only graphs with hubs pay a second
+    messages. A hub's arcs are sliced over the partitions; only graphs with hubs pay a second
     shuffle, which copies the state to the slices.
 
-    Use it as a context manager to release the cache. A lost partition is rebuilt from ``arcs``.
+    Use it in one ``with`` block, whose end releases the cache.
     """
 
     def __init__(self, arcs: DataFrame, hubs: HotKeys | None = None):
+        super().__init__()
         self._arcs = arcs
         self._hubs = HotKeys(arcs, "src", "dst") if hubs is None else hubs
-        self._cached: DataFrame | None = None
-
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *exception) -> None:
-        if self._cached is not None:
-            self._cached.unpersist(blocking=False)
-            self._cached = None
-
-    @cached_property
-    def is_small(self) -> bool:
-        """Whether the arcs are few enough to be broadcast."""
-        limit = min(_SMALL_BYTES, jvm.broadcast_limit(self._arcs.sparkSession))
-        return jvm.estimated_bytes(self._arcs) <= limit
+        self.is_small = is_small(arcs)
 
     def scatter(self, state: DataFrame) -> DataFrame:
         """Pair the vertices of ``state (id, active, ...)`` with their arcs.
@@ -53,14 +37,10 @@ class Adjacency:
         ``dst``, which carries its own state through the shuffle that delivers the messages. A
         computed state is read only once, so plans grow linearly when supersteps are chained.
         """
-        if self.is_small:
-            arcs = F.broadcast(self._arcs)
-        elif is_broadcast(senders := state.where("active")):
+        if not self.is_small and is_broadcast(senders := state.where("active")):
             sent = self._arcs.join(F.broadcast(senders), F.expr("id = src"))
             return sent.unionByName(state, allowMissingColumns=True)
-        else:
-            arcs = self._partitioned()
-        slots, condition = self._join_parts
+        arcs, slots, condition = self._layout
         return state.select(*slots).join(arcs, condition, "left")
 
     def gather(self, messages: DataFrame) -> DataFrame:
@@ -74,27 +54,19 @@ class Adjacency:
     def without(self, finished: DataFrame) -> "Adjacency":
         """A new, stored adjacency that lacks the arcs from and to the ids in ``finished``."""
         left = lookup_ends(self._arcs, finished.selectExpr("id"), "left_anti", hot=self._hubs)
-        return Adjacency(materialize(left))
+        return self.enter_context(Adjacency(materialize(left)))
 
     @cached_property
-    def _is_sliced(self) -> bool:
-        return not self.is_small and bool(self._hubs)
-
-    def _partitioned(self) -> DataFrame:
-        if self._cached is None:
-            arcs, keys = self._arcs, ["src"]
-            if self._is_sliced:
-                arcs = arcs.selectExpr("*", f"{self._hubs.one_slice('src', ['dst'])} AS _slice")
-                keys.append("_slice")
-            self._cached = arcs.repartition(*keys).sortWithinPartitions(*keys).persist()
-            # Plans can rely on the cache's partitioning only once it is filled.
-            self._cached.count()
-        return self._cached.hint("merge")
+    def _layout(self) -> tuple[DataFrame, list[Column], Column]:
+        """The arcs, the columns that give a vertex a slot per slice, and how the two are joined.
 
-    @cached_property
-    def _join_parts(self) -> tuple[list[Column], Column]:
-        """Columns that give a state row a slot per slice plus slot -1, and the join condition."""
-        slices = self._hubs.all_slices("id") if self._is_sliced else "array(0)"
+        Every vertex also gets the slot -1, which matches no arc.
+        """
+        if self.is_small or not self._hubs:
+            arcs, slices, matches = pinned(self._arcs, "src"), "array(0)", "_slot >= 0"
+        else:
+            sliced = self._arcs.selectExpr("*", f"{self._hubs.one_slice('src', ['dst'])} AS _slice")
+            arcs = pinned(sliced, "src", "_slice")
+            slices, matches = self._hubs.all_slices("id"), "_slot = _slice"
         slots = exprs("*", f"explode(if(active, concat(array(-1), {slices}), array(-1))) AS _slot")
-        matches = "_slot = _slice" if self._is_sliced else "_slot >= 0"
-        return slots, F.expr(f"id = src AND {matches}")
+        return self.enter_context(arcs), slots, F.expr(f"id = src AND {matches}")

@@ -30,13 +30,16 @@ def repeat(state: DataFrame, step: Step, times: int) -> DataFrame:
 
 
 def advance(state: DataFrame, step: Step, times: int) -> Checkpoint:
-    """Run ``times`` steps and store the state, with its number of active rows as a metric."""
-    return Checkpoint(repeat(state, step, times), active="count_if(active)")
+    """Run ``times`` steps and store the state, with its ``size`` and ``active`` rows as metrics."""
+    return Checkpoint(repeat(state, step, times), size="count(*)", active="count_if(active)")
 
 
-def converge(state: DataFrame, step: Step, max_steps: int | None = None) -> DataFrame:
+def iterate(
+    state: DataFrame, step: Step, max_steps: int | None = None
+) -> Iterator[tuple[int, Checkpoint]]:
     """Apply ``step`` until no row is active or ``max_steps`` are done.
 
+    Yields the number of steps so far with each checkpoint, which lasts until the next is written.
     A step must leave a state without active rows as it is.
     """
     previous = None
@@ -44,9 +47,16 @@ def converge(state: DataFrame, step: Step, max_steps: int | None = None) -> Data
         saved = advance(state, step, len(stride))
         if previous:
             previous.discard()
-        state, previous = saved.rows, saved
+        yield stride.stop, saved
         if not saved.metrics["active"]:
-            break
+            return
+        state, previous = saved.rows, saved
+
+
+def converge(state: DataFrame, step: Step, max_steps: int | None = None) -> DataFrame:
+    """The state with which :func:`iterate` ends."""
+    for _, saved in iterate(state, step, max_steps):
+        state = saved.rows
     return state.drop("active")
 
 

@@ -26,6 +26,18 @@ def bfs_root(spark: SparkSession, data_dir: str) -> DataFrame:
 BFS_ROOT_SQL = f"{ON_PEOPLE} SELECT id FROM vertices ORDER BY id LIMIT 1"
 
 
+def bfs_init(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state in which that search starts: distance 0 at the root and none anywhere else."""
+    graph = Dataset(spark, data_dir).people_graph()
+    marked = graph.join_vertices(traversal.choose_root(graph).selectExpr("id", "0L AS dist"))
+    return marked.listed.select("id", "dist")
+
+
+BFS_INIT_SQL = f"""{ON_PEOPLE}
+SELECT id, if(id = min(id) OVER (), 0::BIGINT, NULL) AS dist FROM vertices
+"""
+
+
 def bfs_unreached(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people whom a search from the smallest id never visits."""
     distances = traversal.hop_distances(Dataset(spark, data_dir).people_graph())
@@ -57,6 +69,17 @@ FROM forest GROUP BY root
 """
 
 
+def bfs_component_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many such searches it takes to visit everyone in the people graph, and the deepest."""
+    forest = traversal.search_forest(Dataset(spark, data_dir).people_graph())
+    return forest.selectExpr("count_if(dist = 0) AS components", "nvl(max(dist), 0) AS depth")
+
+
+BFS_COMPONENT_COUNT_SQL = f"""{ON_PEOPLE}
+SELECT count(DISTINCT root) AS components, coalesce(max(dist), 0) AS depth FROM forest
+"""
+
+
 def bfs_level_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many people lie at each hop from the root, following edges each way and both."""
     return traversal.level_profile(Dataset(spark, data_dir).people_graph())

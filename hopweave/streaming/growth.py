@@ -8,11 +8,10 @@ from hopweave.functions.columns import exprs
 from hopweave.graph import Graph, SimpleGraph, links_of
 from hopweave.operators.changes import added_edges
 from hopweave.operators.neighbors import shared_neighbors
-from hopweave.operators.pregel import keep_smallest, superstep
+from hopweave.operators.pregel import keep_smallest, ripple
 from hopweave.operators.traversal import choose_root, search
 from hopweave.operators.triangles import local_clustering
 from hopweave.plans.checkpoints import Checkpoint, materialize, scratch_scope
-from hopweave.plans.iteration import converge
 from hopweave.streaming.base import StreamJob
 
 
@@ -114,20 +113,15 @@ class LiveDistances(GrowingGraphJob):
         shortcuts = Checkpoint(
             fresh.with_ends(touched.select("id", "dist"))
             .where("abs(a_dist - b_dist) > 1 OR isnull(a_dist) <> isnull(b_dist)")
-            .selectExpr("if(b_dist IS NULL OR a_dist < b_dist, a, b) AS id", "true AS active")
-            .distinct(),
+            .selectExpr("if(b_dist IS NULL OR a_dist < b_dist, a, b) AS id"),
             found="count(*)",
         )
         if not shortcuts.metrics["found"]:
             return touched
-        relax = keep_smallest(dist="dist + 1")
-        state = stored.join(shortcuts.rows, "id", "left").selectExpr(
-            "id", "start_dist", "dist", "dist AS before", "nvl(active, false) AS active"
-        )
+        senders = materialize(touched.join(shortcuts.rows.distinct(), "id", "left_semi"))
         with grown.adjacency() as adjacency:
-            relaxed = converge(state, superstep(adjacency, relax, state.columns))
-        nearer = relaxed.where("dist IS DISTINCT FROM before").drop("before")
-        return nearer.unionByName(touched.join(nearer, "id", "left_anti"))
+            stirred = ripple(adjacency, stored, senders, keep_smallest(dist="dist + 1"))
+        return stirred.unionByName(touched.join(stirred, "id", "left_anti"))
 
     def result(self) -> DataFrame:
         return self.vertices.read()

@@ -16,7 +16,7 @@ from hopweave.operators import (
     suggestions,
     traversal,
 )
-from hopweave.operators.pregel import VertexProgram, pregel, pregel_on_triplets
+from hopweave.operators.pregel import VertexProgram, keep_smallest, pregel, pregel_on_triplets
 from tests import brute_force
 from tests.datasets import awkward_edges
 from tests.helpers import graph_of, rows_of, table_of
@@ -80,6 +80,18 @@ def test_a_callers_program_with_summed_messages_and_an_initial_one(spark):
             assert result.where("id = 4").first().walks == walks_to_4
 
 
+@pytest.mark.parametrize("session, max_steps", [("spark", None), ("strained_spark", 7)])
+def test_a_quiet_tail_gives_the_same_result(request, monkeypatch, session, max_steps):
+    monkeypatch.setattr("hopweave.operators.pregel.QUIET_VERTICES", 0)
+    pairs = [*pairwise([0, *range(9, 0, -1)]), *((100, leaf) for leaf in range(101, 200))]
+    graph = graph_of(request.getfixturevalue(session), pairs)
+    state = graph.ids.selectExpr("id", "id AS label", "-id AS untouched")
+    with graph.adjacency() as adjacency:
+        result = pregel(adjacency, state, keep_smallest(label="label"), max_steps)
+    on_path = [(n, int(max_steps is not None and n in (1, 2)), -n) for n in range(10)]
+    assert sorted(result.collect()) == on_path + [(n, 100, -n) for n in range(100, 200)]
+
+
 @pytest.mark.parametrize(
     "active_direction, expected",
     [

@@ -1,7 +1,8 @@
 """Sampled and learned results: their accuracy, repeatability and what they must not depend on."""
 
+import math
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -22,6 +23,13 @@ def test_triangle_estimate_withstands_an_edge_that_lies_in_most_triangles(spark)
     assert estimate != 20_000 and estimate == pytest.approx(20_000, rel=0.05)
 
 
+def test_triangle_estimate_finds_a_small_clique_among_many_sparse_triangles(spark):
+    sparse = [(n, n + gap) for n in range(100, 100_000) for gap in (1, 2)]
+    graph = graph_of(spark, [*combinations(range(90), 2), *sparse])
+    estimate = sampling.estimate_triangles(graph, first_edges=2_000).first()[0]
+    assert estimate == pytest.approx(math.comb(90, 3) + len(sparse) // 2 - 1, rel=0.05)
+
+
 def test_landmarks_are_added_until_the_distances_are_proven(spark):
     comb = [*pairwise(range(12)), *((6, leaf) for leaf in range(20, 24)), (0, 30), (0, 31)]
     asked = [(a, b) for a in range(12) for b in range(a + 3, 12) if (a < 6) == (b < 6)]

@@ -72,7 +72,8 @@ def test_a_superstep_shuffles_once_and_leaves_the_arcs_in_place(cluster):
         step = superstep(adjacency, keep_smallest(label="label"), state.columns)
         plan = final_plan(repeat(state, step, 3))
     shuffled_by = re.findall(r"Exchange hashpartitioning\((\w+)#.*ENSURE_REQUIREMENTS", plan)
-    assert shuffled_by == ["id"] * (1 + 3)
+    # One shuffle brings the first state to the arcs; after that only messages move.
+    assert len(shuffled_by) == 1 + 3 and "src" not in shuffled_by
 
 
 def test_running_sums_cross_range_borders(cluster):
