@@ -18,7 +18,9 @@ Direction = Literal["out", "in", "either"]
 DIRECTIONS: tuple[Direction, ...] = ("out", "in", "either")
 
 
-def oriented(edges: DataFrame, direction: Direction, ends=("src", "dst")) -> DataFrame:
+def oriented(
+    edges: DataFrame, direction: Direction, ends: tuple[str, str] = ("src", "dst")
+) -> DataFrame:
     """The arcs ``(src, dst, ...)`` that follow edges forwards, backwards or both ways."""
     tail, head = ends
     forward, backward = [f"{tail} AS src", f"{head} AS dst"], [f"{head} AS src", f"{tail} AS dst"]
@@ -34,18 +36,13 @@ def along(direction: Direction, value: str) -> str:
     return f"if({usable}, {value}, NULL)"
 
 
-def unordered(edges: DataFrame) -> DataFrame:
-    """Drop self-loops and add each edge's smaller end as ``a`` and its larger end as ``b``."""
-    return edges.where("src <> dst").selectExpr(
-        "least(src, dst) AS a", "greatest(src, dst) AS b", "*"
-    )
-
-
 def links_of(edges: DataFrame, *aggregates: Expression, scope: Sequence[str] = ()) -> DataFrame:
     """One row per pair ``a < b`` that an edge joins, with ``aggregates`` over the pair's edges."""
+    pair = exprs("least(src, dst) AS a", "greatest(src, dst) AS b", *scope)
+    between = edges.where("src <> dst")
     if not aggregates:
-        return unordered(edges).selectExpr("a", "b", *scope).distinct()
-    return unordered(edges).groupBy(*exprs("a", "b", *scope)).agg(*exprs(*aggregates))
+        return between.select(*pair).distinct()
+    return between.groupBy(*pair).agg(*exprs(*aggregates))
 
 
 def _checked(direction: Direction) -> Direction:

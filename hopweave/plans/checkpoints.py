@@ -61,7 +61,8 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables written inside the block when it ends.
 
-    Results that are to outlive the block must be written elsewhere before it ends.
+    Results that are to outlive the block must be written elsewhere before it ends. Graphs remember
+    tables derived from them, so build them inside the block too.
     """
     folder = scratch_path(spark, "scope")
     token = _scope.set(folder)

@@ -21,8 +21,8 @@ class LevelSearch:
 
     Attributes:
         make_step: Builds the superstep, which leaves the newly found rows active.
-        single_visit: No vertex is visited twice, as it is by searches that run side by side. The
-            arcs of visited vertices can then be dropped, which makes a long, thin tail cheap.
+        single_visit: Whether a vertex is finished once it has been visited, which is not so when
+            searches run side by side. Its arcs can then be dropped, so a long, thin tail is cheap.
     """
 
     make_step: Callable[[Adjacency], Step]

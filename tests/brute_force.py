@@ -35,15 +35,16 @@ def components(neighbors: Neighbors) -> dict[int, int]:
 
 
 def strong_components(edges: list[tuple]) -> dict[int, int]:
+    """Takes out one component after another: all that a vertex reaches and is reached by."""
     forward = neighbors_of(edges, directed=True)
     backward = neighbors_of([(dst, src) for src, dst, *_ in edges], directed=True)
     component = {}
     for vertex in sorted(forward):
         if not forward[vertex] or not backward[vertex]:
-            component[vertex] = vertex
-        elif vertex not in component:
-            members = distances(forward, [vertex]).keys() & distances(backward, [vertex]).keys()
-            component |= dict.fromkeys(members, vertex)
+            component.setdefault(vertex, vertex)
+            continue
+        for member in distances(forward, [vertex]).keys() & distances(backward, [vertex]).keys():
+            component[member], forward[member], backward[member] = vertex, set(), set()
     return component
 
 
