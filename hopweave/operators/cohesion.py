@@ -9,8 +9,8 @@ from hopweave.operators.degrees import neighbor_counts
 from hopweave.operators.pregel import VertexProgram, ripple, superstep
 from hopweave.operators.triangles import list_triangles
 from hopweave.plans.adjacency import Adjacency
-from hopweave.plans.checkpoints import materialize
-from hopweave.plans.iteration import STEPS_PER_CHECKPOINT, advance, converge
+from hopweave.plans.checkpoints import Checkpoint, materialize
+from hopweave.plans.iteration import STEPS_PER_CHECKPOINT, Step, advance, repeat, union_all
 
 
 def core_numbers(graph: Graph) -> DataFrame:
@@ -19,22 +19,21 @@ def core_numbers(graph: Graph) -> DataFrame:
     Each vertex starts from its degree and lowers that to the largest k such that k neighbours
     claim at least k, until nothing changes (Montresor, De Pellegrini and Miorandi, 2013). Claims
     are counted per value first, so a hub sorts its distinct claims and not its neighbours.
-    """
-    claim = exprs("coalesce(dst, id) AS id", "core", "dst")
-    tally = exprs("count(dst) AS claims", "bool_or(dst IS NULL) AS is_own")
-    backed = exprs("*", "least(core, sum(claims) OVER (PARTITION BY id ORDER BY core DESC)) AS k")
-    lowered = exprs("max(k) AS core", "max(k) < max(if(is_own, core, NULL)) AS active")
-    vertex, value = exprs("id", "core")
-    with graph.simple.adjacency() as adjacency:
-
-        def lower(state: DataFrame) -> DataFrame:
-            everyone = state.selectExpr("id", "core", "true AS active")
-            claims = adjacency.gather(adjacency.scatter(everyone).select(*claim))
-            counted = claims.groupBy(vertex, value).agg(*tally)
-            return counted.select(*backed).groupBy(vertex).agg(*lowered)
 
-        start = neighbor_counts(graph).selectExpr("id", "degree AS core", "true AS active")
-        return converge(start, lower)
+    If no vertex fell below some k in a step, none ever will. Those at or below k are then final
+    and leave the loop, which goes on with the denser rest.
+    """
+    state = neighbor_counts(graph).selectExpr("id", "degree AS core")
+    floor, final = 0, []
+    with graph.adjacency() as adjacency:
+        while True:
+            lowered = repeat(state, _lower_claims(adjacency, floor), STEPS_PER_CHECKPOINT)
+            saved = Checkpoint(lowered, floor="min(if(fell, core, NULL))")
+            state, floor = saved.rows.drop("fell"), saved.metrics["floor"]
+            if floor is None:
+                return union_all([*final, state])
+            final.append(state.where(f"core <= {floor}"))
+            state = state.where(f"core > {floor}")
 
 
 def truss(edges: DataFrame, k: int = 4) -> DataFrame:
@@ -78,3 +77,21 @@ def truss(edges: DataFrame, k: int = 4) -> DataFrame:
     nodes = resting.union(stirred).where("id >= 0").groupBy("id").agg(F.expr("min(spare) AS spare"))
     kept = links.join(nodes.where("spare >= 0"), "id")
     return kept.selectExpr("a", "b", f"spare + {k - 2} AS support")
+
+
+def _lower_claims(adjacency: Adjacency, floor: int) -> Step:
+    """One step of :func:`core_numbers` for vertices known to lie in the ``floor``-core."""
+    claim = exprs("coalesce(dst, id) AS id", "core", "dst")
+    tally = exprs("count(dst) AS claims", "bool_or(dst IS NULL) AS is_own")
+    backed = exprs("*", "least(core, sum(claims) OVER (PARTITION BY id ORDER BY core DESC)) AS k")
+    best = f"greatest(max(k), {floor})"
+    lowered = exprs(f"{best} AS core", f"{best} < max(if(is_own, core, NULL)) AS fell")
+    vertex, value = exprs("id", "core")
+
+    def step(state: DataFrame) -> DataFrame:
+        everyone = state.selectExpr("id", "core", "true AS active")
+        claims = adjacency.gather(adjacency.scatter(everyone).select(*claim))
+        counted = claims.groupBy(vertex, value).agg(*tally)
+        return counted.select(*backed).groupBy(vertex).agg(*lowered).where("fell IS NOT NULL")
+
+    return step

@@ -13,7 +13,7 @@ from hopweave.operators.triangles import with_multiplicity
 from hopweave.plans.checkpoints import materialize
 from hopweave.plans.iteration import union_all
 from hopweave.plans.ranking import paged_lists
-from hopweave.plans.skew import HotKeys, lookup, lookup_ends, measured
+from hopweave.plans.skew import HotKeys, is_broadcast, lookup, lookup_ends, measured
 
 
 def neighbor_lists(graph: Graph, page_size: int = 1_000) -> DataFrame:
@@ -36,8 +36,13 @@ def shared_neighbors(
 
     Pass ``degrees`` if they are known for all ends of the pairs; rough ones will do.
     """
-    steps = _first_steps(simple, pairs, simple.degrees if degrees is None else degrees)
+    sided = _with_sides(pairs, simple.degrees if degrees is None else degrees)
     closing = simple.links.selectExpr("a AS next_a", "b AS next_b")
+    if is_broadcast(sided):
+        # For few pairs, only the links at their busier ends are shuffled.
+        at_busy_ends = simple.arcs.join(sided.selectExpr("busy AS src"), "src", "left_semi")
+        closing = at_busy_ends.selectExpr("least(src, dst) next_a", "greatest(src, dst) next_b")
+    steps = _first_steps(simple, sided)
     return steps.join(closing, ["next_a", "next_b"], "left_semi").selectExpr("a", "b", "via")
 
 
@@ -118,21 +123,26 @@ def pair_separation(graph: Graph, requests: DataFrame, max_hops: int = 3) -> Dat
     return answered.select(*requests.columns, *exprs(status, "hops"))
 
 
-def _first_steps(simple: SimpleGraph, pairs: DataFrame, degrees: DataFrame) -> DataFrame:
-    """Step from each pair's quieter end to its neighbours ``via``.
+def _with_sides(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
+    """Name each pair's ``quiet`` and ``busy`` end; drop pairs with an end that has no degree."""
+    return measured(
+        lookup_ends(pairs, degrees, "inner", ends=("a", "b")).selectExpr(
+            "a",
+            "b",
+            "if(a_degree <= b_degree, a, b) AS quiet",
+            "if(a_degree <= b_degree, b, a) AS busy",
+        )
+    )
+
+
+def _first_steps(simple: SimpleGraph, sided: DataFrame) -> DataFrame:
+    """Step from each pair's quiet end to its neighbours ``via``.
 
     ``next_a < next_b`` is the pair that then remains to be joined.
     """
-    ranked = lookup_ends(pairs, degrees, "inner", ends=("a", "b")).selectExpr(
-        "a", "b", "if(a_degree <= b_degree, a, b) AS src"
-    )
-    arcs = simple.arcs.selectExpr("src", "dst AS via")
-    return lookup(arcs, measured(ranked), "src", "inner", hot=simple.hubs).selectExpr(
-        "a",
-        "b",
-        "via",
-        "least(via, if(src = a, b, a)) AS next_a",
-        "greatest(via, if(src = a, b, a)) AS next_b",
+    arcs = simple.arcs.selectExpr("src AS quiet", "dst AS via")
+    return lookup(arcs, sided, "quiet", "inner", hot=simple.hubs).selectExpr(
+        "a", "b", "via", "least(via, busy) AS next_a", "greatest(via, busy) AS next_b"
     )
 
 
@@ -142,7 +152,7 @@ def _joined_by_walk(simple: SimpleGraph, pairs: DataFrame, length: int) -> DataF
         return pairs.join(simple.links, ["a", "b"], "left_semi")
     if length == 2:
         return shared_neighbors(simple, pairs).selectExpr("a", "b").distinct()
-    steps = materialize(_first_steps(simple, pairs, simple.degrees).drop("via"))
+    steps = materialize(_first_steps(simple, _with_sides(pairs, simple.degrees)).drop("via"))
     remaining = steps.selectExpr("next_a AS a", "next_b AS b").distinct()
     closing = measured(_joined_by_walk(simple, remaining, length - 1).toDF("next_a", "next_b"))
     return steps.join(closing, ["next_a", "next_b"], "left_semi").selectExpr("a", "b").distinct()

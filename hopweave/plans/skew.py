@@ -133,8 +133,15 @@ def lookup_ends(
     scope: Sequence[str] = (),
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Add the columns of ``vertices`` for both ends of each edge, as ``src_age``, ``dst_age``..."""
+    """Add the columns of ``vertices`` for both ends of each edge, as ``src_age``, ``dst_age``...
+
+    Few edges first pick their ends out of a large vertex table, which is then not shuffled.
+    """
     hot = HotKeys(edges, *ends) if hot is None else hot
+    if not is_broadcast(vertices):
+        wanted = edges.selectExpr(f"explode(array({', '.join(ends)})) AS id")
+        if is_broadcast(wanted):
+            vertices = materialize(vertices.join(wanted, "id", "left_semi"))
     for end in ends:
         names = {"id": end, **{name: name for name in scope}}
         prefixed = vertices.toDF(*(names.get(name, f"{end}_{name}") for name in vertices.columns))

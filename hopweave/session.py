@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Loops repeat the same generated classes; keep them compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Adaptive execution describes the whole plan again after every stage; keep that short.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every Column slows down building the plans of a loop.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

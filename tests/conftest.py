@@ -24,9 +24,8 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.default.parallelism": "3",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
-            # On tables this small, compiling, describing and keeping plans takes most of the time.
+            # On tables this small, compiling and keeping plans takes most of the time.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",
         },
     )

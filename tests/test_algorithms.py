@@ -141,6 +141,14 @@ def test_spanning_forest_by_contraction_alone(spark):
     assert sorted(forest.collect()) == sorted(brute_force.spanning_forest(AWKWARD))
 
 
+def test_cores_keep_falling_after_the_fringe_is_final(spark):
+    strip = [(n, n + gap) for n in range(26) for gap in (1, 2, 3)]
+    pairs = [*strip, *combinations(range(40, 46), 2), *pairwise([0, 50, 51, 52]), (13, 40)]
+    cores = cohesion.core_numbers(graph_of(spark, pairs))
+    expected = brute_force.core_numbers(brute_force.neighbors_of(pairs))
+    assert sorted(cores.collect()) == sorted(expected.items())
+
+
 def test_truss_unravels_a_strip_but_keeps_the_clique(spark):
     strip = [(n, n + gap) for n in range(10, 22) for gap in (1, 2, 3)]
     clique = list(combinations(range(7, 12), 2))

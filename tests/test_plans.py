@@ -15,7 +15,7 @@ from hopweave.plans.adjacency import Adjacency
 from hopweave.plans.checkpoints import Checkpoint, materialize, scratch_path, scratch_scope
 from hopweave.plans.iteration import repeat, strides
 from hopweave.plans.ranking import running_sums, running_sums_per_key
-from hopweave.plans.skew import HOT_KEY_ROWS_SETTING, HotKeys, lookup
+from hopweave.plans.skew import HOT_KEY_ROWS_SETTING, HotKeys, lookup, lookup_ends
 from tests.helpers import final_plan, rows_of, table_of
 
 HUB = -7
@@ -57,6 +57,15 @@ def test_salted_lookup_spreads_the_hot_key(cluster):
     assert largest_share(lookup(rows, table, "key")) < 1 / 6
 
 
+def test_few_edges_do_not_shuffle_a_large_vertex_table(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    vertices = session.range(100_000).selectExpr("id", "-id AS value")
+    joined = lookup_ends(table_of(session, "src dst", [(1, 2), (2, -1)]), vertices)
+    assert "Exchange hashpartitioning" not in final_plan(joined)
+    assert rows_of(joined.select("src_value", "dst_value")) == [(-1, -2), (-2, None)]
+
+
 def test_adjacency_spreads_a_hubs_messages(cluster):
     state = table_of(cluster, "id", [(HUB,)]).selectExpr("id", "true AS active")
     with Adjacency(table_of(cluster, "src dst", SKEWED)) as adjacency:
