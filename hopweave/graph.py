@@ -75,15 +75,11 @@ class SimpleGraph:
         """Every link in both directions: ``src``, ``dst`` and the link's other columns."""
         return oriented(self.links, "either", ends=("a", "b"))
 
-    def count_degrees(self) -> DataFrame:
-        """``id`` and ``degree``, its number of neighbours, for each vertex that has any."""
-        ends = self.links.selectExpr("explode(array(a, b)) AS id", *self.scope)
-        return ends.groupBy("id", *self.scope).agg(F.expr("count(*) AS degree"))
-
     @cached_property
     def degrees(self) -> DataFrame:
-        """:meth:`count_degrees` as a lookup table that is ready for repeated use."""
-        return measured(self.count_degrees())
+        """``id`` and ``degree``, its number of neighbours, for each vertex that has any."""
+        ends = self.links.selectExpr("explode(array(a, b)) AS id", *self.scope)
+        return measured(ends.groupBy("id", *self.scope).agg(F.expr("count(*) AS degree")))
 
     def with_ends(self, vertices: DataFrame, how: str = "left") -> DataFrame:
         """The links with the columns of ``vertices`` for both ends, as ``a_...`` and ``b_...``."""
@@ -168,6 +164,11 @@ class Graph:
         """``id``, once for each vertex."""
         return self.mentions.distinct()
 
+    @cached_property
+    def possible_loners(self) -> DataFrame:
+        """``id``, at least once for each vertex without a neighbour: the listed and the looped."""
+        return self.listed.selectExpr("id").union(self.edges.where("src = dst").selectExpr("src"))
+
     @cached_property
     def smallest_id(self) -> DataFrame:
         """The default root of a search: one row with the smallest ``id``, none if there is none."""

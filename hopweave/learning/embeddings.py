@@ -23,7 +23,7 @@ def embed(
     with_length = exprs("*", f"{length} AS length")
     rescaled = exprs("id", *(f"{x} / length AS {x}" for x in axes), "true AS active")
     drawn = (f"xxhash64({seed}, {axis}, id) / pow(2, 63) AS {x}" for axis, x in enumerate(axes))
-    start = simple.count_degrees().selectExpr("id", *drawn, "true AS active")
+    start = simple.degrees.selectExpr("id", *drawn, "true AS active")
     with simple.adjacency() as adjacency:
 
         def smooth(state: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ def with_degrees(graph: Graph) -> DataFrame:
 
 def neighbor_counts(graph: Graph) -> DataFrame:
     """Every vertex's ``id`` and ``degree``, the number of other vertices joined to it."""
-    return graph.ids.join(graph.simple.count_degrees(), "id", "left").fillna(0, ["degree"])
+    counted = graph.simple.degrees.union(graph.possible_loners.selectExpr("id", "0"))
+    return counted.groupBy("id").agg(F.expr("max(degree) AS degree"))
 
 
 def degree_distribution(graph: Graph) -> DataFrame:

@@ -26,7 +26,7 @@ def two_hop_reach(graph: Graph, precision: int = 11, seed: int = 0) -> DataFrame
         .agg(*exprs("count(*) AS degree", "hll_union_agg(ball) AS ball"))
         .selectExpr("id", "degree", f"greatest(degree, {_size('ball')} - 1) AS reach")
     )
-    return graph.ids.join(heard, "id", "left").selectExpr(
+    return heard.join(graph.possible_loners.distinct(), "id", "full").selectExpr(
         "id", "nvl(degree, 0) AS neighbors", "nvl(reach, 0) AS reach"
     )
 
@@ -45,7 +45,8 @@ def ball_sizes(
     )
     with simple.adjacency() as adjacency:
         grown = converge(start, _grow(adjacency), None if max_hops is None else max_hops - 1)
-    return graph.ids.join(grown, "id", "left").selectExpr("id", "nvl(sizes, array(1L)) AS sizes")
+    everyone = grown.join(graph.possible_loners.distinct(), "id", "full")
+    return everyone.selectExpr("id", "nvl(sizes, array(1L)) AS sizes")
 
 
 def hop_plot(graph: Graph, max_hops: int = 10, precision: int = 9, seed: int = 0) -> DataFrame:

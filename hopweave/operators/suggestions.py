@@ -26,7 +26,7 @@ def suggest_links(simple: SimpleGraph, count: int = 5, hub_degree: int = 256) ->
 
     Ties go to the smaller candidate. ``hub_degree`` affects only the cost, not the result.
     """
-    busiest = simple.count_degrees().where(f"degree > {hub_degree}").orderBy(F.desc("degree"), "id")
+    busiest = simple.degrees.where(f"degree > {hub_degree}").orderBy(F.desc("degree"), "id")
     hubs = Checkpoint(busiest.limit(_MAX_HUBS).toDF("via", "degree"), hubs="count(*)")
     spokes = simple.arcs.selectExpr("src AS via", "dst AS id")
     ordinary = spokes.join(F.broadcast(hubs.rows), "via", "left_anti")

@@ -46,7 +46,7 @@ def count_triangles(simple: SimpleGraph) -> DataFrame:
 def triangles_per_vertex(graph: Graph) -> DataFrame:
     """Every vertex's ``id`` and the number of ``triangles`` that contain it, 0 included."""
     corners = list_triangles(graph.simple).selectExpr("explode(array(u, v, w)) AS id", "1 AS n")
-    everyone = graph.mentions.selectExpr("id", "0 AS n")
+    everyone = graph.simple.degrees.select("id").union(graph.possible_loners).selectExpr("id", "0")
     return corners.union(everyone).groupBy("id").agg(F.expr("sum(n) AS triangles"))
 
 
@@ -55,12 +55,11 @@ def local_clustering(simple: SimpleGraph) -> DataFrame:
 
     A wedge is a pair of neighbours; clustering is the share of them that are linked, or 0.
     """
-    corners = list_triangles(simple).selectExpr("explode(array(u, v, w)) AS id", "true AS corner")
-    ends = simple.arcs.selectExpr("src AS id", "false AS corner")
+    corners = list_triangles(simple).selectExpr("explode(array(u, v, w))", "NULL")
     return (
-        corners.union(ends)
+        simple.degrees.union(corners)
         .groupBy("id")
-        .agg(*exprs("count_if(NOT corner) AS degree", "count_if(corner) AS triangles"))
+        .agg(*exprs("max(degree) AS degree", "count_if(degree IS NULL) AS triangles"))
         .selectExpr("*", "CAST(degree AS decimal(19)) * (degree - 1) / 2 AS wedges")
         .selectExpr("*", "nvl(try_divide(double(triangles), wedges), 0) AS clustering")
     )
@@ -198,7 +197,7 @@ def _wedge_lists(simple: SimpleGraph, side: str | None) -> DataFrame:
 
 def _outgoing_lists(simple: SimpleGraph, side: str | None) -> DataFrame:
     """Per vertex ``u``: its higher-ranked neighbours in order of rank, and the sides to them."""
-    busy = measured(simple.count_degrees().where(f"degree > {_LOW_DEGREE}"))
+    busy = measured(simple.degrees.where(f"degree > {_LOW_DEGREE}"))
     value = f", {side} AS side" if side else ""
     a, b = (f"struct(nvl({end}_degree, 0) AS degree, {end} AS id{value})" for end in "ab")
     pointed = simple.with_ends(busy).selectExpr(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hopweave.functions.columns import exprs
 from hopweave.plans.checkpoints import materialize
 from hopweave.plans.pinned import is_small, pinned
-from hopweave.plans.skew import HotKeys, is_broadcast, lookup_ends
+from hopweave.plans.skew import HotKeys, is_broadcast, lookup
 
 
 class Adjacency(ExitStack):
@@ -53,7 +53,14 @@ class Adjacency(ExitStack):
 
     def without(self, finished: DataFrame) -> "Adjacency":
         """A new, stored adjacency that lacks the arcs from and to the ids in ``finished``."""
-        left = lookup_ends(self._arcs, finished.selectExpr("id"), "left_anti", hot=self._hubs)
+        ids = finished.selectExpr("id")
+        if is_broadcast(ids):
+            leaving = self._arcs.join(ids.toDF("src"), "src", "left_anti")
+        else:
+            arcs, slots, condition = self._layout
+            sources = ids.selectExpr("id", "true AS active").select(*slots)
+            leaving = arcs.join(sources, condition, "left_anti").drop("_slice")
+        left = lookup(leaving, ids.toDF("dst"), "dst", "left_anti", hot=self._hubs)
         return self.enter_context(Adjacency(materialize(left)))
 
     @cached_property

@@ -67,7 +67,8 @@ class LiveTriangles(GrowingGraphJob):
     vertex_schema = "id bigint, degree bigint, triangles bigint, gained bigint"
 
     def initial(self, graph: Graph, simple: SimpleGraph) -> DataFrame:
-        return graph.ids.join(local_clustering(simple), "id", "left").selectExpr(
+        everyone = local_clustering(simple).join(graph.possible_loners.distinct(), "id", "full")
+        return everyone.selectExpr(
             "id", "nvl(degree, 0) AS degree", "nvl(triangles, 0) AS triangles", "0L AS gained"
         )
 
