@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.plans.skew import measured
+from hopweave.plans.skew import lookup_repeats, measured
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class Feed:
         """``stored`` after the feed. A key with a valid record ends with one row or none."""
         needed = dict.fromkeys([*stored.columns, self.time, self.sequence, "op"])
         latest = measured(self.latest(records.select(*needed)))
-        untouched = stored.join(latest, list(self.key), "left_anti")
+        untouched = lookup_repeats(stored, latest.select(*self.key), self.key, "left_anti")
         put = latest.where(f"op = '{self.put}'")
         return untouched.select(*stored.columns).union(put.select(*stored.columns))
 

@@ -13,7 +13,7 @@ from hopweave.operators.triangles import with_multiplicity
 from hopweave.plans.checkpoints import materialize
 from hopweave.plans.iteration import union_all
 from hopweave.plans.ranking import paged_lists
-from hopweave.plans.skew import HotKeys, is_broadcast, lookup, lookup_ends, measured
+from hopweave.plans.skew import HotKeys, is_broadcast, lookup, lookup_ends, lookup_repeats, measured
 
 
 def neighbor_lists(graph: Graph, page_size: int = 1_000) -> DataFrame:
@@ -71,7 +71,7 @@ def pair_overlap(simple: SimpleGraph, pairs: DataFrame) -> DataFrame:
 def answer_requests(requests: DataFrame, answers: DataFrame) -> DataFrame:
     """Add the columns of ``answers``, one row per pair ``a < b``, to ``requests (src, dst)``."""
     keyed = requests.selectExpr("*", "least(src, dst) AS a", "greatest(src, dst) AS b")
-    return keyed.join(measured(answers), ["a", "b"], "left").drop("a", "b")
+    return lookup_repeats(keyed, measured(answers), ["a", "b"], "left").drop("a", "b")
 
 
 def common_neighbors(simple: SimpleGraph, requests: DataFrame) -> DataFrame:

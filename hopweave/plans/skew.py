@@ -19,6 +19,8 @@ MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 # A table is not searched for hot keys if it would fit in the space of one, at this size of a row.
 _BYTES_PER_ROW = 64
+# Exact copies of a row differ only in the partition that they come from, which a retry repeats.
+_ORIGIN = "spark_partition_id() AS _origin"
 
 
 class HotKeys:
@@ -110,7 +112,7 @@ def lookup(
 
     A small table is broadcast by Spark. Otherwise the rows of each hot key are spread over slices
     by a hash of ``spread_by`` (default: all columns) and the table's rows for that key are copied
-    to every slice. Exact copies of a row share a slice, which adaptive execution then splits.
+    to every slice.
 
     ``how`` is an inner, left, semi or anti join, and ``scope`` names further join columns. Pass
     ``hot`` when ``rows`` are costly to compute, because finding hot keys reads them once more.
@@ -124,6 +126,16 @@ def lookup(
     return sliced.join(copied, [*on, "_slice"], how).drop("_slice")
 
 
+def lookup_repeats(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """:func:`lookup` on several columns, for ``rows`` of which many may be exact copies."""
+    key, hot = _hot_combinations(rows, on)
+    if is_broadcast(table) or not hot:
+        return rows.join(table, list(on), how)
+    rows, table = rows.selectExpr("*", key, _ORIGIN), table.selectExpr("*", key)
+    joined = lookup(rows, table, "_key", how, scope=on, hot=hot, spread_by=["_origin"])
+    return joined.drop("_key", "_origin")
+
+
 def lookup_ends(
     edges: DataFrame,
     vertices: DataFrame,
@@ -142,11 +154,20 @@ def lookup_ends(
         wanted = edges.selectExpr(f"explode(array({', '.join(ends)})) AS id")
         if is_broadcast(wanted):
             vertices = materialize(vertices.join(wanted, "id", "left_semi"))
+    spread_by = list(ends)
+    if not is_broadcast(vertices) and hot and _hot_combinations(edges, ends)[1]:
+        edges, spread_by = edges.selectExpr("*", _ORIGIN), [*ends, "_origin"]
     for end in ends:
         names = {"id": end, **{name: name for name in scope}}
         prefixed = vertices.toDF(*(names.get(name, f"{end}_{name}") for name in vertices.columns))
-        edges = lookup(edges, prefixed, end, how, scope=scope, hot=hot, spread_by=ends)
-    return edges
+        edges = lookup(edges, prefixed, end, how, scope=scope, hot=hot, spread_by=spread_by)
+    return edges.drop("_origin")
+
+
+def _hot_combinations(rows: DataFrame, columns: Sequence[str]) -> tuple[str, HotKeys]:
+    """SQL for a ``_key`` that stands for the values of ``columns`` together, and its hot values."""
+    key = f"xxhash64({', '.join(columns)}) AS _key"
+    return key, HotKeys(rows.selectExpr(key), "_key")
 
 
 def _is_among(key: str, values: Iterable[int]) -> str:

@@ -15,7 +15,7 @@ from hopweave.plans.adjacency import Adjacency
 from hopweave.plans.checkpoints import Checkpoint, materialize, scratch_path, scratch_scope
 from hopweave.plans.iteration import repeat, strides
 from hopweave.plans.ranking import running_sums, running_sums_per_key
-from hopweave.plans.skew import HOT_KEY_ROWS_SETTING, HotKeys, lookup, lookup_ends
+from hopweave.plans.skew import HOT_KEY_ROWS_SETTING, HotKeys, lookup, lookup_ends, lookup_repeats
 from tests.helpers import final_plan, rows_of, table_of
 
 HUB = -7
@@ -57,6 +57,21 @@ def test_salted_lookup_spreads_the_hot_key(cluster):
     assert largest_share(lookup(rows, table, "key")) < 1 / 6
 
 
+def test_exact_copies_of_one_edge_are_spread_too(cluster):
+    edges = cluster.range(0, 1_200, 1, 40).selectExpr(
+        "if(id % 3 = 0, 0, id) AS src", "if(id % 3 = 0, 3, id + 1) AS dst"
+    )
+    vertices = cluster.range(1_000).selectExpr("id", "-id AS value")
+    with_ends = lookup_ends(edges, vertices)
+    assert with_ends.where("src_value = 0 AND dst_value = -3").count() == 400
+    assert largest_share(with_ends) < 1 / 4
+
+    values = table_of(cluster, "src dst value", [(0, 3, 7), (1, 2, 8)])
+    joined = lookup_repeats(edges, values, ["src", "dst"], "left")
+    assert rows_of(joined) == rows_of(edges.join(values, ["src", "dst"], "left"))
+    assert largest_share(joined) < 1 / 4
+
+
 def test_few_edges_do_not_shuffle_a_large_vertex_table(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
