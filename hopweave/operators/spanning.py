@@ -7,12 +7,10 @@ from hopweave.functions.columns import exprs
 from hopweave.functions.contraction import CHUNK_LINKS, cheapest_forest
 from hopweave.graph import Graph, SimpleGraph, links_of
 from hopweave.operators.components import label_components
-from hopweave.operators.pregel import VertexProgram, pregel
 from hopweave.operators.traversal import search_forest
-from hopweave.plans.adjacency import Adjacency
 from hopweave.plans.checkpoints import Checkpoint, materialize
 from hopweave.plans.iteration import union_all
-from hopweave.plans.skew import HotKeys, lookup, measured
+from hopweave.plans.skew import lookup, measured
 
 
 def minimum_spanning_forest(
@@ -64,7 +62,7 @@ def bridges(graph: Graph) -> DataFrame:
         *exprs(*(f"bit_xor({fingerprint('src', 'dst', half)}) AS {half}" for half in halves))
     )
     forest = search_forest(graph, with_parents=True).drop("dist")
-    subtrees = _sum_subtrees(forest.join(incident, "id"), forest)
+    subtrees = _sum_subtrees(forest.join(incident, "id"))
     alone = " AND ".join(f"{half} = {fingerprint('id', 'parent', half)}" for half in halves)
     wholes = measured(subtrees.where("parent IS NULL").selectExpr("root", "size AS whole"))
     return lookup(subtrees.where(f"parent IS NOT NULL AND {alone}"), wholes, "root").selectExpr(
@@ -74,22 +72,33 @@ def bridges(graph: Graph) -> DataFrame:
     )
 
 
-def _sum_subtrees(vertices: DataFrame, forest: DataFrame) -> DataFrame:
-    """Total ``low``, ``high`` and ``size`` over subtrees: vertices pass up what they receive."""
-    merges = {"size": F.sum, "low": F.bit_xor, "high": F.bit_xor}
-    pass_up = VertexProgram(
-        send={f"got_{name}": f"new_{name}" for name in merges},
-        merge={f"got_{name}": merge for name, merge in merges.items()},
-        update={
-            "size": "size + got_size",
-            "low": "low ^ got_low",
-            "high": "high ^ got_high",
-            **{f"new_{name}": f"got_{name}" for name in merges},
-        },
-    )
-    start = vertices.selectExpr("*", "1L AS size").selectExpr(
-        "*", *(f"{name} AS new_{name}" for name in merges)
-    )
-    upwards = forest.where("parent IS NOT NULL").selectExpr("id AS src", "parent AS dst")
-    with Adjacency(upwards, HotKeys(upwards, "src")) as adjacency:
-        return pregel(adjacency, start, pass_up)
+def _sum_subtrees(vertices: DataFrame) -> DataFrame:
+    """Total ``low`` and ``high`` (by XOR) and count the ``size`` of every vertex's subtree.
+
+    Each pass hands a vertex's totals to the ancestor just beyond the depth that they cover, and
+    then moves that pointer twice as far up. A forest of depth d needs about log2(d) passes.
+    """
+    totals = exprs("sum(size) AS more", "bit_xor(low) AS more_low", "bit_xor(high) AS more_high")
+    state, previous = vertices.selectExpr("*", "1L AS size", "parent AS ancestor"), None
+    while True:
+        saved = Checkpoint(state, unfinished="count(ancestor)")
+        if previous:
+            previous.discard()
+        if not saved.metrics["unfinished"]:
+            return saved.rows
+        climbing, previous = saved.rows.where("ancestor IS NOT NULL"), saved
+        handed = climbing.groupBy(F.expr("ancestor AS id")).agg(*totals)
+        further = climbing.selectExpr("id AS ancestor", "ancestor AS further")
+        state = (
+            lookup(saved.rows, further, "ancestor", spread_by=["id"])
+            .join(handed, "id", "left")
+            .selectExpr(
+                "id",
+                "root",
+                "parent",
+                "further AS ancestor",
+                "size + nvl(more, 0) AS size",
+                "low ^ nvl(more_low, 0) AS low",
+                "high ^ nvl(more_high, 0) AS high",
+            )
+        )

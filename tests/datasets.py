@@ -103,6 +103,21 @@ def awkward_lines(rng: random.Random) -> list[tuple]:
     ]
 
 
+def linkless_tables() -> dict[str, list[tuple]]:
+    """Graphs that have vertices, but no two of them joined."""
+    return {
+        "people": [(5, None, None, None), (9, "Ona", "Ona", 40)],
+        "people_edges": [(3, 3, None)],
+        "people_updates": [(1, None, None, None, None, None, None)],
+        "edge_events": [(1, 6, 6, 9, "add", START, START), (2, *[None] * 5, START)],
+        "pair_requests": [(1, 3, 3, START + timedelta(days=3), None), (2, None, 5, START, 1)],
+        "search_roots": [(None,), (3,)],
+        "mesh_vertices": [(1, None)],
+        "mesh_edges": [(2, 2, None)],
+        "edge_lines": [("only.txt", 1, START.date(), "4 4")],
+    }
+
+
 def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
     edges = awkward_edges(rng)
