@@ -4,9 +4,9 @@ A Parquet table survives the loss of any executor, and reading it back gives the
 sizes, so that later joins broadcast it only if it really is small.
 """
 
-import tempfile
+import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from hopweave import jvm
 from hopweave.functions.columns import exprs
 
+LOCAL_SCRATCH_VARIABLE = "HOPWEAVE_LOCAL_SCRATCH"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -27,8 +30,18 @@ class Checkpoint:
     """
 
     def __init__(self, rows: DataFrame, /, **metrics: str):
-        self._spark = rows.sparkSession
-        self._path = scratch_path(self._spark, "table")
+        self._store(rows, scratch_path(rows.sparkSession, "table"), metrics)
+
+    @classmethod
+    def of_step(cls, spark: SparkSession, step: Callable[[], DataFrame]) -> "Checkpoint":
+        """Store what ``step`` returns, and remove the scratch tables that it wrote on the way."""
+        stored, path = cls.__new__(cls), scratch_path(spark, "table")
+        with scratch_scope(spark):
+            stored._store(step(), path, {})
+        return stored
+
+    def _store(self, rows: DataFrame, path: str, metrics: dict[str, str]) -> None:
+        self._spark, self._path = rows.sparkSession, path
         observed, observation = observe(rows, **metrics) if metrics else (rows, None)
         observed.write.parquet(self._path)
         self.rows: DataFrame = self._spark.read.schema(rows.schema).parquet(self._path)
@@ -73,12 +86,29 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         jvm.delete_tree(spark, folder)
 
 
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each query in the block as soon as that query ends.
+
+    They otherwise stay until a garbage collection happens to find them, although nothing reads the
+    shuffles behind a checkpoint again.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared and context.master.partition("[")[0] == "local":
+        shared = os.environ.get(LOCAL_SCRATCH_VARIABLE)
     if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="hopweave-"))
-        shared = context.getCheckpointDir()
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a folder that all executors can reach, "
+            f"or {LOCAL_SCRATCH_VARIABLE} for a local session"
+        )
     return f"{shared.rstrip('/')}/hopweave-{context.applicationId}"
