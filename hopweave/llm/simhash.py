@@ -11,7 +11,7 @@ byte at one more position. No pair is lost: its ``k``-th shared position, counte
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial, reduce
+from functools import partial
 from itertools import repeat
 
 import numpy as np
@@ -25,6 +25,7 @@ from hopweave.llm.classes import least_of_class
 from hopweave.llm.rows import ID, SERIAL, pack, unpack
 from hopweave.llm.text import per_text, shingles
 from hopweave.plans.checkpoints import Checkpoint, materialize
+from hopweave.plans.iteration import union_all
 from hopweave.plans.skew import lookup_repeats
 
 _POSITIONS = 8
@@ -101,8 +102,9 @@ def _posting_lists(fingerprints: DataFrame, max_distance: int, list_length: int)
         crowded = postings.where("count IS NOT NULL")
     else:
         lists.append(_tiled(crowded, 8 * list_length).groupBy(*key, "tile"))
-    gathered = [groups.agg(F.collect_list("id").alias("members")) for groups in lists]
-    return reduce(DataFrame.union, gathered).where("size(members) > 1")
+    members = F.collect_list("id").alias("members")
+    gathered = union_all([groups.agg(members).select("members") for groups in lists])
+    return gathered.where("size(members) > 1")
 
 
 def _tiled(postings: DataFrame, slice_length: int) -> DataFrame:
