@@ -103,7 +103,7 @@ class UnigramModel:
     """Scored pieces, held backwards in a trie so that those which end a prefix can be walked."""
 
     def __init__(self, piece_scores: Mapping[str, float]):
-        backwards = {piece.replace(_SPACE, " ")[::-1]: s for piece, s in piece_scores.items()}
+        backwards = {piece[::-1]: score for piece, score in piece_scores.items()}
         pieces = sorted(backwards)
         trie = Trie(pieces)
         self._edges = np.append(-1, (trie.parent << 32 | trie.character)[1:])
@@ -117,7 +117,7 @@ class UnigramModel:
         words = split.flatten().dictionary_encode()
         order = pc.sort_indices(words.dictionary).to_numpy()
         distinct = words.dictionary.take(order).to_numpy(zero_copy_only=False)
-        trie = Trie([" " + word.decode(errors="replace") for word in distinct])
+        trie = Trie([_SPACE + word.decode(errors="replace") for word in distinct])
         tokens = np.empty(len(order), np.int64)
         tokens[order] = self._tokens_per_node(trie)[trie.terminals]
         totals = np.add.reduceat(tokens[words.indices.to_numpy()], split.offsets.to_numpy()[:-1])
