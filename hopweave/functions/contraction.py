@@ -38,24 +38,6 @@ def label_chunks(
         yield from pa.table(columns, names=["id", "label", *scope.column_names]).to_batches()
 
 
-def cheapest_forest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of links ``(a, b, ...)`` sorted cheapest first, keep those that close no cycle in a chunk."""
-    for chunk in _chunks(batches, CHUNK_LINKS):
-        (a, b), occurrence = _number_ends(chunk, chunk.select([]))
-        rows = np.arange(len(chunk))
-        keep = np.zeros(len(chunk), dtype=bool)
-        while len(rows):
-            cheapest = np.full(len(occurrence), len(chunk))
-            np.minimum.at(cheapest, a, rows)
-            np.minimum.at(cheapest, b, rows)
-            chosen = (cheapest[a] == rows) | (cheapest[b] == rows)
-            keep[rows[chosen]] = True
-            tree = _smallest_connected(a[chosen], b[chosen], len(occurrence))
-            between = tree[a] != tree[b]
-            a, b, rows = tree[a[between]], tree[b[between]], rows[between]
-        yield from chunk.filter(keep).to_batches()
-
-
 def _chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     """Gather Arrow batches into tables of about ``rows`` rows."""
     held, count = [], 0

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.functions.columns import exprs
-from hopweave.functions.contraction import CHUNK_LINKS, cheapest_forest
 from hopweave.graph import Graph, SimpleGraph, links_of
 from hopweave.operators.components import label_components
 from hopweave.operators.traversal import search_forest
@@ -13,20 +12,15 @@ from hopweave.plans.iteration import union_all
 from hopweave.plans.skew import lookup, measured
 
 
-def minimum_spanning_forest(
-    edges: DataFrame, weight: str = "attr", last_links: int = 250_000
-) -> DataFrame:
+def minimum_spanning_forest(edges: DataFrame, weight: str = "attr") -> DataFrame:
     """The cheapest links ``(a, b, weight)`` that keep every component connected.
 
     A link weighs as much as its cheapest edge, and edges without a weight are ignored. Ties go to
     the smaller ``a`` and then ``b``, which makes the forest unique.
 
     Boruvka's method: every tree takes its cheapest link to another tree and the graph is
-    contracted, which at least halves the trees. Once a contraction leaves at most ``last_links``
-    links, that remainder is not worth more shuffles and is finished in memory.
+    contracted, which at least halves the trees, until no link is left between them.
     """
-    if last_links >= CHUNK_LINKS:
-        raise ValueError(f"last_links must be below {CHUNK_LINKS}")
     weighted = links_of(edges.where(f"{weight} IS NOT NULL"), f"min({weight}) AS weight")
     links = materialize(weighted.selectExpr("a", "b", "struct(weight, a, b) AS link"))
     between, forest = SimpleGraph(links), []
@@ -37,12 +31,9 @@ def minimum_spanning_forest(
         trees = materialize(label_components(picks))
         renamed = between.with_ends(trees).selectExpr("a_label AS src", "b_label AS dst", "link")
         left = Checkpoint(links_of(renamed, "min(link) AS link"), links="count(*)")
-        if left.metrics["links"] <= last_links:
-            break
+        if not left.metrics["links"]:
+            return union_all(forest).selectExpr("link.a", "link.b", "link.weight")
         between = SimpleGraph(left.rows)
-    remainder = left.rows.coalesce(1).sortWithinPartitions("link")
-    forest.append(remainder.mapInArrow(cheapest_forest, remainder.schema).select("link"))
-    return union_all(forest).selectExpr("link.a", "link.b", "link.weight")
 
 
 def bridges(graph: Graph) -> DataFrame:
