@@ -5,7 +5,10 @@ searches of a batch that cross an arc at the same time (Then and others, 2014).
 DataFrames with an ``id`` column; repeats, nulls and ids that are no vertex are ignored.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hopweave.functions.columns import exprs, quoted
 from hopweave.graph import Graph
@@ -16,6 +19,8 @@ from hopweave.plans.frontier import LevelSearch
 from hopweave.plans.iteration import Step
 from hopweave.plans.skew import HotKeys, lookup
 
+_SEARCHES_IN_MASK = "explode(filter(sequence(0, 63), place -> bit_get(mask, place) = 1)) AS place"
+
 
 def distances_from_each(graph: Graph, roots: DataFrame, max_hops: int | None = None) -> DataFrame:
     """``root``, ``id`` and ``dist`` for every root and all that it reaches."""
@@ -45,6 +50,47 @@ def ego_subgraphs(graph: Graph, roots: DataFrame, hops: int = 2) -> DataFrame:
     )
 
 
+def distances_to(adjacency: Adjacency, starts: DataFrame, targets: DataFrame) -> DataFrame:
+    """``id``, ``search`` and ``dist`` of the ``targets`` that each numbered search reaches.
+
+    ``starts`` has the ``id`` values at which each ``search`` begins.
+    """
+    masks = LevelSearch(_masked_step).run(adjacency, _start_masks(starts))
+    wanted = masks.join(targets, "id", "left_semi").selectExpr("*", _SEARCHES_IN_MASK)
+    return wanted.selectExpr("id", "64 * batch + place AS search", "dist")
+
+
+def meet_halfway(adjacency: Adjacency, pairs: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+    """Search from both ends of ``pairs (a, b)``, for as long as the caller asks for more.
+
+    Each yield is a distance, and ``a``, ``b`` and ``hops`` of the pairs that are at most that far
+    apart and were not yielded before. Pairs that were may come again, with too many ``hops``.
+    """
+    numbered = materialize(pairs.selectExpr("a", "b", "monotonically_increasing_id() AS pair"))
+    # The searches from the two ends have the same bit, in the batches 2n and 2n + 1.
+    search = "pair + pair DIV 64 * 64"
+    starts = numbered.selectExpr(f"stack(2, a, {search}, b, {search} + 64) AS (id, search)")
+    rim = materialize(_start_masks(starts).selectExpr("*", "0L AS dist"))
+    for radius, found in LevelSearch(_masked_step).levels(adjacency, rim, rim.limit(0), 0, None):
+        recent = rim.unionByName(found).select("id", "batch", "mask", "dist")
+        from_b = recent.where("batch % 2 = 1").withColumn("batch", F.expr("batch - 1"))
+        met = (
+            recent.join(from_b.toDF("id", "batch", "b_mask", "b_dist"), ["id", "batch"])
+            .groupBy("batch", F.expr("dist + b_dist AS hops"))
+            .agg(F.expr("bit_or(mask & b_mask) AS mask"))
+            .selectExpr("*", _SEARCHES_IN_MASK)
+            .groupBy(F.expr("32 * batch + place AS pair"))
+            .agg(F.expr("min(hops) AS hops"))
+        )
+        yield 2 * radius, numbered.join(met, "pair").drop("pair")
+        rim = found.where(f"dist = {radius}")
+
+
+def _start_masks(starts: DataFrame) -> DataFrame:
+    mask = F.expr("bit_or(shiftleft(1L, int(search % 64))) AS mask")
+    return starts.groupBy("id", F.expr("search DIV 64 AS batch")).agg(mask)
+
+
 def _masked_search(
     graph: Graph, roots: DataFrame, max_hops: int | None
 ) -> tuple[DataFrame, DataFrame]:

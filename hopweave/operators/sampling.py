@@ -4,76 +4,76 @@ Every random choice is a hash of the ``seed`` and the ids involved, so reruns an
 choose alike.
 """
 
-import logging
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.functions.columns import exprs
 from hopweave.graph import Graph, SimpleGraph, links_of
 from hopweave.operators.components import label_components, spanning_edges
+from hopweave.operators.landmarks import distances_to, meet_halfway
 from hopweave.operators.neighbors import answer_requests, near_pairs
-from hopweave.operators.traversal import search
 from hopweave.plans.checkpoints import Checkpoint, materialize
 from hopweave.plans.iteration import strides
 from hopweave.plans.ranking import running_sums_per_key
 from hopweave.plans.skew import HotKeys, lookup, lookup_ends, measured
 
-logger = logging.getLogger(__name__)
-
 # One edge in this many is enough to tell which ends are well connected.
 _DEGREE_SAMPLING = 16
+# Sampled edges that give a relative standard error of 1 on a typical graph; a first guess only.
+_EDGES_PER_UNIT_ERROR = 12
+# A sample cannot show the variance of what it missed, so an owner of this many is assumed in it.
+_UNSEEN_TRIANGLES = 100
 # Pairs up to this far apart are measured exactly, since landmarks overestimate them the most.
 _EXACT_HOPS = 2
 
 
 def estimate_triangles(
-    graph: Graph, relative_error: float = 0.0125, first_edges: int = 200_000, seed: int = 0
+    graph: Graph, relative_error: float = 0.0125, absolute_error: float = 25, seed: int = 0
 ) -> DataFrame:
     """One row with an ``estimate`` of the number of triangles.
 
     Every triangle belongs to its least-connected corner, so no vertex owns many, not even a hub.
     The triangles of a sample of vertices are counted exactly and divided by each vertex's chance
     to be drawn. That chance grows with the square of its degree, so a small, dense cluster is not
-    overlooked. The sample starts with about ``first_edges`` edges of ordinary vertices, whatever
-    the graph's size, and grows until the standard error that it shows is within ``relative_error``;
-    on a graph with few triangles that is the whole graph.
+    overlooked. The sample is sized for a standard error of ``relative_error`` at every size of
+    graph, and is enlarged until the error that it shows is within that or ``absolute_error``.
     """
     edges = graph.edges.where("src <> dst").selectExpr("src", "dst")
     glimpse = edges.where(f"pmod(xxhash64(src, dst), {_DEGREE_SAMPLING}) = 0")
     busy = measured(Graph.from_edges(glimpse).ends.groupBy("id").count().where("count > 2"))
     ends = ", ".join(f"struct(nvl({end}_count, 1) AS n, {end} AS id)" for end in ("src", "dst"))
-    pointed = lookup_ends(edges, busy, hot=graph.hubs).selectExpr(
-        f"least({ends}).id AS u", f"greatest({ends}).id AS v", f"pow(least({ends}).n, 2) AS weight"
+    u, v = f"least({ends})", f"greatest({ends})"
+    pointed = Checkpoint(
+        lookup_ends(edges, busy, hot=graph.hubs).selectExpr(
+            f"{u}.id AS u", f"{v}.id AS v", f"pow({u}.n, 2) AS weight"
+        ),
+        edges="greatest(count(*), 1)",
     )
-    share = min(1.0, first_edges / max(graph.edges.count(), 1))
+    # The variance falls with the odds of being drawn, not with the chance: it is 0 for all edges.
+    odds = _EDGES_PER_UNIT_ERROR / relative_error**2 / pointed.metrics["edges"]
+    sums = "sum(triangles / chance)", "sum(pow(triangles / chance, 2) * (1 - chance))"
     while True:
-        owned = Checkpoint(
-            _owned_triangles(pointed, share, seed),
-            total="nvl(sum(triangles / chance), 0)",
-            variance="nvl(sum(pow(triangles / chance, 2) * (1 - chance)), 0)",
-        )
-        total, variance = owned.metrics["total"], owned.metrics["variance"]
-        error = math.sqrt(variance) / total if total else 1.0
-        if share == 1 or error <= relative_error:
-            return owned.rows.selectExpr("bigint(nvl(sum(triangles / chance), 0)) AS estimate")
-        share = min(1.0, share * 1.5 * (error / relative_error) ** 2)
+        share = odds / (1 + odds)
+        owned = _owned_triangles(pointed.rows, share, seed)
+        total, variance = owned.selectExpr(*(f"nvl({term}, 0)" for term in sums)).first()
+        variance += (_UNSEEN_TRIANGLES / share) ** 2 * (1 - share)
+        excess = variance / max(relative_error * total, absolute_error) ** 2
+        if excess <= 1:
+            pointed.discard()
+            return graph.spark.range(1).selectExpr(f"{round(total)}L AS estimate")
+        odds *= 1.5 * excess
 
 
 def estimate_distances(
-    graph: Graph,
-    requests: DataFrame,
-    slack: int = 2,
-    proven_share: float = 0.9,
-    max_landmarks: int = 64,
+    graph: Graph, requests: DataFrame, slack: int = 2, proven_share: float = 0.9
 ) -> DataFrame:
     """Add ``connected`` (exact) and ``hops`` (never too low) to ``requests (src, dst)``.
 
-    Close pairs are measured. For the rest ``hops`` is the length of the best path through a
-    landmark, one of the best-connected vertices of the component. Landmarks give lower bounds too.
-    More are added, up to ``max_landmarks`` per component, until those prove that ``proven_share``
-    of the connected requests are at most ``slack`` too high.
+    Every pair has a lower and an upper bound, and work goes on until these prove that
+    ``proven_share`` of the connected requests are at most ``slack`` too high. Close pairs are
+    measured first. Then come paths through landmarks, the best-connected vertices of each
+    component, in growing numbers for as long as they help. Pairs that are still open after that, as
+    most are in a graph without hubs, are searched from both ends.
     """
     simple = graph.simple
     labels = materialize(label_components(spanning_edges(graph)))
@@ -84,25 +84,32 @@ def estimate_distances(
     )
     pairs = links_of(located.where("connected"), "count(*) AS asked")
     near = near_pairs(simple, pairs.drop("asked"), _EXACT_HOPS)
-    bounds = pairs.join(near, ["a", "b"], "left").selectExpr(
-        "a", "b", "asked", f"bigint(nvl(hops, {_EXACT_HOPS + 1})) AS low", "bigint(hops) AS high"
-    )
-    ranked = labels.join(simple.degrees, "id").selectExpr(
-        "id", "row_number() OVER (PARTITION BY label ORDER BY degree DESC, id) AS landmark"
-    )
-    used, proven = 0, 0.0
+    bounds = _measure(pairs.selectExpr("*", "1L AS low", "bigint(NULL) AS high"), near, _EXACT_HOPS)
+    is_proven = f"nvl(high - low <= {slack}, false)"
+    progress = {
+        "proven": f"nvl(sum(if({is_proven}, asked, 0)) / sum(asked), 1)",
+        "open": f"count_if(NOT {is_proven})",
+    }
+    candidates, best_first = labels.join(simple.degrees, "id"), [F.desc("degree"), "id"]
+    giants, busy_ends = HotKeys(labels, "label"), HotKeys(located, "src", "dst")
+    ranked = running_sums_per_key(candidates, "label", best_first, {"search": "1"}, giants)
     with simple.adjacency() as adjacency:
-        while not used or (proven < proven_share and used < max_landmarks):
-            wanted = min(max(4 * used, 1), max_landmarks)
-            landmarks = ranked.where(f"landmark <= {wanted} AND landmark > {used}")
-            distances = search(adjacency, landmarks, scope=["landmark"])
-            saved = Checkpoint(
-                _tighten(bounds, distances, HotKeys(located, "src", "dst")),
-                proven=f"nvl(sum(if(high - low <= {slack}, asked, 0)) / sum(asked), 1)",
-            )
-            bounds, used, proven = saved.rows, wanted, saved.metrics["proven"]
-    logger.info("%d landmarks prove %.1f%% of the distances", used, 100 * proven)
-    return answer_requests(located, bounds).select(
+        used, missing, helping = 0, proven_share, True
+        while helping:
+            wanted = max(4 * used, 1)
+            landmarks = ranked.where(f"search > {used} AND search <= {wanted}")
+            ends = bounds.where(f"NOT {is_proven}").selectExpr("explode(array(a, b)) AS id")
+            distances = materialize(distances_to(adjacency, landmarks, ends.distinct()))
+            saved = Checkpoint(_tighten(bounds, distances, busy_ends), **progress)
+            left = proven_share - saved.metrics["proven"]
+            helping = 0 < left <= missing / 2 and 4 * wanted < saved.metrics["open"]
+            bounds, used, missing = saved.rows, wanted, left
+        if missing > 0:
+            for reach, met in meet_halfway(adjacency, bounds.where(f"NOT {is_proven}")):
+                saved = Checkpoint(_measure(saved.rows, met, reach, is_proven), **progress)
+                if saved.metrics["proven"] >= proven_share:
+                    break
+    return answer_requests(located, saved.rows).select(
         *located.columns, F.expr("if(connected AND src = dst, 0, high) AS hops")
     )
 
@@ -153,11 +160,21 @@ def _owned_triangles(pointed: DataFrame, share: float, seed: int) -> DataFrame:
     )
 
 
+def _measure(bounds: DataFrame, found: DataFrame, reach: int, skipped: str = "false") -> DataFrame:
+    """Take in the ``hops`` that were ``found``; the rest are beyond ``reach`` or were skipped."""
+    return bounds.join(found, ["a", "b"], "left").selectExpr(
+        "a",
+        "b",
+        "asked",
+        f"if({skipped}, low, greatest(low, least(high, hops, {reach + 1}))) AS low",
+        "least(high, hops) AS high",
+    )
+
+
 def _tighten(bounds: DataFrame, distances: DataFrame, hot: HotKeys) -> DataFrame:
     """Narrow ``bounds (a, b, asked, low, high)`` by the triangle inequality at each landmark."""
-    to_a = distances.selectExpr("id AS a", "landmark", "dist AS to_a")
-    to_b = distances.selectExpr("id AS b", "landmark", "dist AS to_b")
-    both = lookup(lookup(bounds, to_a, "a", hot=hot), to_b, "b", scope=["landmark"], hot=hot)
+    to_a, to_b = (distances.toDF(end, "search", f"to_{end}") for end in "ab")
+    both = lookup(lookup(bounds, to_a, "a", hot=hot), to_b, "b", scope=["search"], hot=hot)
     return both.groupBy("a", "b", "asked").agg(
         *exprs(
             "max(greatest(low, abs(to_a - to_b))) AS low", "min(least(high, to_a + to_b)) AS high"
