@@ -7,6 +7,8 @@ can be suggested: as many as are wanted, plus as many as may be ruled out for be
 its neighbour. The result is exact.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +17,10 @@ from hopweave.graph import SimpleGraph
 from hopweave.plans.checkpoints import Checkpoint, materialize
 from hopweave.plans.iteration import union_all
 from hopweave.plans.ranking import running_sums_per_key
-from hopweave.plans.skew import HotKeys, lookup, lookup_ends
+from hopweave.plans.skew import HotKeys, lookup, lookup_repeats, measured
 
-# Bounds the array of hubs that a vertex neighbours. Further hubs are walked through like the rest.
-_MAX_HUBS = 10_000
+# The hubs around a vertex are held in arrays of about this many.
+_HUBS_PER_PAGE = 1_000
 
 
 def suggest_links(simple: SimpleGraph, count: int = 5, hub_degree: int = 256) -> DataFrame:
@@ -26,10 +28,10 @@ def suggest_links(simple: SimpleGraph, count: int = 5, hub_degree: int = 256) ->
 
     Ties go to the smaller candidate. ``hub_degree`` affects only the cost, not the result.
     """
-    busiest = simple.degrees.where(f"degree > {hub_degree}").orderBy(F.desc("degree"), "id")
-    hubs = Checkpoint(busiest.limit(_MAX_HUBS).toDF("via", "degree"), hubs="count(*)")
+    busy = simple.degrees.where(f"degree > {hub_degree}")
+    hubs = Checkpoint(busy.toDF("via", "degree"), hubs="count(*)")
     spokes = simple.arcs.selectExpr("src AS via", "dst AS id")
-    ordinary = spokes.join(F.broadcast(hubs.rows), "via", "left_anti")
+    ordinary = lookup(spokes, hubs.rows, "via", "left_anti", hot=simple.hubs)
     walks = ordinary.join(ordinary.toDF("via", "candidate"), "via")
     evidence = [
         walks.selectExpr("id", "candidate", "1 AS common", "false AS linked"),
@@ -38,14 +40,23 @@ def suggest_links(simple: SimpleGraph, count: int = 5, hub_degree: int = 256) ->
     if not hubs.metrics["hubs"]:
         return _best(_tally(evidence), count)
 
-    busiest_first = F.expr("sort_array(collect_list(struct(degree, via)), false).via AS hubs")
-    hub_spokes = spokes.join(F.broadcast(hubs.rows), "via")
-    hub_sets = materialize(hub_spokes.groupBy("id").agg(busiest_first))
-    pooled = _first_of_pools(simple, hub_sets, count)
+    hub_spokes = materialize(lookup(spokes, hubs.rows, "via", "inner", hot=simple.hubs))
+    # Two 64-bit sums of its members' hashes stand for a set of hubs, however large it is.
+    summary = exprs(
+        "count(*) AS hubs",
+        "struct(bit_xor(xxhash64(1, via)), bit_xor(xxhash64(2, via))) AS fingerprint",
+        "max(struct(degree, via)).via AS busiest",
+    )
+    hub_sets = Checkpoint(hub_spokes.groupBy("id").agg(*summary), most="max(hubs)")
+    page = F.pmod(F.xxhash64("via"), F.lit(math.ceil(hub_sets.metrics["most"] / _HUBS_PER_PAGE)))
+    pages = materialize(
+        hub_spokes.groupBy("id", page.alias("page")).agg(F.expr("collect_list(via) AS hubs"))
+    )
+    members = _classes(hub_sets.rows)
+    overlapping = _with_shared_hubs(_classes_at_one_hub(members, hub_spokes, hub_degree), pages)
+    pooled = _first_of_pools(simple, hub_spokes, members, overlapping.where("common >= 2"), count)
     evidence.append(pooled.selectExpr("id", "candidate", "0 AS common", "false AS linked"))
-    pairs = lookup_ends(materialize(_tally(evidence)), hub_sets, ends=("id", "candidate"))
-    shared_hubs = "nvl(array_size(array_intersect(id_hubs, candidate_hubs)), 0)"
-    return _best(pairs.selectExpr("id", "candidate", f"common + {shared_hubs} AS common"), count)
+    return _best(_with_shared_hubs(_tally(evidence), pages), count)
 
 
 def _tally(evidence: list[DataFrame]) -> DataFrame:
@@ -63,27 +74,51 @@ def _best(candidates: DataFrame, count: int) -> DataFrame:
     return candidates.selectExpr("id", place, "candidate", "common").where(f"place <= {count}")
 
 
-def _first_of_pools(simple: SimpleGraph, hub_sets: DataFrame, count: int) -> DataFrame:
+def _with_shared_hubs(pairs: DataFrame, pages: DataFrame) -> DataFrame:
+    """Add to ``common`` of ``pairs (id, candidate, common)`` the hubs that neighbour both."""
+    pairs = materialize(pairs)
+    hot = HotKeys(pairs, "id", "candidate")
+    theirs = pages.toDF("candidate", "page", "their_hubs")
+    both = lookup(lookup(pairs, pages, "id", hot=hot), theirs, "candidate", scope=["page"], hot=hot)
+    shared = "nvl(sum(array_size(array_intersect(hubs, their_hubs))), 0)"
+    return both.groupBy("id", "candidate").agg(F.expr(f"max(common) + {shared} AS common"))
+
+
+def _classes(hub_sets: DataFrame) -> DataFrame:
+    """The vertices with several hubs; ``pool`` is the smallest ``id`` that has the same ones."""
+    several = hub_sets.where("hubs >= 2")
+    pools = materialize(several.groupBy("fingerprint").agg(F.expr("min(id) AS pool")))
+    pooled = lookup_repeats(several, pools, ["fingerprint"], "inner")
+    return materialize(pooled.select("id", "pool", "busiest"))
+
+
+def _classes_at_one_hub(members: DataFrame, hub_spokes: DataFrame, side: int) -> DataFrame:
+    """Pairs of classes that may share two hubs, by way of a grid of about ``side`` by ``side``.
+
+    Of two shared hubs the quieter is the busiest of neither class, so that one is not joined on.
+    """
+    firsts = members.where("id = pool")
+    quieter = materialize(firsts.join(hub_spokes, "id").where("via <> busiest").select("via", "id"))
+    grids = measured(quieter.groupBy("via").agg(F.expr(f"ceil(count(*) / {side}) AS cuts")))
+    tiled = lookup(quieter, grids, "via").selectExpr(
+        "via", "pmod(xxhash64(id), cuts) AS x", "explode(sequence(0, cuts - 1)) AS y", "id"
+    )
+    paired = tiled.join(tiled.toDF("via", "y", "x", "candidate"), ["via", "x", "y"])
+    return paired.selectExpr("id", "candidate", "0 AS common").distinct()
+
+
+def _first_of_pools(
+    simple: SimpleGraph, hub_spokes: DataFrame, members: DataFrame, overlaps: DataFrame, count: int
+) -> DataFrame:
     """``id`` and ``candidate`` for all who could be suggested on shared hubs alone.
 
     A vertex draws from the neighbours of each of its hubs. To find those who share several hubs,
     it also draws from each class of vertices with one set of hubs that overlaps its own twice.
     """
     needs = simple.degrees.selectExpr("id", f"degree + {count + 1} AS need")
-    by_hub = hub_sets.selectExpr("id", "explode(hubs) AS pool")
-
-    several = hub_sets.where("size(hubs) >= 2")
-    classes = materialize(several.groupBy("hubs").agg(F.expr("min(id) AS pool")))
-    by_class = materialize(several.join(classes, "hubs").selectExpr("id", "pool"))
-    # Of two shared hubs the quieter is the busiest of neither class, so that one is not joined on.
-    quieter = classes.selectExpr("explode(slice(hubs, 2, size(hubs))) AS hub", "pool", "hubs")
-    overlapping = materialize(
-        quieter.join(quieter.toDF("hub", "other", "other_hubs"), "hub")
-        .where("size(array_intersect(hubs, other_hubs)) >= 2")
-        .select("pool", "other")
-        .distinct()
-    )
-    class_draws = lookup(by_class, overlapping, "pool", "inner").selectExpr("id", "other AS pool")
+    by_hub, by_class = hub_spokes.selectExpr("id", "via AS pool"), members.select("id", "pool")
+    others = materialize(overlaps.selectExpr("id AS pool", "candidate AS other"))
+    class_draws = lookup(by_class, others, "pool", "inner").selectExpr("id", "other AS pool")
     return _draw(by_hub.join(needs, "id"), by_hub).union(
         _draw(class_draws.join(needs, "id"), by_class)
     )
