@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from hopweave.functions.columns import exprs
 from hopweave.graph import Graph, SimpleGraph
+from hopweave.operators.components import label_components
 from hopweave.plans.adjacency import Adjacency
-from hopweave.plans.iteration import Step, converge
-from hopweave.plans.skew import lookup
+from hopweave.plans.checkpoints import Checkpoint, materialize
+from hopweave.plans.iteration import STEPS_PER_CHECKPOINT, Step, converge, repeat, union_all
+from hopweave.plans.skew import HotKeys, lookup
 
 
 def two_hop_reach(graph: Graph, precision: int = 11, seed: int = 0) -> DataFrame:
@@ -31,20 +33,16 @@ def two_hop_reach(graph: Graph, precision: int = 11, seed: int = 0) -> DataFrame
     )
 
 
-def ball_sizes(
-    graph: Graph, max_hops: int | None = None, precision: int = 9, seed: int = 0
-) -> DataFrame:
+def ball_sizes(graph: Graph, max_hops: int, precision: int = 9, seed: int = 0) -> DataFrame:
     """Every vertex's ``sizes``: how many vertices lie within 1, 2, ... hops, itself included.
 
     The first entry is exact and later ones never fall. The array ends at ``max_hops`` or once
-    all sketches have stopped growing.
+    all sketches have stopped changing.
     """
     simple = graph.simple
-    start = _first_balls(simple, precision, seed).selectExpr(
-        "id", "ball", "array(degree + 1) AS sizes", "true AS active"
-    )
+    start = _first_state(simple, precision, seed).selectExpr("*", "array(size) AS sizes")
     with simple.adjacency() as adjacency:
-        grown = converge(start, _grow(adjacency), None if max_hops is None else max_hops - 1)
+        grown = converge(start, _grow(adjacency, sizes="array_append(sizes, grown)"), max_hops - 1)
     everyone = grown.join(graph.possible_loners.distinct(), "id", "full")
     return everyone.selectExpr("id", "nvl(sizes, array(1L)) AS sizes")
 
@@ -68,11 +66,34 @@ def hop_plot(graph: Graph, max_hops: int = 10, precision: int = 9, seed: int = 0
 
 
 def harmonic_centrality(graph: Graph, precision: int = 9, seed: int = 0) -> DataFrame:
-    """Every vertex's estimated ``harmonic`` centrality: 1 / distance, summed over all others."""
-    gains = "transform(sizes, (n, h) -> (n - if(h = 0, 1, sizes[h - 1])) / (h + 1))"
-    return ball_sizes(graph, None, precision, seed).selectExpr(
-        "id", f"aggregate({gains}, 0D, (total, gain) -> total + gain) AS harmonic"
-    )
+    """Every vertex's estimated ``harmonic`` centrality: 1 / distance, summed over all others.
+
+    A vertex leaves the loop once its sketch is that of its whole component and it has passed it on.
+    """
+    simple = graph.simple
+    labels = materialize(label_components(simple.links.toDF("src", "dst")))
+    whole = F.expr(f"hll_sketch_agg(xxhash64({seed}, id), {precision}) AS whole")
+    wholes, giants = materialize(labels.groupBy("label").agg(whole)), HotKeys(labels, "label")
+    state = _first_state(simple, precision, seed).selectExpr("*", "size - 1D AS harmonic")
+    state, settled = state.join(labels, "id"), []
+    with simple.adjacency() as adjacency:
+        step = _grow(adjacency, harmonic="harmonic + (grown - size) / (hops + 1)", label="label")
+        while True:
+            grown = lookup(repeat(state, step, STEPS_PER_CHECKPOINT), wholes, "label", hot=giants)
+            is_open = F.expr(f"active OR {_adds_to('ball', 'whole')}")
+            saved = Checkpoint(grown.withColumn("open", is_open).drop("whole"), any="any(active)")
+            settled.append(saved.rows.where("NOT open").select("id", "harmonic"))
+            state = saved.rows.where("open").drop("open")
+            if not saved.metrics["any"]:
+                break
+    sums = union_all([*settled, state.select("id", "harmonic")])
+    everyone = sums.join(graph.possible_loners.distinct(), "id", "full")
+    return everyone.selectExpr("id", "nvl(harmonic, 0) AS harmonic")
+
+
+def _adds_to(sketch: str, other: str) -> str:
+    # Equal sets can have unequal bytes, but not after the same steps from the same start.
+    return f"hll_union({sketch}, {other}) <> hll_union({sketch}, {sketch})"
 
 
 def _size(sketch: str) -> str:
@@ -88,18 +109,31 @@ def _first_balls(simple: SimpleGraph, precision: int, seed: int) -> DataFrame:
     )
 
 
-def _grow(adjacency: Adjacency) -> Step:
-    """Widen every ball by a hop. Only vertices whose estimate changed send their sketch again."""
+def _first_state(simple: SimpleGraph, precision: int, seed: int) -> DataFrame:
+    balls = _first_balls(simple, precision, seed)
+    return balls.selectExpr("id", "ball", "degree + 1 AS size", "1 AS hops", "true AS active")
+
+
+def _grow(adjacency: Adjacency, **carried: str) -> Step:
+    """Widen every ball by a hop. A vertex sends its sketch again whenever a register changed.
+
+    ``carried`` gives further columns' next values, from the old state and the ``grown`` size.
+    """
     receiver = F.expr("coalesce(dst, id) AS id")
+    own = ("ball", "size", "hops", *carried)
     merged = exprs(
-        "hll_union_agg(ball) AS ball", "any_value(if(dst IS NULL, sizes, NULL), true) AS sizes"
+        "hll_union_agg(ball) AS wider",
+        *(f"any_value(if(dst IS NULL, {name}, NULL), true) AS {name}" for name in own),
+    )
+    changed = exprs("*", f"{_adds_to('ball', 'wider')} AS active")
+    measured = exprs("*", f"if(active, greatest({_size('wider')}, size), size) AS grown")
+    advanced = exprs(
+        *("id", "wider AS ball", "grown AS size", "hops + 1 AS hops", "active"),
+        *(f"{value} AS {name}" for name, value in carried.items()),
     )
-    size = f"greatest({_size('ball')}, element_at(sizes, -1))"
-    extended = exprs("id", "ball", f"concat(sizes, array({size})) AS sizes")
-    flagged = exprs("*", "element_at(sizes, -1) > element_at(sizes, -2) AS active")
 
     def step(state: DataFrame) -> DataFrame:
-        united = adjacency.scatter(state).groupBy(receiver).agg(*merged)
-        return united.select(*extended).select(*flagged)
+        united = adjacency.scatter(state).groupBy(receiver).agg(*merged).where("hops IS NOT NULL")
+        return united.select(*changed).select(*measured).select(*advanced)
 
     return step

@@ -5,28 +5,30 @@ import random
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from hopweave import Graph
 from hopweave.jobs.learning import predict_links
 from hopweave.learning.ages import infer_ages
 from hopweave.operators import sampling, sketches
+from hopweave.plans.iteration import converge
 from hopweave.queries.dataset import Dataset
 from hopweave.queries.models import SCORING_STARTS
-from tests import datasets
+from tests import brute_force, datasets
 from tests.expectations import assert_same_rows, share
 from tests.helpers import graph_of, rows_of, table_of
 
 
 def test_triangle_estimate_withstands_an_edge_that_lies_in_most_triangles(spark):
     book = [(0, 1), *((page, spine) for page in range(2, 20_002) for spine in (0, 1))]
-    estimate = sampling.estimate_triangles(graph_of(spark, book), first_edges=2_000).first()[0]
+    estimate = sampling.estimate_triangles(graph_of(spark, book)).first()[0]
     assert estimate != 20_000 and estimate == pytest.approx(20_000, rel=0.05)
 
 
 def test_triangle_estimate_finds_a_small_clique_among_many_sparse_triangles(spark):
     sparse = [(n, n + gap) for n in range(100, 100_000) for gap in (1, 2)]
     graph = graph_of(spark, [*combinations(range(90), 2), *sparse])
-    estimate = sampling.estimate_triangles(graph, first_edges=2_000).first()[0]
+    estimate = sampling.estimate_triangles(graph).first()[0]
     assert estimate == pytest.approx(math.comb(90, 3) + len(sparse) // 2 - 1, rel=0.05)
 
 
@@ -37,6 +39,32 @@ def test_landmarks_are_added_until_the_distances_are_proven(spark):
     assert share(0 <= row.hops - (row.dst - row.src) <= 2 for row in answers.collect()) >= 0.9
 
 
+def test_distances_hold_on_a_graph_without_hubs(spark):
+    rng = random.Random(0)
+    cycles = (rng.sample(range(6_000), 6_000) for _ in range(2))
+    pairs = [pair for cycle in cycles for pair in pairwise([*cycle, cycle[0]])]
+    asked = [(rng.randrange(6_000), rng.randrange(6_000)) for _ in range(150)]
+    neighbors = brute_force.neighbors_of(pairs)
+    answers = sampling.estimate_distances(graph_of(spark, pairs), table_of(spark, "src dst", asked))
+    excess = [r.hops - brute_force.distances(neighbors, [r.src])[r.dst] for r in answers.collect()]
+    assert min(excess) >= 0 and share(hops <= 2 for hops in excess) >= 0.9
+
+
+def test_distances_can_be_proven_exact(strained_spark):
+    ring = graph_of(strained_spark, pairwise([*range(14), 0]))
+    asked = table_of(strained_spark, "src dst", combinations(range(14), 2))
+    for row in sampling.estimate_distances(ring, asked, slack=0, proven_share=1).collect():
+        assert row.hops == min(row.dst - row.src, 14 - row.dst + row.src)
+
+
+def test_a_changed_sketch_is_passed_on_even_if_its_size_does_not_rise(spark):
+    simple = graph_of(spark, [*((0, leaf) for leaf in range(100, 400)), *pairwise(range(8))]).simple
+    start = sketches._first_state(simple, 9, 0).withColumn("size", F.lit(10**6))
+    with simple.adjacency() as adjacency:
+        settled = converge(start, sketches._grow(adjacency))
+    assert settled.selectExpr(sketches._size("ball")).distinct().count() == 1
+
+
 def test_sketches_and_walks_do_not_depend_on_the_order_of_rows(spark, strained_spark):
     rng = random.Random(0)
     pairs = [(rng.randrange(300), rng.randrange(300)) for _ in range(1_500)]
