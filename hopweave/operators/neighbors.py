@@ -42,8 +42,7 @@ def shared_neighbors(
         # For few pairs, only the links at their busier ends are shuffled.
         at_busy_ends = simple.arcs.join(sided.selectExpr("busy AS src"), "src", "left_semi")
         closing = at_busy_ends.selectExpr("least(src, dst) next_a", "greatest(src, dst) next_b")
-    steps = _first_steps(simple, sided)
-    return steps.join(closing, ["next_a", "next_b"], "left_semi").selectExpr("a", "b", "via")
+    return _closed(simple, sided, _first_steps(simple, sided), closing).selectExpr("a", "b", "via")
 
 
 def pair_overlap(simple: SimpleGraph, pairs: DataFrame) -> DataFrame:
@@ -136,23 +135,46 @@ def _with_sides(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
 
 
 def _first_steps(simple: SimpleGraph, sided: DataFrame) -> DataFrame:
-    """Step from each pair's quiet end to its neighbours ``via``.
+    """Step from each pair's quiet end to its neighbours ``via``, other than the busy end.
 
     ``next_a < next_b`` is the pair that then remains to be joined.
     """
     arcs = simple.arcs.selectExpr("src AS quiet", "dst AS via")
-    return lookup(arcs, sided, "quiet", "inner", hot=simple.hubs).selectExpr(
+    steps = lookup(arcs, sided, "quiet", "inner", hot=simple.hubs).where("via <> busy")
+    return steps.selectExpr(
         "a", "b", "via", "least(via, busy) AS next_a", "greatest(via, busy) AS next_b"
     )
 
 
+def _closed(
+    simple: SimpleGraph, sided: DataFrame, steps: DataFrame, closing: DataFrame
+) -> DataFrame:
+    """The ``steps`` whose remaining pair is in ``closing (next_a, next_b)``.
+
+    Many steps leave the same pair only if they lead to a hub and share a much-asked-for busy end.
+    Those are spread over slices, and only the few closing pairs of that kind are copied to each.
+    """
+    asked, key = HotKeys(sided, "busy"), ["next_a", "next_b"]
+    if is_broadcast(closing) or not simple.hubs or not asked:
+        return steps.join(closing, key, "left_semi")
+    cases = " ".join(
+        f"WHEN {simple.hubs.contain(hub)} AND {asked.contain(busy)} THEN {busy}"
+        for hub, busy in (key, reversed(key))
+    )
+    crowded = f"CASE {cases} END"
+    sliced = steps.selectExpr("*", f"{asked.one_slice(crowded, ['a', 'b'])} AS _slice")
+    copied = closing.selectExpr("*", f"explode({asked.all_slices(crowded)}) AS _slice")
+    return sliced.join(copied, [*key, "_slice"], "left_semi")
+
+
 def _joined_by_walk(simple: SimpleGraph, pairs: DataFrame, length: int) -> DataFrame:
     """The pairs that a walk of ``length`` links joins, given that no shorter one does."""
     if length == 1:
         return pairs.join(simple.links, ["a", "b"], "left_semi")
     if length == 2:
         return shared_neighbors(simple, pairs).selectExpr("a", "b").distinct()
-    steps = materialize(_first_steps(simple, _with_sides(pairs, simple.degrees)).drop("via"))
+    sided = _with_sides(pairs, simple.degrees)
+    steps = materialize(_first_steps(simple, sided).drop("via"))
     remaining = steps.selectExpr("next_a AS a", "next_b AS b").distinct()
     closing = measured(_joined_by_walk(simple, remaining, length - 1).toDF("next_a", "next_b"))
-    return steps.join(closing, ["next_a", "next_b"], "left_semi").selectExpr("a", "b").distinct()
+    return _closed(simple, sided, steps, closing).selectExpr("a", "b").distinct()
