@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopweave.functions.columns import Expression, as_column, exprs, quoted
+from hopweave.operators.layout import repartition_edges
 from hopweave.plans.adjacency import Adjacency
 from hopweave.plans.checkpoints import materialize
 from hopweave.plans.skew import HotKeys, lookup_ends, measured
@@ -215,10 +216,26 @@ class Graph:
         )
         return Adjacency(arcs, simple.hubs)
 
+    def partition_edges(self, strategy: str, parts: int | None = None) -> Self:
+        """The same graph, with its edges in the partitions of a vertex-cut ``strategy``."""
+        return type(self)(self.listed, repartition_edges(self.edges, strategy, parts), self.hubs)
+
+    def with_vertices(self, vertices: DataFrame) -> Self:
+        """The same edges with other attributes, such as an operator's result.
+
+        ``vertices`` must have exactly one row for every vertex. Links that are stored already are
+        shared with the new graph.
+        """
+        changed = type(self)(require_columns(vertices, VERTEX_COLUMNS, "vertex table"), self.edges)
+        changed.hubs, changed.vertices = self.hubs, vertices
+        if "simple" in vars(self):
+            changed.simple = self.simple
+        return changed
+
     def map_vertices(self, **attributes: Expression) -> Self:
         """Add or replace vertex attributes with expressions over ``id`` and the present ones."""
         columns = {name: as_column(expression) for name, expression in attributes.items()}
-        return type(self)(self.vertices.withColumns(columns), self.edges, self.hubs)
+        return self.with_vertices(self.vertices.withColumns(columns))
 
     def join_vertices(self, table: DataFrame, defaults: Mapping[str, Any] | None = None) -> Self:
         """Add the columns of ``table``, which has one row per ``id``, as vertex attributes.
@@ -226,7 +243,7 @@ class Graph:
         Vertices that it lacks get ``defaults`` or nulls. Its other ids are ignored.
         """
         joined = self.vertices.join(table, "id", "left")
-        return type(self)(joined.fillna(dict(defaults or {})), self.edges, self.hubs)
+        return self.with_vertices(joined.fillna(dict(defaults or {})))
 
     def subgraph(
         self, vertex_condition: Expression = "true", edge_condition: Expression = "true"

@@ -17,9 +17,10 @@ from hopweave.functions.columns import Expression, as_column, exprs, quoted
 from hopweave.graph import Direction, Graph, along
 from hopweave.operators.messages import aggregate_messages
 from hopweave.plans.adjacency import Adjacency
-from hopweave.plans.checkpoints import Checkpoint
+from hopweave.plans.checkpoints import Checkpoint, materialize
 from hopweave.plans.iteration import Step, converge, iterate
 from hopweave.plans.pinned import pinned
+from hopweave.plans.skew import lookup
 
 Merge = Callable[[Column], Column]
 
@@ -27,11 +28,13 @@ Merge = Callable[[Column], Column]
 QUIET_VERTICES = 50_000
 QUIET_RATIO = 50
 
+# Per active direction: whether an active vertex sees the edges from it, to it or both, and which of
+# those send. An edge with two active ends must send only once.
 _SENDING_EDGES = {
-    "out": "src_active",
-    "in": "dst_active",
-    "either": "src_active OR dst_active",
-    "both": "src_active AND dst_active",
+    "out": ([True], "true"),
+    "in": ([False], "true"),
+    "either": ([True, False], "outgoing OR NOT far_active"),
+    "both": ([True], "far_active"),
 }
 
 
@@ -111,28 +114,45 @@ def superstep(
 
 
 def pregel(
-    adjacency: Adjacency, state: DataFrame, program: VertexProgram, max_steps: int | None = None
+    adjacency: Adjacency,
+    state: DataFrame,
+    program: VertexProgram,
+    max_steps: int | None = None,
+    senders: Expression = "true",
 ) -> DataFrame:
     """Run ``program`` on ``state (id, ...)`` until no message is sent or ``max_steps`` are done.
 
-    Every vertex of ``state`` sends in the first superstep. The direction in which messages travel
-    is that of the ``adjacency``, as in ``graph.adjacency("out")``. Most programs end with a long
-    tail in which few vertices change; that part runs as a :func:`ripple`.
+    The vertices that meet the condition ``senders`` send in the first superstep. Messages travel in
+    the direction of the ``adjacency``, as in ``graph.adjacency("out")``. Most programs end with a
+    long tail in which few vertices change; that part runs as a :func:`ripple`.
     """
     step = superstep(adjacency, program, state.columns)
     if program.initial_message:
         state = _receive_initial(state, program.initial_message, program.update)
-    for done, saved in iterate(state.selectExpr("*", "true AS active"), step, max_steps):
+    start = state.withColumn("active", as_column(senders).eqNullSafe(True))
+    for done, saved in iterate(start, step, max_steps):
         state = saved.rows.drop("active")
         size, active = saved.metrics["size"], saved.metrics["active"]
         if active and done != max_steps and size >= max(QUIET_VERTICES, active * QUIET_RATIO):
-            senders = saved.rows.where("active").drop("active")
+            moving = saved.rows.where("active").drop("active")
             left = None if max_steps is None else max_steps - done
-            stirred = ripple(adjacency, state, senders, program, left)
+            stirred = ripple(adjacency, state, moving, program, left)
             return stirred.unionByName(state.join(stirred, "id", "left_anti"))
     return state
 
 
+def run_program(
+    graph: Graph,
+    program: VertexProgram,
+    direction: Direction = "either",
+    max_steps: int | None = None,
+    senders: Expression = "true",
+) -> Graph:
+    """:func:`pregel` on a graph's vertex attributes, giving a graph that the next call can take."""
+    with graph.adjacency(direction) as adjacency:
+        return graph.with_vertices(pregel(adjacency, graph.vertices, program, max_steps, senders))
+
+
 def ripple(
     adjacency: Adjacency,
     stored: DataFrame,
@@ -167,7 +187,8 @@ def pregel_on_triplets(
     ones and the merged ``message``. After the first superstep an edge sends only if a message
     reached its source (``out``), its target (``in``), ``either`` or ``both``.
 
-    Every superstep joins the edges to both ends, so prefer :func:`pregel` where it is enough.
+    The edges are laid out once. A superstep takes those at the active vertices and looks up their
+    other ends, which costs one more shuffle than :func:`pregel`; prefer that where it is enough.
     """
     if active_direction not in _SENDING_EDGES:
         raise ValueError(f"active_direction must be one of {tuple(_SENDING_EDGES)}")
@@ -176,23 +197,46 @@ def pregel_on_triplets(
     if initial_message is not None:
         state = _receive_initial(state, {"message": initial_message}, update)
     saved = Checkpoint(state.selectExpr("*", "true AS active"))
-    for _ in itertools.count() if max_steps is None else range(max_steps):
-        triplets = Graph(saved.rows, graph.edges, graph.hubs).triplets
-        messages = aggregate_messages(
-            triplets.where(_SENDING_EDGES[active_direction]),
-            {"message": merge(F.expr("message"))},
-            to_src=to_src,
-            to_dst=to_dst,
-        )
-        state = saved.rows.join(messages, "id", "left")
-        state = state.select(*updated, F.expr("message IS NOT NULL AS active"))
-        previous, saved = saved, Checkpoint(state, active="count_if(active)")
-        previous.discard()
-        if not saved.metrics["active"]:
-            break
+    merged = {"message": merge(F.expr("message"))}
+    with edges_by_vertex(graph, active_direction) as adjacency:
+        for _ in itertools.count() if max_steps is None else range(max_steps):
+            triplets = active_triplets(graph, adjacency, saved.rows, active_direction)
+            messages = aggregate_messages(triplets, merged, to_src=to_src, to_dst=to_dst)
+            state = saved.rows.join(messages, "id", "left")
+            state = state.select(*updated, F.expr("message IS NOT NULL AS active"))
+            previous, saved = saved, Checkpoint(state, active="count_if(active)")
+            previous.discard()
+            if not saved.metrics["active"]:
+                break
     return saved.rows.drop("active")
 
 
+def edges_by_vertex(graph: Graph, active_direction: str) -> Adjacency:
+    """Every whole ``edge`` as an arc from each end that can make it send."""
+    sides = F.explode(F.lit(_SENDING_EDGES[active_direction][0]))
+    seen = graph.edges.select(F.struct("*").alias("edge"), sides.alias("outgoing"))
+    ends = "if(outgoing, edge.src, edge.dst) AS src", "if(outgoing, edge.dst, edge.src) AS dst"
+    return Adjacency(materialize(seen).selectExpr(*ends, "*"), graph.hubs)
+
+
+def active_triplets(
+    graph: Graph, adjacency: Adjacency, state: DataFrame, active_direction: str
+) -> DataFrame:
+    """The triplets that send, given :func:`edges_by_vertex` and ``state (id, active, ...)``."""
+    attributes = [name for name in state.columns if name not in ("id", "active")]
+    packed = state.select("id", "active", F.struct(*map(quoted, attributes)).alias("near"))
+    reached = adjacency.scatter(packed.where("active")).where("dst IS NOT NULL")
+    joined = lookup(
+        reached, packed.toDF("dst", "far_active", "far"), "dst", hot=graph.hubs, spread_by=["src"]
+    )
+    ends = (
+        F.expr(f"if(outgoing, {one}.{quoted(name)}, {other}.{quoted(name)})").alias(f"{end}_{name}")
+        for end, one, other in (("src", "near", "far"), ("dst", "far", "near"))
+        for name in attributes
+    )
+    return joined.where(_SENDING_EDGES[active_direction][1]).select("edge.*", *ends)
+
+
 def smallest_by_direction(
     graph: Graph,
     start: DataFrame,
