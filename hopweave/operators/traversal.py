@@ -25,7 +25,7 @@ from hopweave.operators.pregel import (
 from hopweave.plans.adjacency import Adjacency
 from hopweave.plans.checkpoints import Checkpoint, materialize
 from hopweave.plans.frontier import LevelSearch
-from hopweave.plans.iteration import Step
+from hopweave.plans.iteration import Step, union_all
 from hopweave.plans.ranking import running_sums
 from hopweave.plans.skew import lookup
 from hopweave.sources.versioned import VersionedTable
@@ -103,18 +103,22 @@ def level_profile(graph: Graph, root: int | None = None) -> DataFrame:
 def shortest_paths(graph: Graph, root: int | None = None) -> DataFrame:
     """The search tree: ``id``, ``dist``, ``parent`` and the ``path`` from the root, where reached.
 
-    Of several possible parents, the smallest id is taken.
+    Of several possible parents, the smallest id is taken. The search sends only that id. Paths are
+    then built along the tree: each pass puts an ancestor's part in front, which doubles them.
     """
-    start = choose_root(graph, root).selectExpr("id", "CAST(array() AS array<bigint>) AS ancestors")
-    # Ancestors are listed nearest first, so the smallest array comes from the smallest parent.
-    carry = {"ancestors": ("concat(array(id), ancestors)", F.min)}
     with graph.adjacency() as adjacency:
-        return search(adjacency, start, carry=carry).selectExpr(
-            "id",
-            "dist",
-            "get(ancestors, 0) AS parent",
-            "concat(reverse(ancestors), array(id)) AS path",
+        tree = search_from_nearest(adjacency, choose_root(graph, root), with_parents=True)
+    state = tree.selectExpr("id", "dist", "parent", "array(id) AS path", "parent AS ancestor")
+    saved = Checkpoint(state, unfinished="count(ancestor)")
+    while saved.metrics["unfinished"]:
+        above = saved.rows.selectExpr("id AS ancestor", "path AS front", "ancestor AS further")
+        state = lookup(saved.rows.where("ancestor IS NOT NULL"), above, "ancestor").selectExpr(
+            "id", "dist", "parent", "concat(front, path) AS path", "further AS ancestor"
         )
+        state = state.union(saved.rows.where("ancestor IS NULL"))
+        previous, saved = saved, Checkpoint(state, unfinished="count(ancestor)")
+        previous.discard()
+    return saved.rows.drop("ancestor")
 
 
 def search_from_nearest(
@@ -176,16 +180,18 @@ def resumable_search(
     """A search that keeps its progress in ``folder`` and continues from what it finds there.
 
     Returns ``id`` and ``dist`` of the vertices found so far: all that can be reached, or those
-    within ``stop_at`` hops. ``roots`` are used only when nothing has been saved yet. Each save is
-    numbered by the level that it completes.
+    within ``stop_at`` hops. Every level is saved as soon as it is complete. A folder that holds the
+    progress of another graph or other roots is refused.
     """
+    roots = materialize(roots.select("id").distinct())
+    _claim_folder(folder, {"links": graph.simple.links, "roots": roots})
     progress = VersionedTable(graph.spark, folder, "id bigint, dist bigint")
     progress.add(roots.selectExpr("id", "0L AS dist"), version=0)
     level = progress.version
     frontier, behind = (progress.read().where(f"dist = {dist}") for dist in (level, level - 1))
     if not frontier.isEmpty():
         with graph.adjacency() as adjacency:
-            rest = LevelSearch(_search_step, single_visit=True)
+            rest = LevelSearch(_search_step, single_visit=True, levels_per_query=1)
             for reached, found in rest.levels(adjacency, frontier, behind, level, stop_at):
                 progress.add(found, version=reached)
     return progress.read()
@@ -210,6 +216,22 @@ def cheapest_paths(graph: Graph, root: int | None = None, cost: str = "attr") ->
     return graph.ids.join(reached.selectExpr("id", "best.*"), "id", "left")
 
 
+def _claim_folder(folder: str, inputs: Mapping[str, DataFrame]) -> None:
+    """Record a fingerprint of each input in ``folder``, or check those that are recorded there."""
+    prints = union_all(
+        [
+            rows.selectExpr(f"'{name}' AS input", "nvl(bit_xor(xxhash64(*)), 0) AS fingerprint")
+            for name, rows in inputs.items()
+        ]
+    )
+    recorded = VersionedTable(prints.sparkSession, f"{folder}/inputs")
+    if recorded.version is None:
+        recorded.replace(prints)
+    elif changed := set(prints.take(len(inputs))) - set(recorded.read().take(len(inputs))):
+        names = " and ".join(sorted(row.input for row in changed))
+        raise ValueError(f"{folder} holds the progress of a search with other {names}")
+
+
 def _search_step(
     adjacency: Adjacency, scope: Sequence[str] = (), carry: Carried | None = None
 ) -> Step:

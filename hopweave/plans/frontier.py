@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from hopweave.plans.adjacency import Adjacency
 from hopweave.plans.checkpoints import Checkpoint, materialize
-from hopweave.plans.iteration import Step, advance, strides, union_all
+from hopweave.plans.iteration import STEPS_PER_CHECKPOINT, Step, advance, strides, union_all
 
 # A search is in its tail once it has found this many times the vertices of its frontier.
 _TAIL_RATIO = 16
@@ -23,10 +23,12 @@ class LevelSearch:
         make_step: Builds the superstep, which leaves the newly found rows active.
         single_visit: Whether a vertex is finished once it has been visited, which is not so when
             searches run side by side. Its arcs can then be dropped, so a long, thin tail is cheap.
+        levels_per_query: How many levels run as one query while the arcs are few.
     """
 
     make_step: Callable[[Adjacency], Step]
     single_visit: bool = False
+    levels_per_query: int = STEPS_PER_CHECKPOINT
 
     def run(self, adjacency: Adjacency, roots: DataFrame, max_hops: int | None = None) -> DataFrame:
         """The rows of all levels, starting with ``roots`` at ``dist`` 0."""
@@ -64,7 +66,7 @@ class LevelSearch:
             found += size
 
         state = _as_state(frontier, behind)
-        for stride in strides(max_hops, start=level):
+        for stride in strides(max_hops, level, self.levels_per_query):
             saved = advance(state, step, len(stride))
             yield stride.stop, saved.rows.where(f"dist > {stride.start}").drop("active")
             if not saved.metrics["active"]:
