@@ -17,23 +17,31 @@ def core_numbers(graph: Graph) -> DataFrame:
     """Every vertex's ``id`` and ``core``: the largest k for which it lies in the k-core.
 
     Each vertex starts from its degree and lowers that to the largest k such that k neighbours
-    claim at least k, until nothing changes (Montresor, De Pellegrini and Miorandi, 2013). Claims
-    are counted per value first, so a hub sorts its distinct claims and not its neighbours.
+    claim at least k, until nothing changes (Montresor, De Pellegrini and Miorandi, 2013). A vertex
+    keeps a tally of its neighbours' claims by value, so only a claim that fell is sent again, and a
+    hub holds its distinct claims and not its neighbours.
 
     If no vertex fell below some k in a step, none ever will. Those at or below k are then final
     and leave the loop, which goes on with the denser rest.
     """
-    state = neighbor_counts(graph).selectExpr("id", "degree AS core")
-    floor, final = 0, []
+    state = neighbor_counts(graph).selectExpr(
+        "id",
+        "degree AS core",
+        "0L AS withdrawn",
+        "CAST(array() AS array<struct<claim: bigint, n: bigint>>) AS tally",
+        "true AS active",
+    )
+    final = []
     with graph.adjacency() as adjacency:
+        step = _lower_claims(adjacency)
         while True:
-            lowered = repeat(state, _lower_claims(adjacency, floor), STEPS_PER_CHECKPOINT)
-            saved = Checkpoint(lowered, floor="min(if(fell, core, NULL))")
-            state, floor = saved.rows.drop("fell"), saved.metrics["floor"]
-            if floor is None:
-                return union_all([*final, state])
-            final.append(state.where(f"core <= {floor}"))
-            state = state.where(f"core > {floor}")
+            lowered = repeat(state, step, STEPS_PER_CHECKPOINT)
+            saved = Checkpoint(lowered, floor="min(if(active, core, NULL))")
+            if saved.metrics["floor"] is None:
+                return union_all([*final, saved.rows]).select("id", "core")
+            is_open = F.expr(f"active OR core > {saved.metrics['floor']}")
+            final.append(saved.rows.where(~is_open))
+            state = saved.rows.where(is_open)
 
 
 def truss(edges: DataFrame, k: int = 4) -> DataFrame:
@@ -79,19 +87,35 @@ def truss(edges: DataFrame, k: int = 4) -> DataFrame:
     return kept.selectExpr("a", "b", f"spare + {k - 2} AS support")
 
 
-def _lower_claims(adjacency: Adjacency, floor: int) -> Step:
-    """One step of :func:`core_numbers` for vertices known to lie in the ``floor``-core."""
-    claim = exprs("coalesce(dst, id) AS id", "core", "dst")
-    tally = exprs("count(dst) AS claims", "bool_or(dst IS NULL) AS is_own")
-    backed = exprs("*", "least(core, sum(claims) OVER (PARTITION BY id ORDER BY core DESC)) AS k")
-    best = f"greatest(max(k), {floor})"
-    lowered = exprs(f"{best} AS core", f"{best} < max(if(is_own, core, NULL)) AS fell")
-    vertex, value = exprs("id", "core")
+def _lower_claims(adjacency: Adjacency) -> Step:
+    """One step of :func:`core_numbers`: the fallen withdraw their old claim and make a new one."""
+    news = "array(struct(core AS claim, 1L AS n), struct(withdrawn AS claim, -1L AS n))"
+    entries = exprs(
+        "coalesce(dst, id) AS id",
+        "if(dst IS NULL, core, NULL) AS own",
+        f"inline_outer(if(dst IS NULL, tally, {news}))",
+    )
+    per_claim = exprs("sum(n) AS n", "max(own) AS own")
+    per_vertex = exprs("max(own) AS own", "collect_list(if(n = 0, NULL, struct(claim, n))) AS all")
+    # Claims from a vertex's own upwards are all the same to it, so they are tallied as one.
+    ample = "aggregate(all, 0L, (total, entry) -> total + if(entry.claim >= own, entry.n, 0))"
+    lesser = "sort_array(filter(all, entry -> entry.claim < own), false)"
+    tally = f"array_prepend({lesser}, struct(own AS claim, {ample} AS n))"
+    tallied = exprs("id", "own", f"{tally} AS tally")
+    backed = """aggregate(
+        tally,
+        struct(0L AS n, 0L AS k),
+        (sum, entry) -> struct(
+            sum.n + entry.n AS n, greatest(sum.k, least(entry.claim, sum.n + entry.n)) AS k
+        )
+    ).k"""
+    lowered = exprs("id", f"{backed} AS core", "own AS withdrawn", "tally")
+    flagged = exprs("*", "core < withdrawn AS active")
 
     def step(state: DataFrame) -> DataFrame:
-        everyone = state.selectExpr("id", "core", "true AS active")
-        claims = adjacency.gather(adjacency.scatter(everyone).select(*claim))
-        counted = claims.groupBy(vertex, value).agg(*tally)
-        return counted.select(*backed).groupBy(vertex).agg(*lowered).where("fell IS NOT NULL")
+        heard = adjacency.scatter(state).select(*entries).where("claim > 0 OR own IS NOT NULL")
+        counted = adjacency.gather(heard).groupBy("id", "claim").agg(*per_claim)
+        held = counted.groupBy("id").agg(*per_vertex).where("own IS NOT NULL")
+        return held.select(*tallied).select(*lowered).select(*flagged)
 
     return step
