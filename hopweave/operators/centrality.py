@@ -81,7 +81,7 @@ def betweenness(graph: Graph, roots: DataFrame) -> DataFrame:
     credits = [graph.mentions.selectExpr("id", "0D AS credit")]
     with graph.adjacency() as adjacency:
         counted = search(adjacency, start, scope=["root"], carry={"paths": ("paths", F.sum)})
-        reached = Checkpoint(counted, depth="nvl(max(dist), 0)")
+        reached = Checkpoint(counted, "dist", depth="nvl(max(dist), 0)")
         waiting, depth = reached.rows.selectExpr("*", "0D AS credit"), reached.metrics["depth"]
         step = superstep(adjacency, pass_back, [*waiting.columns, "turn"], ["root"])
         count_down = {"turn": F.expr("turn - 1"), "active": F.expr("turn = 1")}

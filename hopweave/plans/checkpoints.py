@@ -26,25 +26,27 @@ class Checkpoint:
     """Computes ``rows`` now and stores them in a new scratch folder.
 
     ``metrics`` are aggregate SQL expressions. They are evaluated during the write, so a loop
-    learns whether it is finished without reading its result a second time.
+    learns whether it is finished without reading its result a second time. A filter on the columns
+    ``partition_by`` reads only the files that it needs.
     """
 
-    def __init__(self, rows: DataFrame, /, **metrics: str):
-        self._store(rows, scratch_path(rows.sparkSession, "table"), metrics)
+    def __init__(self, rows: DataFrame, /, *partition_by: str, **metrics: str):
+        self._store(rows, scratch_path(rows.sparkSession, "table"), *partition_by, **metrics)
 
     @classmethod
     def of_step(cls, spark: SparkSession, step: Callable[[], DataFrame]) -> "Checkpoint":
         """Store what ``step`` returns, and remove the scratch tables that it wrote on the way."""
         stored, path = cls.__new__(cls), scratch_path(spark, "table")
         with scratch_scope(spark):
-            stored._store(step(), path, {})
+            stored._store(step(), path)
         return stored
 
-    def _store(self, rows: DataFrame, path: str, metrics: dict[str, str]) -> None:
+    def _store(self, rows: DataFrame, path: str, /, *partition_by: str, **metrics: str) -> None:
         self._spark, self._path = rows.sparkSession, path
         observed, observation = observe(rows, **metrics) if metrics else (rows, None)
-        observed.write.parquet(self._path)
-        self.rows: DataFrame = self._spark.read.schema(rows.schema).parquet(self._path)
+        observed.write.parquet(path, partitionBy=list(partition_by) or None)
+        stored = self._spark.read.schema(rows.schema).parquet(path)
+        self.rows: DataFrame = stored.select(*rows.columns) if partition_by else stored
         self.metrics: dict[str, Any] = observation.get if observation else {}
 
     def discard(self) -> None:
