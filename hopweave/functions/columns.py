@@ -19,3 +19,12 @@ def exprs(*expressions: Expression) -> list[Column]:
 def quoted(name: str) -> str:
     """A caller's column name in a form that is safe inside SQL text."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def first_id_by(rank: str, identifier: str) -> str:
+    """Aggregate SQL for the 64-bit id with the smallest 33-bit ``rank``, the smallest on ties.
+
+    Spark sorts all rows to take the minimum of a struct. The same order as one decimal is hashed.
+    """
+    packed = f"CAST({rank} AS DECIMAL(10)) * {2**64} + {identifier}"
+    return f"bigint(pmod(min({packed}) + {2**63}, {2**64}) - {2**63})"

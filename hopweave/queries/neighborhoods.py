@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hopweave.functions.columns import first_id_by
 from hopweave.graph import Graph, SimpleGraph
 from hopweave.operators import degrees, neighbors, suggestions
 from hopweave.operators.messages import aggregate_messages
@@ -118,7 +119,7 @@ def aggregate_neighbor_messages(spark: SparkSession, data_dir: str) -> DataFrame
             "min_age": "min(message.age)",
             "max_age": "max(message.age)",
             "mean_age": "avg(message.age)",
-            "oldest_neighbor": "min(struct(-bigint(message.age), message.sender AS id)).id",
+            "oldest_neighbor": first_id_by("-bigint(message.age)", "message.sender"),
         },
     )
 
