@@ -6,6 +6,8 @@ A job's options are the parameters of its function, and its report is printed as
 import argparse
 import inspect
 import json
+import os
+import tempfile
 import typing
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import is_dataclass
@@ -15,7 +17,7 @@ from pyspark.sql import SparkSession
 
 from hopweave.jobs import components, exploration, learning, search, storage, streams, triangles
 from hopweave.jobs.base import JobResult, publish_result
-from hopweave.plans.checkpoints import scratch_scope
+from hopweave.plans.checkpoints import LOCAL_SCRATCH_VARIABLE, scratch_scope
 from hopweave.queries.catalog import QUERIES
 from hopweave.session import build_session
 
@@ -43,6 +45,8 @@ JOBS: tuple[Callable[..., JobResult], ...] = (
     triangles.count_triangles,
     triangles.count_triangles_by_lists,
     triangles.vertex_triangles,
+    storage.validate_files,
+    storage.locate_malformed_lines,
     storage.load_edge_list,
     storage.export_edge_list,
     storage.partition_edges,
@@ -89,6 +93,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, function in QUERIES.items():
             print(f"{name}: {inspect.getdoc(function)}")
         return
+    os.environ.setdefault(LOCAL_SCRATCH_VARIABLE, tempfile.gettempdir())
     spark = build_session(f"hopweave {job.__name__}")
     with scratch_scope(spark):
         print(json.dumps(job(spark, **_bind(job, options)).report))

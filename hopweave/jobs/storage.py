@@ -1,11 +1,15 @@
 """Jobs that load, export, lay out and update stored graphs."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from hopweave.functions.columns import quoted
 from hopweave.jobs.base import JobResult, publish_result
 from hopweave.operators.changes import EDGE_FEED, VERTEX_FEED, Feed
 from hopweave.operators.layout import assign_parts
+from hopweave.plans.checkpoints import Checkpoint
 from hopweave.schema import EDGE_COLUMNS
+from hopweave.sources import edge_list
 from hopweave.sources.edge_list import EdgeList, classify_lines, write_edge_list
 from hopweave.sources.tables import read_table
 
@@ -18,15 +22,32 @@ def load_edge_list(spark: SparkSession, source: EdgeList, output: str) -> JobRes
 
     Malformed lines fail the job or, if the source drops them, go to ``output/quarantine``.
     """
-    result = publish_result(source.edges(spark), f"{output}/edges", edges="count(*)")
     if not source.drop_malformed:
-        return result
-    lines = source.lines(spark)
-    malformed = classify_lines(lines).where("kind = 'malformed'").select(*lines.columns)
+        return publish_result(source.edges(spark), f"{output}/edges", edges="count(*)")
+    lines = source.lines(spark).drop("split_start")
+    rejected = F.when(F.col("kind") == "malformed", F.struct(*map(quoted, lines.columns)))
+    kept = classify_lines(lines).where("kind <> 'skipped'")
+    parsed = Checkpoint(kept.select("src", "dst", "kind", rejected.alias("rejected")))
+    edges = source.as_edges(parsed.rows.where("kind = 'edge'"))
+    malformed = parsed.rows.where("kind = 'malformed'").select("rejected.*")
+    result = publish_result(edges, f"{output}/edges", edges="count(*)")
     quarantine = publish_result(malformed, f"{output}/quarantine", malformed="count(*)")
+    parsed.discard()
     return result.reporting(**quarantine.report)
 
 
+def validate_files(spark: SparkSession, source: EdgeList, output: str) -> JobResult:
+    """Tell for every edge-list file whether it would load, and the number of its first bad line."""
+    verdicts = edge_list.validate_files(source.lines(spark))
+    return publish_result(verdicts, output, files="count(*)", unloadable="count_if(NOT loadable)")
+
+
+def locate_malformed_lines(spark: SparkSession, source: EdgeList, output: str) -> JobResult:
+    """List every line that a strict load would reject, with its file, number and fault."""
+    found = edge_list.malformed_lines(source.lines(spark))
+    return publish_result(found, output, malformed="count(*)")
+
+
 def export_edge_list(spark: SparkSession, edges: str, output: str) -> JobResult:
     """Write an edge table as edge-list text, and load it back with the smaller id first."""
     path = write_edge_list(read_table(spark, edges, EDGE_COLUMNS), output)

@@ -19,6 +19,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(path) or []]
 
 
+def depth(spark: SparkSession, location: str) -> int:
+    """How many folders deep a path lies in its file system, counting its own last part."""
+    filesystem, path = _open(spark, location)
+    return filesystem.makeQualified(path).depth()
+
+
 def touch(spark: SparkSession, file: str) -> None:
     """Create an empty file."""
     filesystem, path = _open(spark, file)

@@ -2,15 +2,17 @@
 
 A line is an *edge* if it is not indented and its first two fields, split on ASCII white space,
 are 64-bit integers; further fields are ignored. It is *skipped* if it starts with ``#`` or is
-blank. Any other line is *malformed*.
+blank. Any other line is *malformed*. A line feed, a carriage return or both end a line.
 """
 
+import re
 from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopweave import jvm
 from hopweave.functions.columns import exprs, quoted
 from hopweave.graph import Graph
 from hopweave.plans.checkpoints import materialize
@@ -21,13 +23,16 @@ _EDGE_PATTERN = r"^([+-]?[0-9]+)\s+([+-]?[0-9]+)(?:\s|\z)"
 _SKIPPED_PATTERN = r"^(?:#|\s*\z)"
 _DATE_IN_NAME_PATTERN = r"([0-9]{4})-?([0-9]{2})-?([0-9]{2})"
 
+_SPLIT = ["file_name", "split_start"]
+_LINES_BEFORE_SPLIT = "sum(lines) OVER (PARTITION BY file_name ORDER BY split_start) - lines"
+
 
 @dataclass(frozen=True)
 class EdgeList:
     """Where an edge list is and how to load it.
 
-    ``layout`` is ``text`` for text files (a file, a folder or a pattern; compressed files too) or
-    ``table`` for a Parquet archive of such files with ``file_name`` and ``line`` columns.
+    ``layout`` is ``text`` for text files (a file, a folder tree or a pattern; compressed ones too)
+    or ``table`` for a Parquet archive of such files with ``file_name`` and ``line`` columns.
     A malformed line fails the load unless ``drop_malformed`` is set. With ``canonical`` each edge
     is turned so that its smaller id comes first; repeats are kept either way.
     """
@@ -38,17 +43,31 @@ class EdgeList:
     canonical: bool = False
 
     def lines(self, spark: SparkSession) -> DataFrame:
-        """The raw lines: ``file_name``, ``line`` and whatever else an archive holds."""
+        """The raw lines: ``file_name``, ``line`` and whatever else an archive holds.
+
+        A text file is named by its path below the last folder that ``path`` spells out. Its lines
+        have the ``split_start`` of the part of the file in which they were read.
+        """
         if self.layout == "table":
             return read_table(spark, self.path, {"file_name": "string", "line": "string"})
-        text = spark.read.text(current_path(spark, self.path), lineSep="\n")
-        return text.selectExpr("_metadata.file_name AS file_name", "value AS line")
+        path = current_path(spark, self.path)
+        fixed = jvm.depth(spark, re.sub(r"[^/]*[*?\[{].*", "", path) or ".")
+        below = f"'^[^/]*(?://[^/]*)?+(?:/[^/]+){{{fixed}}}/(.*)'"
+        name = f"nullif(regexp_extract(_metadata.file_path, {below}), '')"
+        return spark.read.text(path, recursiveFileLookup=True).selectExpr(
+            f"url_decode(replace(nvl({name}, _metadata.file_name), '+', '%2B')) AS file_name",
+            "value AS line",
+            "_metadata.file_block_start AS split_start",
+        )
 
     def edges(self, spark: SparkSession) -> DataFrame:
         """``src``, ``dst`` and ``attr``, which is always 1 because the format has no values."""
+        return self.as_edges(parse_edges(self.lines(spark), drop_malformed=self.drop_malformed))
+
+    def as_edges(self, parsed: DataFrame) -> DataFrame:
+        """The :meth:`edges` of lines that are parsed already."""
         ends = ("least(src, dst)", "greatest(src, dst)") if self.canonical else ("src", "dst")
-        edges = parse_edges(self.lines(spark), drop_malformed=self.drop_malformed)
-        return edges.selectExpr(f"{ends[0]} AS src", f"{ends[1]} AS dst", "1 AS attr")
+        return parsed.selectExpr(f"{ends[0]} AS src", f"{ends[1]} AS dst", "1 AS attr")
 
     def load(self, spark: SparkSession) -> Graph:
         """Parse the text now, once, and return the graph of its edges."""
@@ -86,21 +105,60 @@ def parse_edges(lines: DataFrame, *, drop_malformed: bool = False) -> DataFrame:
 
 
 def validate_files(lines: DataFrame) -> DataFrame:
-    """Per ``file_name``: its lines by kind, the first bad ``line_no`` and whether it would load."""
-    return (
-        classify_lines(lines)
-        .groupBy("file_name")
-        .agg(
-            *exprs(
-                "count(*) AS lines",
-                "count_if(kind = 'edge') AS edges",
-                "count_if(kind = 'skipped') AS skipped",
-                "count_if(kind = 'malformed') AS malformed",
-                "min(line_no) FILTER (WHERE kind = 'malformed') AS first_malformed",
-            )
-        )
-        .selectExpr("*", "malformed = 0 AS loadable")
+    """Per ``file_name``: its lines by kind, the number of the first bad one, and if it would load.
+
+    ``lines`` are those of :meth:`EdgeList.lines`, as it returns them. An archive has a ``line_no``.
+    In text, a line's number is its place in its split plus the lines of the splits before.
+    """
+    counts = exprs(
+        "count(*) AS lines",
+        "count_if(kind = 'edge') AS edges",
+        "count_if(kind = 'skipped') AS skipped",
+        "count_if(kind = 'malformed') AS malformed",
+        "min(line_no) FILTER (WHERE kind = 'malformed') AS first_malformed",
     )
+    if "line_no" in lines.columns:
+        files = classify_lines(lines).groupBy("file_name").agg(*counts)
+    else:
+        first_malformed = F.expr(f"{_LINES_BEFORE_SPLIT} + first_malformed - first + 1")
+        totals = (f"sum({name}) AS {name}" for name in ("lines", "edges", "skipped", "malformed"))
+        files = (
+            classify_lines(lines.withColumn("line_no", F.monotonically_increasing_id()))
+            .groupBy(*_SPLIT)
+            .agg(*counts, F.expr("min(line_no) AS first"))
+            .withColumn("first_malformed", first_malformed)
+            .groupBy("file_name")
+            .agg(*exprs(*totals, "min(first_malformed) AS first_malformed"))
+        )
+    return files.selectExpr("*", "malformed = 0 AS loadable")
+
+
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    """``file_name``, ``line_no``, ``line`` and ``fault`` of each malformed one of the ``lines``.
+
+    The fault is the first that applies of ``indented``, ``one_field``, ``bad_src`` and ``bad_dst``.
+    Lines are numbered as in :func:`validate_files`.
+    """
+    if "line_no" in lines.columns:
+        found = classify_lines(lines).where("kind = 'malformed'")
+    else:
+        # The sound lines of a split shrink to one row, so the text is read once and not shuffled.
+        bad = F.expr("if(kind = 'malformed', struct(place, line), NULL) AS bad")
+        kept = materialize(
+            classify_lines(lines.withColumn("place", F.monotonically_increasing_id()))
+            .groupBy(*_SPLIT, bad)
+            .agg(*exprs("count(*) AS lines", "min(place) AS first"))
+        )
+        splits = kept.groupBy(*_SPLIT).agg(*exprs("sum(lines) AS lines", "min(first) AS first"))
+        shifts = splits.selectExpr(*_SPLIT, f"{_LINES_BEFORE_SPLIT} - first + 1 AS shift")
+        found = kept.join(shifts, _SPLIT).where("bad IS NOT NULL")
+        found = found.selectExpr("file_name", "bad.place + shift AS line_no", "bad.line")
+    fault = r"""CASE
+        WHEN line RLIKE r'^\s' THEN 'indented'
+        WHEN line NOT RLIKE r'\s\S' THEN 'one_field'
+        WHEN try_cast(regexp_extract(line, r'^([+-]?[0-9]+)\s') AS bigint) IS NULL THEN 'bad_src'
+        ELSE 'bad_dst' END AS fault"""
+    return found.selectExpr("file_name", "line_no", "line", fault)
 
 
 def write_edge_list(edges: DataFrame, folder: str) -> str:
@@ -114,7 +172,7 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     A file's crawl date is the date in its name, as in ``peers-20240304.txt``, or else the day on
     which it was last modified.
     """
-    reader = spark.readStream.schema("value string").option("lineSep", "\n")
+    reader = spark.readStream.schema("value string")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     digits = f"replace(regexp_extract(_metadata.file_name, r'{_DATE_IN_NAME_PATTERN}', 0), '-')"
