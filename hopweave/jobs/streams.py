@@ -74,5 +74,4 @@ def _run_on_events(job: StreamJob, events: str, follow: bool) -> JobResult:
 def _run(job: StreamJob, stream: DataFrame, follow: bool) -> JobResult:
     query = job.start(stream) if follow else job.start(stream, availableNow=True)
     query.awaitTermination()
-    taken_in = sum(progress.numInputRows for progress in query.recentProgress)
-    return JobResult(job.result(), {"rows_read": taken_in})
+    return JobResult(job.result(), {"rows_read": job.count_rows_read()})

@@ -7,7 +7,7 @@ vertices in expectation: the number of passes is logarithmic however long the pa
 """
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -85,11 +85,16 @@ def size_distribution(graph: Graph) -> DataFrame:
     )
 
 
-def changed_labels(labels: DataFrame, new_edges: DataFrame) -> DataFrame:
+def changed_labels(
+    labels: DataFrame,
+    new_edges: DataFrame,
+    members_of: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """The rows to upsert into stored ``labels (id, component)`` when edges are added.
 
     Each stored component acts as one vertex, so the old edges are not needed. Edges that were
-    applied before give no rows.
+    applied before give no rows. If ``members_of`` fetches the stored rows of some ``component``
+    values, ``labels`` need hold only the ends of the new edges.
     """
     ends = materialize(lookup_ends(new_edges.selectExpr("src", "dst"), labels))
     merging = ends.where("NOT nvl(src_component = dst_component, false)").selectExpr(
@@ -104,7 +109,10 @@ def changed_labels(labels: DataFrame, new_edges: DataFrame) -> DataFrame:
         .distinct()
     )
     added = merges.join(newcomers, "component", "left_semi").selectExpr("component", "merged")
-    moved = lookup(labels, merges.where("component <> merged"), "component", "inner")
+    renamed = merges.where("component <> merged")
+    if members_of:
+        labels = members_of(renamed.join(newcomers, "component", "left_anti"))
+    moved = lookup(labels, renamed, "component", "inner")
     return moved.selectExpr("id", "merged AS component").union(added)
 
 

@@ -7,20 +7,26 @@ read the table that it replaces, and nothing that exists is changed or removed.
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import cached_property, lru_cache
 from typing import NamedTuple
 
 from pyspark.ml.util import MLWritable
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from hopweave import jvm
 from hopweave.plans.iteration import union_all
 
-# A keyed table is rewritten in full after this many partial versions, which bounds a read's work.
+# A keyed or bucketed table is rewritten in full after this many partial versions, which bounds the
+# files that a read opens.
 MAX_PARTIAL_VERSIONS = 16
 
+BUCKETS_SETTING = "spark.hopweave.tableBuckets"
+DEFAULT_BUCKETS = 8
+
 _MARKER = re.compile(r"(?P<path>.*/v(?P<number>\d+)-(?P<kind>full|part)-\w+)/_SUCCESS")
+_BUCKET_FOLDER = re.compile(r".*/bucket_of_(?P<count>\d+)=(?P<number>\d+)")
 
 
 class Version(NamedTuple):
@@ -36,46 +42,70 @@ class VersionedTable:
 
     With a ``key``, added rows replace stored rows with the same key; without, they are appended.
     With a ``schema``, a table that has not been written yet reads as empty.
+
+    With ``bucket_by``, each version has a subfolder per hash bucket of those columns, so that a few
+    values are looked up without reading the rest. ``spark.hopweave.tableBuckets`` sets the number
+    of buckets when the table gets its first rows.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str | None = None, key: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str | None = None,
+        key: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
     ):
+        if bucket_by and not schema:
+            raise ValueError("a bucketed table needs a schema")
         self._spark = spark
         self._folder = folder
         self._schema = schema
         self._key = list(key)
+        self._bucket_by = list(bucket_by)
         self._versions = list_versions(spark, folder)
+        self._bucket_folders = lru_cache(2 * MAX_PARTIAL_VERSIONS)(self._list_bucket_folders)
 
     @property
     def version(self) -> int | None:
         """The number of the newest version, if there is one."""
         return self._versions[-1].number if self._versions else None
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before version ``before`` was written."""
-        versions = [v for v in self._versions if before is None or v.number < before]
-        if not versions:
-            if self._schema is None:
-                raise FileNotFoundError(f"no table has been written to {self._folder}")
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        start = max((index for index, version in enumerate(versions) if version.full), default=0)
-        base, *changes = versions[start:]
-        if not changes or not self._key:
-            return self._load(base, *changes)
-        numbered = [self._load(v).withColumn("_version", F.lit(v.number)) for v in changes]
-        stored = self._load(base)
+    def read(self, before: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """The table or some of its ``buckets``, now or before version ``before`` was written."""
+        versions = self._in_force(before)
+        if not versions and self._schema is None:
+            raise FileNotFoundError(f"no table has been written to {self._folder}")
+        if len(versions) < 2 or not self._key:
+            return self._load(versions, buckets)
+        stored = self._load(versions[:1], buckets)
+        changes = union_all(
+            [self._load([v], buckets).withColumn("_version", F.lit(v.number)) for v in versions[1:]]
+        )
         newest = (
-            union_all(numbered)
-            .groupBy(*self._key)
+            changes.groupBy(*self._key)
             .agg(F.max_by(F.struct(*stored.columns), "_version").alias("row"))
             .select("row.*")
         )
-        return newest.unionByName(stored.join(union_all(numbered), self._key, "left_anti"))
+        return newest.unionByName(stored.join(changes, self._key, "left_anti"))
+
+    def matching(self, values: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows whose ``bucket_by`` columns occur in ``values``, read from their buckets alone.
+
+        A row that an upsert has moved to another bucket is still found under its old value.
+        """
+        wanted = values.select(*self._bucket_by).distinct()
+        buckets = self.buckets_of(values) if self._in_force(before) else ()
+        return self.read(before, buckets).join(wanted, self._bucket_by, "left_semi")
 
-    def matching(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows of :meth:`read` whose key occurs in ``keys``. Few keys need no shuffle."""
-        return self.read(before).join(keys.select(*self._key).distinct(), self._key, "left_semi")
+    def buckets_of(self, values: DataFrame) -> set[int]:
+        """The buckets in which rows with the ``bucket_by`` columns of ``values`` lie."""
+        buckets = values.select(self.bucket(*self._bucket_by).alias("bucket"))
+        return set(buckets.select(F.collect_set("bucket")).first()[0])
+
+    def bucket(self, *columns: str) -> Column:
+        """The bucket of a row whose ``bucket_by`` columns have the values of ``columns``."""
+        return F.pmod(F.xxhash64(*columns), F.lit(self._bucket_count))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the table's content, unless ``version`` has been written already."""
@@ -83,22 +113,49 @@ class VersionedTable:
 
     def add(self, rows: DataFrame, version: int | None = None) -> None:
         """Upsert or append ``rows``, unless ``version`` has been written already."""
-        recent = self._versions[-MAX_PARTIAL_VERSIONS:]
-        if self._key and len(recent) == MAX_PARTIAL_VERSIONS and not any(v.full for v in recent):
-            untouched = self.read().join(rows, self._key, "left_anti")
-            self._write(rows.unionByName(untouched), version, full=True)
+        if (self._key or self._bucket_by) and len(self._in_force()) > MAX_PARTIAL_VERSIONS:
+            kept = self.read().join(rows, self._key, "left_anti") if self._key else self.read()
+            self._write(rows.unionByName(kept), version, full=True)
         else:
-            self._write(rows, version, full=not recent)
+            self._write(rows, version, full=not self._versions)
+
+    @cached_property
+    def _bucket_count(self) -> int:
+        used = (match["count"] for v in self._in_force() for match in self._bucket_folders(v))
+        return int(next(used, None) or self._spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+
+    def _in_force(self, before: int | None = None) -> list[Version]:
+        """The last full version and those after it."""
+        versions = [v for v in self._versions if before is None or v.number < before]
+        return versions[max((n for n, version in enumerate(versions) if version.full), default=0) :]
+
+    def _list_bucket_folders(self, version: Version) -> list[re.Match]:
+        folders = jvm.glob(self._spark, f"{version.path}/bucket_of_*")
+        return [_BUCKET_FOLDER.fullmatch(folder) for folder in folders]
 
     def _write(self, rows: DataFrame, number: int | None, full: bool) -> None:
         following = _next_number(self._versions)
-        if number is None or number >= following:
-            number = following if number is None else number
-            self._versions.append(_save(rows.write.format("parquet"), self._folder, number, full))
-
-    def _load(self, *versions: Version) -> DataFrame:
+        if number is not None and number < following:
+            return
+        writer = rows.write
+        if self._bucket_by:
+            name = f"bucket_of_{self._bucket_count}"
+            placed = rows.withColumn(name, self.bucket(*self._bucket_by))
+            writer = placed.hint("rebalance", name).write.partitionBy(name)
+        number = following if number is None else number
+        self._versions.append(_save(writer.format("parquet"), self._folder, number, full))
+
+    def _load(self, versions: Sequence[Version], buckets: Collection[int] | None) -> DataFrame:
+        paths = []
+        for version in versions:
+            if folders := self._bucket_folders(version):
+                paths += [f[0] for f in folders if buckets is None or int(f["number"]) in buckets]
+            else:
+                paths.append(version.path)
+        if not paths:
+            return self._spark.createDataFrame([], self._schema).limit(0)
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        return reader.parquet(*(version.path for version in versions))
+        return reader.parquet(*paths)
 
 
 def list_versions(spark: SparkSession, folder: str) -> list[Version]:

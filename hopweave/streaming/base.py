@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hopweave.plans.checkpoints import scratch_path, scratch_scope
@@ -25,6 +26,8 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._query: StreamingQuery | None = None
+        self._rows_read, self._counted_batch = 0, -1
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -41,23 +44,36 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start consuming ``stream``; ``trigger`` is passed to ``DataStreamWriter.trigger``."""
         writer = (
-            self.prepare(stream)
+            self.prepare(stream.observe("input", F.count("*").alias("rows")))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._run_batch)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        self._query = (writer.trigger(**trigger) if trigger else writer).start()
+        return self._query
+
+    def count_rows_read(self) -> int:
+        """The input rows of all the batches that this object has finished, each counted once."""
+        for progress in self._query.recentProgress if self._query else ():
+            if progress.batchId > self._counted_batch and "input" in progress.observedMetrics:
+                self._rows_read += progress.observedMetrics["input"].rows
+                self._counted_batch = progress.batchId
+        return self._rows_read
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Consume all that has arrived, stop, and return the result."""
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: str, key: Sequence[str] = ()) -> VersionedTable:
+    def table(
+        self, name: str, schema: str, key: Sequence[str] = (), bucket_by: Sequence[str] = ()
+    ) -> VersionedTable:
         """Open one of the job's tables."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key, bucket_by)
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # Spark keeps the progress of the latest batches only, so it is added up along the way.
+        self.count_rows_read()
         # Storing the batch runs its stateful operators once, however often it is read, and moves
         # the rest of the work to a session in which adaptive execution is on.
         with scratch_scope(self.spark):

@@ -23,9 +23,9 @@ class LiveDegrees(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "src bigint, dst bigint, event_time timestamp_ntz, event_id bigint, op string"
-        self.pairs = self.table("pairs", schema, key=["src", "dst"])
+        self.pairs = self.table("pairs", schema, key=["src", "dst"], bucket_by=["src", "dst"])
         schema = "id bigint, in_degree bigint, out_degree bigint"
-        self.degrees = self.table("degrees", schema, key=["id"])
+        self.degrees = self.table("degrees", schema, key=["id"], bucket_by=["id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(EDGE_FEED.is_valid).select("src", "dst", "event_time", "event_id", "op")

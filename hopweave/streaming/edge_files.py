@@ -1,9 +1,13 @@
 """Jobs on a stream of edge-list lines: ``file_name``, ``crawl_date`` and ``line``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hopweave.functions.columns import exprs
+from hopweave.graph import Graph
 from hopweave.operators.components import changed_labels
+from hopweave.plans.checkpoints import materialize
 from hopweave.sources.edge_list import classify_lines, parse_edges
 from hopweave.streaming.base import StreamJob
 
@@ -17,7 +21,7 @@ class EdgeIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "src bigint, dst bigint, sightings bigint, first_seen date, last_seen date"
-        self.edges = self.table("edges", schema, key=["src", "dst"])
+        self.edges = self.table("edges", schema, key=["src", "dst"], bucket_by=["src", "dst"])
         self.quarantine = self.table("quarantine", "file_name string, line string")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -43,17 +47,27 @@ class EdgeIngest(StreamJob):
 
 
 class LiveComponents(StreamJob):
-    """Keeps every vertex's ``component``. Only the labels are stored, not the edges."""
+    """Keeps every vertex's ``component``. Only the labels are stored, not the edges.
+
+    They are stored twice: by vertex, to look up a batch's ends, and by component, to find the
+    members of those that merge.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.labels = self.table("labels", "id bigint, component bigint", key=["id"])
+        schema = "id bigint, component bigint"
+        self.labels = self.table("labels", schema, key=["id"], bucket_by=["id"])
+        self.members = self.table("members", schema, key=["id"], bucket_by=["component"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_edges(stream, drop_malformed=True).selectExpr("src", "dst")
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        self.labels.add(changed_labels(self.labels.read(before=version), batch), version)
+        ends = self.labels.matching(Graph.from_edges(batch).ends, before=version)
+        members_of = partial(self.members.matching, before=version)
+        changed = materialize(changed_labels(materialize(ends), batch, members_of))
+        self.labels.add(changed, version)
+        self.members.add(changed, version)
 
     def result(self) -> DataFrame:
         return self.labels.read()

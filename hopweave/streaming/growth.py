@@ -3,21 +3,23 @@
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hopweave.functions.columns import exprs
 from hopweave.graph import Graph, SimpleGraph, links_of
 from hopweave.operators.changes import added_edges
 from hopweave.operators.neighbors import shared_neighbors
-from hopweave.operators.pregel import keep_smallest, ripple
 from hopweave.operators.traversal import choose_root, search
 from hopweave.operators.triangles import local_clustering
 from hopweave.plans.checkpoints import Checkpoint, materialize, scratch_scope
+from hopweave.plans.skew import lookup
 from hopweave.streaming.base import StreamJob
 
 
 class GrowingGraphJob(StreamJob):
-    """Stores the graph's ``links`` and a table of ``vertices``, starting from ``graph``.
+    """Stores the graph's ``arcs`` and a table of ``vertices``, starting from ``graph``.
 
+    Both are bucketed by vertex, so a batch reads only the buckets of the vertices that it affects.
     The starting state is computed only if the folder does not hold it yet.
     """
 
@@ -25,40 +27,43 @@ class GrowingGraphJob(StreamJob):
 
     def __init__(self, graph: Graph, folder: str):
         super().__init__(graph.spark, folder)
-        self.links = self.table("links", "a bigint, b bigint")
-        self.vertices = self.table("vertices", self.vertex_schema, key=["id"])
+        self.arcs = self.table("arcs", "src bigint, dst bigint", bucket_by=["src"])
+        self.vertices = self.table("vertices", self.vertex_schema, key=["id"], bucket_by=["id"])
         if self.vertices.version is None:
             with scratch_scope(self.spark):
-                self.links.add(links_of(graph.edges), version=0)
-                self.vertices.add(self.initial(graph, SimpleGraph(self.links.read())), version=0)
+                simple = SimpleGraph.from_edges(graph.edges)
+                self.arcs.add(simple.arcs, version=0)
+                self.vertices.add(self.initial(graph, simple), version=0)
 
     @abstractmethod
     def initial(self, graph: Graph, simple: SimpleGraph) -> DataFrame:
         """The vertex table of the starting graph."""
 
     @abstractmethod
-    def changes(
-        self, stored: DataFrame, touched: DataFrame, fresh: SimpleGraph, grown: SimpleGraph
-    ) -> DataFrame:
-        """The rows to upsert into the ``stored`` vertex table.
+    def changes(self, touched: DataFrame, fresh: SimpleGraph, version: int) -> DataFrame:
+        """The rows to upsert into the vertex table as it was before ``version``.
 
-        ``touched`` has the batch's vertices with their stored columns, null for new vertices.
-        ``fresh`` has the links that the batch adds, and ``grown`` all links including those.
+        ``touched`` has the batch's vertices with their stored columns, null for new vertices, and
+        ``fresh`` the links that the batch adds.
         """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return added_edges(stream).selectExpr("src", "dst")
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        old_links = self.links.read(before=version)
-        offered = links_of(batch)
-        known = old_links.join(offered, ["a", "b"], "left_semi")
-        fresh = materialize(offered.join(known, ["a", "b"], "left_anti"))
-        ids = Graph.from_edges(batch).ids
+        offered, ids = links_of(batch), Graph.from_edges(batch).ids
+        known = self.links_around(ids, version).join(offered, ["a", "b"], "left_semi")
+        fresh = SimpleGraph(materialize(offered.join(known, ["a", "b"], "left_anti")))
         touched = materialize(ids.join(self.vertices.matching(ids, before=version), "id", "left"))
-        stored, grown = self.vertices.read(before=version), SimpleGraph(old_links.union(fresh))
-        self.vertices.add(self.changes(stored, touched, SimpleGraph(fresh), grown), version)
-        self.links.add(fresh, version)
+        self.vertices.add(self.changes(touched, fresh, version), version)
+        self.arcs.add(fresh.arcs, version)
+
+    def links_around(self, ids: DataFrame, before: int) -> DataFrame:
+        """Each stored link with an end in the bucket of one of the ``ids``, once."""
+        buckets = self.arcs.buckets_of(ids.selectExpr("id AS src"))
+        once = F.expr("src < dst") | ~self.arcs.bucket("dst").isin(buckets)
+        arcs = self.arcs.read(before, buckets).where(once)
+        return arcs.selectExpr("least(src, dst) AS a", "greatest(src, dst) AS b")
 
 
 class LiveTriangles(GrowingGraphJob):
@@ -72,9 +77,8 @@ class LiveTriangles(GrowingGraphJob):
             "id", "nvl(degree, 0) AS degree", "nvl(triangles, 0) AS triangles", "0L AS gained"
         )
 
-    def changes(
-        self, stored: DataFrame, touched: DataFrame, fresh: SimpleGraph, grown: SimpleGraph
-    ) -> DataFrame:
+    def changes(self, touched: DataFrame, fresh: SimpleGraph, version: int) -> DataFrame:
+        grown = SimpleGraph(self.links_around(touched, version).union(fresh.links))
         degrees = touched.selectExpr("id", "nvl(degree, 0) AS degree")
         closed = shared_neighbors(grown, fresh.links, degrees)
         # A triangle with several fresh sides is found from each of them.
@@ -87,7 +91,7 @@ class LiveTriangles(GrowingGraphJob):
             .groupBy("id")
             .agg(*totals)
         )
-        return gains.unionByName(stored.join(gains, "id", "left_semi")).groupBy("id").agg(*totals)
+        return gains.unionByName(self.vertices.matching(gains, version)).groupBy("id").agg(*totals)
 
     def result(self) -> DataFrame:
         return self.vertices.read().drop("degree")
@@ -107,22 +111,27 @@ class LiveDistances(GrowingGraphJob):
             reached = search(adjacency, choose_root(graph, self._root))
         return graph.ids.join(reached, "id", "left").selectExpr("id", "dist AS start_dist", "dist")
 
-    def changes(
-        self, stored: DataFrame, touched: DataFrame, fresh: SimpleGraph, grown: SimpleGraph
-    ) -> DataFrame:
-        # Distances change only if a fresh link skips a level or leads out of the reached part.
-        shortcuts = Checkpoint(
-            fresh.with_ends(touched.select("id", "dist"))
-            .where("abs(a_dist - b_dist) > 1 OR isnull(a_dist) <> isnull(b_dist)")
-            .selectExpr("if(b_dist IS NULL OR a_dist < b_dist, a, b) AS id"),
-            found="count(*)",
-        )
-        if not shortcuts.metrics["found"]:
-            return touched
-        senders = materialize(touched.join(shortcuts.rows.distinct(), "id", "left_semi"))
-        with grown.adjacency() as adjacency:
-            stirred = ripple(adjacency, stored, senders, keep_smallest(dist="dist + 1"))
-        return stirred.unionByName(touched.join(stirred, "id", "left_anti"))
+    def changes(self, touched: DataFrame, fresh: SimpleGraph, version: int) -> DataFrame:
+        """Offer distances over the fresh links, then onwards from each vertex that took one."""
+        known, senders, links = touched, touched, fresh
+        merged = exprs("max(start_dist) AS start_dist", "min(dist) AS dist", "min(offer) AS offer")
+        while True:
+            offering = senders.selectExpr("id AS src", "dist + 1 AS offer").dropna()
+            sent = lookup(links.arcs, offering, "src", "inner", hot=links.hubs)
+            offers = materialize(sent.groupBy(F.expr("dst AS id")).agg(merged[-1]))
+            rows = known.unionByName(self.vertices.matching(offers, before=version))
+            saved = Checkpoint(
+                rows.unionByName(offers, allowMissingColumns=True)
+                .groupBy("id")
+                .agg(*merged)
+                .withColumn("improved", F.expr("least(dist, offer) IS DISTINCT FROM dist"))
+                .selectExpr("id", "start_dist", "least(dist, offer) AS dist", "improved"),
+                improved="count_if(improved)",
+            )
+            known, senders = saved.rows.drop("improved"), saved.rows.where("improved")
+            if not saved.metrics["improved"]:
+                return known
+            links = SimpleGraph(self.links_around(senders, version).union(fresh.links))
 
     def result(self) -> DataFrame:
         return self.vertices.read()

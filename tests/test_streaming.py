@@ -1,6 +1,8 @@
 """Streams in several batches, with a crash between a batch's writes and a restart."""
 
 import random
+import re
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
@@ -8,16 +10,17 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
-from hopweave.jobs.streams import ingest_files
+from hopweave.jobs.streams import ingest_files, track_answers
 from hopweave.queries.dataset import TABLES, Dataset
 from hopweave.sources.tables import stream_table
-from hopweave.sources.versioned import VersionedTable
+from hopweave.sources.versioned import BUCKETS_SETTING, VersionedTable
 from hopweave.streaming import edge_feed, edge_files, growth
 from hopweave.streaming.base import StreamJob
 from tests import datasets
 from tests.expectations import Expectations
-from tests.helpers import rows_of
+from tests.helpers import graph_of, rows_of, table_of
 
 # By the query that states its result: a job's feed, and how to open it on a graph and a folder.
 JOBS = {
@@ -88,3 +91,46 @@ def test_arriving_text_files_are_dated_by_name_and_bad_lines_set_aside(spark, tm
     assert rows_of(edges) == [(1, 2, 2, date(2024, 3, 4), date(2024, 3, 11))]
     quarantine = edge_files.EdgeIngest(spark, state).quarantine.read()
     assert rows_of(quarantine) == [("peers-20240311-00000.txt", "1;2")]
+
+
+@pytest.mark.parametrize(
+    "name, columns",
+    [
+        ("stream_edge_file_ingest", ["curdate() crawl_date", "if(false, (0, 0), NULL) rejected"]),
+        ("stream_degrees", ["localtimestamp() event_time", "1L event_id", "'add' op"]),
+        ("stream_components", []),
+        ("stream_triangles", []),
+        ("stream_hop_distances", []),
+    ],
+)
+def test_a_batch_of_one_row_reads_only_its_buckets(spark, tmp_path, monkeypatch, name, columns):
+    session = spark.newSession()
+    session.conf.set(BUCKETS_SETTING, "16")
+    graph = graph_of(session, [(n, n + 1) for n in range(0, 400, 2)])
+    job = JOBS[name][1](graph, str(tmp_path))
+    if not isinstance(job, growth.GrowingGraphJob):
+        job.absorb(graph.edges.selectExpr("*", *columns), 1)
+    opened, read = [], DataFrameReader.parquet
+
+    def record_and_read(reader: DataFrameReader, *paths: str):
+        opened.extend(path for path in paths if str(tmp_path) in path)
+        return read(reader, *paths)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", record_and_read)
+    job.absorb(table_of(session, "src dst", [(1, 2)]).selectExpr("*", *columns), 2)
+    buckets = {re.search(r"(\w+)/v[^/]*/bucket_of_16=(\d+)$", path).groups() for path in opened}
+    # The edge joins the vertices 0 to 3, and no others are affected.
+    assert 1 <= max(Counter(table for table, _ in buckets).values()) <= 4
+
+
+def test_rows_are_counted_once_over_more_batches_than_spark_remembers(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    events, arrivals = datasets.awkward_tables()["edge_events"], tmp_path / "arrivals"
+    for number in range(3):
+        datasets.write_table(arrivals / f"{number}.parquet", "edge_events", events[number::3])
+    job = edge_feed.ReciprocatedEdges(session, str(tmp_path / "state"))
+    job.catch_up(stream_table(session, str(arrivals), TABLES["edge_events"], files_per_batch=1))
+    assert job.count_rows_read() == len(events)
+    datasets.write_table(arrivals / "late.parquet", "edge_events", events[:5])
+    assert track_answers(session, str(arrivals), job.folder).report == {"rows_read": 5}
