@@ -23,7 +23,7 @@ TRIANGLE_SHAPES = ("cycle", "transitive", "fan_out", "fan_in", "relay", "two_mut
 
 
 def list_triangles(simple: SimpleGraph, side: str | None = None) -> DataFrame:
-    """Every triangle once, as ``u``, ``v`` and ``w`` in no particular order.
+    """Every triangle once, as ``u``, ``v`` and ``w``, where ``u`` is its least-connected corner.
 
     If ``side`` names a column of the links, its three values are added as ``uv``, ``uw``, ``vw``.
     """

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopweave.graph import SimpleGraph
 from hopweave.jobs import triangles as jobs
-from hopweave.operators import cohesion, triangles
+from hopweave.operators import cliques, cohesion, patterns, triangles
 from hopweave.operators.changes import added_edges
 from hopweave.queries.dataset import Dataset
 from hopweave.queries.graph_sql import ADDED_EDGES, ON_PEERS, ON_PEOPLE, on_graph
@@ -154,3 +154,34 @@ SELECT day, count(*) AS new_links,
     (SELECT count(*) FROM closed WHERE closed_on <= day) AS total_triangles
 FROM sides WHERE isfinite(day) GROUP BY day
 """
+
+
+def maximal_cliques(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every group of three or more people who are all linked and whom nobody else could join."""
+    return cliques.maximal_cliques(Dataset(spark, data_dir).people_graph().simple)
+
+
+def open_strong_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rings of four strong contacts from someone over 30 who has none with the person opposite."""
+    return patterns.match_pattern(
+        Dataset(spark, data_dir).people_graph(),
+        required=[("a", "b"), ("b", "c"), ("c", "d"), ("d", "a")],
+        forbidden=[("a", "c"), ("c", "a")],
+        vertex_conditions={"a": "age > 30"},
+        edge_condition="attr > 5",
+    )
+
+
+OPEN_STRONG_RINGS_SQL = """
+WITH strong AS (SELECT DISTINCT src, dst FROM people_edges WHERE attr > 5 AND src <> dst),
+halves AS (
+    SELECT x.src, x.dst AS via, y.dst
+    FROM strong x JOIN strong y ON y.src = x.dst AND y.dst <> x.src
+)
+SELECT there.src AS a, there.via AS b, back.src AS c, back.via AS d
+FROM halves there
+JOIN halves back ON back.src = there.dst AND back.dst = there.src AND back.via <> there.via
+SEMI JOIN people ON id = there.src AND age > 30
+ANTI JOIN people_edges x ON x.src = there.src AND x.dst = there.dst
+ANTI JOIN people_edges y ON y.src = there.dst AND y.dst = there.src
+"""

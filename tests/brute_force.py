@@ -126,3 +126,37 @@ def modularity(neighbors: Neighbors, community: dict[int, int]) -> float:
         inside[community[vertex]] += sum(community[other] == community[vertex] for other in others)
     total = volume.total()
     return sum(inside[name] / total - (volume[name] / total) ** 2 for name in volume)
+
+
+def maximal_cliques(neighbors: Neighbors) -> list[tuple[int, ...]]:
+    """Grows every clique from its three smallest members."""
+    cliques, maximal = triangles(neighbors), []
+    for clique in cliques:
+        joiners = set.intersection(*(neighbors[member] for member in clique))
+        cliques += [(*clique, vertex) for vertex in joiners if vertex > clique[-1]]
+        maximal += [] if joiners else [clique]
+    return maximal
+
+
+def farthest_first(neighbors: Neighbors, count: int) -> list[tuple]:
+    rows = []
+    for first in set(components(neighbors).values()):
+        nearest = {vertex: (d, 1, first) for vertex, d in distances(neighbors, [first]).items()}
+        for number in range(2, min(count, len(nearest)) + 1):
+            center = min(nearest, key=lambda vertex: (-nearest[vertex][0], vertex))
+            for vertex, dist in distances(neighbors, [center]).items():
+                nearest[vertex] = min(nearest[vertex], (dist, number, center))
+        rows += [(vertex, first, *reversed(found)) for vertex, found in nearest.items()]
+    return rows
+
+
+def arrivals(contacts: list[tuple], root: int) -> dict[int, int]:
+    """At each time in turn, spreads through the contacts of that time."""
+    by_time, reached = defaultdict(list), {root: None}
+    for contact in contacts:
+        by_time[contact[2]].append(contact)
+    for time in sorted(by_time):
+        now = neighbors_of(by_time[time])
+        reached = dict.fromkeys(distances(now, now.keys() & reached.keys()), time) | reached
+    del reached[root]
+    return reached

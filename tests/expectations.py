@@ -123,6 +123,20 @@ class Expectations:
     def core_numbers(self, rows):
         assert_same_rows(rows, brute_force.core_numbers(self.peers).items())
 
+    def maximal_cliques(self, rows):
+        cliques = brute_force.maximal_cliques(self.people)
+        assert_same_rows(rows, [(list(clique), len(clique)) for clique in cliques])
+
+    def farthest_first_centers(self, rows):
+        assert_same_rows(rows, brute_force.farthest_first(self.mesh, 4))
+
+    def earliest_arrival(self, rows):
+        adds = "SELECT src, dst, epoch_us(event_time) FROM edge_events WHERE op = 'add'"
+        contacts = [contact for contact in self.rows(adds) if None not in contact]
+        roots = self.rows("SELECT DISTINCT root_id FROM search_roots")
+        reached = {root: brute_force.arrivals(contacts, root) for (root,) in roots}
+        assert_same_rows(rows, [(root, *end) for root in reached for end in reached[root].items()])
+
     def truss_edges(self, rows):
         assert_same_rows(rows, brute_force.truss(self.people, 4))
 
