@@ -19,7 +19,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "hopweave tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "8g",
+            "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "3",
             "spark.default.parallelism": "3",
             "spark.ui.enabled": "false",
@@ -45,8 +45,21 @@ def strained_spark(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def cluster(spark) -> SparkSession:
+    """A session whose shuffles keep 12 partitions however small they are."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "12")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(HOT_KEY_ROWS_SETTING, "100")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample datasets", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from hopweave.operators import (
     components,
     landmarks,
     neighbors,
+    patterns,
     spanning,
     suggestions,
     traversal,
@@ -124,20 +125,41 @@ def test_pages_cut_through_a_run_of_repeats(request, session):
     assert set(graph.hubs.slices) == ({1, 4} if session == "strained_spark" else set())
 
 
-@pytest.mark.parametrize("session, hub_degree", [("spark", 10), ("strained_spark", 4)])
-def test_suggestions_through_hubs_are_exact(request, session, hub_degree):
+def best_suggestions(neighbors: brute_force.Neighbors) -> list[tuple]:
     expected = []
-    for vertex, linked in NEIGHBORS.items():
-        shared = Counter(far for via in linked for far in NEIGHBORS[via] - linked - {vertex})
+    for vertex, linked in neighbors.items():
+        shared = Counter(far for via in linked for far in neighbors[via] - linked - {vertex})
         best = sorted(shared.items(), key=lambda item: (-item[1], item[0]))[:3]
         expected += [(vertex, place, *item) for place, item in enumerate(best, start=1)]
+    return sorted(expected)
+
+
+@pytest.mark.parametrize("session, hub_degree", [("spark", 10), ("strained_spark", 4)])
+def test_suggestions_through_hubs_are_exact(request, session, hub_degree):
     simple = graph_of(request.getfixturevalue(session), PAIRS).simple
-    assert sorted(suggestions.suggest_links(simple, 3, hub_degree).collect()) == sorted(expected)
+    suggested = suggestions.suggest_links(simple, 3, hub_degree)
+    assert sorted(suggested.collect()) == best_suggestions(NEIGHBORS)
+
+
+def test_suggestions_with_many_overlapping_hubs(spark, monkeypatch):
+    monkeypatch.setattr(suggestions, "_HUBS_PER_PAGE", 3)
+    rng = random.Random(0)
+    pairs = [(n, hub) for n in range(100, 300) for hub in rng.sample(range(25), rng.randint(1, 7))]
+    suggested = suggestions.suggest_links(graph_of(spark, pairs).simple, 3, hub_degree=8)
+    assert sorted(suggested.collect()) == best_suggestions(brute_force.neighbors_of(pairs))
+
+
+def test_layouts_and_programs_chain_on_a_graph(spark):
+    graph = graph_of(spark, [(1, 2), (2, 3)]).partition_edges("grid", 4).map_vertices(n="1L")
+    rules = {"to_dst": "src_n", "merge": F.sum, "update": {"n": "n + message"}, "max_steps": 1}
+    for _ in range(2):
+        graph = graph.with_vertices(pregel_on_triplets(graph, **rules))
+    assert rows_of(graph.vertices) == [(1, 1), (2, 3), (3, 4)]
 
 
 def test_spanning_forest_by_contraction_alone(spark):
     edges = table_of(spark, "src dst attr", AWKWARD)
-    forest = spanning.minimum_spanning_forest(edges, last_links=0)
+    forest = spanning.minimum_spanning_forest(edges)
     assert sorted(forest.collect()) == sorted(brute_force.spanning_forest(AWKWARD))
 
 
@@ -154,3 +176,21 @@ def test_truss_unravels_a_strip_but_keeps_the_clique(spark):
     clique = list(combinations(range(7, 12), 2))
     kept = cohesion.truss(graph_of(spark, strip + clique).edges, k=5)
     assert sorted(kept.collect()) == [(a, b, 3) for a, b in clique]
+
+
+@pytest.mark.parametrize(
+    "session, required, forbidden",
+    [("spark", ["xy", "yx", "yz"], ["zx"]), ("strained_spark", ["xy", "yz", "zx", "wz"], [])],
+)
+def test_a_callers_pattern_equals_trying_all_assignments(request, session, required, forbidden):
+    rng = random.Random(0)
+    edges = [(rng.randrange(10), rng.randrange(rng.choice([2, 10]))) for _ in range(50)]
+    graph = graph_of(request.getfixturevalue(session), edges)
+    as_pairs = ([tuple(edge) for edge in part] for part in (required, forbidden))
+    found = patterns.match_pattern(graph, *as_pairs, vertex_conditions={"y": "id <> 3"})
+    expected = []
+    for ids in permutations(range(10), len(found.columns)):
+        at = dict(zip(found.columns, ids))
+        present = [edge for edge in required + forbidden if (at[edge[0]], at[edge[1]]) in edges]
+        expected += [ids] * (present == required and at["y"] != 3)
+    assert expected and sorted(found.collect()) == expected

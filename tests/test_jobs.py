@@ -1,35 +1,60 @@
 """The jobs as users run them: from the command line, on files."""
 
 import json
+import math
 import re
 from itertools import pairwise
 from pathlib import Path
+from statistics import fmean
 
+import pyarrow.parquet as pq
 import pytest
 
 from hopweave import cli
-from hopweave.jobs import components, storage
+from hopweave.jobs import components, learning, storage
+from hopweave.operators import traversal
 from hopweave.queries.catalog import QUERIES
 from hopweave.queries.dataset import Dataset
 from hopweave.schema import SchemaError
 from hopweave.sources.edge_list import EdgeList
 from hopweave.sources.tables import read_table
-from tests.helpers import rows_of
+from tests import datasets
+from tests.helpers import graph_of, rows_of
+
+TIMES = {
+    "count-components": ["elapsed_ms"],
+    "count-triangles": ["elapsed_ms"],
+    "count-triangles-by-lists": ["load_ms", "count_ms"],
+    "hop-distances": ["elapsed_ms"],
+    "search-forest": ["load_ms", "search_ms"],
+}
 
 
 @pytest.fixture
 def run(spark, capsys):
-    def run_command(*arguments) -> dict:
-        """The command's report, without the times, whose format is checked."""
-        cli.main([str(argument) for argument in arguments])
+    def run_command(command: str, *arguments) -> dict:
+        """The command's report without the times that it must give, which are checked."""
+        cli.main([command, *map(str, arguments)])
         report = json.loads(capsys.readouterr().out)
-        times = [report.pop(name) for name in list(report) if name.endswith("_ms")]
-        assert all(re.fullmatch(r"\d+\.\d\d", time) for time in times)
+        for time in [report.pop(name) for name in TIMES.get(command, ())]:
+            assert re.fullmatch(r"\d+\.\d\d", time) and float(time) > 0
         return report
 
     return run_command
 
 
+@pytest.fixture(scope="module")
+def people(tmp_path_factory) -> tuple:
+    """The options for two triangles that share an edge, a pair and a loner. Names are made up."""
+    edges = [(1, 2), (2, 3), (3, 1), (2, 4), (4, 3), (6, 5)]
+    tables = {
+        "people": [(n, f"Ona{n}", "Test", 20 + n) for n in range(1, 8)],
+        "people_edges": [(*edge, 7) for edge in edges],
+    }
+    folder = datasets.write_dataset(tmp_path_factory.mktemp("people"), tables)
+    return "--vertices", f"{folder}/people.parquet", "--edges", f"{folder}/people_edges.parquet"
+
+
 @pytest.fixture
 def edge_list(tmp_path) -> Path:
     folder = tmp_path / "crawl"
@@ -57,6 +82,56 @@ def test_search_forest_writes_roots_and_distances(spark, run, edge_list, tmp_pat
     assert forest == [(4, 4, 0), (5, 4, 1), (10, 10, 0), (20, 10, 1), (30, 10, 1)]
 
 
+def test_search_log_reads_text(spark, run, edge_list, tmp_path):
+    assert run("search-log", "--path", edge_list, "--output", tmp_path) == {"components": 2}
+    assert rows_of(read_table(spark, str(tmp_path))) == [(1, 4, 2, 1, 3), (2, 10, 3, 1, 0)]
+
+
+def test_components_are_counted_and_written_together(run, people, tmp_path):
+    assert run("list-components", *people, "--output", tmp_path) == {"components": 3}
+    written = pq.read_table(sorted(tmp_path.glob("*/*.parquet")))
+    assert written["component"].to_pylist() == [1, 1, 1, 1, 5, 5, 7]
+
+
+def test_the_triangle_total_is_a_third_of_the_vertex_counts(spark, run, people, tmp_path):
+    assert run("vertex-triangles", *people, "--output", tmp_path) == {"triangles": 2}
+    assert [n for _, n in rows_of(read_table(spark, str(tmp_path)))] == [1, 2, 2, 1, 0, 0, 0]
+
+
+def test_explore_reads_text_and_writes_by_section(spark, run, people, edge_list, tmp_path):
+    report = run("explore", *people, "--path", edge_list, "--output", tmp_path)
+    lines = read_table(spark, str(tmp_path)).select("section", "line").collect()
+    assert report == {"lines": len(lines)} and ("file_count", "5") in lines
+    folders = {folder.name for folder in tmp_path.glob("v*/section=*")}
+    assert folders == {f"section={section}" for section, _ in lines} and len(folders) > 3
+
+
+def test_roles_are_reported_with_their_sizes_and_centres(spark, run, people, tmp_path):
+    report = run("assign-roles", *people, "--output", tmp_path, "--count", 2)
+    assigned = read_table(spark, str(tmp_path)).collect()
+    assert len(report["roles"]) == 2
+    for role in report["roles"]:
+        members = [row for row in assigned if row.role == role["role"]]
+        counts = ("in_degree", "out_degree", "triangles")
+        centre = [fmean(math.log1p(row[name]) for row in members) for name in counts]
+        assert role["size"] == len(members) and role["centre"] == pytest.approx(centre)
+
+
+def test_the_error_on_held_out_ages_is_reported(spark, awkward_dir, tmp_path):
+    result = learning.infer_ages(spark, Dataset(spark, awkward_dir).people, str(tmp_path))
+    judged = result.rows.where("held_out AND known_age IS NOT NULL").collect()
+    errors = [abs(row.predicted_age - row.known_age) for row in judged]
+    assert result.report == {"held_out_mae": pytest.approx(fmean(errors))}
+
+
+def test_files_are_validated_from_the_command_line(spark, run, edge_list, tmp_path):
+    # This file is corrupted on purpose.
+    (edge_list / "c.txt").write_text("7 8\nseven eight\n")
+    report = run("validate-files", "--path", edge_list, "--output", tmp_path)
+    assert report == {"files": 3, "unloadable": 1}
+    assert rows_of(read_table(spark, str(tmp_path)))[-1] == ("c.txt", 2, 1, 0, 1, 2, False)
+
+
 def test_hop_distances_take_a_root_and_check_schemas(run, awkward_dir, tmp_path):
     people, edges = (f"{awkward_dir}/{name}.parquet" for name in ("people", "people_edges"))
     options = "--vertices", people, "--output", tmp_path, "--root", 300
@@ -100,10 +175,22 @@ def test_a_stopped_search_resumes_from_its_last_whole_save(spark, run, tmp_path)
     interrupted.unlink()
     assert run(*command) == {"reached": 9, "depth": 6}
     complete = saves()
-    assert complete[:-1] == finished
-    assert spark.read.parquet(str(complete[-1].parent)).selectExpr("min(dist)").first()[0] == 3
+    assert complete[:3] == finished
+    levels = [set(pq.read_table(save.parent)["dist"].to_pylist()) for save in complete]
+    assert levels == [*({level} for level in range(7)), set()]
     assert run(*command) == {"reached": 9, "depth": 6} and saves() == complete
 
+    (tmp_path / "path.txt").write_text("".join(f"{a} {b}\n" for a, b in [*pairs, (0, 6)]))
+    with pytest.raises(ValueError, match="a search with other links"):
+        run(*command)
+
+
+def test_a_search_does_not_resume_from_another_root(spark, tmp_path):
+    graph = graph_of(spark, [(1, 2)])
+    traversal.resumable_search(graph, traversal.choose_root(graph, 1), str(tmp_path), stop_at=0)
+    with pytest.raises(ValueError, match="a search with other roots"):
+        traversal.resumable_search(graph, traversal.choose_root(graph, 2), str(tmp_path))
+
 
 @pytest.mark.parametrize(
     "job, table, feed",

@@ -10,30 +10,22 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import DataFrame
 
-from hopweave.operators.pregel import keep_smallest, superstep
+from hopweave.operators.neighbors import shared_neighbors
+from hopweave.operators.pregel import active_triplets, edges_by_vertex, keep_smallest, superstep
+from hopweave.plans import checkpoints
 from hopweave.plans.adjacency import Adjacency
 from hopweave.plans.checkpoints import Checkpoint, materialize, scratch_path, scratch_scope
 from hopweave.plans.iteration import repeat, strides
 from hopweave.plans.ranking import running_sums, running_sums_per_key
-from hopweave.plans.skew import HOT_KEY_ROWS_SETTING, HotKeys, lookup, lookup_ends, lookup_repeats
-from tests.helpers import final_plan, rows_of, table_of
+from hopweave.plans.skew import HotKeys, lookup, lookup_ends, lookup_repeats
+from hopweave.queries.neighborhoods import aggregate_neighbor_messages
+from tests.helpers import final_plan, graph_of, rows_of, table_of
 
 HUB = -7
 # The hub holds a third of the rows.
 SKEWED = [(HUB if n % 3 == 0 else n % 400, n) for n in range(1_200)]
 
 
-@pytest.fixture(scope="module")
-def cluster(spark):
-    """A session whose shuffles keep 12 partitions however small they are."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "12")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set(HOT_KEY_ROWS_SETTING, "100")
-    return session
-
-
 def largest_share(rows: DataFrame) -> float:
     sizes = Counter(row[0] for row in rows.selectExpr("spark_partition_id()").collect())
     return max(sizes.values()) / sizes.total()
@@ -100,6 +92,30 @@ def test_a_superstep_shuffles_once_and_leaves_the_arcs_in_place(cluster):
     assert len(shuffled_by) == 1 + 3 and "src" not in shuffled_by
 
 
+def test_pairs_at_one_hub_that_share_another_are_spread(cluster):
+    spokes = [(hub, leaf) for hub in (0, 1) for leaf in range(2, 602)]
+    simple = graph_of(cluster, [(0, 1), *spokes]).simple
+    shared = shared_neighbors(simple, table_of(cluster, "a b", spokes[:600]))
+    assert sorted(shared.collect()) == [(0, leaf, 1) for leaf in range(2, 602)]
+    assert largest_share(shared) < 1 / 4
+
+
+def test_a_triplet_superstep_takes_only_the_edges_at_active_vertices(cluster):
+    graph = graph_of(cluster, [(n, n + 1) for n in range(50)])
+    state = materialize(graph.ids.selectExpr("id", "-id AS value", "id IN (7, 8) AS active"))
+    with edges_by_vertex(graph, "either") as adjacency:
+        triplets = active_triplets(graph, adjacency, state, "either")
+        assert rows_of(triplets) == [(6, 7, -6, -7), (7, 8, -7, -8), (8, 9, -8, -9)]
+        plan = final_plan(triplets)
+    shuffled_by = re.findall(r"Exchange hashpartitioning\((\w+)#.*ENSURE_REQUIREMENTS", plan)
+    # The senders go to the cached edges; what they find there meets the other ends.
+    assert sorted(shuffled_by) == ["dst", "dst", "id"] and "InMemoryTableScan" in plan
+
+
+def test_messages_are_merged_without_sorting_them(spark, awkward_dir):
+    assert "SortAggregate" not in final_plan(aggregate_neighbor_messages(spark, awkward_dir))
+
+
 def test_running_sums_cross_range_borders(cluster):
     summed = running_sums(table_of(cluster, "key n", SKEWED), ["n"], {"place": "1", "total": "n"})
     expected = [(n, n + 1, total) for n, total in enumerate(accumulate(range(len(SKEWED))))]
@@ -132,7 +148,27 @@ def test_checkpoints_go_to_the_shared_folder_and_only_they_are_removed(spark):
     assert not outer.exists() and outer.parent.exists()
 
 
-def test_a_cluster_must_name_its_checkpoint_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_step_leaves_only_its_result(spark):
+    inner = []
+
+    def step() -> DataFrame:
+        inner.append(materialize(spark.range(4)))
+        return inner[0].selectExpr("sum(id) AS total")
+
+    assert rows_of(Checkpoint.of_step(spark, step).rows) == [(6,)]
+    assert not folder_of(inner[0]).exists()
+
+
+def test_only_a_local_session_may_use_a_local_scratch_folder(monkeypatch):
+    def path_on(master: str) -> str:
+        context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
+        return scratch_path(SimpleNamespace(sparkContext=context, conf={}), "table")
+
+    monkeypatch.setenv(checkpoints.LOCAL_SCRATCH_VARIABLE, "/scratch")
+    assert path_on("local[2]").startswith("/scratch/")
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            path_on(master)
+    monkeypatch.delenv(checkpoints.LOCAL_SCRATCH_VARIABLE)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_path(SimpleNamespace(sparkContext=context, conf={}), "table")
+        path_on("local[2]")
