@@ -95,7 +95,9 @@ def _lower_claims(adjacency: Adjacency) -> Step:
         "if(dst IS NULL, core, NULL) AS own",
         f"inline_outer(if(dst IS NULL, tally, {news}))",
     )
-    per_claim = exprs("sum(n) AS n", "max(own) AS own")
+    # A hub's own rows come once for each of its slices that has no arcs, so they are not added up.
+    changes, kept = "sum(if(own IS NULL, n, 0))", "max(if(own IS NULL, 0, n))"
+    per_claim = exprs(f"{changes} + nvl({kept}, 0) AS n", "max(own) AS own")
     per_vertex = exprs("max(own) AS own", "collect_list(if(n = 0, NULL, struct(claim, n))) AS all")
     # Claims from a vertex's own upwards are all the same to it, so they are tallied as one.
     ample = "aggregate(all, 0L, (total, entry) -> total + if(entry.claim >= own, entry.n, 0))"

@@ -226,6 +226,7 @@ def active_triplets(
     attributes = [name for name in state.columns if name not in ("id", "active")]
     packed = state.select("id", "active", F.struct(*map(quoted, attributes)).alias("near"))
     reached = adjacency.scatter(packed.where("active")).where("dst IS NOT NULL")
+    reached = reached.select("src", "dst", "edge", "outgoing", "near")
     joined = lookup(
         reached, packed.toDF("dst", "far_active", "far"), "dst", hot=graph.hubs, spread_by=["src"]
     )
