@@ -71,7 +71,8 @@ def meet_halfway(adjacency: Adjacency, pairs: DataFrame) -> Iterator[tuple[int,
     search = "pair + pair DIV 64 * 64"
     starts = numbered.selectExpr(f"stack(2, a, {search}, b, {search} + 64) AS (id, search)")
     rim = materialize(_start_masks(starts).selectExpr("*", "0L AS dist"))
-    for radius, found in LevelSearch(_masked_step).levels(adjacency, rim, rim.limit(0), 0, None):
+    searches = LevelSearch(_masked_step, levels_per_query=1)
+    for radius, found in searches.levels(adjacency, rim, rim.limit(0), 0, None):
         recent = rim.unionByName(found).select("id", "batch", "mask", "dist")
         from_b = recent.where("batch % 2 = 1").withColumn("batch", F.expr("batch - 1"))
         met = (
