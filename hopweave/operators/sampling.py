@@ -20,7 +20,7 @@ from hopweave.plans.skew import HotKeys, lookup, lookup_ends, measured
 # One edge in this many is enough to tell which ends are well connected.
 _DEGREE_SAMPLING = 16
 # Sampled edges that give a relative standard error of 1 on a typical graph; a first guess only.
-_EDGES_PER_UNIT_ERROR = 12
+_EDGES_PER_UNIT_ERROR = 48
 # A sample cannot show the variance of what it missed, so an owner of this many is assumed in it.
 _UNSEEN_TRIANGLES = 100
 # Pairs up to this far apart are measured exactly, since landmarks overestimate them the most.
