@@ -10,10 +10,12 @@ Run it with ``spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER``.
 
 import argparse
 from collections.abc import Callable
-from functools import partial, wraps
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hopweave.functions.columns import quoted
 from hopweave.llm import presets
 from hopweave.llm.bpe import encode_documents, round_trip_digests
 from hopweave.llm.exact_dedup import mark_copies
@@ -26,47 +28,31 @@ from hopweave.session import build_session
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
-def _choosing_rows(stage: Stage) -> Stage:
-    """Hide the names of further columns from a stage, and return just the columns that came in."""
-
-    @wraps(stage)
-    def shielded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        names = [
-            name if name in ("doc_id", "text", "source") else f"column_{place}"
-            for place, name in enumerate(docs.columns)
-        ]
-        return stage(spark, docs.toDF(*names), sf_dir).select(*names).toDF(*docs.columns)
-
-    return shielded
-
-
-@_choosing_rows
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that score 0.3 or more with a classifier of the folder's labelled documents.
 
     Repeated rows score alike, so they all stay or all go.
     """
     labelled = presets.table(spark, sf_dir, "documents"), presets.table(spark, sf_dir, "labels")
-    scored = score_quality(docs, presets.quality_model(*labelled), threshold=0.3, keep=docs.columns)
-    return scored.where("predicted = 1")
+    whole = docs.select("text", F.struct("*").alias("whole"))
+    scored = score_quality(whole, presets.quality_model(*labelled), threshold=0.3, keep=["whole"])
+    return scored.where("predicted = 1").select("whole.*")
 
 
-@_choosing_rows
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ only in the case of A to Z, keep one row: that with the largest id."""
-    return mark_copies(docs, keep=docs.columns).where("kept")
+    return _take(docs, mark_copies(_keyed(docs), keep=["key"]).where("kept"))
 
 
-@_choosing_rows
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of SimHash near-duplicates, keep one row: that with the smallest id."""
-    return simhash_classes(docs, shingle_words=3, max_distance=3, keep=docs.columns).where("kept")
+    classes = simhash_classes(_keyed(docs), shingle_words=3, max_distance=3, keep=["key"])
+    return _take(docs, classes.where("kept"))
 
 
-@_choosing_rows
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each row as often as the mix takes it: up to three times, and never without words."""
-    return repeat_copies(presets.mix(docs, keep=docs.columns))
+    return _take(docs, repeat_copies(presets.mix(_keyed(docs), keep=["key"])))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -110,5 +96,21 @@ def main() -> None:
         run(spark, arguments.corpus).write.parquet(arguments.output)
 
 
+def _key(docs: DataFrame) -> Column:
+    """Stands for a row, so that the operators store their decisions without the texts."""
+    others = F.struct(*(quoted(name) for name in docs.columns if name != "text"), F.isnull("text"))
+    return F.struct("doc_id", F.xxhash64("text", F.to_json(others)).alias("content"))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("key", _key(docs))
+
+
+def _take(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Each distinct row of ``docs``, once for every time that its ``key`` was ``chosen``."""
+    rows = docs.select(_key(docs).alias("key"), F.struct("*").alias("whole"))
+    return rows.dropDuplicates(["key"]).join(chosen.select("key"), "key").select("whole.*")
+
+
 if __name__ == "__main__":
     main()
