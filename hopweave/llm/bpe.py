@@ -7,10 +7,13 @@
    together and repairs the joins. The ids are exactly those of the text encoded whole.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from functools import partial
 from hashlib import blake2b, sha256
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -108,12 +111,13 @@ def _encode_assigned(block: pa.Table, assigned: pa.Table, bpe: ByteBpe, size: in
 
 def _assemble(block: pa.Table, shared: pa.Table, bpe: ByteBpe, size: int) -> pa.Table:
     chunks = _Chunks(block, size)
-    received = shared["digest"].to_pylist()
-    own = list(chunks.texts.keys() - received)
-    encoded = pa.array((bpe.encode(chunks.texts[digest]) for digest in own), _IDS)
-    known = dict(zip([*received, *own], [*shared["ids"], *encoded]))
-    ids = (
-        bpe.join(known[digest].values.to_numpy().tolist() for digest in digests)
-        for digests in chunks.documents
-    )
+    known = dict(zip(shared["digest"].to_pylist(), shared["ids"].to_numpy()))
+    for digest, uses in Counter(chain.from_iterable(chunks.documents)).items():
+        if uses > 1 and digest not in known:
+            known[digest] = np.array(bpe.encode(chunks.texts[digest]), np.int32)
+
+    def ids_of(digest: bytes) -> list[int]:
+        return known[digest].tolist() if digest in known else bpe.encode(chunks.texts[digest])
+
+    ids = (bpe.join(map(ids_of, digests)) for digests in chunks.documents)
     return pa.table({"doc_id": chunks.doc_ids, "ids": pa.array(ids, _IDS)})

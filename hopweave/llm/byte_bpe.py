@@ -15,6 +15,7 @@ _PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 # A space before one of these bytes starts a pre-token whatever surrounds it: in UTF-8, none of
 # them can begin a white-space character.
 _WORD_START = re.compile(rb" [0-9A-Za-z\xc3-\xe0\xe4-\xf4]")
+_SPACE = ord(" ")
 # tiktoken is several times faster, but its pattern matcher overflows on very long pre-tokens.
 _FAST_BYTES = 2**15
 
@@ -50,8 +51,14 @@ class ByteBpe:
     """The tokenizer of a ``tokenizer.json`` text, without its truncation, padding or templates."""
 
     def __init__(self, definition: str):
-        _require_plain_byte_level(json.loads(definition))
+        parsed = json.loads(definition)
+        _require_plain_byte_level(parsed)
         self._definition = definition
+        self._special = {token["content"]: token["id"] for token in parsed["added_tokens"]}
+        byte_of, vocabulary = _byte_alphabet(), parsed["model"]["vocab"]
+        pieces = {n: piece.translate(byte_of).encode("latin-1") for piece, n in vocabulary.items()}
+        pieces |= {number: token.encode() for token, number in self._special.items()}
+        self._pieces = [pieces.get(number, b"") for number in range(max(pieces) + 1)]
 
     @classmethod
     def from_file(cls, path: str) -> "ByteBpe":
@@ -59,7 +66,7 @@ class ByteBpe:
         return cls(Path(path).read_text(encoding="utf-8"))
 
     def __getstate__(self) -> dict:
-        return {"_definition": self._definition}
+        return {name: vars(self)[name] for name in ("_definition", "_special", "_pieces")}
 
     def encode(self, text: bytes) -> list[int]:
         """The ids of a UTF-8 text. A special token that it spells out gets that token's id."""
@@ -72,7 +79,7 @@ class ByteBpe:
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of ``ids``, special tokens included. Broken characters become U+FFFD."""
-        return self._fast.decode(ids)
+        return self._spell(ids).decode(errors="replace")
 
     def join(self, encodings: Iterable[list[int]]) -> list[int]:
         """The ids of a whole text, from those of its chunks encoded one by one.
@@ -88,27 +95,27 @@ class ByteBpe:
             while not agreed:
                 start = self._word_start(ids, range(start - 1, 0, -1), 0)
                 stop = self._word_start(ids, range(stop + 1, len(ids)), len(ids))
-                again = self.encode(self._fast.decode_bytes(ids[start:stop]))
+                again = self.encode(self._spell(ids[start:stop]))
                 agreed = again == ids[start:stop]
                 ids[start:stop], stop = again, start + len(again)
         return ids
 
+    def _spell(self, ids: Sequence[int]) -> bytes:
+        return b"".join(map(self._pieces.__getitem__, ids))
+
     def _word_start(self, ids: list[int], places: range, otherwise: int) -> int:
-        spell = self._fast.decode_bytes
-        return next((at for at in places if _WORD_START.match(spell(ids[at : at + 2]))), otherwise)
+        pieces = self._pieces
+        for at in places:
+            if pieces[ids[at]][0] == _SPACE and _WORD_START.match(self._spell(ids[at : at + 2])):
+                return at
+        return otherwise
 
     @cached_property
     def _fast(self) -> tiktoken.Encoding:
-        definition = json.loads(self._definition)
-        special = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        byte_of = _byte_alphabet()
-        ranks = {
-            piece.translate(byte_of).encode("latin-1"): rank
-            for piece, rank in definition["model"]["vocab"].items()
-            if piece not in special
-        }
+        reserved = set(self._special.values())
+        ranks = {piece: n for n, piece in enumerate(self._pieces) if piece and n not in reserved}
         return tiktoken.Encoding(
-            "byte-level", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens=special
+            "byte-level", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens=self._special
         )
 
     @cached_property
