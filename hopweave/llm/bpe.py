@@ -47,7 +47,7 @@ def encode_documents(
     encoded = blocks.revisit(
         shared.selectExpr(f"int(lot & {2**32 - 1}) AS block", "digest"),
         partial(_encode_assigned, bpe=bpe, size=chunk_bytes),
-        "digest binary, ids array<int>",
+        "digest binary, ids binary",
     )
     return blocks.revisit(
         holdings.join(encoded, "digest"),
@@ -105,16 +105,18 @@ def _list_chunks(block: pa.Table, size: int) -> pa.Table:
 
 def _encode_assigned(block: pa.Table, assigned: pa.Table, bpe: ByteBpe, size: int) -> pa.Table:
     texts = _Chunks(block, size).texts if len(assigned) else {}
-    ids = (bpe.encode(texts[digest]) for digest in assigned["digest"].to_pylist())
-    return pa.table({"digest": assigned["digest"], "ids": pa.array(ids, _IDS)})
+    encodings = (bpe.encode(texts[digest]) for digest in assigned["digest"].to_pylist())
+    packed = (np.array(ids, bpe.id_type).tobytes() for ids in encodings)
+    return pa.table({"digest": assigned["digest"], "ids": pa.array(packed, pa.binary())})
 
 
 def _assemble(block: pa.Table, shared: pa.Table, bpe: ByteBpe, size: int) -> pa.Table:
     chunks = _Chunks(block, size)
-    known = dict(zip(shared["digest"].to_pylist(), shared["ids"].to_numpy()))
+    received = (np.frombuffer(ids, bpe.id_type) for ids in shared["ids"].to_pylist())
+    known = dict(zip(shared["digest"].to_pylist(), received))
     for digest, uses in Counter(chain.from_iterable(chunks.documents)).items():
         if uses > 1 and digest not in known:
-            known[digest] = np.array(bpe.encode(chunks.texts[digest]), np.int32)
+            known[digest] = np.array(bpe.encode(chunks.texts[digest]), bpe.id_type)
 
     def ids_of(digest: bytes) -> list[int]:
         return known[digest].tolist() if digest in known else bpe.encode(chunks.texts[digest])

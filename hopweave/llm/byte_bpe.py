@@ -68,6 +68,11 @@ class ByteBpe:
     def __getstate__(self) -> dict:
         return {name: vars(self)[name] for name in ("_definition", "_special", "_pieces")}
 
+    @property
+    def id_type(self) -> np.dtype:
+        """The narrowest integer type that holds every id."""
+        return np.min_scalar_type(len(self._pieces) - 1)
+
     def encode(self, text: bytes) -> list[int]:
         """The ids of a UTF-8 text. A special token that it spells out gets that token's id."""
         string = text.decode(errors="replace")
