@@ -161,6 +161,14 @@ def test_largest_component_becomes_a_dense_edge_list(spark, run, edge_list, tmp_
     assert rows_of(edges) == [(0, 1), (1, 0), (1, 2), (2, 0), (2, 2)]
 
 
+@pytest.mark.parametrize("parts", [4, 20])
+def test_edges_are_written_with_a_folder_per_part(run, awkward_dir, tmp_path, parts):
+    edges = f"{awkward_dir}/people_edges.parquet"
+    options = "--edges", edges, "--output", tmp_path, "--strategy", "random", "--parts", parts
+    assert run("partition-edges", *options) == {"edges": pq.read_metadata(edges).num_rows}
+    assert len(list(tmp_path.glob("v*/part=*"))) == parts
+
+
 def test_a_stopped_search_resumes_from_its_last_whole_save(spark, run, tmp_path):
     pairs = [(0, -1), (0, -2), *pairwise(range(7))]
     (tmp_path / "path.txt").write_text("".join(f"{a} {b}\n" for a, b in pairs))
