@@ -19,12 +19,11 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from hopweave.functions.columns import exprs
 from hopweave.llm.classes import least_of_class
 from hopweave.llm.rows import ID, SERIAL, pack, unpack
-from hopweave.llm.text import compressed, shingles, text_or_empty
+from hopweave.llm.text import compressed, shingle_hashes, text_or_empty
 from hopweave.operators.components import label_components
 from hopweave.plans.checkpoints import Checkpoint, materialize, prompt_shuffle_cleanup
 from hopweave.plans.skew import lookup, lookup_repeats
@@ -48,30 +47,30 @@ class MinHash:
     seed: int = 0
 
     def shingle_set(self, text: bytes) -> np.ndarray:
-        """The distinct 64-bit hashes of the shingles. A text without words has the one hash 0."""
-        hashes = np.fromiter(map(xxh3_64_intdigest, shingles(text, self.shingle_words)), np.uint64)
-        hashes = np.sort(hashes) if len(hashes) else np.zeros(1, np.uint64)
+        """The distinct 64-bit hashes of the shingles."""
+        hashes = np.sort(shingle_hashes(text, self.shingle_words))
         return hashes[np.append(True, hashes[1:] != hashes[:-1])]
 
     def signature(self, text: bytes) -> bytes:
-        """Per place, the least top half of ``a * shingle + b`` modulo 2^64, as 4 bytes."""
-        keys = self.shingle_set(text) >> 32
-        factors, offsets = self._hash_functions
-        least = np.full(len(factors), 2**64 - 1, np.uint64)
+        """Per place, 4 bytes: the least ``a * shingle`` modulo 2^32, for a random odd ``a``.
+
+        These permutations are a universal family (Dietzfelbinger et al., 1997).
+        """
+        keys = (shingle_hashes(text, self.shingle_words) >> 32).astype(np.uint32) | 1
+        least = np.full(len(self._factors), 2**32 - 1, np.uint32)
         for start in range(0, len(keys), _SHINGLES_AT_ONCE):
-            hashed = factors * keys[start : start + _SHINGLES_AT_ONCE]
-            hashed += offsets
-            np.minimum(least, hashed.min(axis=1), out=least)
-        return (least >> 32).astype(">u4").tobytes()
+            permuted = self._factors * keys[start : start + _SHINGLES_AT_ONCE]
+            np.minimum(least, permuted.min(axis=1), out=least)
+        return least.astype(">u4").tobytes()
 
     @cached_property
-    def _hash_functions(self) -> np.ndarray:
-        shape = (2, self.bands * self.band_places, 1)
-        return np.random.default_rng(self.seed).integers(2**64, size=shape, dtype=np.uint64)
+    def _factors(self) -> np.ndarray:
+        shape = (self.bands * self.band_places, 1)
+        return np.random.default_rng(self.seed).integers(0, 2**32, shape, np.uint32) | 1
 
 
-def signatures(*texts: Column | str, hasher: MinHash = MinHash()) -> Column:
-    """An array with the binary signature of each of a row's ``texts``; null counts as empty.
+def signatures(texts: Column, hasher: MinHash = MinHash()) -> Column:
+    """The binary signature of each of an array of ``texts``; a null text counts as empty.
 
     A text that recurs in the next rows, as in a table of revisions, is signed once.
     """
@@ -79,9 +78,11 @@ def signatures(*texts: Column | str, hasher: MinHash = MinHash()) -> Column:
     @F.arrow_udf("array<binary>")
     def sign(rows: pa.Array) -> pa.Array:
         signature = lru_cache(maxsize=8)(hasher.signature)
-        return pa.array([[signature(text) for text in row.as_py()] for row in rows])
+        rows = rows.cast(pa.list_(pa.binary()))
+        signed = ([signature(text or b"") for text in row.as_py() or ()] for row in rows)
+        return pa.array(signed, rows.type)
 
-    return sign(F.array(*(text_or_empty(text).cast("binary") for text in texts)))
+    return sign(texts)
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -109,7 +110,7 @@ def minhash_classes(
     text = text_or_empty()
     digest = F.unhex(F.sha2(text, 256))
     weight = F.greatest(F.octet_length(text) / slice_bytes, F.lit(1 / _TEXTS_PER_SLICE))
-    facts = {"digest": digest, "weight": weight, "signature": signatures(text, hasher=hasher)[0]}
+    facts = {"digest": digest, "weight": weight, "signature": signatures(F.array(text), hasher)[0]}
     signed = pack(documents, keep, doc_id="doc_id", **facts)
     summary = exprs("min(doc_id) AS least", "min(weight) AS weight", "first(buckets) AS buckets")
     with prompt_shuffle_cleanup(documents.sparkSession):
@@ -187,6 +188,8 @@ def _verified_links(
     tiles: DataFrame, texts: DataFrame, hasher: MinHash, threshold: float
 ) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
+        # Components file a link under its smaller id, so each class links to its largest.
+        tile = tile.sort_by([("id", "descending")])
         decompress = zstandard.ZstdDecompressor().decompress
         sets = [hasher.shingle_set(decompress(packed)) for packed in tile["packed"].to_pylist()]
         ids = tile["id"].to_numpy()

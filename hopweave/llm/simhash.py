@@ -23,7 +23,7 @@ from xxhash import xxh64_intdigest
 from hopweave.functions.contraction import label_chunks
 from hopweave.llm.classes import least_of_class
 from hopweave.llm.rows import ID, SERIAL, pack, unpack
-from hopweave.llm.text import per_text, shingles
+from hopweave.llm.text import per_text
 from hopweave.plans.checkpoints import Checkpoint, materialize
 from hopweave.plans.iteration import union_all
 from hopweave.plans.skew import lookup_repeats
@@ -74,8 +74,9 @@ def simhash_classes(
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    hashed = map(xxh64_intdigest, shingles(text, shingle_words), repeat(_HASH_SEED))
-    hashes = np.fromiter(hashed, np.uint64)
+    words = text.lower().split()
+    runs = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
+    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, runs), repeat(_HASH_SEED)), np.uint64)
     votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
     return int(np.packbits(votes > len(hashes) // 2).view(np.int64)[0])
 

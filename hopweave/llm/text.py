@@ -14,6 +14,10 @@ import zstandard
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# 2^64 over the golden ratio. It is odd, so it has an inverse modulo 2^64.
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 2**64)
+
 
 def text_or_empty(column: Column | str = "text") -> Column:
     """A string column with nulls replaced by the empty text."""
@@ -52,12 +56,27 @@ def compressed(text: Column) -> Column:
     return compress(text_or_empty(text).cast("binary"))
 
 
-def shingles(text: bytes, length: int) -> Iterator[bytes]:
-    """Each run of ``length`` lower-cased words, joined by spaces; fewer words are one shingle."""
-    found = text.lower().split()
-    return map(b" ".join, zip(*(found[skip:] for skip in range(min(length, len(found))))))
+def shingle_hashes(text: bytes, length: int) -> np.ndarray:
+    """A 64-bit hash per run of ``length`` lower-cased words; fewer, even none, are one run.
+
+    Words are hashed by prefix sums of a polynomial over the bytes, so none is ever cut out.
+    """
+    octets = np.frombuffer(b" " + text.lower() + b" ", np.uint8)
+    blank = (octets == ord(" ")) | (octets - np.uint8(ord("\t")) < 5)
+    before, last = np.flatnonzero(blank[1:] != blank[:-1]).reshape(-1, 2).T
+    if not len(last):
+        return np.zeros(1, np.uint64)
+    powers = np.full(len(octets), _BASE, np.uint64).cumprod()
+    sums = (powers * (octets + 1)).cumsum()
+    to_start = powers[~before] * np.uint64(pow(_INVERSE, len(octets), 2**64))
+    hashes = (sums[last] - sums[before]) * to_start
+    return _mixed(np.correlate(_mixed(hashes), powers[: min(length, len(hashes))]))
 
 
 def slices(text: bytes, starts: np.ndarray, stops: np.ndarray) -> Iterator[bytes]:
     """``text[start:stop]`` for each pair, without a Python frame per slice."""
     return map(text.__getitem__, map(slice, memoryview(starts), memoryview(stops)))
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    return (hashes ^ hashes >> 32) * np.uint64(_BASE)
