@@ -32,6 +32,8 @@ _PLACE_BYTES = 4
 _SHINGLES_AT_ONCE = 1024
 _TEXTS_PER_SLICE = 1024
 _MATRIX_CELLS = 2**22
+# Up to this many candidates are picked out of the corpus where it lies; beyond, it is shuffled.
+_BROADCAST_KEYS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -117,13 +119,8 @@ def minhash_classes(
         rows = materialize(signed.withColumn("buckets", _buckets(hasher)).drop("signature"))
         distinct = materialize(rows.groupBy("digest").agg(*summary).selectExpr("*", f"{SERIAL} id"))
         members = _members_of_shared_buckets(distinct)
-        candidates = materialize(distinct.join(members, "id", "left_semi").select("digest", "id"))
-        texts = Checkpoint(
-            documents.select(digest.alias("digest"), compressed(text).alias("packed"))
-            .dropDuplicates(["digest"])
-            .join(candidates, "digest")
-            .drop("digest")
-        )
+        candidates = distinct.join(members, "id", "left_semi").select("digest", "id")
+        texts = _texts_of(candidates, documents.select(digest.alias("digest"), text.alias("text")))
         verify = partial(_verified_links, texts=texts.rows, hasher=hasher, threshold=threshold)
         links = verify(members.selectExpr("*", "pmod(xxhash64(id, bucket), slices) AS tile"))
         if not (sliced := members.where("slices > 1")).isEmpty():
@@ -155,6 +152,16 @@ def _members_of_shared_buckets(distinct: DataFrame) -> DataFrame:
     return materialize(lookup(entries, materialize(shared), "bucket", "inner"))
 
 
+def _texts_of(candidates: DataFrame, texts: DataFrame) -> Checkpoint:
+    """``id`` and the ``packed`` text of each candidate, fetched by its ``digest``."""
+    wanted = Checkpoint(candidates, found="count(*)")
+    if wanted.metrics["found"] <= _BROADCAST_KEYS:
+        keys = F.broadcast(wanted.rows.select(F.xxhash64("digest").alias("key")))
+        texts = texts.join(keys, F.xxhash64("digest") == F.col("key"), "left_semi")
+    packed = texts.select("digest", compressed(F.col("text")).alias("packed"))
+    return Checkpoint(packed.dropDuplicates(["digest"]).join(wanted.rows, "digest").drop("digest"))
+
+
 def _tiles_across_slices(members: DataFrame, links: DataFrame) -> DataFrame:
     """Tiles in which every two members of a bucket meet, unless both are in its main class."""
     labels = materialize(label_components(links))
