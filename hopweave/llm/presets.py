@@ -10,13 +10,6 @@ from hopweave.llm import mixing, quality
 from hopweave.llm.byte_bpe import ByteBpe
 from hopweave.llm.rows import ID
 from hopweave.llm.url_filter import Rule
-from hopweave.schema import Columns, require_columns
-
-TABLES: dict[str, Columns] = {
-    "documents": {"doc_id": "bigint", "text": "string"},
-    "labels": {"doc_id": "bigint"},
-    "pages": {"page_id": "bigint", "url": "string"},
-}
 
 URL_RULES = (
     Rule("block", "net"),
@@ -25,13 +18,22 @@ URL_RULES = (
     Rule("allow", "org", "/fr/"),
 )
 
+# A Python worker holds several copies of a batch, and Spark's default size for one is 64 MB.
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 4 * 2**20
+
 # A fifth of the labels is never trained on, so that it can measure the classifier.
 HELD_OUT = "crc32(string(doc_id)) % 5 <=> 0"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the :data:`TABLES` from ``<folder>/<name>.parquet``, with its columns checked."""
-    return require_columns(spark.read.parquet(f"{folder}/{name}.parquet"), TABLES[name], name)
+    """The table ``<folder>/<name>.parquet``: ``documents``, ``labels`` or ``pages``.
+
+    Unless the session has chosen a size for Arrow batches, this sets one that suits whole texts.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
