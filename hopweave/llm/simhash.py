@@ -31,6 +31,9 @@ from hopweave.plans.skew import lookup_repeats
 _POSITIONS = 8
 _HASH_SEED = 42
 _LINKS_IN_MEMORY = 250_000
+_COUNTED_PER_LIST = 4
+_BROADCAST_LISTS = 300_000
+_LIST = ["mask", "bytes"]
 
 
 def simhash(text: Column, shingle_words: int = 3) -> Column:
@@ -49,8 +52,8 @@ def simhash_classes(
     """Connect documents whose fingerprints differ in at most ``max_distance`` bits.
 
     Returns the ``fingerprint``, ``component_id``, the smallest ``doc_id`` reachable over such
-    links, and ``kept``, which is true for exactly one row of each component. Posting lists longer
-    than ``list_length`` are split, which changes only how the work is spread.
+    links, and ``kept``, which is true for exactly one row of each component. Posting lists beyond
+    about ``list_length`` are split, which changes only how the work is spread.
 
     Null and blank texts have the fingerprint 0 and link like any other. A null ``doc_id`` comes
     after all others, so ``component_id`` is null only if no member has an id. Of repeated rows, one
@@ -62,9 +65,9 @@ def simhash_classes(
     rows = materialize(pack(documents, keep, id=simhash(F.col("text"), shingle_words), rank=rank))
     distinct = materialize(rows.groupBy("id").agg(F.min("rank").alias("least")))
     links = _posting_lists(distinct, max_distance, list_length).mapInArrow(
-        partial(_spanning_links, max_distance=max_distance), "id bigint, label bigint"
+        partial(_spanning_links, max_distance=max_distance), "src bigint, dst bigint"
     )
-    leaders = least_of_class(distinct, materialize(links.toDF("src", "dst").where("src <> dst")))
+    leaders = least_of_class(distinct, materialize(links.where("src <> dst")))
     return unpack(
         lookup_repeats(rows, leaders, ["id"], "inner"),
         fingerprint="id",
@@ -83,42 +86,60 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 
 def _posting_lists(fingerprints: DataFrame, max_distance: int, list_length: int) -> DataFrame:
     """Short arrays of ``members`` that have the same ``bytes`` at the positions of a ``mask``."""
-    key = ["mask", "bytes"]
-    crowded = fingerprints.selectExpr("id", "0L AS mask", "-1 AS position")
-    lists = []
-    for shared in range(_POSITIONS - max_distance):
-        positions = F.explode(F.expr(f"sequence(position + 1, {max_distance + shared})"))
-        postings = (
-            crowded.select("id", "mask", positions.alias("position"))
-            .withColumn("mask", F.expr("mask | shiftleft(255L, 8 * position)"))
-            .withColumn("bytes", F.expr("id & mask"))
-        )
-        lengths = postings.groupBy(*key).count()
-        long_lists = Checkpoint(lengths.where(f"count > {list_length}"), found="count(*)")
-        if not long_lists.metrics["found"]:
-            lists.append(postings.groupBy(*key))
-            break
-        postings = materialize(lookup_repeats(postings, long_lists.rows, key, "left"))
-        lists.append(postings.where("count IS NULL").groupBy(*key))
-        crowded = postings.where("count IS NOT NULL")
-    else:
-        lists.append(_tiled(crowded, 8 * list_length).groupBy(*key, "tile"))
-    members = F.collect_list("id").alias("members")
-    gathered = union_all([groups.agg(members).select("members") for groups in lists])
-    return gathered.where("size(members) > 1")
+    splitting = fingerprints.selectExpr("id", "0L AS mask", "-1 AS position")
+    crowded = _crowded_lists(splitting, max_distance, list_length)
+    placed = []
+    for last_position in range(max_distance, _POSITIONS):
+        postings = _split(splitting, last_position)
+        if crowded.metrics["lists"] <= _BROADCAST_LISTS:
+            postings = postings.join(F.broadcast(crowded.rows), _LIST, "left")
+        else:
+            postings = materialize(lookup_repeats(postings, crowded.rows, _LIST, "left"))
+        placed.append(postings.where("length IS NULL").selectExpr(*_LIST, "0L AS tile", "id"))
+        splitting = postings.where("length IS NOT NULL")
+    lists = union_all([*placed, _tiled(splitting, 8 * list_length)]).groupBy(*_LIST, "tile")
+    return lists.agg(F.collect_list("id").alias("members")).where("size(members) > 1")
+
+
+def _crowded_lists(everyone: DataFrame, max_distance: int, list_length: int) -> Checkpoint:
+    """The lists of all depths whose rough ``length`` is too great, from one count.
+
+    It counts a share of the fingerprints. That decides only where lists are split, and every choice
+    of splits finds the same pairs.
+    """
+    stride = max(list_length // _COUNTED_PER_LIST, 1)
+    depths = [everyone.where(f"pmod(xxhash64(0, id), {stride}) = 0")]
+    for last_position in range(max_distance, _POSITIONS):
+        depths.append(_split(depths[-1], last_position))
+    lengths = union_all(depths[1:]).groupBy(*_LIST).agg((F.count("*") * stride).alias("length"))
+    return Checkpoint(lengths.where(f"length > {list_length}"), lists="count(*)")
+
+
+def _split(postings: DataFrame, last_position: int) -> DataFrame:
+    """Post each fingerprint again under one more byte, for every position that can come next."""
+    positions = F.explode(F.expr(f"sequence(position + 1, {last_position})"))
+    return (
+        postings.select("id", "mask", positions.alias("position"))
+        .withColumn("mask", F.expr("mask | shiftleft(255L, 8 * position)"))
+        .withColumn("bytes", F.expr("id & mask"))
+    )
 
 
 def _tiled(postings: DataFrame, slice_length: int) -> DataFrame:
     """Cut lists that no further byte may split into slices; every two slices share a ``tile``."""
-    slices = f"ceil(count / {slice_length})"
+    slices = f"ceil(length / {slice_length})"
     return postings.selectExpr(
         "*", f"pmod(xxhash64(id), {slices}) AS own", f"explode(sequence(0, {slices} - 1)) AS other"
-    ).withColumn("tile", F.expr("shiftleft(least(own, other), 32) | greatest(own, other)"))
+    ).selectExpr(*_LIST, "shiftleft(least(own, other), 32) | greatest(own, other) AS tile", "id")
 
 
 def _spanning_links(lists: Iterable[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """One link per fingerprint says as much about the classes as all of its close pairs."""
-    return label_chunks(_close_pairs(lists, max_distance), seed=0, chunk_links=_LINKS_IN_MEMORY)
+    """A chain through each connected group says as much as all its pairs, and makes no hubs."""
+    for groups in label_chunks(_close_pairs(lists, max_distance), 0, _LINKS_IN_MEMORY):
+        ids, labels = (column.to_numpy() for column in groups.sort_by("label").columns)
+        follows = np.append(False, labels[1:] == labels[:-1])
+        before = np.where(follows, np.roll(ids, 1), labels)
+        yield pa.record_batch([ids, before], names=["src", "dst"])
 
 
 def _close_pairs(lists: Iterable[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
