@@ -31,7 +31,7 @@ def encode_documents(
     """Return ``doc_id`` and the token ``ids`` of each text; the two sizes do not change them.
 
     Null and empty texts have no ids. Repeated rows are each returned, ids of documents may be null,
-    and other columns are ignored.
+    and other columns are ignored. A long text is never truncated, and an empty table gives no rows.
     """
     blocks = Blocks(documents, block_bytes)
     holdings = blocks.visit(partial(_list_chunks, size=chunk_bytes), "block int, digest binary")

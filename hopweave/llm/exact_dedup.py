@@ -28,7 +28,8 @@ def mark_copies(
 
     Null texts are copies of the empty text. Exactly one row of each group is ``kept``, even among
     repeated rows. A null ``doc_id`` loses to any other, so ``keep_id`` is null only if no member
-    has an id. Other columns are ignored unless named in ``keep``.
+    has an id. Other columns are ignored unless named in ``keep``. A long text is compared whole,
+    and an empty table gives no rows.
     """
     digests = pack(
         documents,

@@ -107,7 +107,8 @@ def minhash_classes(
 
     A task holds two slices of about ``slice_bytes`` of text at most, which changes no result. Null
     and blank texts form one class, and repeated rows are in the same class. ``class_id`` is null
-    only if no member has an id. Other columns are ignored unless named in ``keep``.
+    only if no member has an id. Other columns are ignored unless named in ``keep``. A long text is
+    compared whole, and an empty table gives no rows.
     """
     text = text_or_empty()
     digest = F.unhex(F.sha2(text, 256))

@@ -60,7 +60,8 @@ def mix_sources(
     Null is a source like any other. A source without a positive weight gives nothing, and repeated
     weights add up. Texts without words get no copies. Documents whose ``quality`` is null, NaN or
     not positive are sampled last. Repeated rows are separate documents, ids may be null, and other
-    columns are ignored unless named in ``keep``.
+    columns are ignored unless named in ``keep``. A long text is taken whole or not at all, and an
+    empty table gives no rows.
     """
     if share < 0 or max_epochs < 1:
         raise ValueError("share must not be negative, and max_epochs must be at least 1")

@@ -68,7 +68,8 @@ def score_quality(
     """Return ``score``, the probability of label 1, and ``predicted``: 1 from ``threshold`` up.
 
     Null and blank texts have no features and get the score of the biases alone. Each row is scored
-    on its own text, so equal texts tie. Other columns are ignored unless named in ``keep``.
+    on its own text, so equal texts tie. Other columns are ignored unless named in ``keep``. A long
+    text is scored whole, and an empty table gives no rows.
     """
     # The output layer is linear, so it can be applied to the vectors before they are averaged.
     contrast = np.array([-1, 1], dtype=np.float32)

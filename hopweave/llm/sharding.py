@@ -28,6 +28,7 @@ def assign_shards(
 
     A null text has no bytes and the checksum 0. Null ids come first, ties are ordered by checksum
     and size, and repeated rows get a slot each. Other columns are ignored unless named in ``keep``.
+    An empty table gives no rows.
     """
     if shards < 1 or row_overhead < 1:
         raise ValueError("shards and row_overhead must be at least 1")

@@ -57,7 +57,8 @@ def simhash_classes(
 
     Null and blank texts have the fingerprint 0 and link like any other. A null ``doc_id`` comes
     after all others, so ``component_id`` is null only if no member has an id. Of repeated rows, one
-    is kept at most. Other columns are ignored unless named in ``keep``.
+    is kept at most. Other columns are ignored unless named in ``keep``. A long text is hashed
+    whole, and an empty table gives no rows.
     """
     if not 0 <= max_distance < _POSITIONS:
         raise ValueError("max_distance must be from 0 to 7")

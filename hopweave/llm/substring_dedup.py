@@ -46,7 +46,8 @@ def remove_repeated_passages(
     ``removed_spans``, ranges ``(start, stop)`` of word positions from 0.
 
     Texts shorter than a window, null and empty ones included, lose nothing. Repeated rows count as
-    repeats of each other. Ids may be null or repeated, and other columns are ignored.
+    repeats of each other. Ids may be null or repeated, and other columns are ignored. A long text
+    is processed whole, and an empty table gives no rows.
     """
     if window_words < 1:
         raise ValueError("window_words must be at least 1")

@@ -60,7 +60,8 @@ def count_tokens(
     serves about ``trie_bytes`` of text, which bounds its memory and leaves the counts as they are.
 
     Null and empty texts have 0 tokens. Each row is counted on its own, so repeated rows and null
-    ids need no care. Other columns are ignored unless named in ``keep``.
+    ids need no care. Other columns are ignored unless named in ``keep``. A long text is counted
+    whole, and an empty table gives no rows.
     """
     model = UnigramModel(piece_scores)
 

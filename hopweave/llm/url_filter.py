@@ -112,7 +112,8 @@ def filter_urls(
     long ones. Otherwise ``rule`` is null, and a page is blocked if its score is over ``threshold``.
 
     A null URL or one without ``://`` has an empty host and path and is judged by the model. Each
-    row is judged on its own, repeated or not. Other columns are ignored unless named in ``keep``.
+    row is judged on its own, repeated or not. Other columns are ignored unless named in ``keep``. A
+    long URL is judged whole, and an empty table gives no rows.
     """
     parsed = _parse(pack(pages, keep, url=text_or_empty("url")))
     scored = model.trees.predict(_with_features(parsed, model.suffixes, model.rare_block_rate))
