@@ -61,8 +61,7 @@ def decode_documents(encoded: DataFrame, bpe: ByteBpe, *, keep: Sequence[str] =
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        each = (ids.values.to_numpy().tolist() if ids.is_valid else [] for ids in lists)
-        return pa.array(map(bpe.decode, each), pa.string())
+        return bpe.decode(lists)
 
     return unpack(pack(encoded, keep, text=decode("ids")), "text")
 

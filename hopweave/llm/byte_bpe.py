@@ -7,6 +7,8 @@ from functools import cached_property
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -82,9 +84,11 @@ class ByteBpe:
             return self._fast.encode(string, allowed_special="all")
         return self._fast.encode_ordinary(string)
 
-    def decode(self, ids: Sequence[int]) -> str:
-        """The text of ``ids``, special tokens included. Broken characters become U+FFFD."""
-        return self._spell(ids).decode(errors="replace")
+    def decode(self, lists: pa.ListArray) -> pa.StringArray:
+        """The text of each list of ids, special tokens too. Broken characters become U+FFFD."""
+        pieces = pa.ListArray.from_arrays(lists.offsets, self._piece_array.take(lists.values))
+        texts = (text.as_py().decode(errors="replace") for text in pc.binary_join(pieces, b""))
+        return pa.array(texts, pa.string())
 
     def join(self, encodings: Iterable[list[int]]) -> list[int]:
         """The ids of a whole text, from those of its chunks encoded one by one.
@@ -115,6 +119,10 @@ class ByteBpe:
                 return at
         return otherwise
 
+    @cached_property
+    def _piece_array(self) -> pa.BinaryArray:
+        return pa.array(self._pieces, pa.binary())
+
     @cached_property
     def _fast(self) -> tiktoken.Encoding:
         reserved = set(self._special.values())
