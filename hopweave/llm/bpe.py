@@ -34,7 +34,9 @@ def encode_documents(
     and other columns are ignored. A long text is never truncated, and an empty table gives no rows.
     """
     blocks = Blocks(documents, block_bytes)
-    holdings = blocks.visit(partial(_list_chunks, size=chunk_bytes), "block int, digest binary")
+    listed = blocks.visit(partial(_list_chunks, size=chunk_bytes), "block int, digest binary")
+    # One shuffle serves the grouping and the join. A digest has at most one row per block in it.
+    holdings = listed.where("digest IS NOT NULL").repartition("digest")
     shared = (
         holdings.groupBy("digest")
         .agg(
