@@ -7,11 +7,9 @@
    together and repairs the joins. The ids are exactly those of the text encoded whole.
 """
 
-from collections import Counter
 from collections.abc import Sequence
 from functools import partial
 from hashlib import blake2b, sha256
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -106,8 +104,8 @@ def _list_chunks(block: pa.Table, size: int) -> pa.Table:
 
 def _encode_assigned(block: pa.Table, assigned: pa.Table, bpe: ByteBpe, size: int) -> pa.Table:
     texts = _Chunks(block, size).texts if len(assigned) else {}
-    encodings = (bpe.encode(texts[digest]) for digest in assigned["digest"].to_pylist())
-    packed = (np.array(ids, bpe.id_type).tobytes() for ids in encodings)
+    encodings = bpe.encode_all([texts[digest] for digest in assigned["digest"].to_pylist()])
+    packed = (ids.tobytes() for ids in encodings)
     return pa.table({"digest": assigned["digest"], "ids": pa.array(packed, pa.binary())})
 
 
@@ -115,12 +113,7 @@ def _assemble(block: pa.Table, shared: pa.Table, bpe: ByteBpe, size: int) -> pa.
     chunks = _Chunks(block, size)
     received = (np.frombuffer(ids, bpe.id_type) for ids in shared["ids"].to_pylist())
     known = dict(zip(shared["digest"].to_pylist(), received))
-    for digest, uses in Counter(chain.from_iterable(chunks.documents)).items():
-        if uses > 1 and digest not in known:
-            known[digest] = np.array(bpe.encode(chunks.texts[digest]), bpe.id_type)
-
-    def ids_of(digest: bytes) -> list[int]:
-        return known[digest].tolist() if digest in known else bpe.encode(chunks.texts[digest])
-
-    ids = (bpe.join(map(ids_of, digests)) for digests in chunks.documents)
+    own = {digest: text for digest, text in chunks.texts.items() if digest not in known}
+    known.update(zip(own, bpe.encode_all(own.values())))
+    ids = (bpe.join(known[digest].tolist() for digest in digests) for digests in chunks.documents)
     return pa.table({"doc_id": chunks.doc_ids, "ids": pa.array(ids, _IDS)})

@@ -4,6 +4,7 @@ import json
 import re
 from collections.abc import Iterable, Sequence
 from functools import cached_property
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,11 +13,14 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
+from hopweave.llm.text import slices
+
 # How a byte-level tokenizer cuts a text into pre-tokens, across which it never merges.
 _PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A space before one of these bytes starts a pre-token whatever surrounds it: in UTF-8, none of
 # them can begin a white-space character.
 _WORD_START = re.compile(rb" [0-9A-Za-z\xc3-\xe0\xe4-\xf4]")
+_OPENS_WORD = np.array([bool(_WORD_START.match(b" %c" % byte)) for byte in range(256)])
 _SPACE = ord(" ")
 # tiktoken is several times faster, but its pattern matcher overflows on very long pre-tokens.
 _FAST_BYTES = 2**15
@@ -84,6 +88,14 @@ class ByteBpe:
             return self._fast.encode(string, allowed_special="all")
         return self._fast.encode_ordinary(string)
 
+    def encode_all(self, texts: Iterable[bytes]) -> list[np.ndarray]:
+        """:meth:`encode` for each of a few megabytes of texts, merging each distinct word once."""
+        words, firsts = _split_words([text.decode(errors="replace").encode() for text in texts])
+        distinct = words.dictionary_encode()
+        encoded = self._encode_words(distinct.dictionary).take(distinct.indices)
+        ids, borders = encoded.values.to_numpy(), encoded.offsets.to_numpy()[firsts]
+        return [ids[start:stop] for start, stop in pairwise(borders.tolist())]
+
     def decode(self, lists: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids, special tokens too. Broken characters become U+FFFD."""
         pieces = pa.ListArray.from_arrays(lists.offsets, self._piece_array.take(lists.values))
@@ -109,6 +121,16 @@ class ByteBpe:
                 ids[start:stop], stop = again, start + len(again)
         return ids
 
+    def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
+        """Nothing merges across the start of a word, so runs of words are encoded in one call."""
+        borders = np.append(0, pc.binary_length(words).to_numpy().cumsum())
+        text = words.buffers()[2].to_pybytes()[: borders[-1]]
+        cuts = np.unique(np.append(0, borders[~_word_starts(text)[borders]]))
+        runs = map(self.encode, slices(text, cuts[:-1], cuts[1:]))
+        ids = np.fromiter(chain.from_iterable(runs), self.id_type)
+        spelled = np.append(0, pc.binary_length(self._piece_array).to_numpy()[ids].cumsum())
+        return pa.ListArray.from_arrays(np.searchsorted(spelled, borders).astype(np.int32), ids)
+
     def _spell(self, ids: Sequence[int]) -> bytes:
         return b"".join(map(self._pieces.__getitem__, ids))
 
@@ -139,6 +161,24 @@ class ByteBpe:
         return tokenizer
 
 
+def _word_starts(text: bytes) -> np.ndarray:
+    """For each place from 0 to the text's length, whether a word starts there."""
+    octets = np.frombuffer(text + bytes(2), np.uint8)
+    return (octets[:-1] == _SPACE) & _OPENS_WORD[octets[1:]]
+
+
+def _split_words(texts: Sequence[bytes]) -> tuple[pa.BinaryArray, np.ndarray]:
+    """All texts cut at the starts of words, and the borders between the texts in that array."""
+    joined, borders = b"".join(texts), np.cumsum([0, *map(len, texts)])
+    is_cut = _word_starts(joined)
+    # A space that ends a text starts no word with the next text.
+    is_cut[borders[1:] - 1] = False
+    is_cut[borders] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers), cuts.searchsorted(borders)
+
+
 def _byte_alphabet() -> dict[int, int]:
     """A vocabulary writes the bytes that have no visible Latin-1 sign as U+0100, U+0101..."""
     hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]

@@ -1,5 +1,6 @@
 import random
 import struct
+import sys
 from hashlib import sha256
 
 import pytest
@@ -32,6 +33,22 @@ def test_repaired_chunks_equal_the_whole_text(bpe, tokenizer, fragments, chunk_b
     assert bpe.join(map(bpe.encode, chunks)) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_runs_of_every_white_space_are_cut_as_the_tokenizer_cuts_them(bpe, tokenizer):
+    spaces = [sign for sign in map(chr, range(sys.maxunicode + 1)) if sign.isspace()]
+    for sign in (*spaces, "\u180e", "\u200b", "\ufeff"):
+        for run in (sign * 2, sign * 5, f"\n\n{sign}", f"{sign}\n\n", f"{sign} ", f"  {sign}"):
+            text = f"a{run}b{run}'s{run}1{run}.{run}"
+            assert bpe.encode_all([text.encode()])[0].tolist() == tokenizer.encode(text).ids
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.lists(st.sampled_from([*map(str.encode, FRAGMENTS), b"\xc3", b"\xff"]))))
+def test_texts_encoded_together_get_the_ids_that_they_get_alone(bpe, tokenizer, fragments):
+    texts = [b"".join(parts) for parts in fragments]
+    expected = [tokenizer.encode(text.decode(errors="replace")).ids for text in texts]
+    assert [ids.tolist() for ids in bpe.encode_all(texts)] == expected
+
+
 def test_a_shared_passage_is_cut_alike_after_any_opening():
     rng = random.Random(0)
     passage = prose(rng, 2_000)
@@ -48,9 +65,9 @@ def test_a_chunk_that_many_blocks_hold_is_encoded_once(spark, bpe, tokenizer):
     class Counting:
         join, id_type = bpe.join, bpe.id_type
 
-        def encode(self, chunk: bytes) -> list[int]:
-            encodings.add(chunk == watched)
-            return bpe.encode(chunk)
+        def encode_all(self, chunks):
+            encodings.add(list(chunks).count(watched))
+            return bpe.encode_all(chunks)
 
     encoded = encode_documents(documents_of(spark, numbered(texts)), Counting(), 64, 10_000)
     assert dict(encoded.collect()) == {n: tokenizer.encode(t).ids for n, t in enumerate(texts)}
