@@ -22,7 +22,8 @@ from hopweave.llm.exact_dedup import mark_copies
 from hopweave.llm.mixing import repeat_copies
 from hopweave.llm.quality import score_quality
 from hopweave.llm.simhash import simhash_classes
-from hopweave.plans.checkpoints import Checkpoint, scratch_scope
+from hopweave.plans.checkpoints import Checkpoint, materialize, scratch_scope
+from hopweave.plans.skew import lookup_repeats
 from hopweave.session import build_session
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -99,7 +100,7 @@ def main() -> None:
 def _key(docs: DataFrame) -> Column:
     """Stands for a row, so that the operators store their decisions without the texts."""
     others = F.struct(*(quoted(name) for name in docs.columns if name != "text"), F.isnull("text"))
-    return F.struct("doc_id", F.xxhash64("text", F.to_json(others)).alias("content"))
+    return F.concat_ws(":", "doc_id", F.hex(F.xxhash64("text", F.to_json(others))))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -107,9 +108,13 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _take(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Each distinct row of ``docs``, once for every time that its ``key`` was ``chosen``."""
+    """Each distinct row of ``docs``, once for every time that its ``key`` was ``chosen``.
+
+    One shuffle of the texts serves both steps. A row that is chosen very often is copied to slices.
+    """
     rows = docs.select(_key(docs).alias("key"), F.struct("*").alias("whole"))
-    return rows.dropDuplicates(["key"]).join(chosen.select("key"), "key").select("whole.*")
+    keys = materialize(chosen.select("key"))
+    return lookup_repeats(keys, rows.dropDuplicates(["key"]), ["key"], "inner").select("whole.*")
 
 
 if __name__ == "__main__":
