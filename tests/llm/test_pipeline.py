@@ -6,7 +6,7 @@ import pytest
 import corpus_pipeline
 from hopweave.llm import presets
 from hopweave.plans.checkpoints import materialize
-from tests.helpers import rows_of
+from tests.helpers import final_plan, rows_of
 from tests.llm import plain
 from tests.llm.corpora import prose
 
@@ -67,5 +67,22 @@ def test_every_mixed_row_is_encoded_and_a_whole_run_agrees(spark, folder, steps,
     assert rows_of(corpus_pipeline.run(spark, folder).select("doc_id", "ids")) == expected
 
 
+def test_a_stage_shuffles_its_texts_and_its_decisions_once_each(cluster, folder):
+    docs = presets.table(cluster, folder, "documents")
+    plan = final_plan(corpus_pipeline.drop_exact_copies(cluster, docs, folder))
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_a_much_repeated_row_is_mixed_in_many_tasks(cluster, corpus_of):
+    rng = random.Random(2)
+    others = [(n, prose(rng, 3), "web") for n in range(1, 2_000)]
+    folder = corpus_of([*others, *[(0, "the same row", "web")] * 2_000])
+    docs = presets.table(cluster, folder, "documents")
+    mixed = corpus_pipeline.mix_sources(cluster, docs, folder)
+    placed = mixed.selectExpr("doc_id", "spark_partition_id() AS task").collect()
+    per_task = Counter(row.task for row in placed if row.doc_id == 0)
+    assert per_task.total() == 2_000 and max(per_task.values()) < 1_500
+
+
 def test_an_empty_corpus_stays_empty(spark, corpus_of):
     assert corpus_pipeline.run(spark, corpus_of([])).collect() == []
