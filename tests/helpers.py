@@ -24,3 +24,16 @@ def final_plan(frame: DataFrame) -> str:
     """Run ``frame`` and return the physical plan that adaptive execution ended with."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().executedPlan().toString()
+
+
+def shuffled_rows(frame: DataFrame) -> list[int]:
+    """Run ``frame`` and return how many rows each of its shuffles wrote."""
+    frame.collect()
+    written, nodes = [], [frame._jdf.queryExecution().executedPlan().executedPlan()]
+    for node in nodes:
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "ShuffleExchangeExec":
+            written.append(node.metrics().apply("shuffleRecordsWritten").value())
+        nodes += [node.plan()] if kind.endswith("QueryStageExec") else []
+        nodes += [children.apply(index) for index in range(children.size())]
+    return written
