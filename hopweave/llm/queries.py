@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from hopweave.llm import presets
 from hopweave.llm.bpe import encode_documents, round_trip_digests
+from hopweave.llm.divergence import audit_sources
 from hopweave.llm.exact_dedup import mark_copies
+from hopweave.llm.importance import resample_towards
+from hopweave.llm.line_dedup import LineRule, remove_common_lines
 from hopweave.llm.quality import score_quality
 from hopweave.llm.sharding import assign_shards
 from hopweave.llm.simhash import simhash_classes
@@ -106,3 +109,92 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     bpe = presets.byte_bpe()
     encoded = encode_documents(presets.table(spark, folder, "documents"), bpe)
     return round_trip_digests(encoded, bpe).drop("ids")
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the lines of 20 characters that 3 documents share."""
+    documents = presets.table(spark, folder, "documents")
+    cleaned = remove_common_lines(documents, LineRule(min_characters=20, min_documents=3))
+    return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")
+
+
+LINE_DEDUP_SQL = r"""
+WITH split AS MATERIALIZED (
+    SELECT row_number() OVER () AS serial, doc_id,
+           string_split(coalesce(text, ''), chr(10)) AS lines
+    FROM documents
+), placed AS (
+    SELECT serial, doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM split
+), keyed AS (
+    SELECT *, translate(
+        regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+    ) AS key
+    FROM placed
+), judged AS (
+    SELECT *, length(key) >= 20 AND count(DISTINCT serial) OVER holders >= 3
+              AND doc_id IS DISTINCT FROM max(doc_id) OVER holders AS dropped
+    FROM keyed
+    WINDOW holders AS (PARTITION BY key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), ''))
+           AS kept_sha256
+FROM judged
+GROUP BY serial, doc_id
+"""
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far apart each language's sources are, and the ten terms that each overuses most."""
+    documents = presets.table(spark, folder, "documents")
+    return audit_sources(documents, min_documents=10, top_terms=10, smoothing=2)
+
+
+SOURCE_DIVERGENCE_SQL = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS serial,
+           coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), uses AS MATERIALIZED (
+    SELECT serial, lang, source,
+           unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), kept AS (
+    SELECT lang, term, count(*) AS n FROM uses GROUP BY ALL HAVING count(DISTINCT serial) >= 10
+), lang_shares AS (
+    SELECT lang, term, 1 + 1000000000::HUGEINT * (n + 2) // sum(n + 2) OVER (PARTITION BY lang) AS q
+    FROM kept
+), sources AS (
+    SELECT DISTINCT lang, source FROM texts
+), counts AS (
+    SELECT lang, source, term, q, count(serial) AS n
+    FROM sources JOIN lang_shares USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY ALL
+), shares AS MATERIALIZED (
+    SELECT *, 1 + 1000000000::HUGEINT * (n + 2) // sum(n + 2) OVER (PARTITION BY lang, source) AS p
+    FROM counts
+), parts AS (
+    SELECT lang, one.source, 'pair' AS part, other.source AS item,
+           (one.p - other.p) * (one.p - other.p) // (one.p + other.p) AS gap
+    FROM shares one JOIN shares other USING (lang, term) WHERE one.source <> other.source
+    UNION ALL
+    SELECT lang, one.source, 'pair', other.source, 0
+    FROM sources one JOIN sources other USING (lang) WHERE one.source <> other.source
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q)
+    FROM shares WHERE n > 0 AND p > q
+), summed AS (
+    SELECT lang, source, part, item, sum(gap)::BIGINT AS value FROM parts GROUP BY ALL
+)
+SELECT *, row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM summed
+QUALIFY part = 'pair' OR rank <= 10
+"""
+
+
+def importance_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeness to the ``benchmark`` texts, and its rank if among the 5% drawn."""
+    documents, target = (presets.table(spark, folder, name) for name in ("documents", "benchmark"))
+    return resample_towards(documents, target, percent=5, min_words=20, seed=42)

@@ -19,6 +19,7 @@ COLUMNS = {
     queries.token_counts: "n_tokens bigint",
     queries.source_mix: "size bigint, source_size bigint, target double, taken bigint, copies int",
     queries.bpe_round_trip: "n_tokens bigint, ids_sha256 string, decoded_sha256 string",
+    queries.line_dedup: "n_lines bigint, n_dropped bigint, kept_sha256 string",
 }
 
 
