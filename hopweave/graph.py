@@ -1,7 +1,9 @@
 """The two views of a graph that operators work on."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import cached_property
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from copy import copy
+from functools import cached_property, partial
 from typing import Any, Literal, Self
 
 from pyspark import StorageLevel
@@ -9,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopweave.functions.columns import Expression, as_column, exprs, quoted
-from hopweave.operators.layout import repartition_edges
-from hopweave.plans.adjacency import Adjacency
+from hopweave.operators.layout import VertexCut
+from hopweave.plans.adjacency import Adjacency, SharedLayouts
 from hopweave.plans.checkpoints import materialize
+from hopweave.plans.cuts import PART, CutAdjacency
 from hopweave.plans.skew import HotKeys, lookup_ends, measured
 from hopweave.schema import EDGE_COLUMNS, VERTEX_COLUMNS, require_columns
 
@@ -99,12 +102,22 @@ class Graph:
     ``edges`` has non-null ``src`` and ``dst``; repeats and self-loops are kept. ``listed`` has one
     row per ``id`` with that vertex's attributes. An edge end that is not listed is a vertex too,
     with null attributes. Build graphs with the ``from_...`` methods, which check their input.
+
+    ``cut`` is the layout that :meth:`partition_edges` chose. Without one, operators choose.
     """
 
-    def __init__(self, listed: DataFrame, edges: DataFrame, hubs: HotKeys | None = None):
+    def __init__(
+        self,
+        listed: DataFrame,
+        edges: DataFrame,
+        hubs: HotKeys | None = None,
+        cut: VertexCut | None = None,
+    ):
         self.listed = listed
         self.edges = edges
         self.hubs = HotKeys(edges, "src", "dst") if hubs is None else hubs
+        self.cut = cut
+        self.layouts = SharedLayouts()
 
     @classmethod
     def from_tables(
@@ -192,42 +205,66 @@ class Graph:
     @cached_property
     def simple(self) -> SimpleGraph:
         """Who neighbours whom. The first use computes and stores the links."""
+        if self.cut:
+            return SimpleGraph(materialize(self.placed_links().drop(PART)))
         return SimpleGraph.from_edges(self.edges)
 
-    def adjacency(self, direction: Direction = "either") -> Adjacency:
+    def partition_edges(self, strategy: str | None, parts: int | None = None) -> Self:
+        """The same graph with a :class:`VertexCut`, by default as fine as its edges' partitions.
+
+        Nothing moves yet. Links, searches and vertex programs then shuffle the edges once, into
+        those parts, and work on them there. Graphs that are derived from this one keep the cut.
+        Without a ``strategy`` the layout is left to each operator.
+        """
+        cut = None if strategy is None else VertexCut.of(self.edges, strategy, parts)
+        return type(self)(self.listed, self.edges, self.hubs, cut)
+
+    @property
+    def placed_edges(self) -> DataFrame:
+        """The edges with each part of the cut as one partition; as they are if there is no cut."""
+        return self.cut.place(self.edges).drop(PART) if self.cut else self.edges
+
+    def placed_links(self, *flags: str) -> DataFrame:
+        """The links of a graph with a cut, each formed in its part, with ``flags`` of their edges.
+
+        These are aggregates over ``src`` and ``dst`` to which repeated edges make no difference.
+        """
+        return links_of(self.cut.place(self._pairs(), undirected=True), *flags, scope=[PART])
+
+    @contextmanager
+    def keeping_layouts(self) -> Iterator[Self]:
+        """The same graph, on which a chain of programs lays the edges out only once.
+
+        Graphs with other vertex attributes share the layouts, and the block's end releases them.
+        """
+        keeping = copy(self)
+        with SharedLayouts() as keeping.layouts:
+            yield keeping
+
+    def adjacency(self, direction: Direction = "either") -> AbstractContextManager[Adjacency]:
         """The distinct arcs between different vertices, ready for an iterative algorithm."""
-        if direction == "either":
-            return self.simple.adjacency()
-        arcs = oriented(self.edges.selectExpr("src", "dst").where("src <> dst"), direction)
-        return Adjacency(materialize(arcs.distinct()))
+        return self.layouts.get(_checked(direction), partial(self._one_way_adjacency, direction))
 
-    def two_way_adjacency(self) -> Adjacency:
+    def two_way_adjacency(self) -> AbstractContextManager[Adjacency]:
         """One layout for runs in all directions: each link gives an arc both ways.
 
         An arc is ``forward`` if an edge runs along it and ``backward`` if one runs against it.
         """
-        flags = "bool_or(src < dst) AS up", "bool_or(src > dst) AS down"
-        simple = SimpleGraph.from_edges(self.edges, *flags)
-        arcs = simple.arcs.selectExpr(
-            "src",
-            "dst",
-            "if(src < dst, up, down) AS forward",
-            "if(src < dst, down, up) AS backward",
-        )
-        return Adjacency(arcs, simple.hubs)
+        return self.layouts.get("two ways", self._two_way_adjacency)
 
-    def partition_edges(self, strategy: str, parts: int | None = None) -> Self:
-        """The same graph, with its edges in the partitions of a vertex-cut ``strategy``."""
-        return type(self)(self.listed, repartition_edges(self.edges, strategy, parts), self.hubs)
+    def adjacency_of(self, arcs: DataFrame) -> Adjacency:
+        """Other distinct, stored ``arcs`` between the vertices, laid out like the graph's own."""
+        return CutAdjacency(self.cut.place(arcs), self.cut.parts) if self.cut else Adjacency(arcs)
 
     def with_vertices(self, vertices: DataFrame) -> Self:
         """The same edges with other attributes, such as an operator's result.
 
-        ``vertices`` must have exactly one row for every vertex. Links that are stored already are
-        shared with the new graph.
+        ``vertices`` must have exactly one row for every vertex. The new graph has the same cut, and
+        shares the links and layouts that exist already.
         """
-        changed = type(self)(require_columns(vertices, VERTEX_COLUMNS, "vertex table"), self.edges)
-        changed.hubs, changed.vertices = self.hubs, vertices
+        require_columns(vertices, VERTEX_COLUMNS, "vertex table")
+        changed = type(self)(vertices, self.edges, self.hubs, self.cut)
+        changed.layouts, changed.vertices = self.layouts, vertices
         if "simple" in vars(self):
             changed.simple = self.simple
         return changed
@@ -254,7 +291,8 @@ class Graph:
         """
         kept = measured(self.vertices.where(vertex_condition))
         edges = lookup_ends(self.edges.where(edge_condition), kept.select("id"), "left_semi")
-        return type(self)(kept, edges.selectExpr(*map(quoted, self.edges.columns)), self.hubs)
+        edges = edges.selectExpr(*map(quoted, self.edges.columns))
+        return type(self)(kept, edges, self.hubs, self.cut)
 
     def persist(self, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Self:
         """Cache both tables for several queries in a row."""
@@ -267,3 +305,30 @@ class Graph:
         self.listed.unpersist(blocking)
         self.edges.unpersist(blocking)
         return self
+
+    def _one_way_adjacency(self, direction: Direction) -> Adjacency:
+        if self.cut and direction == "either":
+            return CutAdjacency(SimpleGraph(self.placed_links()).arcs, self.cut.parts)
+        if self.cut:
+            distinct = self.cut.place(self._pairs()).distinct()
+            return CutAdjacency(oriented(distinct, direction), self.cut.parts)
+        if direction == "either":
+            return self.simple.adjacency()
+        arcs = oriented(self.edges.selectExpr("src", "dst").where("src <> dst"), direction)
+        return Adjacency(materialize(arcs.distinct()))
+
+    def _two_way_adjacency(self) -> Adjacency:
+        flags = "bool_or(src < dst) AS up", "bool_or(src > dst) AS down"
+        links = self.placed_links(*flags) if self.cut else materialize(links_of(self.edges, *flags))
+        simple = SimpleGraph(links)
+        ways = "if(src < dst, up, down) AS forward", "if(src < dst, down, up) AS backward"
+        arcs = simple.arcs.selectExpr("*", *ways).drop("up", "down")
+        return CutAdjacency(arcs, self.cut.parts) if self.cut else Adjacency(arcs, simple.hubs)
+
+    def _pairs(self) -> DataFrame:
+        """The ends of the edges that are no loops, with too few copies of any to crowd a part."""
+        pairs = self.edges.select("src", "dst").where("src <> dst")
+        if not self.hubs:
+            return pairs
+        joins_hubs = f"({self.hubs.contain('src')} AND {self.hubs.contain('dst')})"
+        return pairs.where(f"NOT {joins_hubs}").union(pairs.where(joins_hubs).distinct())

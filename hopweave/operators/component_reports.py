@@ -9,7 +9,7 @@ from hopweave.functions.columns import Expression, as_column, exprs
 from hopweave.graph import Graph
 from hopweave.operators.components import group_sizes, label_components, name_groups, spanning_edges
 from hopweave.operators.degrees import neighbor_counts, out_degrees
-from hopweave.operators.traversal import component_roots, search, search_forest
+from hopweave.operators.traversal import component_roots, deep_search, search_forest
 from hopweave.operators.triangles import local_clustering
 from hopweave.plans.checkpoints import Checkpoint, materialize
 from hopweave.plans.ranking import paged_lists, running_sums
@@ -98,15 +98,14 @@ def diameter_bounds(graph: Graph) -> DataFrame:
     """
     farthest = "max(struct(dist, id))"
     start = component_roots(graph).selectExpr("id", "id AS component")
-    carry = {"component": ("component", F.min)}
     with graph.adjacency() as adjacency:
         first = materialize(
-            search(adjacency, start, carry=carry)
+            deep_search(adjacency, start)
             .groupBy("component")
             .agg(*exprs("count(*) AS vertices", f"{farthest} AS one"))
         )
         second = (
-            search(adjacency, first.selectExpr("one.id", "component"), carry=carry)
+            deep_search(adjacency, first.selectExpr("one.id", "component"))
             .groupBy("component")
             .agg(F.expr(f"{farthest} AS other"))
         )

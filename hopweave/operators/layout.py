@@ -1,51 +1,92 @@
 """Vertex-cut layouts: assign every edge to one of a fixed number of parts."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 
+from hopweave.functions.columns import exprs
+from hopweave.plans.cuts import PART
 
-def _grid(parts: int) -> str:
+
+def _grid(src: str, dst: str, parts: int) -> str:
     """A cell of a grid with a row per group of sources and a column per group of targets.
 
     A vertex lies in one row and one column, about 2 * sqrt(parts) cells, and a hub's edges are
     spread along them. If ``parts`` is not a square, the last row is shorter and gets fewer sources.
     """
     width = math.isqrt(parts - 1) + 1
-    row = f"(pmod(xxhash64(src), {parts}) DIV {width})"
+    row = f"(pmod(xxhash64({src}), {parts}) DIV {width})"
     row_width = f"least({width}, {parts} - {row} * {width})"
-    return f"{row} * {width} + pmod(xxhash64(dst), {row_width} * {width}) DIV {width}"
-
+    return f"{row} * {width} + pmod(xxhash64({dst}), {row_width} * {width}) DIV {width}"
 
-def _hashed(*columns: str) -> Callable[[int], str]:
-    return lambda parts: f"pmod(xxhash64({', '.join(columns)}), {parts})"
 
-
-STRATEGIES: dict[str, Callable[[int], str]] = {
+STRATEGIES: dict[str, Callable[[str, str, int], str]] = {
     "grid": _grid,
-    "random": _hashed("src", "dst"),
-    "random_undirected": _hashed("least(src, dst)", "greatest(src, dst)"),
-    "source": _hashed("src"),
+    "random": "pmod(xxhash64({0}, {1}), {2})".format,
+    "random_undirected": "pmod(xxhash64(least({0}, {1}), greatest({0}, {1})), {2})".format,
+    "source": "pmod(xxhash64({0}), {2})".format,
 }
 
 
-def assign_parts(edges: DataFrame, strategy: str, parts: int, column: str = "part") -> DataFrame:
-    """Add ``column``, from 0 to ``parts - 1``, by a strategy that depends on the two ends alone.
+@dataclass(frozen=True)
+class VertexCut:
+    """A ``strategy`` that puts each edge in one of ``parts`` parts by its two ends alone.
 
-    ``grid`` bounds the parts that a vertex occurs in. ``random`` fills parts evenly and keeps
-    parallel edges together, ``random_undirected`` opposite ones too. ``source`` keeps all edges
-    from one vertex together.
+    ``grid`` bounds the parts that a vertex occurs in. ``random`` fills parts evenly, and
+    ``random_undirected`` keeps opposite edges together as well. ``source`` keeps all edges from one
+    vertex together, so it suits only graphs without hubs. All keep parallel edges together.
     """
-    if strategy not in STRATEGIES:
-        raise ValueError(f"strategy must be one of {tuple(STRATEGIES)}, not {strategy!r}")
-    if parts < 1:
-        raise ValueError("parts must be at least 1")
-    return edges.selectExpr("*", f"int({STRATEGIES[strategy](parts)}) AS {column}")
+
+    strategy: str
+    parts: int
+
+    def __post_init__(self) -> None:
+        if self.strategy not in STRATEGIES:
+            raise ValueError(f"strategy must be one of {tuple(STRATEGIES)}, not {self.strategy!r}")
+        if self.parts < 1:
+            raise ValueError("parts must be at least 1")
+
+    @classmethod
+    def of(cls, edges: DataFrame, strategy: str, parts: int | None = None) -> Self:
+        """A cut for ``edges``, by default with as many parts as they have partitions."""
+        return cls(strategy, max(edges.rdd.getNumPartitions(), 1) if parts is None else parts)
+
+    def part(self, undirected: bool = False) -> str:
+        """SQL for an edge's part; if ``undirected``, for that of the edge from its smaller end."""
+        ends = ("least(src, dst)", "greatest(src, dst)") if undirected else ("src", "dst")
+        return f"int({STRATEGIES[self.strategy](*ends, self.parts)})"
+
+    def place(self, edges: DataFrame, undirected: bool = False) -> DataFrame:
+        """The edges with their :data:`PART`, each part as the Spark partition of that number."""
+        placed = edges.selectExpr("*", f"{self.part(undirected)} AS {PART}")
+        return placed.repartitionById(self.parts, PART)
+
+
+def assign_parts(edges: DataFrame, strategy: str, parts: int, column: str = "part") -> DataFrame:
+    """Add ``column``, the edge's part in a :class:`VertexCut`, from 0 to ``parts - 1``."""
+    return edges.selectExpr("*", f"{VertexCut(strategy, parts).part()} AS {column}")
 
 
 def repartition_edges(edges: DataFrame, strategy: str, parts: int | None = None) -> DataFrame:
     """Make each part of :func:`assign_parts` a Spark partition; by default as many as there are."""
-    parts = max(edges.rdd.getNumPartitions(), 1) if parts is None else parts
-    placed = assign_parts(edges, strategy, parts, "_part")
-    return placed.repartitionById(parts, "_part").drop("_part")
+    return VertexCut.of(edges, strategy, parts).place(edges).drop(PART)
+
+
+def compare_cuts(edges: DataFrame, cuts: Sequence[VertexCut]) -> DataFrame:
+    """What a superstep would cost on each cut, by ``strategy`` and ``parts``; no edges, no rows.
+
+    Its slowest task has ``most_edges``. It sends ``copies`` of the ``vertices`` to the parts, and
+    ``most_copies`` of one of them.
+    """
+    placings = (f"'{cut.strategy}', {cut.parts}, {cut.part()}" for cut in cuts)
+    placed = edges.selectExpr(
+        "src", "dst", f"stack({len(cuts)}, {', '.join(placings)}) AS (strategy, parts, part)"
+    )
+    cut = ["strategy", "parts"]
+    sizes = placed.groupBy(*cut, "part").count().groupBy(*cut).agg(*exprs("max(count) most_edges"))
+    homes = placed.selectExpr(*cut, "part", "explode(array(src, dst)) AS id").distinct()
+    copies = exprs("count(*) AS vertices", "sum(count) AS copies", "max(count) AS most_copies")
+    return sizes.join(homes.groupBy(*cut, "id").count().groupBy(*cut).agg(*copies), cut)

@@ -6,9 +6,10 @@ All rules are SQL text or Columns, so a superstep runs as generated code without
 import itertools
 import operator
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from functools import reduce
-from typing import Literal
+from functools import partial, reduce
+from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +17,13 @@ from pyspark.sql import functions as F
 from hopweave.functions.columns import Expression, as_column, exprs, quoted
 from hopweave.graph import Direction, Graph, along
 from hopweave.operators.messages import aggregate_messages
+from hopweave.operators.regions import Regions
 from hopweave.plans.adjacency import Adjacency
-from hopweave.plans.checkpoints import Checkpoint, materialize
-from hopweave.plans.iteration import Step, converge, iterate
+from hopweave.plans.checkpoints import materialize
+from hopweave.plans.cuts import PART, CutAdjacency
+from hopweave.plans.iteration import Step, hops_by_level, iterate, settle
+from hopweave.plans.layers import STEP, LayeredState, Progress
 from hopweave.plans.pinned import pinned
-from hopweave.plans.skew import lookup
 
 Merge = Callable[[Column], Column]
 
@@ -31,10 +34,10 @@ QUIET_RATIO = 50
 # Per active direction: whether an active vertex sees the edges from it, to it or both, and which of
 # those send. An edge with two active ends must send only once.
 _SENDING_EDGES = {
-    "out": ([True], "true"),
-    "in": ([False], "true"),
-    "either": ([True, False], "outgoing OR NOT far_active"),
-    "both": ([True], "far_active"),
+    "out": ("array(true)", "true"),
+    "in": ("array(false)", "true"),
+    "either": ("array(true, false)", "outgoing OR NOT far_active"),
+    "both": ("array(true)", "far_active"),
 }
 
 
@@ -119,26 +122,24 @@ def pregel(
     program: VertexProgram,
     max_steps: int | None = None,
     senders: Expression = "true",
+    finish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Run ``program`` on ``state (id, ...)`` until no message is sent or ``max_steps`` are done.
 
     The vertices that meet the condition ``senders`` send in the first superstep. Messages travel in
     the direction of the ``adjacency``, as in ``graph.adjacency("out")``. Most programs end with a
     long tail in which few vertices change; that part runs as a :func:`ripple`.
+
+    ``finish`` is a faster way from any state to the final one on deep graphs. A run without
+    ``max_steps`` turns to it after ``spark.hopweave.hopsByLevel`` supersteps.
     """
-    step = superstep(adjacency, program, state.columns)
     if program.initial_message:
         state = _receive_initial(state, program.initial_message, program.update)
     start = state.withColumn("active", as_column(senders).eqNullSafe(True))
-    for done, saved in iterate(start, step, max_steps):
-        state = saved.rows.drop("active")
-        size, active = saved.metrics["size"], saved.metrics["active"]
-        if active and done != max_steps and size >= max(QUIET_VERTICES, active * QUIET_RATIO):
-            moving = saved.rows.where("active").drop("active")
-            left = None if max_steps is None else max_steps - done
-            stirred = ripple(adjacency, state, moving, program, left)
-            return stirred.unionByName(state.join(stirred, "id", "left_anti"))
-    return state
+    if finish is None or max_steps is not None:
+        return _supersteps(adjacency, start, program, max_steps)[0]
+    state, is_final = _supersteps(adjacency, start, program, hops_by_level(state.sparkSession))
+    return state if is_final else finish(state)
 
 
 def run_program(
@@ -165,9 +166,7 @@ def ripple(
     Only the vertices that a message reaches are shuffled and written, and only they and the
     senders are returned. The rest of the state stays where it is.
     """
-    with pinned(stored, "id") as resting:
-        step = superstep(adjacency, program, stored.columns, resting=resting)
-        return converge(senders.selectExpr("*", "true AS active"), step, max_steps)
+    return _ripple(adjacency, stored, senders, program, max_steps)[0]
 
 
 def pregel_on_triplets(
@@ -180,62 +179,88 @@ def pregel_on_triplets(
     initial_message: Expression | None = None,
     active_direction: Literal["out", "in", "either", "both"] = "either",
     max_steps: int | None = None,
-) -> DataFrame:
-    """Run a program whose send rules see both ends of an edge; returns the final vertices.
+    on_superstep: Callable[[Progress], None] | None = None,
+) -> Graph:
+    """Run a program whose send rules see both ends of an edge, giving a graph for the next call.
 
     The state is the graph's vertex attributes, and ``update`` gives their new values from the old
     ones and the merged ``message``. After the first superstep an edge sends only if a message
-    reached its source (``out``), its target (``in``), ``either`` or ``both``.
+    reached its source (``out``), its target (``in``), ``either`` or ``both``. The run ends when
+    nothing is sent or after ``max_steps``; ``on_superstep`` is told of each superstep's receivers.
 
-    The edges are laid out once. A superstep takes those at the active vertices and looks up their
-    other ends, which costs one more shuffle than :func:`pregel`; prefer that where it is enough.
+    The edges are laid out once, in the graph's cut if it has one. A superstep takes those at the
+    active vertices, looks up their other ends and writes only the vertices that received something.
+    That is one more shuffle than :func:`pregel` needs; prefer that where it is enough.
     """
     if active_direction not in _SENDING_EDGES:
         raise ValueError(f"active_direction must be one of {tuple(_SENDING_EDGES)}")
-    state = graph.vertices
-    updated = _updated(state.columns, update, F.expr("message IS NOT NULL"))
+    start = graph.vertices
+    updated = _updated(start.columns, update, F.lit(True))
     if initial_message is not None:
-        state = _receive_initial(state, {"message": initial_message}, update)
-    saved = Checkpoint(state.selectExpr("*", "true AS active"))
+        start = _receive_initial(start, {"message": initial_message}, update)
     merged = {"message": merge(F.expr("message"))}
-    with edges_by_vertex(graph, active_direction) as adjacency:
+    with edges_by_vertex(graph, active_direction) as adjacency, LayeredState(start) as state:
         for _ in itertools.count() if max_steps is None else range(max_steps):
-            triplets = active_triplets(graph, adjacency, saved.rows, active_direction)
+            triplets = active_triplets(adjacency, state, active_direction)
             messages = aggregate_messages(triplets, merged, to_src=to_src, to_dst=to_dst)
-            state = saved.rows.join(messages, "id", "left")
-            state = state.select(*updated, F.expr("message IS NOT NULL AS active"))
-            previous, saved = saved, Checkpoint(state, active="count_if(active)")
-            previous.discard()
-            if not saved.metrics["active"]:
+            receivers = state.attach(messages.where("message IS NOT NULL"), "id", "own")
+            progress = state.apply(receivers.select("own.*", "message").select(*updated))
+            if on_superstep:
+                on_superstep(progress)
+            if not progress.changed:
                 break
-    return saved.rows.drop("active")
+    return graph.with_vertices(state.rows)
 
 
-def edges_by_vertex(graph: Graph, active_direction: str) -> Adjacency:
+def lowering(name: str, per_hop: Expression | int = 0) -> dict[str, Any]:
+    """The rules for :func:`pregel_on_triplets` that spread the smallest value of one attribute.
+
+    An edge offers each end the other's value plus ``per_hop``, but only if that is an improvement.
+    """
+    added = F.lit(per_hop) if isinstance(per_hop, int) else as_column(per_hop)
+
+    def offer(sender: str, receiver: str) -> Column:
+        offered, held = (F.col(quoted(f"{end}_{name}")) for end in (sender, receiver))
+        return F.when(held.isNull() | (offered + added < held), offered + added)
+
+    return {
+        "to_src": offer("dst", "src"),
+        "to_dst": offer("src", "dst"),
+        "merge": F.min,
+        "update": {name: f"least({quoted(name)}, message)"},
+    }
+
+
+def edges_by_vertex(graph: Graph, active_direction: str) -> AbstractContextManager[Adjacency]:
     """Every whole ``edge`` as an arc from each end that can make it send."""
-    sides = F.explode(F.lit(_SENDING_EDGES[active_direction][0]))
-    seen = graph.edges.select(F.struct("*").alias("edge"), sides.alias("outgoing"))
+    sides = f"explode({_SENDING_EDGES[active_direction][0]}) AS outgoing"
+    whole = f"struct({', '.join(map(quoted, graph.edges.columns))}) AS edge"
     ends = "if(outgoing, edge.src, edge.dst) AS src", "if(outgoing, edge.dst, edge.src) AS dst"
-    return Adjacency(materialize(seen).selectExpr(*ends, "*"), graph.hubs)
 
+    def lay_out() -> Adjacency:
+        if graph.cut:
+            seen = graph.cut.place(graph.edges).selectExpr(whole, PART, sides)
+            return CutAdjacency(seen.selectExpr(*ends, "*"), graph.cut.parts)
+        # The copies of an edge differ in their stored number, by which a hub's slices share them.
+        stored = materialize(graph.edges.selectExpr(whole, "monotonically_increasing_id() AS copy"))
+        return Adjacency(stored.selectExpr("*", sides).selectExpr(*ends, "*"), graph.hubs, ["copy"])
 
-def active_triplets(
-    graph: Graph, adjacency: Adjacency, state: DataFrame, active_direction: str
-) -> DataFrame:
-    """The triplets that send, given :func:`edges_by_vertex` and ``state (id, active, ...)``."""
-    attributes = [name for name in state.columns if name not in ("id", "active")]
-    packed = state.select("id", "active", F.struct(*map(quoted, attributes)).alias("near"))
-    reached = adjacency.scatter(packed.where("active")).where("dst IS NOT NULL")
-    reached = reached.select("src", "dst", "edge", "outgoing", "near")
-    joined = lookup(
-        reached, packed.toDF("dst", "far_active", "far"), "dst", hot=graph.hubs, spread_by=["src"]
-    )
+    return graph.layouts.get(sides, lay_out)
+
+
+def active_triplets(adjacency: Adjacency, state: LayeredState, active_direction: str) -> DataFrame:
+    """The triplets of :func:`edges_by_vertex` that send after the ``state``'s last step."""
+    attributes = [name for name in state.latest.columns if name != "id"]
+    senders = state.latest.selectExpr("id", "true AS active", "struct(*) AS near")
+    reached = adjacency.scatter(senders).where("dst IS NOT NULL")
+    joined = adjacency.with_targets(reached, partial(state.attach, key="dst", name="far"))
     ends = (
         F.expr(f"if(outgoing, {one}.{quoted(name)}, {other}.{quoted(name)})").alias(f"{end}_{name}")
         for end, one, other in (("src", "near", "far"), ("dst", "far", "near"))
         for name in attributes
     )
-    return joined.where(_SENDING_EDGES[active_direction][1]).select("edge.*", *ends)
+    judged = joined.withColumn("far_active", F.expr(f"far.{STEP} = {state.step}"))
+    return judged.where(_SENDING_EDGES[active_direction][1]).select("edge.*", *ends)
 
 
 def smallest_by_direction(
@@ -254,7 +279,14 @@ def smallest_by_direction(
     offers = {f"value_{d}": along(d, f"value_{d} + {per_hop}") for d in directions}
     state = start.selectExpr("id", *(f"value AS {name}" for name in offers))
     with graph.two_way_adjacency() as adjacency:
-        return pregel(adjacency, state, keep_smallest(**offers), max_steps=max_steps)
+
+        def by_regions(reached: DataFrame) -> DataFrame:
+            regions = Regions(adjacency.arcs)
+            gains = ({f"value_{d}": along(d, str(per_hop))} for d in directions)
+            runs = (regions.spread(reached, **gain) for gain in gains)
+            return reduce(partial(DataFrame.join, on="id", how="full"), runs)
+
+        return pregel(adjacency, state, keep_smallest(**offers), max_steps, finish=by_regions)
 
 
 def smallest_heard(
@@ -266,6 +298,34 @@ def smallest_heard(
     return heard.toDF("id", *directions).unpivot("id", None, "direction", "label")
 
 
+def _supersteps(
+    adjacency: Adjacency, start: DataFrame, program: VertexProgram, max_steps: int | None
+) -> tuple[DataFrame, bool]:
+    """The state after ``max_steps``, and whether it is known to be final."""
+    state, active = start.drop("active"), None
+    for done, saved in iterate(start, superstep(adjacency, program, state.columns), max_steps):
+        state = saved.rows.drop("active")
+        size, active = saved.metrics["size"], saved.metrics["active"]
+        if active and done != max_steps and size >= max(QUIET_VERTICES, active * QUIET_RATIO):
+            moving = saved.rows.where("active").drop("active")
+            left = None if max_steps is None else max_steps - done
+            stirred, is_final = _ripple(adjacency, state, moving, program, left)
+            return stirred.unionByName(state.join(stirred, "id", "left_anti")), is_final
+    return state, active == 0
+
+
+def _ripple(
+    adjacency: Adjacency,
+    stored: DataFrame,
+    senders: DataFrame,
+    program: VertexProgram,
+    max_steps: int | None,
+) -> tuple[DataFrame, bool]:
+    with pinned(stored, "id") as resting:
+        step = superstep(adjacency, program, stored.columns, resting=resting)
+        return settle(senders.selectExpr("*", "true AS active"), step, max_steps)
+
+
 def _updated(
     columns: Sequence[str], update: Mapping[str, Expression], received: Column
 ) -> list[Column]:

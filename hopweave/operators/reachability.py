@@ -88,7 +88,7 @@ def _peel_components(graph: Graph) -> Iterator[tuple[DataFrame, bool]]:
         ids = passable.rows.selectExpr("id")
         arcs = materialize(lookup_ends(arcs, ids, "left_semi").distinct())
         marks = Checkpoint(
-            _smallest_marks(Graph(ids, arcs), passable.metrics["pivot"], sweep),
+            _smallest_marks(Graph(ids, arcs, cut=graph.cut), passable.metrics["pivot"], sweep),
             with_pivot=f"count_if(upstream = {_FIRST_MARK} AND downstream = {_FIRST_MARK})",
         )
         settled = marks.rows.where("upstream = downstream")

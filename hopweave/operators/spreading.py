@@ -24,11 +24,13 @@ def farthest_first_centers(graph: Graph, centers: int) -> DataFrame:
     placed = "struct(0L AS dist, {} AS no, id AS center)".format
     graph = graph.with_vertices(materialize(connected_components(graph).drop("size")))
     graph = graph.map_vertices(nearest=f"if(id = component, {placed(1)}, NULL)")
-    graph = run_program(graph, spread, senders="id = component")
-    for number in range(2, centers + 1):
-        graph = graph.with_vertices(graph.vertices.drop("chosen")).join_vertices(_farthest(graph))
-        graph = graph.map_vertices(nearest=f"if(chosen, {placed(number)}, nearest)")
-        graph = run_program(graph, spread, senders="chosen")
+    with graph.keeping_layouts() as graph:
+        graph = run_program(graph, spread, senders="id = component")
+        for number in range(2, centers + 1):
+            unmarked = graph.with_vertices(graph.vertices.drop("chosen"))
+            graph = unmarked.join_vertices(_farthest(graph))
+            graph = graph.map_vertices(nearest=f"if(chosen, {placed(number)}, nearest)")
+            graph = run_program(graph, spread, senders="chosen")
     return graph.vertices.selectExpr(
         "id", "component", "nearest.center", "nearest.no AS center_no", "nearest.dist"
     )

@@ -1,7 +1,8 @@
 """Breadth-first search and cheapest paths.
 
 Roots are DataFrames with an ``id`` column, so one search can start from millions of them.
-Unreached vertices have null distances, and every search ends by itself.
+Unreached vertices have null distances, and every search ends by itself. One that proves to be deep
+stops taking a superstep per hop and crosses whole :mod:`regions <hopweave.operators.regions>`.
 """
 
 from collections.abc import Mapping, Sequence
@@ -22,12 +23,13 @@ from hopweave.operators.pregel import (
     smallest_by_direction,
     superstep,
 )
+from hopweave.operators.regions import Regions
 from hopweave.plans.adjacency import Adjacency
 from hopweave.plans.checkpoints import Checkpoint, materialize
 from hopweave.plans.frontier import LevelSearch
-from hopweave.plans.iteration import Step, union_all
+from hopweave.plans.iteration import Step, hops_by_level, union_all
 from hopweave.plans.ranking import running_sums
-from hopweave.plans.skew import lookup
+from hopweave.plans.skew import lookup, lookup_ends
 from hopweave.sources.versioned import VersionedTable
 
 Carried = Mapping[str, tuple[Expression, Merge]]
@@ -51,6 +53,37 @@ def search(
     return LevelSearch(make_step, single_visit=not scope).run(adjacency, roots, max_hops)
 
 
+def deep_search(
+    adjacency: Adjacency, roots: DataFrame, with_parents: bool = False, by_level: int | None = None
+) -> DataFrame:
+    """:func:`search` in far fewer rounds than hops: ``id``, ``dist`` and, if asked, ``parent``.
+
+    ``roots`` may have one more 64-bit integer column. A vertex gets the smallest value of it among
+    its nearest roots, and the smallest parent. The first ``by_level`` hops take a superstep each,
+    by default ``spark.hopweave.hopsByLevel``; what is unvisited then is searched by regions.
+    """
+    labels = [name for name in roots.columns if name != "id"]
+    if len(labels) > 1:
+        raise ValueError(f"roots may have one column beside id, not {labels}")
+    carry = {name: (name, F.min) for name in labels}
+    if with_parents:
+        roots, carry["parent"] = roots.selectExpr("*", "bigint(NULL) AS parent"), ("id", F.min)
+    by_level = hops_by_level(roots.sparkSession) if by_level is None else by_level
+    levels = LevelSearch(partial(_search_step, carry=carry), single_visit=True)
+    near, depth = levels.run_to(adjacency, roots, by_level)
+    frontier = near.where(f"dist = {by_level}")
+    if depth < by_level or frontier.isEmpty():
+        return near
+    arcs = adjacency.without(near.where(f"dist < {by_level}")).arcs if by_level else adjacency.arcs
+    far = Regions(arcs).spread(frontier, dist="1", **dict.fromkeys(labels, "0"))
+    if with_parents:
+        far = materialize(far)
+        steps = lookup_ends(arcs, far.select("id", "dist"), "inner").where("src_dist < dst_dist")
+        parents = steps.groupBy(F.expr("dst AS id")).agg(F.expr("min(src) AS parent"))
+        far = materialize(far.join(parents, "id"))
+    return near.unionByName(far.where(f"dist > {by_level}"))
+
+
 def directed_search(graph: Graph, roots: DataFrame, directions: Sequence[Direction]) -> DataFrame:
     """Search in several directions at once: ``id``, ``direction`` and ``dist`` where reached."""
     start = roots.selectExpr("id", "0L AS value")
@@ -80,7 +113,7 @@ def hop_distances(
     start = choose_root(graph, root)
     if direction == "either":
         with graph.adjacency() as adjacency:
-            reached = search(adjacency, start)
+            reached = deep_search(adjacency, start)
     else:
         reached = directed_search(graph, start, [direction]).drop("direction")
     return graph.ids.join(reached, "id", "left")
@@ -122,14 +155,10 @@ def shortest_paths(graph: Graph, root: int | None = None) -> DataFrame:
 
 
 def search_from_nearest(
-    adjacency: Adjacency, roots: DataFrame, with_parents: bool = False
+    adjacency: Adjacency, roots: DataFrame, with_parents: bool = False, by_level: int | None = None
 ) -> DataFrame:
     """One search from all ``roots``: ``id``, the nearest ``root`` (smallest on ties), ``dist``."""
-    start, carry = roots.selectExpr("id", "id AS root"), {"root": ("root", F.min)}
-    if with_parents:
-        start = start.selectExpr("*", "bigint(NULL) AS parent")
-        carry["parent"] = ("id", F.min)
-    return search(adjacency, start, carry=carry)
+    return deep_search(adjacency, roots.selectExpr("id", "id AS root"), with_parents, by_level)
 
 
 def nearest_root(graph: Graph, roots: DataFrame) -> DataFrame:
@@ -144,15 +173,17 @@ def component_roots(graph: Graph) -> DataFrame:
     return materialize(component_sizes(graph).selectExpr("component AS id"))
 
 
-def search_forest(graph: Graph, with_parents: bool = False) -> DataFrame:
+def search_forest(
+    graph: Graph, with_parents: bool = False, by_level: int | None = None
+) -> DataFrame:
     """Every vertex's ``id``, ``root`` (the smallest id of its component) and ``dist`` from it.
 
     This is what searching again and again from the smallest unvisited id gives. Finding the
-    components first lets all those searches run at once, in as many steps as the deepest needs.
+    components first lets all those searches run at once, as one :func:`deep_search`.
     """
     roots = component_roots(graph)
     with graph.adjacency() as adjacency:
-        return search_from_nearest(adjacency, roots, with_parents)
+        return search_from_nearest(adjacency, roots, with_parents, by_level)
 
 
 def search_log(forest: DataFrame) -> DataFrame:
@@ -212,7 +243,13 @@ def cheapest_paths(graph: Graph, root: int | None = None, cost: str = "attr") ->
     program = keep_smallest(best="struct(best.cost + toll AS cost, best.hops + 1 AS hops)")
     start = choose_root(graph, root).selectExpr("id", "struct(0L AS cost, 0L AS hops) AS best")
     with priced.adjacency() as adjacency:
-        reached = pregel(adjacency, start, program)
+
+        def by_regions(state: DataFrame) -> DataFrame:
+            known = state.select("id", "best.*")
+            best = Regions(adjacency.arcs).spread(known, cost="toll", hops="1")
+            return best.selectExpr("id", "struct(cost, hops) AS best")
+
+        reached = pregel(adjacency, start, program, finish=by_regions)
     return graph.ids.join(reached.selectExpr("id", "best.*"), "id", "left")
 
 

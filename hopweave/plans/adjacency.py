@@ -1,6 +1,7 @@
 """Join vertex state to arcs again and again, without shuffling the arcs more than once."""
 
-from contextlib import ExitStack
+from collections.abc import Callable, Hashable, Sequence
+from contextlib import AbstractContextManager, ExitStack, nullcontext
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -18,15 +19,17 @@ class Adjacency(ExitStack):
     The join follows the measured sizes. Few arcs are broadcast, and so are few senders. When both
     sides are large, the arcs are cached in partitions sorted by ``src``. State that was just
     grouped by ``id`` is partitioned alike, so a superstep then costs one shuffle, that of its
-    messages. A hub's arcs are sliced over the partitions; only graphs with hubs pay a second
-    shuffle, which copies the state to the slices.
+    messages. A hub's arcs are sliced over the partitions by their targets, and by the columns
+    ``spread_by`` if arcs repeat; only graphs with hubs pay a second shuffle, which copies the state
+    to the slices.
 
     Use it in one ``with`` block, whose end releases the cache.
     """
 
-    def __init__(self, arcs: DataFrame, hubs: HotKeys | None = None):
+    def __init__(self, arcs: DataFrame, hubs: HotKeys | None = None, spread_by: Sequence[str] = ()):
         super().__init__()
-        self._arcs = arcs
+        self.arcs = arcs
+        self._spread_by = spread_by
         self._hubs = HotKeys(arcs, "src", "dst") if hubs is None else hubs
         self.is_small = is_small(arcs)
 
@@ -38,10 +41,9 @@ class Adjacency(ExitStack):
         computed state is read only once, so plans grow linearly when supersteps are chained.
         """
         if not self.is_small and is_broadcast(senders := state.where("active")):
-            sent = self._arcs.join(F.broadcast(senders), F.expr("id = src"))
+            sent = self.arcs.join(F.broadcast(senders), F.expr("id = src"))
             return sent.unionByName(state, allowMissingColumns=True)
-        arcs, slots, condition = self._layout
-        return state.select(*slots).join(arcs, condition, "left")
+        return self._pair_with_arcs(state)
 
     def gather(self, messages: DataFrame) -> DataFrame:
         """Prepare ``messages (id, ...)`` for groupings by ``id`` and further columns.
@@ -51,11 +53,21 @@ class Adjacency(ExitStack):
         """
         return messages if self._hubs else messages.repartition(F.expr("id"))
 
+    def with_targets(self, sent: DataFrame, attach: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Give the arcs that :meth:`scatter` has ``sent`` along the columns of their targets.
+
+        ``attach`` adds those columns to any rows with a ``dst``. It is never asked for a hub often.
+        """
+        if not self._hubs:
+            return attach(sent)
+        targets = attach(sent.select("dst").distinct())
+        return lookup(sent, targets, "dst", hot=self._hubs, spread_by=["src", *self._spread_by])
+
     def without(self, finished: DataFrame) -> "Adjacency":
-        """A new, stored adjacency that lacks the arcs from and to the ids in ``finished``."""
+        """Of an undirected adjacency, a new one that lacks the arcs at the ids in ``finished``."""
         ids = finished.selectExpr("id")
         if is_broadcast(ids):
-            leaving = self._arcs.join(ids.toDF("src"), "src", "left_anti")
+            leaving = self.arcs.join(ids.toDF("src"), "src", "left_anti")
         else:
             arcs, slots, condition = self._layout
             sources = ids.selectExpr("id", "true AS active").select(*slots)
@@ -63,6 +75,10 @@ class Adjacency(ExitStack):
         left = lookup(leaving, ids.toDF("dst"), "dst", "left_anti", hot=self._hubs)
         return self.enter_context(Adjacency(materialize(left)))
 
+    def _pair_with_arcs(self, state: DataFrame) -> DataFrame:
+        arcs, slots, condition = self._layout
+        return state.select(*slots).join(arcs, condition, "left").drop("_slice")
+
     @cached_property
     def _layout(self) -> tuple[DataFrame, list[Column], Column]:
         """The arcs, the columns that give a vertex a slot per slice, and how the two are joined.
@@ -70,10 +86,31 @@ class Adjacency(ExitStack):
         Every vertex also gets the slot -1, which matches no arc.
         """
         if self.is_small or not self._hubs:
-            arcs, slices, matches = pinned(self._arcs, "src"), "array(0)", "_slot >= 0"
+            arcs, slices, matches = pinned(self.arcs, "src"), "array(0)", "_slot >= 0"
         else:
-            sliced = self._arcs.selectExpr("*", f"{self._hubs.one_slice('src', ['dst'])} AS _slice")
-            arcs = pinned(sliced, "src", "_slice")
+            one_slice = self._hubs.one_slice("src", ["dst", *self._spread_by])
+            arcs = pinned(self.arcs.selectExpr("*", f"{one_slice} AS _slice"), "src", "_slice")
             slices, matches = self._hubs.all_slices("id"), "_slot = _slice"
         slots = exprs("*", f"explode(if(active, concat(array(-1), {slices}), array(-1))) AS _slot")
         return self.enter_context(arcs), slots, F.expr(f"id = src AND {matches}")
+
+
+class SharedLayouts(ExitStack):
+    """Inside its ``with`` block, keeps each adjacency for all the loops that ask for it."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self._kept: dict[Hashable, Adjacency] | None = None
+
+    def __enter__(self) -> "SharedLayouts":
+        self._kept = {}
+        self.callback(setattr, self, "_kept", None)
+        return self
+
+    def get(self, name: Hashable, build: Callable[[], Adjacency]) -> AbstractContextManager:
+        """The adjacency called ``name``, for a ``with`` block. It is built unless it is kept."""
+        if self._kept is None:
+            return build()
+        if name not in self._kept:
+            self._kept[name] = self.enter_context(build())
+        return nullcontext(self._kept[name])

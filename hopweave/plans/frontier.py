@@ -32,9 +32,15 @@ class LevelSearch:
 
     def run(self, adjacency: Adjacency, roots: DataFrame, max_hops: int | None = None) -> DataFrame:
         """The rows of all levels, starting with ``roots`` at ``dist`` 0."""
+        return self.run_to(adjacency, roots, max_hops)[0]
+
+    def run_to(
+        self, adjacency: Adjacency, roots: DataFrame, max_hops: int | None
+    ) -> tuple[DataFrame, int]:
+        """What :meth:`run` gives, and the last level that was searched for."""
         start = materialize(roots.selectExpr("*", "0L AS dist"))
-        levels = self.levels(adjacency, start, start.limit(0), 0, max_hops)
-        return union_all([start, *(rows for _, rows in levels)])
+        levels = {0: start, **dict(self.levels(adjacency, start, start.limit(0), 0, max_hops))}
+        return union_all(list(levels.values())), max(levels)
 
     def levels(
         self,

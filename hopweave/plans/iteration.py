@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hopweave.plans.checkpoints import Checkpoint
 
@@ -13,6 +13,15 @@ Step = Callable[[DataFrame], DataFrame]
 # executor replays and run further past the point of convergence.
 STEPS_PER_CHECKPOINT = 5
 
+HOPS_BY_LEVEL_SETTING = "spark.hopweave.hopsByLevel"
+# Forming regions costs about as much as this many supersteps, and small worlds are not as deep.
+DEFAULT_HOPS_BY_LEVEL = 40
+
+
+def hops_by_level(spark: SparkSession) -> int:
+    """How many hops a search takes one at a time before it goes on region by region."""
+    return int(spark.conf.get(HOPS_BY_LEVEL_SETTING, str(DEFAULT_HOPS_BY_LEVEL)))
+
 
 def strides(limit: int | None = None, start: int = 0, length: int | None = None) -> Iterator[range]:
     """The step numbers from ``start`` up to ``limit``, in the groups that run as one query."""
@@ -55,9 +64,15 @@ def iterate(
 
 def converge(state: DataFrame, step: Step, max_steps: int | None = None) -> DataFrame:
     """The state with which :func:`iterate` ends."""
+    return settle(state, step, max_steps)[0]
+
+
+def settle(state: DataFrame, step: Step, max_steps: int | None) -> tuple[DataFrame, bool]:
+    """What :func:`converge` gives, and whether it is known that no row was left active."""
+    is_settled = False
     for _, saved in iterate(state, step, max_steps):
-        state = saved.rows
-    return state.drop("active")
+        state, is_settled = saved.rows, not saved.metrics["active"]
+    return state.drop("active"), is_settled
 
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:

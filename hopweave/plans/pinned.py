@@ -28,10 +28,17 @@ def pinned(stored: DataFrame, *keys: str) -> Iterator[DataFrame]:
     if is_small(stored):
         yield F.broadcast(stored)
         return
-    cached = stored.repartition(*keys).sortWithinPartitions(*keys).persist()
+    with cached(stored.repartition(*keys).sortWithinPartitions(*keys)) as rows:
+        yield rows.hint("merge")
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """The same rows, held by the executors in the same partitions until the block ends."""
+    rows.persist()
     try:
         # Plans can rely on the cache's partitioning only once it is filled.
-        cached.count()
-        yield cached.hint("merge")
+        rows.count()
+        yield rows
     finally:
-        cached.unpersist(blocking=False)
+        rows.unpersist(blocking=False)

@@ -34,13 +34,16 @@ class EdgeList:
     ``layout`` is ``text`` for text files (a file, a folder tree or a pattern; compressed ones too)
     or ``table`` for a Parquet archive of such files with ``file_name`` and ``line`` columns.
     A malformed line fails the load unless ``drop_malformed`` is set. With ``canonical`` each edge
-    is turned so that its smaller id comes first; repeats are kept either way.
+    is turned so that its smaller id comes first; repeats are kept either way. ``edge_strategy`` and
+    ``edge_parts`` give the loaded graph a vertex cut, as :meth:`Graph.partition_edges` does.
     """
 
     path: str
     layout: Literal["text", "table"] = "text"
     drop_malformed: bool = False
     canonical: bool = False
+    edge_strategy: str | None = None
+    edge_parts: int | None = None
 
     def lines(self, spark: SparkSession) -> DataFrame:
         """The raw lines: ``file_name``, ``line`` and whatever else an archive holds.
@@ -71,7 +74,8 @@ class EdgeList:
 
     def load(self, spark: SparkSession) -> Graph:
         """Parse the text now, once, and return the graph of its edges."""
-        return Graph.from_edges(materialize(self.edges(spark)))
+        graph = Graph.from_edges(materialize(self.edges(spark)))
+        return graph.partition_edges(self.edge_strategy, self.edge_parts)
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

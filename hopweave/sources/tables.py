@@ -42,16 +42,22 @@ PAIR_REQUESTS: Columns = {
 
 @dataclass(frozen=True)
 class GraphTables:
-    """The paths of a graph's two tables. ``unique_ids`` promises that no vertex is listed twice."""
+    """The paths of a graph's two tables. ``unique_ids`` promises that no vertex is listed twice.
+
+    ``edge_strategy`` and ``edge_parts`` are passed to :meth:`Graph.partition_edges`.
+    """
 
     vertices: str
     edges: str
     unique_ids: bool = False
+    edge_strategy: str | None = None
+    edge_parts: int | None = None
 
     def load(self, spark: SparkSession) -> Graph:
         """Check both schemas and build the graph."""
         tables = read_table(spark, self.vertices), read_table(spark, self.edges)
-        return Graph.from_tables(*tables, unique_ids=self.unique_ids)
+        graph = Graph.from_tables(*tables, unique_ids=self.unique_ids)
+        return graph.partition_edges(self.edge_strategy, self.edge_parts)
 
 
 def read_table(spark: SparkSession, path: str, required: Columns | None = None) -> DataFrame:

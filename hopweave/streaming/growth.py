@@ -9,7 +9,7 @@ from hopweave.functions.columns import exprs
 from hopweave.graph import Graph, SimpleGraph, links_of
 from hopweave.operators.changes import added_edges
 from hopweave.operators.neighbors import shared_neighbors
-from hopweave.operators.traversal import choose_root, search
+from hopweave.operators.traversal import choose_root, deep_search
 from hopweave.operators.triangles import local_clustering
 from hopweave.plans.checkpoints import Checkpoint, materialize, scratch_scope
 from hopweave.plans.skew import lookup
@@ -108,7 +108,7 @@ class LiveDistances(GrowingGraphJob):
 
     def initial(self, graph: Graph, simple: SimpleGraph) -> DataFrame:
         with simple.adjacency() as adjacency:
-            reached = search(adjacency, choose_root(graph, self._root))
+            reached = deep_search(adjacency, choose_root(graph, self._root))
         return graph.ids.join(reached, "id", "left").selectExpr("id", "dist AS start_dist", "dist")
 
     def changes(self, touched: DataFrame, fresh: SimpleGraph, version: int) -> DataFrame:

@@ -1,7 +1,9 @@
 """Plain single-machine graph algorithms that the Spark results are compared with."""
 
+import heapq
 from collections import Counter, defaultdict
 from collections.abc import Iterable
+from graphlib import TopologicalSorter
 
 Neighbors = dict[int, set[int]]
 
@@ -160,3 +162,36 @@ def arrivals(contacts: list[tuple], root: int) -> dict[int, int]:
         reached = dict.fromkeys(distances(now, now.keys() & reached.keys()), time) | reached
     del reached[root]
     return reached
+
+
+def search_trees(neighbors: Neighbors) -> list[tuple]:
+    """Each vertex with its component's smallest id, its smallest parent and its distance."""
+    component = components(neighbors)
+    dist = distances(neighbors, set(component.values()))
+    parents = {v: [u for u in neighbors[v] if dist[u] < dist[v]] for v in neighbors}
+    return [(v, component[v], min(parents[v], default=None), dist[v]) for v in neighbors]
+
+
+def cheapest_paths(edges: Iterable[tuple], root: int) -> dict[int, tuple[int, int]]:
+    """The least cost to each vertex, and the fewest hops at that cost."""
+    tolls, best, queue = defaultdict(list), {}, [(0, 0, root)]
+    for src, dst, toll in edges:
+        tolls[src].append((dst, toll))
+        tolls[dst].append((src, toll))
+    while queue:
+        cost, hops, vertex = heapq.heappop(queue)
+        if vertex not in best:
+            best[vertex] = cost, hops
+            for other, toll in tolls[vertex]:
+                heapq.heappush(queue, (cost + toll, hops + 1, other))
+    return best
+
+
+def layers(edges: list[tuple]) -> list[tuple[int, int, int]]:
+    """Each vertex with its strong component and the longest chain of components before that."""
+    component = strong_components(edges)
+    turned = [(component[dst], component[src]) for src, dst, *_ in edges]
+    before, layer = neighbors_of(turned, directed=True), {}
+    for name in TopologicalSorter(before).static_order():
+        layer[name] = max((layer[other] + 1 for other in before[name]), default=0)
+    return [(vertex, name, layer[name]) for vertex, name in component.items()]

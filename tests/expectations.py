@@ -15,6 +15,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
+from hopweave.operators.layout import STRATEGIES
 from hopweave.queries import graph_sql
 from hopweave.queries.catalog import sql_for
 from hopweave.queries.dataset import TABLES
@@ -58,6 +59,22 @@ def chance_to_outrank(high: Iterable[float], low: Iterable[float]) -> float:
     return below.mean() / (2 * len(low))
 
 
+def cut_share(neighbors: brute_force.Neighbors, rows: list[tuple], parts: int, most: int) -> float:
+    """The share of links that a partition cuts, once its counts and part sizes are checked."""
+    part = {row[0]: row[1] for row in rows}
+    cut = {v: sum(part[u] != part[v] for u in others) for v, others in neighbors.items()}
+    assert_same_rows(rows, [(v, part[v], len(others), cut[v]) for v, others in neighbors.items()])
+    assert all(name in range(parts) and n <= most for name, n in Counter(part.values()).items())
+    return sum(cut.values()) / max(sum(map(len, neighbors.values())), 1)
+
+
+def assert_greedily_colored(neighbors: brute_force.Neighbors, rows: list[tuple]) -> None:
+    color = {vertex: own for vertex, _, own in rows}
+    assert_same_rows([row[:2] for row in rows], [(v, len(neighbors[v])) for v in neighbors])
+    for vertex, others in neighbors.items():
+        assert color[vertex] == min(set(range(len(others) + 1)) - {color[u] for u in others})
+
+
 class Expectations:
     def __init__(self, data_dir: str):
         self._connection = duckdb.connect()
@@ -120,6 +137,29 @@ class Expectations:
         if len(placed) >= 10 * ENOUGH:
             assert all(0.05 <= sizes[bucket] / len(placed) <= 0.075 for bucket in range(16))
 
+    def vertex_cut_costs(self, rows):
+        edges = self.rows("FROM people_edges")
+        ends = len(brute_force.neighbors_of(edges))
+        assert sorted(row[0] for row in rows) == (sorted(STRATEGIES) if edges else [])
+        for strategy, parts, most_edges, vertices, copies, most_copies in rows:
+            assert parts == 16 and len(edges) / 16 <= most_edges <= len(edges)
+            assert ends == vertices <= copies <= vertices * most_copies
+            assert most_copies <= (7 if strategy == "grid" else 16)
+
+    def balanced_graph_cut(self, rows):
+        cut = cut_share(self.mesh, rows, 16, most=-(-11 * len(self.mesh) // 160))
+        assert cut <= 0.3 or len(rows) < ENOUGH
+
+    def graph_coloring(self, rows):
+        assert_greedily_colored(self.people, rows)
+
+    def topological_layers(self, rows):
+        assert_same_rows(rows, brute_force.layers(self.peer_edges))
+
+    def backbone_depths(self, rows):
+        backbone = brute_force.spanning_forest(self.rows("FROM mesh_edges"))
+        assert_same_rows(rows, brute_force.search_trees(brute_force.neighbors_of(backbone)))
+
     def core_numbers(self, rows):
         assert_same_rows(rows, brute_force.core_numbers(self.peers).items())
 

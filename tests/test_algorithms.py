@@ -112,7 +112,7 @@ def test_search_as_a_program_on_triplets(spark, active_direction, expected):
         merge=F.min,
         update={"dist": "least(dist, message)"},
         active_direction=active_direction,
-    )
+    ).vertices
     assert [None if d == float("inf") else d for _, d in sorted(result.collect())] == expected
 
 
@@ -153,7 +153,7 @@ def test_layouts_and_programs_chain_on_a_graph(spark):
     graph = graph_of(spark, [(1, 2), (2, 3)]).partition_edges("grid", 4).map_vertices(n="1L")
     rules = {"to_dst": "src_n", "merge": F.sum, "update": {"n": "n + message"}, "max_steps": 1}
     for _ in range(2):
-        graph = graph.with_vertices(pregel_on_triplets(graph, **rules))
+        graph = pregel_on_triplets(graph, **rules)
     assert rows_of(graph.vertices) == [(1, 1), (2, 3), (3, 4)]
 
 

@@ -16,6 +16,7 @@ from hopweave.plans import checkpoints
 from hopweave.plans.adjacency import Adjacency
 from hopweave.plans.checkpoints import Checkpoint, materialize, scratch_path, scratch_scope
 from hopweave.plans.iteration import repeat, strides
+from hopweave.plans.layers import LayeredState
 from hopweave.plans.ranking import running_sums, running_sums_per_key
 from hopweave.plans.skew import HotKeys, lookup, lookup_ends, lookup_repeats
 from hopweave.queries.neighborhoods import aggregate_neighbor_messages
@@ -102,13 +103,15 @@ def test_pairs_at_one_hub_that_share_another_are_spread(cluster):
 
 def test_a_triplet_superstep_takes_only_the_edges_at_active_vertices(cluster):
     graph = graph_of(cluster, [(n, n + 1) for n in range(50)])
-    state = materialize(graph.ids.selectExpr("id", "-id AS value", "id IN (7, 8) AS active"))
-    with edges_by_vertex(graph, "either") as adjacency:
-        triplets = active_triplets(graph, adjacency, state, "either")
+    values = graph.ids.selectExpr("id", "-id AS value")
+    with edges_by_vertex(graph, "either") as adjacency, LayeredState(values) as state:
+        state.apply(values.where("id IN (7, 8)"))
+        triplets = active_triplets(adjacency, state, "either")
         assert rows_of(triplets) == [(6, 7, -6, -7), (7, 8, -7, -8), (8, 9, -8, -9)]
         plan = final_plan(triplets)
     shuffled_by = re.findall(r"Exchange hashpartitioning\((\w+)#.*ENSURE_REQUIREMENTS", plan)
-    # The senders go to the cached edges; what they find there meets the other ends.
+    # The senders go to the cached edges; what they find there goes to the cached base, and so do
+    # the changes.
     assert sorted(shuffled_by) == ["dst", "dst", "id"] and "InMemoryTableScan" in plan
 
 
