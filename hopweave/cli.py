@@ -15,7 +15,16 @@ from typing import Any, Literal
 
 from pyspark.sql import SparkSession
 
-from hopweave.jobs import components, exploration, learning, search, storage, streams, triangles
+from hopweave.jobs import (
+    components,
+    exploration,
+    learning,
+    search,
+    storage,
+    streams,
+    structure,
+    triangles,
+)
 from hopweave.jobs.base import JobResult, publish_result
 from hopweave.plans.checkpoints import LOCAL_SCRATCH_VARIABLE, scratch_scope
 from hopweave.queries.catalog import QUERIES
@@ -45,11 +54,15 @@ JOBS: tuple[Callable[..., JobResult], ...] = (
     triangles.count_triangles,
     triangles.count_triangles_by_lists,
     triangles.vertex_triangles,
+    structure.layer_graph,
+    structure.cut_graph,
+    structure.color_vertices,
     storage.validate_files,
     storage.locate_malformed_lines,
     storage.load_edge_list,
     storage.export_edge_list,
     storage.partition_edges,
+    storage.compare_strategies,
     storage.merge_edge_changes,
     storage.upsert_vertices,
     learning.predict_links,

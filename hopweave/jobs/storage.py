@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hopweave.functions.columns import quoted
 from hopweave.jobs.base import JobResult, publish_result
 from hopweave.operators.changes import EDGE_FEED, VERTEX_FEED, Feed
-from hopweave.operators.layout import assign_parts
+from hopweave.operators.layout import STRATEGIES, VertexCut, assign_parts, compare_cuts
 from hopweave.plans.checkpoints import Checkpoint
 from hopweave.schema import EDGE_COLUMNS
 from hopweave.sources import edge_list
@@ -64,6 +64,13 @@ def partition_edges(
     return publish_result(placed, output, [column], edges="count(*)")
 
 
+def compare_strategies(spark: SparkSession, edges: str, parts: int) -> JobResult:
+    """Report, for each vertex-cut strategy, its fullest part and how often it copies vertices."""
+    cuts = [VertexCut(strategy, parts) for strategy in STRATEGIES]
+    costs = Checkpoint(compare_cuts(read_table(spark, edges, EDGE_COLUMNS), cuts)).rows
+    return JobResult(costs, {"cuts": [row.asDict() for row in sorted(costs.take(len(cuts)))]})
+
+
 def merge_edge_changes(spark: SparkSession, edges: str, events: str, output: str) -> JobResult:
     """Merge a feed of added and removed edges into an edge table.
 

@@ -13,7 +13,10 @@ from hopweave.sources.tables import GraphTables
 def count_triangles(spark: SparkSession, source: EdgeList) -> JobResult:
     """Count the triangles of an edge list; direction, loops and repeats do not matter."""
     watch = Stopwatch()
-    simple = SimpleGraph.from_edges(source.edges(spark))
+    if source.edge_strategy:
+        simple = source.load(spark).simple
+    else:
+        simple = SimpleGraph.from_edges(source.edges(spark))
     count = Checkpoint(triangles.count_triangles(simple), triangles="max(triangles)")
     return JobResult(count.rows, count.metrics).reporting(elapsed_ms=watch.lap())
 

@@ -7,7 +7,7 @@ from hopweave.jobs import triangles as jobs
 from hopweave.operators import cliques, cohesion, patterns, triangles
 from hopweave.operators.changes import added_edges
 from hopweave.queries.dataset import Dataset
-from hopweave.queries.graph_sql import ADDED_EDGES, ON_PEERS, ON_PEOPLE, on_graph
+from hopweave.queries.graph_sql import ADDED_EDGES, ON_MESH, ON_PEERS, ON_PEOPLE, on_graph
 
 # Joins each of ``triangles t`` to its three ``sides``.
 _WITH_SIDES = """
@@ -35,6 +35,15 @@ def triangles_per_vertex(spark: SparkSession, data_dir: str) -> DataFrame:
 TRIANGLES_PER_VERTEX_SQL = f"{ON_PEOPLE} SELECT id, triangles FROM corners"
 
 
+def triangles_on_random_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The triangles through every mesh vertex, from links formed in the parts of a random cut."""
+    graph = Dataset(spark, data_dir).mesh_graph().partition_edges("random")
+    return triangles.triangles_per_vertex(graph)
+
+
+TRIANGLES_ON_RANDOM_CUT_SQL = f"{ON_MESH} SELECT id, triangles FROM corners"
+
+
 def edge_list_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The true number of triangles in the peer network."""
     return jobs.count_triangles(spark, Dataset(spark, data_dir).peers).rows

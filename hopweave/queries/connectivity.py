@@ -1,9 +1,12 @@
 """Connected and strongly connected components, and what holds them together."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hopweave.graph import Graph
 from hopweave.jobs import components as jobs
+from hopweave.jobs import structure
 from hopweave.operators import component_reports, components, reachability, spanning
 from hopweave.operators.changes import EDGE_FEED
 from hopweave.plans.checkpoints import materialize
@@ -226,6 +229,13 @@ def bow_tie_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reachability.bow_tie(Dataset(spark, data_dir).peer_graph())
 
 
+def topological_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The peers in dependency order: each one's strong component and that component's layer."""
+    data = Dataset(spark, data_dir)
+    source = replace(data.peers, edge_strategy="grid")
+    return structure.layer_graph(spark, source, data.output()).rows
+
+
 def bridge_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mesh's single points of failure: links whose loss would split a component."""
     return spanning.bridges(Graph.from_edges(Dataset(spark, data_dir).table("mesh_edges")))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopweave.graph import Graph
 from hopweave.jobs import search
-from hopweave.operators import centrality, landmarks, traversal
+from hopweave.operators import centrality, landmarks, spanning, traversal
 from hopweave.queries.dataset import Dataset
 from hopweave.queries.graph_sql import FROM_ROOTS, ON_MESH, ON_PEERS, ON_PEOPLE, search_cte
 
@@ -56,6 +56,21 @@ def bfs_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 BFS_FOREST_SQL = f"{ON_PEERS} SELECT id, root, dist FROM forest"
 
 
+def bfs_forest_by_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every mesh vertex's root and distance, by a search that crosses a whole region per round."""
+    return traversal.search_forest(Dataset(spark, data_dir).mesh_graph(), by_level=0)
+
+
+BFS_FOREST_BY_REGIONS_SQL = f"{ON_MESH} SELECT id, root, dist FROM forest"
+
+
+def backbone_depths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mesh's cheapest spanning forest, whose paths are long, as rooted trees with depths."""
+    links = spanning.minimum_spanning_forest(Dataset(spark, data_dir).table("mesh_edges"))
+    backbone = Graph.from_edges(links.selectExpr("a AS src", "b AS dst"))
+    return traversal.search_forest(backbone, with_parents=True)
+
+
 def bfs_component_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of those searches: each root, what it visited and what was still unvisited."""
     data = Dataset(spark, data_dir)

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from hopweave.functions.durations import micros_between, millis_text
-from hopweave.jobs import storage
+from hopweave.jobs import storage, structure
 from hopweave.queries.dataset import Dataset
 from hopweave.queries.graph_sql import CLASSIFIED_LINES, MERGED_EDGES
 from hopweave.sources.edge_list import validate_files
@@ -76,6 +76,17 @@ def partition_edges_random(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.partition_edges(spark, edges, data.output(), "random", 16, "bucket").rows
 
 
+def vertex_cut_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly each strategy fills 16 parts with the contacts, and how often it copies people."""
+    return storage.compare_strategies(spark, Dataset(spark, data_dir).people.edges, 16).rows
+
+
+def balanced_graph_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mesh in 16 parts with few links between them, none over 110% of the average."""
+    data = Dataset(spark, data_dir)
+    return structure.cut_graph(spark, data.mesh, data.output(), parts=16, imbalance=0.1).rows
+
+
 def merge_edge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored contacts after the feed of added and removed edges."""
     data = Dataset(spark, data_dir)

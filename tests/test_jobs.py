@@ -76,6 +76,44 @@ def test_counting_jobs(run, edge_list, command, report):
     assert run(command, "--path", edge_list, "--canonical") == report
 
 
+def test_a_job_takes_the_callers_vertex_cut(run, edge_list):
+    options = "count-triangles", "--path", edge_list, "--edge-parts", 3, "--edge-strategy"
+    assert run(*options, "random") == {"triangles": 1}
+    with pytest.raises(ValueError, match="strategy must be one of"):
+        run(*options, "diagonal")
+
+
+def test_strategies_are_compared(run, people):
+    report = run("compare-strategies", *people[2:], "--parts", 1)
+    costs = {"parts": 1, "most_edges": 6, "vertices": 6, "copies": 6, "most_copies": 1}
+    assert len(report["cuts"]) == 4 and report["cuts"][0] == {"strategy": "grid", **costs}
+
+
+def test_layers_are_found_in_text_that_must_be_sound(spark, run, edge_list, tmp_path):
+    # The last line is corrupted on purpose.
+    (edge_list / "c.txt").write_text("5 20\nfive twenty\n")
+    options = "layer-graph", "--path", edge_list, "--output", tmp_path
+    with pytest.raises(Exception, match="Malformed line in c.txt: five twenty"):
+        run(*options)
+    assert run(*options, "--drop-malformed") == {"components": 3, "layers": 3}
+    layers = sorted(read_table(spark, str(tmp_path)).collect())
+    assert layers == [(4, 4, 0), (5, 5, 1), (10, 10, 2), (20, 10, 2), (30, 10, 2)]
+
+
+def test_a_cut_graph_is_stored_by_part(spark, run, people, tmp_path):
+    report = run("cut-graph", *people, "--output", tmp_path, "--parts", 3, "--imbalance", 0)
+    edges = read_table(spark, f"{tmp_path}/edges").collect()
+    part = {row.id: row.part for row in read_table(spark, f"{tmp_path}/vertices").collect()}
+    cut = fmean(part[edge.src] != part[edge.dst] for edge in edges)
+    assert report == {"sizes": [3, 2, 2], "edges": 6, "cut_share": pytest.approx(cut)}
+    assert all(edge.part == part[edge.src] and edge.attr == 7 for edge in edges)
+    assert len(list(tmp_path.glob("vertices/v*/part=*"))) == 3
+
+
+def test_the_number_of_colors_is_reported(run, people, tmp_path):
+    assert run("color-vertices", *people, "--output", tmp_path) == {"colors": 3}
+
+
 def test_search_forest_writes_roots_and_distances(spark, run, edge_list, tmp_path):
     assert run("search-forest", "--path", edge_list, "--output", tmp_path) == {"components": 2}
     forest = sorted(read_table(spark, str(tmp_path)).collect())
