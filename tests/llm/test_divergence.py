@@ -74,7 +74,7 @@ def audit(rows: list[tuple], min_documents: int, top_terms: int) -> list[tuple]:
 def test_equals_comparing_all_sources_on_all_terms(request, rows, session, min_documents, tiling):
     extras = (F.lit(0).alias(name) for name in (*CLASHING_NAMES, "term", "item", "value"))
     documents = request.getfixturevalue(session).createDataFrame(table_of(rows))
-    audited = audit_sources(documents.select("*", *extras), min_documents, top_terms=4, tiling=tiling)
+    audited = audit_sources(documents.select("*", *extras), min_documents, 4, tiling=tiling)
     assert rows_of(audited) == audit(rows, min_documents, 4)
 
 
