@@ -10,6 +10,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hopweave.plans.checkpoints import scratch_path
+
+_BUCKETS_PER_TASK = 8
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session's shuffles have."""
@@ -18,10 +22,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def write_buckets(rows: DataFrame, path: str, key: str, buckets: int) -> None:
     """Write ``rows`` to the new folder ``path``, one file for each bucket of ``key``."""
-    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
-    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    with _catalog_entry(rows.sparkSession) as name:
-        writer.saveAsTable(name, format="parquet", path=path)
+    _save(rows.repartition(buckets, key), path, key, buckets)
 
 
 def read_buckets(spark: SparkSession, path: str, schema: str, key: str, buckets: int) -> DataFrame:
@@ -33,6 +34,32 @@ def read_buckets(spark: SparkSession, path: str, schema: str, key: str, buckets:
         return spark.table(name)
 
 
+def store_numbered(rows: DataFrame, key: str) -> DataFrame:
+    """Give each of some large ``rows`` a unique number ``key``, and store them in its buckets.
+
+    Nothing is shuffled. Each task deals its rows to a few buckets in turn, by taking for each row
+    the first number of its own range that belongs there, so it writes few files and fills evenly.
+    """
+    spark = rows.sparkSession
+    buckets, path = shuffle_partitions(spark), scratch_path(spark, "buckets")
+    task, place, tries = "shiftright(_serial, 33)", f"_serial % {2**33}", 8 * buckets
+    wanted = f"int(({task} * {_BUCKETS_PER_TASK} + {place} % {_BUCKETS_PER_TASK}) % {buckets})"
+    first = f"({task} * {2**20} + {place}) * {tries}"
+    homes = f"transform(sequence(1, {tries - 1}), n -> pmod(hash({first} + n), {buckets}))"
+    checked = f"if({place} < {2**20}, {first}, raise_error('too many rows in one task'))"
+    numbered = rows.selectExpr("*", "monotonically_increasing_id() AS _serial").selectExpr(
+        f"{checked} + array_position({homes}, {wanted}) AS {key}", *rows.columns
+    )
+    _save(numbered, path, key, buckets)
+    return read_buckets(spark, path, ", ".join(map(" ".join, numbered.dtypes)), key, buckets)
+
+
+def _save(rows: DataFrame, path: str, key: str, buckets: int) -> None:
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    with _catalog_entry(rows.sparkSession) as name:
+        writer.bucketBy(buckets, key).sortBy(key).saveAsTable(name, format="parquet", path=path)
+
+
 @contextmanager
 def _catalog_entry(spark: SparkSession) -> Iterator[str]:
     name = f"hopweave_{uuid.uuid4().hex}"

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs one more shuffle.
@@ -14,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every Column slows down building the plans of a loop.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A Python worker holds several copies of a batch, and Spark's default size for one is 64 MB.
+    ARROW_BATCH_SETTING: "4m",
 }
 
 
