@@ -9,7 +9,6 @@ model has a fixed size, so scoring a corpus takes no shuffle.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, islice, repeat
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -28,13 +27,15 @@ _SPREAD = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. At most ``max_examples`` texts and ``max_bytes`` reach one machine."""
+    """How a model is fitted. At most ``max_examples`` texts and ``max_bytes`` reach one machine.
+
+    Each example that is drawn is trained on once in each of the ``epochs``, however many there are.
+    """
 
     max_examples: int = 10_000
     max_bytes: int = 48 * 2**20
     dimensions: int = 8
-    max_epochs: int = 25
-    max_steps: int = 10_000
+    epochs: int = 5
     learning_rate: float = 0.05
     # A vector is one of thousands in a mean, so its gradient is that much smaller.
     vector_learning_rate: float = 200.0
@@ -86,9 +87,8 @@ def fit(examples: Sequence[tuple[bytes, int]], training: Training) -> QualityMod
     spread = training.dimensions**-0.5
     output = random.normal(scale=spread, size=(training.dimensions, 2)).astype(np.float32)
     bias = np.zeros(2, dtype=np.float32)
-    steps = min(training.max_steps, training.max_epochs * len(examples))
-    shuffled = chain.from_iterable(map(random.permutation, repeat(len(examples))))
-    for step, index in enumerate(islice(shuffled, steps)):
+    visits = np.concatenate([random.permutation(len(examples)) for _ in range(training.epochs)])
+    for step, index in enumerate(visits):
         text, label = examples[index]
         buckets, counts = np.unique(np.concatenate([*_features(text)]), return_counts=True)
         shares = (counts / counts.sum()).astype(np.float32)
@@ -97,7 +97,7 @@ def fit(examples: Sequence[tuple[bytes, int]], training: Training) -> QualityMod
         logits = hidden @ output + bias
         error = np.exp(logits - np.logaddexp(*logits))
         error[label] -= 1
-        error *= 1 - step / steps
+        error *= 1 - step / len(visits)
         vectors[buckets] = used - np.outer(shares, training.vector_learning_rate * output @ error)
         output -= training.learning_rate * np.outer(hidden, error)
         bias -= training.learning_rate * error

@@ -1,13 +1,20 @@
+import math
 import random
 import zlib
+from collections import Counter
+from functools import reduce
+from itertools import pairwise
 
 import duckdb
 import numpy as np
+import pytest
+from xxhash import xxh32_intdigest
 
-from hopweave.llm import queries
+from hopweave.llm import quality, queries
 from hopweave.llm.quality import Training, _draw_examples, fit, score_quality
 from tests.expectations import share
 from tests.helpers import rows_of
+from tests.llm import plain
 from tests.llm.corpora import documents_of, numbered, prose
 
 
@@ -68,3 +75,49 @@ def test_contradictory_labels_on_tiny_texts_leave_the_weights_finite():
     examples = [(text, label) for text in (b"", b"a", b"a " * 500) for label in (0, 1)] * 20
     model = fit(examples, Training())
     assert np.isfinite(model.vectors).all() and np.isfinite(model.output).all()
+
+
+@pytest.mark.parametrize("count", [12, 2_400])
+def test_every_example_is_trained_on_once_in_each_epoch(monkeypatch, count):
+    seen, features = Counter(), quality._features
+    monkeypatch.setattr(quality, "_features", lambda text: seen.update([text]) or features(text))
+    fit([(b"%d" % n, n % 2) for n in range(count)], Training())
+    assert len(seen) == count and set(seen.values()) == {Training().epochs}
+
+
+def plain_buckets(text: str) -> list[int]:
+    """One for each word, each pair of words and each run of two to four characters."""
+    spread, words = 0x9E3779B1, plain.words(text)
+    hashes = [xxh32_intdigest(word.encode()) for word in words]
+    hashes += [second - first for first, second in pairwise(hashes)]
+    spaced = [ord(sign) for sign in " ".join(["", *words, ""])]
+    for length in (2, 3, 4):
+        runs = (spaced[start : start + length] for start in range(len(spaced) - length + 1))
+        hashes += [reduce(lambda total, code: total * spread + code, run) for run in runs]
+    return [value * spread % 2**32 >> 14 for value in hashes]
+
+
+def test_scores_equal_gradient_descent_feature_by_feature(spark):
+    *examples, (unseen, _) = labelled_texts(10)
+    settings, rng = Training(epochs=2), np.random.default_rng(0)
+    vectors, bias = np.zeros((2**18, 8)), np.zeros(2)
+    output = rng.normal(scale=8**-0.5, size=(8, 2))
+    visits = [index for _ in range(2) for index in rng.permutation(len(examples))]
+
+    def predict(text: str) -> tuple[np.ndarray, float]:
+        hidden = vectors[plain_buckets(text)].mean(axis=0)
+        bad, good = hidden @ output + bias
+        return hidden, 1 / (1 + math.exp(bad - good))
+
+    for step, (text, label) in enumerate(examples[index] for index in visits):
+        hidden, score = predict(text)
+        error = np.array([label - score, score - label]) * (1 - step / len(visits))
+        for bucket in (buckets := plain_buckets(text)):
+            vectors[bucket] -= settings.vector_learning_rate * output @ error / len(buckets)
+        output -= settings.learning_rate * np.outer(hidden, error)
+        bias -= settings.learning_rate * error
+
+    model = fit([(text.encode(), label) for text, label in examples], settings)
+    texts = [unseen, *(text for text, _ in examples)]
+    scored = sorted(score_quality(documents_of(spark, numbered(texts)), model).collect())
+    assert [row.score for row in scored] == pytest.approx([predict(t)[1] for t in texts], abs=1e-4)
