@@ -4,10 +4,13 @@ A unigram tokenizer cuts a pre-token into the pieces with the highest total scor
 a prefix depends only on that prefix, so a task inserts the distinct pre-tokens of a few megabytes
 of text into a trie and computes the forward score once per node. A pre-token's count is stored at
 the node where it ends, and a document's count is a sum of lookups. Nothing is shuffled.
+
+The forward pass takes a bounded range of nodes at a time. Past a certain depth a pre-token goes on
+as a chain of its own, in sections that hand on only as many scores as the longest piece needs.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -25,6 +28,9 @@ _SPACE = "▁"
 _UNKNOWN_PENALTY = 10.0
 # The first code points that take one, two, three and four bytes in UTF-8.
 _UTF8_STEPS = (0, 0x80, 0x800, 0x10000)
+_NODES_AT_ONCE = 2**15
+_TRIE_DEPTH = 2**15
+TRIE_BYTES = 2 * 2**20
 
 
 def read_piece_scores(model_path: str) -> dict[str, float]:
@@ -51,25 +57,23 @@ def count_tokens(
     piece_scores: Mapping[str, float],
     *,
     keep: Sequence[str] = ID,
-    trie_bytes: int = 2 * 2**20,
+    trie_bytes: int = TRIE_BYTES,
 ) -> DataFrame:
     """Return each document's ``n_tokens`` under the unigram model ``piece_scores``.
 
     A text is given a leading space, and every space begins a pre-token. A character that is no
     piece counts as one token per UTF-8 byte. Of segmentations that tie, the shortest counts. A trie
-    serves about ``trie_bytes`` of text, which bounds its memory and leaves the counts as they are.
+    holds about ``trie_bytes`` at most, even of one long text, which leaves the counts as they are.
 
     Null and empty texts have 0 tokens. Each row is counted on its own, so repeated rows and null
     ids need no care. Other columns are ignored unless named in ``keep``. A long text is counted
     whole, and an empty table gives no rows.
     """
-    model = UnigramModel(piece_scores)
+    model = UnigramModel(piece_scores, trie_bytes)
 
     @F.arrow_udf("bigint")
     def count(texts: pa.Array) -> pa.Array:
-        turn = np.cumsum(pc.binary_length(texts).to_numpy()) // trie_bytes
-        borders = [*np.flatnonzero(np.diff(turn, prepend=-1)), len(texts)]
-        return pa.array(np.concatenate([model.count(texts[a:b]) for a, b in pairwise(borders)]))
+        return pa.array(np.concatenate(list(map(model.count, _portions(texts, trie_bytes)))))
 
     counted = pack(documents, keep, n_tokens=count(text_or_empty().cast("binary")))
     return unpack(counted, "n_tokens")
@@ -103,7 +107,9 @@ class Trie:
 class UnigramModel:
     """Scored pieces, held backwards in a trie so that those which end a prefix can be walked."""
 
-    def __init__(self, piece_scores: Mapping[str, float]):
+    def __init__(self, piece_scores: Mapping[str, float], trie_bytes: int = TRIE_BYTES):
+        self._trie_bytes = trie_bytes
+        self._longest = max(map(len, piece_scores), default=1)
         backwards = {piece[::-1]: score for piece, score in piece_scores.items()}
         pieces = sorted(backwards)
         trie = Trie(pieces)
@@ -117,29 +123,50 @@ class UnigramModel:
         split = pc.split_pattern(pc.replace_substring(texts, _SPACE, " "), " ")
         words = split.flatten().dictionary_encode()
         order = pc.sort_indices(words.dictionary).to_numpy()
-        distinct = words.dictionary.take(order).to_numpy(zero_copy_only=False)
-        trie = Trie([_SPACE + word.decode(errors="replace") for word in distinct])
+        portions = _portions(words.dictionary.take(order), self._trie_bytes)
         tokens = np.empty(len(order), np.int64)
-        tokens[order] = self._tokens_per_node(trie)[trie.terminals]
+        tokens[order] = np.concatenate(list(map(self._tokens_per_word, portions)))
         totals = np.add.reduceat(tokens[words.indices.to_numpy()], split.offsets.to_numpy()[:-1])
         return np.where(pc.binary_length(texts).to_numpy() > 0, totals, 0)
 
-    def _tokens_per_node(self, trie: Trie) -> np.ndarray:
-        """The forward pass, on ``score - tokens * 1j``: NumPy orders that by score, then tokens."""
-        nodes, origins, gains = self._last_pieces(trie)
-        firsts = np.append(0, np.cumsum(np.bincount(nodes)))
+    def _tokens_per_word(self, in_order: pa.BinaryArray) -> np.ndarray:
+        words = [_SPACE + word.decode(errors="replace") for word in in_order.to_numpy(False)]
+        trie = Trie([word[:_TRIE_DEPTH] for word in words])
+        forward = self._forward(trie, np.zeros(1))
+        ends = forward[trie.terminals]
+        for number in [n for n, word in enumerate(words) if len(word) > _TRIE_DEPTH]:
+            path = [trie.terminals[number]]
+            while path[0] and len(path) <= self._longest:
+                path.insert(0, trie.parent[path[0]])
+            known = forward[path]
+            for start in range(_TRIE_DEPTH, len(words[number]), _TRIE_DEPTH):
+                section = Trie([words[number][start - len(known) + 1 : start + _TRIE_DEPTH]])
+                known = self._forward(section, known)[-self._longest - 1 :]
+            ends[number] = known[-1]
+        return -ends.imag
+
+    def _forward(self, trie: Trie, known: np.ndarray) -> np.ndarray:
+        """Each node's best ``score - tokens * 1j``, given that of the first nodes.
+
+        NumPy orders such numbers by score, and then by fewest tokens.
+        """
         forward = np.zeros(len(trie.parent), complex)
-        for start, stop in pairwise(trie.levels.tolist()):
-            ways = slice(firsts[start], firsts[stop])
-            offers = forward[origins[ways]] + gains[ways]
-            forward[start:stop] = np.maximum.reduceat(offers, firsts[start:stop] - ways.start)
-        return -forward.imag
-
-    def _last_pieces(self, trie: Trie) -> list[np.ndarray]:
-        """Every way to end a prefix, by node: the node, the node before the piece, the gain."""
+        forward[: len(known)] = known
+        for first in range(len(known), len(forward), _NODES_AT_ONCE):
+            own = forward[first : first + _NODES_AT_ONCE]
+            nodes, origins, gains = self._last_pieces(trie, first + np.arange(len(own)))
+            firsts = np.append(0, np.cumsum(np.bincount(nodes - first)))
+            borders = np.unique(np.clip(trie.levels - first, 0, len(own)))
+            for start, stop in pairwise(borders.tolist()):
+                ways = slice(firsts[start], firsts[stop])
+                offers = forward[origins[ways]] + gains[ways]
+                own[start:stop] = np.maximum.reduceat(offers, firsts[start:stop] - ways.start)
+        return forward
+
+    def _last_pieces(self, trie: Trie, asked: np.ndarray) -> list[np.ndarray]:
+        """Every way to end the consecutive nodes ``asked``: the node, the one before, the gain."""
         ways = []
-        nodes = origins = np.arange(1, len(trie.parent))
-        states = np.zeros_like(nodes)
+        nodes, origins, states = asked, asked, np.zeros_like(asked)
         while len(nodes):
             edges = states << 32 | trie.character[origins]
             states = np.searchsorted(self._edges, edges, side="right") - 1
@@ -147,9 +174,16 @@ class UnigramModel:
             nodes, origins, states = nodes[alive], trie.parent[origins[alive]], states[alive]
             whole = self._scores[states] > -np.inf
             ways.append((nodes[whole], origins[whole], self._scores[states[whole]] - 1j))
-        unknown = np.delete(np.arange(len(trie.parent)), ways[0][0])[1:]
+        unknown = np.delete(asked, ways[0][0] - asked[0])
         widths = np.searchsorted(_UTF8_STEPS, trie.character[unknown], side="right")
         ways.append((unknown, trie.parent[unknown], self._unknown - widths * 1j))
         columns = [np.concatenate(column) for column in zip(*ways)]
         order = np.argsort(columns[0], kind="stable")
         return [column[order] for column in columns]
+
+
+def _portions(strings: pa.BinaryArray, size: int) -> Iterator[pa.BinaryArray]:
+    """Consecutive slices that have less than ``size`` bytes, not counting their first string."""
+    turn = np.cumsum(pc.binary_length(strings).to_numpy()) // size
+    borders = [*np.flatnonzero(np.diff(turn, prepend=-1)), len(strings)]
+    return (strings[start:stop] for start, stop in pairwise(borders))

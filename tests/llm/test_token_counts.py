@@ -1,10 +1,15 @@
+import subprocess
+import sys
+from pathlib import Path
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers.models import Unigram
 
-from hopweave.llm import presets
+import hopweave
+from hopweave.llm import presets, token_counts
 from hopweave.llm.token_counts import Trie, UnigramModel, count_tokens, read_piece_scores
 from tests.helpers import rows_of
 from tests.llm.corpora import documents_of
@@ -26,16 +31,36 @@ def segmentations(word: str, scores: dict[str, float], unknown: float):
 @given(
     st.dictionaries(st.text("▁abé", min_size=1, max_size=4), st.integers(-9, -1), max_size=15),
     st.lists(st.text(" abé🙂", max_size=9), min_size=1, max_size=6),
+    st.lists(st.sampled_from([1, 2, 3, 5, 2**15]), min_size=3, max_size=3),
 )
-def test_equals_trying_every_segmentation(scores, texts):
+def test_equals_trying_every_segmentation(scores, texts, bounds):
     unknown = min(scores.values(), default=0) - 10
     expected = [
         -sum(max(segmentations(f"▁{word}", scores, unknown))[1] for word in text.split(" ") if text)
         for text in texts
     ]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(token_counts, "_NODES_AT_ONCE", bounds[0])
+        patch.setattr(token_counts, "_TRIE_DEPTH", bounds[1])
+        counts = UnigramModel(scores, trie_bytes=bounds[2]).count(pa.array(texts, pa.binary()))
+    assert counts.tolist() == expected
     assert UnigramModel(scores).count(pa.array(texts, pa.binary())).tolist() == expected
 
 
+def test_five_megabytes_without_a_space_are_counted_in_little_memory():
+    program = """
+import re, pyarrow as pa
+from hopweave.llm.token_counts import UnigramModel
+model = UnigramModel({"▁": -1, **{"─" * length: -1 for length in range(1, 17)}})
+print(*model.count(pa.array(["─" * 1_700_001], pa.binary())))
+print(re.search(r"VmHWM:\\s*(\\d+) kB", open("/proc/self/status").read())[1])
+"""
+    root = Path(hopweave.__file__).parents[1]
+    printed = subprocess.check_output([sys.executable, "-c", program], cwd=root)
+    tokens, peak_kilobytes = map(int, printed.split())
+    assert tokens == 1 + 1_700_000 // 16 + 1 and peak_kilobytes < 400_000
+
+
 @pytest.mark.parametrize("trie_bytes", [1_000, 2**21])
 def test_equals_the_tokenizers_library(spark, awkward, trie_bytes):
     scores = read_piece_scores(presets.tokenizer_file("piece_bpe_32k.model"))
