@@ -6,8 +6,9 @@ Texts that agree in a whole band of places share a bucket, and within a bucket t
 of the shingle sets decides.
 
 Pairs are never listed. A task verifies a bounded slice of a bucket and returns one link per text.
-That already connects a large group of near copies, because each band slices it differently. Only
-the texts that then lie outside their bucket's main class are verified against all its slices.
+One text of each class found is then sliced and verified in the same way, and so on while that
+halves the bucket, which connects a group of near copies in time linear in its size. Only the texts
+that still lie outside their bucket's main class are verified against all its slices.
 """
 
 from collections.abc import Sequence
@@ -34,6 +35,7 @@ _TEXTS_PER_SLICE = 1024
 _MATRIX_CELLS = 2**22
 # Up to this many candidates are picked out of the corpus where it lies; beyond, it is shuffled.
 _BROADCAST_KEYS = 2_000_000
+_OWN_SLICE = "pmod(xxhash64(id, bucket, slices), slices) AS tile"
 
 
 @dataclass(frozen=True)
@@ -123,8 +125,11 @@ def minhash_classes(
         candidates = distinct.join(members, "id", "left_semi").select("digest", "id")
         texts = _texts_of(candidates, documents.select(digest.alias("digest"), text.alias("text")))
         verify = partial(_verified_links, texts=texts.rows, hasher=hasher, threshold=threshold)
-        links = verify(members.selectExpr("*", "pmod(xxhash64(id, bucket), slices) AS tile"))
+        links = verify(members.selectExpr("*", _OWN_SLICE))
         if not (sliced := members.where("slices > 1")).isEmpty():
+            leaders = sliced
+            while not (leaders := _representatives(leaders, links)).isEmpty():
+                links = links.union(verify(leaders.selectExpr("*", _OWN_SLICE)))
             links = links.union(verify(_tiles_across_slices(sliced, links)))
         texts.discard()
         classes = distinct.select("digest", "id").join(least_of_class(distinct, links), "id")
@@ -163,12 +168,33 @@ def _texts_of(candidates: DataFrame, texts: DataFrame) -> Checkpoint:
     return Checkpoint(packed.dropDuplicates(["digest"]).join(wanted.rows, "digest").drop("digest"))
 
 
+def _with_classes(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``members`` with the ``label`` of the class that the ``links`` so far put them in."""
+    labelled = members.join(materialize(label_components(links)), "id", "left")
+    return labelled.withColumn("label", F.expr("nvl(label, id)"))
+
+
+def _representatives(members: DataFrame, links: DataFrame) -> DataFrame:
+    """One of the ``members`` for each class, in the buckets where they need half the ``slices``."""
+    sliced = members.where("slices > 1")
+    if sliced.isEmpty():
+        return sliced
+    first = exprs("min(id) AS id", "min_by(weight, id) AS weight")
+    classes = _with_classes(sliced, links).groupBy("bucket", "slices", "label")
+    firsts = materialize(classes.agg(*first))
+    halved = (
+        firsts.groupBy("bucket", F.col("slices").alias("before"))
+        .agg(*exprs("count(*) AS classes", "ceil(sum(weight)) AS slices"))
+        .where("classes > 1 AND 2 * slices <= before")
+        .select("bucket", "slices")
+    )
+    kept = lookup(firsts.select("bucket", "id", "weight"), materialize(halved), "bucket", "inner")
+    return materialize(kept)
+
+
 def _tiles_across_slices(members: DataFrame, links: DataFrame) -> DataFrame:
     """Tiles in which every two members of a bucket meet, unless both are in its main class."""
-    labels = materialize(label_components(links))
-    labelled = materialize(
-        members.join(labels, "id", "left").withColumn("label", F.expr("nvl(label, id)"))
-    )
+    labelled = materialize(_with_classes(members, links))
     unsettled = (
         labelled.groupBy("bucket", "label")
         .agg(F.sum("weight").alias("weight"))

@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from hopweave.llm import minhash
 from hopweave.llm.minhash import MinHash, likeness, minhash_classes, signatures
 from tests.helpers import rows_of
 from tests.llm import plain
@@ -35,6 +36,24 @@ def test_slicing_a_crowded_bucket_loses_no_link(strained_spark, monkeypatch):
     assert rows_of(classes) == expected
 
 
+def test_twice_as_many_variants_of_a_text_take_twice_the_work(spark, monkeypatch):
+    verified, verify = [], minhash._verified_links
+
+    def count_and_verify(tiles, **options):
+        verified[-1] += tiles.count()
+        return verify(tiles, **options)
+
+    monkeypatch.setattr(minhash, "_verified_links", count_and_verify)
+    monkeypatch.setattr(minhash, "_TEXTS_PER_SLICE", 64)
+    # The texts differ only in white space, so all their bands are the same.
+    text = "concat('one and the same short text', translate(bin(id), '01', ' \t')) AS text"
+    for count in (4_000, 8_000):
+        verified.append(0)
+        classes = minhash_classes(spark.range(count).selectExpr("id AS doc_id", text))
+        assert rows_of(classes.groupBy("class_id").count()) == [(0, count)]
+        assert verified[-1] < 1.05 * count
+
+
 def test_likeness_estimates_the_jaccard_similarity(spark):
     rng = random.Random(0)
     text = prose(rng, 3_000)
