@@ -12,6 +12,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hopweave.functions.columns import exprs
 from hopweave.llm.boosting import BoostedTrees, Boosting, fit_trees
 from hopweave.llm.rows import pack, unpack
 from hopweave.llm.text import ascii_lower, text_or_empty
@@ -19,13 +20,13 @@ from hopweave.plans.checkpoints import Checkpoint
 
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 
-_FEATURES = {
+FEATURES = {
+    "suspect_words": "suspect_words",
     "length": "length(url)",
     "host_length": "length(host)",
     "path_length": "length(path)",
     "host_depth": "regexp_count(host, '[^.]+')",
     "path_depth": "regexp_count(path, '[^/]+')",
-    "host_hyphens": "regexp_count(host, '-')",
     "digit_ratio": "regexp_count(url, '[0-9]') / greatest(length(url), 1)",
     "host_digit_ratio": "regexp_count(host, '[0-9]') / greatest(length(host), 1)",
     "entropy": "url_entropy",
@@ -34,14 +35,19 @@ _FEATURES = {
     "query_length": "length(query)",
     "extension_length": "length(regexp_extract(path, '[.]([^./]*)$'))",
     "suffix_length": "length(suffix)",
-    "suffix_block_rate": "block_rate",
-    "suffix_share": "share",
+    "suffix_block_rate": "suffix_block_rate",
+    "suffix_share": "suffix_share",
+    "section_block_rate": "section_block_rate",
 }
 
-# Rarer suffixes are pooled. That also bounds the broadcast table of suffixes at a thousand rows.
-_MIN_SUFFIX_SHARE = 0.001
-# A suffix's block rate is pulled towards the overall rate as if by this many further URLs.
+# Rarer suffixes and sections are pooled. That also bounds their broadcast tables at 1,000 rows.
+_MIN_SHARE = 0.001
+# A block rate is pulled towards the overall rate as if by this many further URLs.
 _SMOOTHING_URLS = 20
+# A word of a host is suspect if it is in enough URLs and nearly all of them are blocked.
+_IS_SUSPECT = "n >= 3 AND ones >= 0.95 * n"
+_MAX_SUSPECT_WORDS = 10_000
+_HOST_WORDS = "array_distinct(regexp_extract_all(host, '[a-z]{3,63}', 0))"
 
 
 @dataclass(frozen=True)
@@ -56,12 +62,39 @@ class Rule:
         return self.host + self.path
 
 
+@dataclass(frozen=True)
+class UrlStatistics:
+    """What the labelled URLs say about the parts of a URL.
+
+    Attributes:
+        rates: For the host's ``suffix``, and for the ``section``, which adds the path's first
+            folder to it: a table of the frequent ones' block rates, and the rate of all others.
+        suspect_words: The most frequent words of hosts that are nearly always blocked.
+    """
+
+    rates: dict[str, tuple[DataFrame, float]]
+    suspect_words: list[str]
+
+    def with_features(self, parsed: DataFrame) -> DataFrame:
+        """Add an array of the :data:`FEATURES` to URLs that are split into their parts."""
+        for part, (frequent, rare) in self.rates.items():
+            parsed = parsed.join(F.broadcast(frequent), part, "left")
+            parsed = parsed.fillna({f"{part}_block_rate": rare, f"{part}_share": 0.0})
+        suspects = ", ".join(f"'{word}'" for word in self.suspect_words) or "NULL"
+        measures = {
+            "suspect_words": F.expr(f"size(filter({_HOST_WORDS}, word -> word IN ({suspects})))"),
+            "url_entropy": _entropy("url"),
+            "host_entropy": _entropy("host"),
+        }
+        features = F.array(*(F.expr(f"double({sql})") for sql in FEATURES.values()))
+        return parsed.withColumns(measures).withColumn("features", features)
+
+
 @dataclass(frozen=True)
 class UrlModel:
-    """The ``block_rate`` and ``share`` of each frequent ``suffix``, the others' rate, the trees."""
+    """The statistics that some features come from, and the trees on all features."""
 
-    suffixes: DataFrame
-    rare_block_rate: float
+    statistics: UrlStatistics
     trees: BoostedTrees
 
 
@@ -75,26 +108,15 @@ def train_url_model(labelled: DataFrame, settings: Boosting = Boosting()) -> Url
         text_or_empty("url").alias("url"), F.col("label").cast("int")
     )
     urls = Checkpoint(_parse(valid), total="greatest(count(*), 1)", blocked="nvl(sum(label), 0)")
-    total, blocked = urls.metrics["total"], urls.metrics["blocked"]
-
-    def block_rate(ones, count):
-        return (ones + _SMOOTHING_URLS * blocked / total) / (count + _SMOOTHING_URLS)
-
-    frequent = Checkpoint(
-        urls.rows.groupBy("suffix")
-        .agg(F.count("*").alias("n"), F.sum("label").alias("ones"))
-        .where(F.col("n") >= _MIN_SUFFIX_SHARE * total)
-        .withColumns(
-            {"block_rate": block_rate(F.col("ones"), F.col("n")), "share": F.col("n") / total}
-        ),
-        n="nvl(sum(n), 0)",
-        ones="nvl(sum(ones), 0)",
+    words = urls.rows.selectExpr(f"explode({_HOST_WORDS}) AS word", "label")
+    suspects = _tally(words, "word").where(_IS_SUSPECT).orderBy(F.desc("n"), "word")
+    statistics = UrlStatistics(
+        {part: _block_rates(urls.rows, part, **urls.metrics) for part in ("suffix", "section")},
+        [row.word for row in suspects.take(_MAX_SUSPECT_WORDS)],
     )
-    suffixes = frequent.rows.select("suffix", "block_rate", "share")
-    rare = block_rate(blocked - frequent.metrics["ones"], total - frequent.metrics["n"])
-    trees = fit_trees(_with_features(urls.rows, suffixes, rare), settings)
+    trees = fit_trees(statistics.with_features(urls.rows), settings)
     urls.discard()
-    return UrlModel(suffixes, rare, trees)
+    return UrlModel(statistics, trees)
 
 
 def filter_urls(
@@ -116,14 +138,10 @@ def filter_urls(
     long URL is judged whole, and an empty table gives no rows.
     """
     parsed = _parse(pack(pages, keep, url=text_or_empty("url")))
-    scored = model.trees.predict(_with_features(parsed, model.suffixes, model.rare_block_rate))
+    scored = model.trees.predict(model.statistics.with_features(parsed))
     learned = F.when(F.col("probability") > threshold, "block").otherwise("allow")
-    rulings = [
-        F.when(_fits(rule), F.array(F.lit(str(rule)), F.lit(rule.verdict)))
-        for rule in sorted(rules, key=lambda rule: -len(str(rule)))
-    ]
     return unpack(
-        scored.withColumn("ruling", F.coalesce(*rulings, F.array(F.lit(None), learned))),
+        scored.withColumn("ruling", _ruling(rules, learned)),
         "host",
         "path",
         rule="ruling[0]",
@@ -132,6 +150,21 @@ def filter_urls(
     )
 
 
+def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Each ``url`` with its ``host`` and the ``verdict`` of the rules alone, null if none fits."""
+    parsed = _parse(pages.select(text_or_empty("url").alias("url")))
+    return parsed.select("url", "host", _ruling(rules, F.lit(None))[1].alias("verdict"))
+
+
+def _ruling(rules: Sequence[Rule], otherwise: Column) -> Column:
+    """An array of the name of the rule that decides, if any, and the verdict."""
+    rulings = [
+        F.when(_fits(rule), F.array(F.lit(str(rule)), F.lit(rule.verdict)))
+        for rule in sorted(rules, key=lambda rule: -len(str(rule)))
+    ]
+    return F.coalesce(*rulings, F.array(F.lit(None), otherwise.cast("string")))
+
+
 def _fits(rule: Rule) -> Column:
     under_host = F.concat(F.lit("."), "host").endswith(f".{rule.host}")
     return under_host & F.col("path").startswith(rule.path)
@@ -140,16 +173,32 @@ def _fits(rule: Rule) -> Column:
 def _parse(urls: DataFrame) -> DataFrame:
     host, path, query = (F.regexp_extract("url", _HOST_PATH_QUERY, part) for part in (1, 2, 3))
     parts = urls.withColumns({"host": ascii_lower(host), "path": path, "query": query})
-    return parts.withColumn("suffix", F.substring_index(F.substring_index("host", ".", -1), ":", 1))
+    suffix = F.substring_index(F.substring_index("host", ".", -1), ":", 1)
+    section = F.concat(suffix, F.regexp_extract("path", "^/[^/]{1,63}/", 0))
+    return parts.withColumns({"suffix": suffix, "section": section})
+
 
+def _block_rates(urls: DataFrame, part: str, total: int, blocked: int) -> tuple[DataFrame, float]:
+    """The block rate and share of each frequent value of ``part``, and the others' block rate."""
 
-def _with_features(parsed: DataFrame, suffixes: DataFrame, rare_block_rate: float) -> DataFrame:
-    return (
-        parsed.join(F.broadcast(suffixes), "suffix", "left")
-        .fillna({"block_rate": rare_block_rate, "share": 0.0})
-        .withColumns({"url_entropy": _entropy("url"), "host_entropy": _entropy("host")})
-        .withColumn("features", F.array(*(F.expr(f"double({sql})") for sql in _FEATURES.values())))
+    def block_rate(ones, count):
+        return (ones + _SMOOTHING_URLS * blocked / total) / (count + _SMOOTHING_URLS)
+
+    frequent = Checkpoint(
+        _tally(urls, part).where(F.col("n") >= _MIN_SHARE * total),
+        n="nvl(sum(n), 0)",
+        ones="nvl(sum(ones), 0)",
+    )
+    rates = frequent.rows.select(
+        part,
+        block_rate(F.col("ones"), F.col("n")).alias(f"{part}_block_rate"),
+        (F.col("n") / total).alias(f"{part}_share"),
     )
+    return rates, block_rate(blocked - frequent.metrics["ones"], total - frequent.metrics["n"])
+
+
+def _tally(urls: DataFrame, column: str) -> DataFrame:
+    return urls.groupBy(column).agg(*exprs("count(*) AS n", "sum(label) AS ones"))
 
 
 def _entropy(column: str) -> Column:

@@ -2,14 +2,18 @@
 
 import math
 import random
+import re
+from collections import Counter
+from urllib.parse import urlsplit
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from hopweave.llm.boosting import Boosting, fit_trees
 from hopweave.llm.presets import URL_RULES
-from hopweave.llm.url_filter import _entropy, filter_urls, train_url_model
+from hopweave.llm.url_filter import FEATURES, Rule, _entropy, _parse, filter_urls, train_url_model
 from tests.expectations import share
 from tests.helpers import final_plan, rows_of
 
@@ -67,6 +71,71 @@ def test_the_longest_fitting_rule_decides(spark, model):
     assert all((row.verdict == "block") == (row.block_score > 0.5) for row in rows if not row.rule)
 
 
+def test_the_earlier_of_two_equally_long_rules_decides(spark, model):
+    pages = spark.createDataFrame(pa.table({"page_id": [1], "url": ["http://ab.site/de/"]}))
+    rules = [Rule("allow", "ab.site"), Rule("block", "site", "/de/")]
+    verdicts = [filter_urls(pages, given, model).first().verdict for given in (rules, rules[::-1])]
+    assert verdicts == ["allow", "block"]
+
+
+def test_features_equal_those_of_plain_string_handling(spark, model):
+    training = [(urlsplit(r["url"]), r["label"]) for r in labelled_urls(0, 600).to_pylist()[:-1]]
+    prior = share(label for _, label in training)
+
+    def entropy(text: str) -> float:
+        return -sum(n / len(text) * math.log2(n / len(text)) for n in Counter(text).values())
+
+    def block_rate(labels: list[int]) -> float:
+        return (sum(labels) + 20 * prior) / (len(labels) + 20)
+
+    urls = ["https://a1.test.site/page/b.html?x=1&y;z#top", "http://test-7.test/", "x://é.example"]
+    parsed = _parse(spark.createDataFrame(pa.table({"url": urls})))
+    for url, features in model.statistics.with_features(parsed).select("url", "features").collect():
+        _, host, path, query, _ = urlsplit(url)
+        suffix, paged = host.rpartition(".")[2], path.startswith("/page/")
+        alike = [(u, label) for u, label in training if u.netloc.endswith(f".{suffix}")]
+        expected = {
+            "suspect_words": "test" in host,
+            **{"length": len(url), "host_length": len(host), "path_length": len(path)},
+            **{"host_depth": host.count(".") + 1, "path_depth": len(re.findall("[^/]+", path))},
+            "digit_ratio": share(map(str.isdigit, url)),
+            "host_digit_ratio": share(map(str.isdigit, host)),
+            **{"entropy": entropy(url), "host_entropy": entropy(host)},
+            **{"parameters": len(re.findall("[^&;]+", query)), "query_length": len(query)},
+            **{"extension_length": len(path.partition(".")[2]), "suffix_length": len(suffix)},
+            "suffix_block_rate": block_rate([label for _, label in alike]),
+            "suffix_share": len(alike) / len(training),
+            "section_block_rate": block_rate([n for u, n in alike if ("page" in u.path) == paged]),
+        }
+        assert dict(zip(FEATURES, features)) == pytest.approx({k: +v for k, v in expected.items()})
+
+
+def test_trees_equal_trying_every_split_on_the_rows(spark):
+    rng, settings = np.random.default_rng(0), Boosting(trees=3, depth=2)
+    values = rng.exponential(size=(400, 3))
+    labels = (values[:, 0] * values[:, 1] + rng.normal(size=400) / 4 > 0.6).astype(int)
+    scaled = np.arcsinh(values)
+    bins = np.floor((scaled - scaled.min(axis=0)) / (np.ptp(scaled, axis=0) / settings.bins))
+    margins = np.full(400, math.log((labels.sum() + 0.5) / (400.5 - labels.sum())))
+    for _ in range(settings.trees):
+        p, leaves = 1 / (1 + np.exp(-margins)), [np.ones(400, bool)]
+
+        def step(rows: np.ndarray, p=p) -> float:
+            return (labels - p)[rows].sum() / ((p * (1 - p))[rows].sum() + settings.l2_penalty)
+
+        def gain(sides: tuple, p=p) -> float:
+            return sum(step(rows) * (labels - p)[rows].sum() for rows in sides)
+
+        for _ in range(settings.depth):
+            lows = [column <= last for column in bins.T for last in np.unique(column)]
+            best = (max(((leaf & low, leaf & ~low) for low in lows), key=gain) for leaf in leaves)
+            leaves = [side for sides in best for side in sides]
+        margins += sum(settings.learning_rate * step(leaf) * leaf for leaf in leaves)
+    examples = spark.createDataFrame(pa.table({"features": values.tolist(), "label": labels}))
+    predicted = fit_trees(examples, settings).predict(examples).collect()
+    assert [row.probability for row in predicted] == pytest.approx(1 / (1 + np.exp(-margins)))
+
+
 def test_held_out_urls_are_judged_right_without_python_or_a_shuffle(spark, model):
     unseen = spark.createDataFrame(labelled_urls(1, 300)).dropna()
     judged = filter_urls(unseen, [], model, keep=["label"])
