@@ -1,13 +1,17 @@
+import math
+import random
+import struct
 from collections import Counter
 from itertools import cycle
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from hopweave.llm import presets
 from hopweave.llm.mixing import mix_sources, repeat_copies
 from tests.helpers import rows_of
 from tests.llm import plain
-from tests.llm.corpora import documents_of
+from tests.llm.corpora import documents_of, prose
 
 
 def assert_meets_targets(rows: list, sizes: Counter, targets: dict) -> None:
@@ -57,3 +61,25 @@ def test_documents_are_sampled_in_proportion_to_their_quality(spark):
     taken = Counter(row.doc_id % 6 for row in repeat_copies(mixed).collect())
     assert taken.keys() == {0, 1} and taken.total() == 600
     assert taken[1] / taken[0] == pytest.approx(4, rel=0.25)
+
+
+def test_copies_equal_sorting_each_source_by_its_keys_and_cutting_at_the_budget(spark):
+    rng = random.Random(0)
+    rows = [(n, prose(rng, rng.randint(1, 60)), rng.choice("aaaabbc")) for n in range(200)]
+    sizes = Counter(source for _, text, source in rows for _ in plain.words(text))
+
+    def key(row: tuple) -> float:
+        draw, words = 42, plain.words(row[1])
+        for part in (struct.pack("<i", 0), struct.pack("<q", row[0]), row[1].encode()):
+            draw = xxh64_intdigest(part, draw)
+        variety = math.log(len(set(words)) + 2) / math.log(len(words) + 2)
+        return -math.log(((draw >> 12) + 0.5) / 2**52) / variety
+
+    expected = {}
+    for source, target in plain.targets(sizes, {"a": 1, "b": 2, "c": 3}).items():
+        epochs, budget = divmod(target, sizes[source])
+        for doc_id, text, _ in sorted((row for row in rows if row[2] == source), key=key):
+            expected[doc_id] = epochs + (len(plain.words(text)) / 2 <= budget)
+            budget -= len(plain.words(text))
+    mixed = presets.mix(documents_of(spark, rows)).select("doc_id", "copies")
+    assert dict(mixed.collect()) == expected and len(set(expected.values())) > 2
