@@ -2,8 +2,8 @@
 
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with
 ``documents.parquet`` and ``labels.parquet``. All stages but the last return the columns of ``docs``
-unchanged, whatever they are called. Null texts count as empty, ids and sources may be null, and an
-empty table stays empty.
+unchanged, whatever they are called. In every stage null texts count as empty, a text is processed
+whole however long it is, ids and sources may be null, and an empty table stays empty.
 
 Run it with ``spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER``.
 """
@@ -14,10 +14,11 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from hopweave.functions.columns import quoted
 from hopweave.llm import presets
-from hopweave.llm.bpe import encode_documents, round_trip_digests
+from hopweave.llm.bpe import encode_documents
 from hopweave.llm.exact_dedup import mark_copies
 from hopweave.llm.mixing import repeat_copies
 from hopweave.llm.quality import score_quality
@@ -28,11 +29,18 @@ from hopweave.session import build_session
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+_LOSSLESS_JSON = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
+
+@presets.sizing_arrow_batches
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that score 0.3 or more with a classifier of the folder's labelled documents.
 
-    Repeated rows score alike, so they all stay or all go.
+    Repeated rows score alike, so they all stay or all go. A long text is scored whole, and a null
+    or empty one gets the score of a text without features.
     """
     labelled = presets.table(spark, sf_dir, "documents"), presets.table(spark, sf_dir, "labels")
     whole = docs.select("text", F.struct("*").alias("whole"))
@@ -41,25 +49,41 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in the case of A to Z, keep one row: that with the largest id."""
+    """Of texts that differ only in the case of A to Z, keep one row: that with the largest id.
+
+    Long texts are compared whole, and null texts equal the empty one. Of repeated rows one stays,
+    a null id loses, and a hash of the text settles a tie of ids.
+    """
     return _take(docs, mark_copies(_keyed(docs), keep=["key"]).where("kept"))
 
 
+@presets.sizing_arrow_batches
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of SimHash near-duplicates, keep one row: that with the smallest id."""
+    """Of each class of SimHash near-duplicates, keep one row: that with the smallest id.
+
+    A long text is fingerprinted whole, and all texts without words form one class. Of repeated rows
+    and of rows that tie on the id one stays.
+    """
     classes = simhash_classes(_keyed(docs), shingle_words=3, max_distance=3, keep=["key"])
     return _take(docs, classes.where("kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each row as often as the mix takes it: up to three times, and never without words."""
+    """Return each row as often as the mix takes it: up to three times, and never without words.
+
+    A long text is taken whole or not at all. Repeated rows are sampled one by one, and documents
+    that draw the same key are taken in the order of a hash of id and text.
+    """
     return _take(docs, repeat_copies(presets.mix(_keyed(docs), keep=["key"])))
 
 
+@presets.sizing_arrow_batches
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id`` and token ``ids``, with their count, digest and decoding's digest."""
-    bpe = presets.byte_bpe()
-    return round_trip_digests(encode_documents(docs, bpe), bpe)
+    """Each row's ``doc_id`` and token ``ids``, with their count, digest and decoding's digest.
+
+    Repeated rows are each returned, a long text is encoded whole, and a null one has no ids.
+    """
+    return encode_documents(docs, presets.byte_bpe(), round_trip=True)
 
 
 STAGES: list[tuple[str, Stage]] = [
@@ -99,8 +123,13 @@ def main() -> None:
 
 def _key(docs: DataFrame) -> Column:
     """Stands for a row, so that the operators store their decisions without the texts."""
-    others = F.struct(*(quoted(name) for name in docs.columns if name != "text"), F.isnull("text"))
-    return F.concat_ws(":", "doc_id", F.hex(F.xxhash64("text", F.to_json(others))))
+    values = []
+    for field in docs.schema:
+        column = F.col(quoted(field.name))
+        # Maps and variants cannot be hashed, and a hash skips nulls, also inside other values.
+        is_nested = isinstance(field.dataType, ArrayType | MapType | StructType | VariantType)
+        values += [column.isNull(), F.to_json(column, _LOSSLESS_JSON) if is_nested else column]
+    return F.concat_ws(":", "doc_id", F.hex(F.xxhash64(*values)))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:

@@ -1,72 +1,90 @@
 """Documents in blocks of a few megabytes, for operators that visit each text several times.
 
-The texts are compressed and shuffled once. Whatever Spark later finds out about a block is
-co-grouped with it, so that only the findings move.
+Each task packs the rows that it reads into compressed blocks and stores them in buckets. The texts
+are thus never shuffled, and every visit sees the same blocks, even after an executor is lost.
+Whatever Spark finds out about a block is co-grouped with it, so that only the findings move.
 """
 
-import math
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from hopweave.llm.rows import ID, pack, unpack
+from hopweave.llm.terms import chunks
 from hopweave.llm.text import text_or_empty
+from hopweave.plans.buckets import store_numbered
 
 BLOCK_BYTES = 4 * 2**20
-# What a row costs a task beside its text, so that many empty texts also make many blocks.
-_ROW_BYTES = 64
+
+
+class Block(NamedTuple):
+    """A block's ``number``, the kept columns of its documents and their UTF-8 ``texts``."""
+
+    number: int
+    rows: pa.ChunkedArray
+    texts: list[bytes]
+
+    def tag(self, **columns) -> pa.Table:
+        """A table of the ``columns``, with this ``block``'s number in front."""
+        table = pa.table(columns)
+        return table.add_column(0, "block", pa.repeat(self.number, len(table)))
+
+
+Revisit = Callable[[Block, pa.Table], pa.Table]
 
 
 class Blocks:
-    """``documents`` dealt into ``count`` blocks of about ``block_bytes`` of text each."""
-
-    def __init__(self, documents: DataFrame, block_bytes: int = BLOCK_BYTES):
-        texts = documents.select(
-            F.col("doc_id").cast("bigint"), text_or_empty().cast("binary").alias("text")
-        )
-        total = texts.select(F.sum(F.length("text") + _ROW_BYTES)).first()[0] or 0
-        cores = documents.sparkSession.sparkContext.defaultParallelism
-        self.count = max(cores, math.ceil(total / block_bytes))
-        self._grouped = (
-            texts.withColumn("draw", F.xxhash64("doc_id", "text", F.spark_partition_id()))
-            .mapInArrow(partial(_deal, count=self.count), "block int, doc_id bigint, packed binary")
-            .repartition("block")
-            .groupBy("block")
-        )
-
-    def visit(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """The texts of ``documents`` and their columns to ``keep``, in blocks of ``block_bytes``."""
+
+    def __init__(
+        self, documents: DataFrame, block_bytes: int = BLOCK_BYTES, keep: Sequence[str] = ID
+    ):
+        texts = pack(documents, keep, text=text_or_empty().cast("binary"))
+        packed = texts.mapInArrow(partial(_pack, size=block_bytes), "bytes bigint, packed binary")
+        self._row = texts.schema["row"]
+        self._stored = store_numbered(packed, "block")
+        self._grouped = self._stored.drop("bytes").groupBy("block")
+
+    def text_bytes(self) -> int:
+        """The size of all texts together."""
+        return self._stored.groupBy().sum("bytes").first()[0] or 0
+
+    def visit(self, function: Callable[[Block], pa.Table], schema: str) -> DataFrame:
         """The rows that ``function`` makes of each block."""
-        return self._grouped.applyInArrow(lambda block: function(block), schema)
+        return self._grouped.applyInArrow(lambda stored: function(_unpack(stored)), schema)
 
     def revisit(
-        self, findings: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+        self, findings: DataFrame, function: Revisit, schema: str | StructType
     ) -> DataFrame:
         """The rows that ``function`` makes of each block and the ``findings`` with its number."""
         both = self._grouped.cogroup(findings.groupBy("block"))
-        return both.applyInArrow(lambda block, found: function(block, found), schema)
-
-
-def read_block(block: pa.Table) -> tuple[int, pa.ChunkedArray, list[bytes]]:
-    """A block's number, document ids and texts, in the same order on every visit."""
-    block = block.sort_by([("doc_id", "ascending"), ("packed", "ascending")])
-    decompress = zstandard.ZstdDecompressor().decompress
-    texts = [decompress(packed) for packed in block["packed"].to_pylist()]
-    return block["block"][0].as_py(), block["doc_id"], texts
-
-
-def _deal(batches: Iterable[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
-    """Exact copies of a row go to successive blocks, in whatever order a task meets them."""
-    compress = zstandard.ZstdCompressor().compress
-    copies = Counter()
-    for batch in batches:
-        blocks = []
-        for draw in batch["draw"].to_pylist():
-            blocks.append((draw + copies[draw]) % count)
-            copies[draw] += 1
-        packed = pa.array((compress(text.as_py()) for text in batch["text"]), pa.binary())
-        columns = [pa.array(blocks, pa.int32()), batch["doc_id"], packed]
-        yield pa.record_batch(columns, names=["block", "doc_id", "packed"])
+        return both.applyInArrow(lambda stored, found: function(_unpack(stored), found), schema)
+
+    def finish(self, findings: DataFrame, function: Revisit, schema: str) -> DataFrame:
+        """:meth:`revisit` for a ``function`` with a row per document, after its kept columns."""
+
+        def with_rows(block: Block, found: pa.Table) -> pa.Table:
+            return function(block, found).add_column(0, "row", block.rows)
+
+        results = StructType.fromDDL(schema)
+        rows = self.revisit(findings, with_rows, StructType([self._row, *results]))
+        return unpack(rows, *results.names)
+
+
+def _pack(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
+    for chunk in chunks(batches, size):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, chunk.schema, options=options) as writer:
+            writer.write_table(chunk.combine_chunks())
+        packed = sink.getvalue().to_pybytes()
+        yield pa.record_batch({"bytes": [chunk["text"].nbytes], "packed": [packed]})
+
+
+def _unpack(stored: pa.Table) -> Block:
+    documents = pa.ipc.open_stream(stored["packed"][0].as_buffer()).read_all()
+    return Block(stored["block"][0].as_py(), documents["row"], documents["text"].to_pylist())

@@ -16,43 +16,50 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.llm.blocks import BLOCK_BYTES, Blocks, read_block
+from hopweave.llm.blocks import BLOCK_BYTES, Block, Blocks
 from hopweave.llm.byte_bpe import ByteBpe, split_chunks
 from hopweave.llm.rows import ID, pack, unpack
+from hopweave.plans.checkpoints import materialize
+from hopweave.plans.skew import lookup_repeats
 
+CHUNK_BYTES = 512
 _IDS = pa.list_(pa.int32())
 
 
 def encode_documents(
-    documents: DataFrame, bpe: ByteBpe, chunk_bytes: int = 512, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame,
+    bpe: ByteBpe,
+    chunk_bytes: int = CHUNK_BYTES,
+    block_bytes: int = BLOCK_BYTES,
+    *,
+    keep: Sequence[str] = ID,
+    round_trip: bool = False,
 ) -> DataFrame:
-    """Return ``doc_id`` and the token ``ids`` of each text; the two sizes do not change them.
+    """Return the token ``ids`` of each text; the two sizes do not change them.
+
+    With ``round_trip`` they are decoded again by the same worker. That adds ``n_tokens``, the
+    ``ids_sha256`` of the ids as little-endian uint32 and the ``decoded_sha256`` of their text.
 
     Null and empty texts have no ids. Repeated rows are each returned, ids of documents may be null,
-    and other columns are ignored. A long text is never truncated, and an empty table gives no rows.
+    and other columns are ignored unless named in ``keep``. A long text is never truncated, and an
+    empty table gives no rows.
     """
-    blocks = Blocks(documents, block_bytes)
-    listed = blocks.visit(partial(_list_chunks, size=chunk_bytes), "block int, digest binary")
-    # One shuffle serves the grouping and the join. A digest has at most one row per block in it.
-    holdings = listed.where("digest IS NOT NULL").repartition("digest")
-    shared = (
-        holdings.groupBy("digest")
-        .agg(
-            F.count("*").alias("holders"),
-            # The holder with the lowest hash encodes it, which shares that work out evenly.
-            F.expr("min(shiftleft(xxhash64(digest, block), 32) | block) AS lot"),
-        )
-        .where("holders > 1")
-    )
+    blocks = Blocks(documents, block_bytes, keep)
+    listed = blocks.visit(partial(_list_chunks, size=chunk_bytes), "block bigint, digest binary")
+    holdings = materialize(listed)
+    # The holder with the lowest hash encodes a shared chunk, which shares that work out evenly.
+    encoder = F.min_by("block", F.xxhash64("digest", "block")).alias("block")
+    shared = holdings.groupBy("digest").agg(F.count("*").alias("holders"), encoder)
     encoded = blocks.revisit(
-        shared.selectExpr(f"int(lot & {2**32 - 1}) AS block", "digest"),
+        shared.where("holders > 1").select("block", "digest"),
         partial(_encode_assigned, bpe=bpe, size=chunk_bytes),
         "digest binary, ids binary",
     )
-    return blocks.revisit(
-        holdings.join(encoded, "digest"),
-        partial(_assemble, bpe=bpe, size=chunk_bytes),
-        "doc_id bigint, ids array<int>",
+    digests = "n_tokens bigint, ids_sha256 string, decoded_sha256 string, " if round_trip else ""
+    return blocks.finish(
+        lookup_repeats(holdings, materialize(encoded), ["digest"], "inner"),
+        partial(_assemble, bpe=bpe, size=chunk_bytes, round_trip=round_trip),
+        f"{digests}ids array<int>",
     )
 
 
@@ -66,54 +73,46 @@ def decode_documents(encoded: DataFrame, bpe: ByteBpe, *, keep: Sequence[str] =
     return unpack(pack(encoded, keep, text=decode("ids")), "text")
 
 
-def round_trip_digests(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:
-    """Add ``n_tokens`` and the SHA-256 of the ``ids``, as little-endian uint32, and their text."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(lists: pa.Array) -> pa.Array:
-        return pa.array([sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists])
-
-    return decode_documents(encoded, bpe, keep=["doc_id", "ids"]).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        ids_sha256("ids").alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
-        "ids",
-    )
-
-
 class _Chunks:
     """A block's distinct chunks by digest, and each document as a list of digests."""
 
-    def __init__(self, block: pa.Table, size: int):
-        self.block, self.doc_ids, texts = read_block(block)
+    def __init__(self, block: Block, size: int):
         self.texts: dict[bytes, bytes] = {}
         self.documents: list[list[bytes]] = []
-        for text in texts:
+        for text in block.texts:
             chunks = split_chunks(text, size)
             digests = [blake2b(chunk, digest_size=16).digest() for chunk in chunks]
             self.texts.update(zip(digests, chunks))
             self.documents.append(digests)
 
 
-def _list_chunks(block: pa.Table, size: int) -> pa.Table:
-    chunks = _Chunks(block, size)
-    number = pa.repeat(pa.scalar(chunks.block, pa.int32()), len(chunks.texts))
-    return pa.table({"block": number, "digest": list(chunks.texts)})
+def _list_chunks(block: Block, size: int) -> pa.Table:
+    return block.tag(digest=list(_Chunks(block, size).texts))
 
 
-def _encode_assigned(block: pa.Table, assigned: pa.Table, bpe: ByteBpe, size: int) -> pa.Table:
+def _encode_assigned(block: Block, assigned: pa.Table, bpe: ByteBpe, size: int) -> pa.Table:
     texts = _Chunks(block, size).texts if len(assigned) else {}
     encodings = bpe.encode_all([texts[digest] for digest in assigned["digest"].to_pylist()])
     packed = (ids.tobytes() for ids in encodings)
     return pa.table({"digest": assigned["digest"], "ids": pa.array(packed, pa.binary())})
 
 
-def _assemble(block: pa.Table, shared: pa.Table, bpe: ByteBpe, size: int) -> pa.Table:
+def _assemble(
+    block: Block, shared: pa.Table, bpe: ByteBpe, size: int, round_trip: bool
+) -> pa.Table:
     chunks = _Chunks(block, size)
     received = (np.frombuffer(ids, bpe.id_type) for ids in shared["ids"].to_pylist())
     known = dict(zip(shared["digest"].to_pylist(), received))
     own = {digest: text for digest, text in chunks.texts.items() if digest not in known}
     known.update(zip(own, bpe.encode_all(own.values())))
     ids = (bpe.join(known[digest].tolist() for digest in digests) for digests in chunks.documents)
-    return pa.table({"doc_id": chunks.doc_ids, "ids": pa.array(ids, _IDS)})
+    lists = pa.array(ids, _IDS)
+    return pa.table({**(_round_trip(lists, bpe) if round_trip else {}), "ids": lists})
+
+
+def _round_trip(lists: pa.ListArray, bpe: ByteBpe) -> dict[str, list]:
+    return {
+        "n_tokens": lists.value_lengths().to_pylist(),
+        "ids_sha256": [sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists],
+        "decoded_sha256": [sha256(text.as_buffer()).hexdigest() for text in bpe.decode(lists)],
+    }

@@ -80,7 +80,10 @@ class ByteBpe:
         return np.min_scalar_type(len(self._pieces) - 1)
 
     def encode(self, text: bytes) -> list[int]:
-        """The ids of a UTF-8 text. A special token that it spells out gets that token's id."""
+        """The ids of a UTF-8 text. A special token that it spells out gets that token's id.
+
+        ``tiktoken`` merges short texts and ``tokenizers`` long ones, with the same result.
+        """
         string = text.decode(errors="replace")
         if len(text) > _FAST_BYTES:
             return self._robust.encode(string, add_special_tokens=False).ids

@@ -1,7 +1,8 @@
 """The settings with which the ready-made queries and the corpus pipeline call the operators."""
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from hopweave.llm import mixing, quality
 from hopweave.llm.byte_bpe import ByteBpe
 from hopweave.llm.rows import ID
 from hopweave.llm.url_filter import Rule
+from hopweave.session import ARROW_BATCH_SETTING, RECOMMENDED_SETTINGS
 
 URL_RULES = (
     Rule("block", "net"),
@@ -18,21 +20,27 @@ URL_RULES = (
     Rule("allow", "org", "/fr/"),
 )
 
-# A Python worker holds several copies of a batch, and Spark's default size for one is 64 MB.
-ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-ARROW_BATCH_BYTES = 4 * 2**20
-
 # A fifth of the labels is never trained on, so that it can measure the classifier.
 HELD_OUT = "crc32(string(doc_id)) % 5 <=> 0"
 
 
-def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<folder>/<name>.parquet``: ``documents``, ``labels`` or ``pages``.
+def sizing_arrow_batches(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a job that sends texts to Python run on a session that ``build_session`` did not make.
 
-    Unless the session has chosen a size for Arrow batches, this sets one that suits whole texts.
+    It gives that session the recommended size of Arrow batches, unless the session has chosen one.
     """
-    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+    @wraps(job)
+    def sized(spark: SparkSession, *arguments, **options) -> DataFrame:
+        if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+            spark.conf.set(ARROW_BATCH_SETTING, RECOMMENDED_SETTINGS[ARROW_BATCH_SETTING])
+        return job(spark, *arguments, **options)
+
+    return sized
+
+
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """``<folder>/<name>.parquet``: ``documents``, ``labels``, ``benchmark`` or ``pages``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

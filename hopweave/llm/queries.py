@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopweave.llm import presets
-from hopweave.llm.bpe import encode_documents, round_trip_digests
+from hopweave.llm.bpe import encode_documents
 from hopweave.llm.divergence import audit_sources
 from hopweave.llm.exact_dedup import mark_copies
 from hopweave.llm.importance import resample_towards
@@ -19,6 +19,7 @@ from hopweave.llm.substring_dedup import remove_repeated_passages
 from hopweave.llm.token_counts import count_tokens, read_piece_scores
 
 
+@presets.sizing_arrow_batches
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the passages of 35 words that occur twice."""
     cut = remove_repeated_passages(presets.table(spark, folder, "documents"), window_words=35)
@@ -50,6 +51,7 @@ GROUP BY serial, doc_id
 """
 
 
+@presets.sizing_arrow_batches
 def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash of 3-word shingles, and its class at up to 3 differing bits."""
     documents = presets.table(spark, folder, "documents")
@@ -57,6 +59,7 @@ def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return classes.withColumn("fingerprint", F.expr("lpad(lower(hex(fingerprint)), 16, '0')"))
 
 
+@presets.sizing_arrow_batches
 def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score, and whether its label was held out from training."""
     documents = presets.table(spark, folder, "documents")
@@ -92,6 +95,7 @@ WINDOW copies AS (PARTITION BY text_sha256)
 """
 
 
+@presets.sizing_arrow_batches
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens under a unigram model of 32,000 sentence pieces."""
     scores = read_piece_scores(presets.tokenizer_file("piece_bpe_32k.model"))
@@ -104,13 +108,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
+@presets.sizing_arrow_batches
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """The number and digest of each document's token ids, and the digest of their decoding."""
-    bpe = presets.byte_bpe()
-    encoded = encode_documents(presets.table(spark, folder, "documents"), bpe)
-    return round_trip_digests(encoded, bpe).drop("ids")
+    documents = presets.table(spark, folder, "documents")
+    return encode_documents(documents, presets.byte_bpe(), round_trip=True).drop("ids")
 
 
+@presets.sizing_arrow_batches
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the lines of 20 characters that 3 documents share."""
     documents = presets.table(spark, folder, "documents")
@@ -145,6 +150,7 @@ GROUP BY serial, doc_id
 """
 
 
+@presets.sizing_arrow_batches
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """How far apart each language's sources are, and the ten terms that each overuses most."""
     documents = presets.table(spark, folder, "documents")
@@ -194,6 +200,7 @@ QUALIFY part = 'pair' OR rank <= 10
 """
 
 
+@presets.sizing_arrow_batches
 def importance_resampling(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's likeness to the ``benchmark`` texts, and its rank if among the 5% drawn."""
     documents, target = (presets.table(spark, folder, name) for name in ("documents", "benchmark"))

@@ -8,13 +8,18 @@ count-min sketch finds the few that can be repeats:
    words. The sketch never underestimates, so no repeat is lost.
 3. Each block cuts out the words under its repeated windows.
 
-A sketch that could be broadcast would fill up on a large corpus. This one grows with the corpus and
-is cut into shards, each merged by one task. A block's sketch is then nearly empty and travels as a
-list of 32-bit keys, each of which stands for one increment in every row of its shard.
+A window is counted under its *anchor*: of its passages of half its length, the one with the least
+hash. Equal windows have equal anchors in different places, so each still adds one to the same
+counters. Neighbouring windows mostly have theirs in the same place and add one together, which
+makes a block's sketch about ten times smaller.
+
+A sketch that could be broadcast would fill up on a large corpus. This one grows with the corpus. It
+consists of lines of 4 rows by 16 counters that stop at two, and a window's four counters lie in one
+line. A block sends the lines that it has touched, so all shuffles grow in step with the text.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from hashlib import blake2b
 from itertools import pairwise
@@ -23,77 +28,98 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from xxhash import xxh3_64_intdigest
 
-from hopweave.llm.blocks import BLOCK_BYTES, Blocks, read_block
-from hopweave.llm.text import slices
+from hopweave.functions.columns import exprs
+from hopweave.llm.blocks import BLOCK_BYTES, Block, Blocks
+from hopweave.llm.rows import ID
+from hopweave.llm.text import slices, span_hashes
 
-# With these, about one unique window in 400 is mistaken for a repeat and costs a digest.
 _SKETCH_ROWS = 4
-_COUNTERS_PER_KEY = 4
-_BLOCKS_PER_SHARD = 2
+# About one unique anchor in 1,000 is then mistaken for a repeat, and its windows cost a digest.
+_ANCHORS_PER_LINE = 2
+_BYTES_PER_WORD = 6
 
+# A line's 64 counters are two masks: those that have been counted once, and twice.
+SKETCH = "block bigint, line bigint, once bigint, twice bigint"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 
 
 def remove_repeated_passages(
-    documents: DataFrame, window_words: int = 35, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame,
+    window_words: int = 35,
+    block_bytes: int = BLOCK_BYTES,
+    *,
+    keep: Sequence[str] = ID,
 ) -> DataFrame:
     """Drop each word that lies in a window of ``window_words`` words which also starts elsewhere.
 
     All occurrences go, also those within one document, and windows are judged on the input. Returns
-    ``doc_id``, the kept words as ``text`` with single spaces, ``n_words``, ``n_removed`` and
-    ``removed_spans``, ranges ``(start, stop)`` of word positions from 0.
+    the kept words as ``text`` with single spaces, ``n_words``, ``n_removed`` and ``removed_spans``,
+    ranges ``(start, stop)`` of word positions from 0.
 
     Texts shorter than a window, null and empty ones included, lose nothing. Repeated rows count as
-    repeats of each other. Ids may be null or repeated, and other columns are ignored. A long text
-    is processed whole, and an empty table gives no rows.
+    repeats of each other. Ids may be null or repeated, and other columns are ignored unless named
+    in ``keep``. A long text is processed whole, and an empty table gives no rows.
     """
     if window_words < 1:
         raise ValueError("window_words must be at least 1")
-    blocks = Blocks(documents, block_bytes)
-    shape = {"length": window_words, "shards": math.ceil(blocks.count / _BLOCKS_PER_SHARD)}
-    estimated = (
-        blocks.visit(partial(_sketch, **shape), "shard int, block int, keys array<int>")
-        .groupBy("shard")
-        .applyInArrow(_estimate_repeats, "shard int, block int, keys array<int>")
+    blocks = Blocks(documents, block_bytes, keep)
+    anchors = blocks.text_bytes() / _BYTES_PER_WORD * 2 / (window_words // 2 + 2)
+    shape = {"length": window_words, "lines": math.ceil(anchors / _ANCHORS_PER_LINE) + 1}
+    counted = merge_sketches(blocks.visit(partial(_sketch_block, **shape), SKETCH))
+    schema = "block bigint, high bigint, low bigint, windows bigint"
+    unmatched = (
+        blocks.revisit(counted, partial(_digest_candidates, **shape), schema)
+        .groupBy("high", "low")
+        .agg(*exprs("count(*) AS copies", "min(block) AS block", "min(windows) AS windows"))
+        .where("copies = 1")
     )
-    candidates = blocks.revisit(
-        estimated,
-        partial(_digest_candidates, **shape),
-        "shard int, block int, high array<bigint>, low array<bigint>, starts array<int>, "
-        "settled array<int>",
-    )
-    repeats = candidates.groupBy("shard").applyInArrow(
-        _confirm_repeats, "block int, starts array<int>, settled array<int>"
-    )
-    return blocks.revisit(
-        repeats,
+    return blocks.finish(
+        unmatched.select("block", "windows"),
         partial(_cut, length=window_words),
-        "doc_id bigint, text string, n_words bigint, n_removed bigint, "
+        "text string, n_words bigint, n_removed bigint, "
         "removed_spans array<struct<start: bigint, stop: bigint>>",
     )
 
 
-def count_min_estimates(keys: np.ndarray, width: int, depth: int = _SKETCH_ROWS) -> np.ndarray:
-    """Count 32-bit ``keys`` in a sketch, row by row, and return each one's smallest counter."""
-    keys = keys.view(np.uint32).astype(np.uint64)
-    estimates = np.full(len(keys), len(keys), dtype=np.uint32)
-    row_hashes = np.random.default_rng(0).integers(2**64, size=(depth, 2), dtype=np.uint64)
-    for factor, offset in row_hashes:
-        cells = (((keys * factor + offset) >> 32) * width >> 32).view(np.int64)
-        counters = np.zeros(width, dtype=np.uint32)
-        np.add.at(counters, cells, np.uint32(1))
-        np.minimum(estimates, counters[cells], out=estimates)
-    return estimates
+def sketch(hashes: np.ndarray, lines: int) -> dict[str, np.ndarray]:
+    """Count 64-bit ``hashes``: each ``line`` that they touch, with ``once`` and ``twice``."""
+    line, counters = _address(hashes, lines)
+    cells, counts = np.unique(line << 6 | counters, return_counts=True)
+    touched, firsts = np.unique(cells >> 6, return_index=True)
+    once, twice = (np.bitwise_or.reduceat((counts > n) << (cells & 63), firsts) for n in (0, 1))
+    return {"line": touched, "once": once, "twice": twice}
+
+
+def merge_sketches(sketches: DataFrame) -> DataFrame:
+    """Add up the blocks' sketches. A ``block`` gets back its lines that can hold a repeat."""
+    line = "PARTITION BY line ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    return (
+        sketches.selectExpr("*", f"nvl(bit_or(once) OVER ({line} 1 PRECEDING), 0) AS before")
+        .selectExpr("*", f"bit_or(twice | once & before) OVER ({line} UNBOUNDED FOLLOWING) merged")
+        .where(f"bit_count(once & merged) >= {_SKETCH_ROWS}")
+        .selectExpr("block", "line", "merged AS twice")
+    )
+
+
+def may_repeat(hashes: np.ndarray, lines: int, merged: pa.Table) -> np.ndarray:
+    """Whether the least of each hash's counters in the ``merged`` sketch is two."""
+    line, counters = _address(hashes, lines)
+    twice = merged["twice"].take(pc.index_in(line, merged["line"])).fill_null(0).to_numpy()
+    return (twice >> counters & 1).all(axis=0)
+
+
+def _address(hashes: np.ndarray, lines: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each hash's line, and for each row of the sketch its counter in that line."""
+    hashes, rows = hashes.view(np.int64), np.arange(_SKETCH_ROWS)[:, None]
+    return (hashes & 2**48 - 1) % lines, 16 * rows + (hashes >> 48 + 4 * rows & 15)
 
 
 class _Windows:
     """A block's words, numbered throughout, and the numbers of those that start a window."""
 
-    def __init__(self, block: pa.Table, length: int):
-        self.block, self.doc_ids, texts = read_block(block)
-        spaced = [b" ".join([*text.split(), b""]) for text in texts]
+    def __init__(self, block: Block, length: int):
+        spaced = [b" ".join([*text.split(), b""]) for text in block.texts]
         counts = [text.count(b" ") for text in spaced]
         self._length = length
         self._text = b"".join(spaced)
@@ -101,17 +127,21 @@ class _Windows:
         self._offsets = np.append(0, spaces + 1)
         self.borders = np.cumsum([0, *counts])
         words_left = np.repeat(self.borders[1:], counts) - np.arange(len(spaces))
-        self.starts = np.flatnonzero(words_left >= length).astype(np.int32)
+        self.starts = np.flatnonzero(words_left >= length)
 
     def passages(self, starts: np.ndarray, stops: np.ndarray) -> Iterator[bytes]:
         """The words from each start to before its stop, each followed by a space."""
         return slices(self._text, self._offsets[starts], self._offsets[stops])
 
-    def addresses(self, shards: int) -> np.ndarray:
-        """Each window's place in the sketch: the shard above its 32-bit key."""
-        texts = self.passages(self.starts, self.starts + self._length)
-        hashes = np.fromiter(map(xxh3_64_intdigest, texts), np.uint64, len(self.starts))
-        return (hashes % (shards << 32)).view(np.int64)
+    def anchors(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of each place that is an anchor, and how many windows in a row it serves."""
+        words = (self._length + 1) // 2
+        hashes = span_hashes(self._text, self._offsets[:-words], self._offsets[words:])
+        least, choices = hashes.view(np.int64) >> 32 << 32 | np.arange(len(hashes)), 1
+        while more := min(choices, self._length - words + 1 - choices):
+            least, choices = np.minimum(least[:-more], least[more:]), choices + more
+        places, windows = np.unique(least[self.starts] & 0xFFFFFFFF, return_counts=True)
+        return hashes[places], windows
 
     def digests(self, starts: np.ndarray) -> np.ndarray:
         """Two rows with the halves of the 128-bit digests of the windows at ``starts``."""
@@ -120,49 +150,40 @@ class _Windows:
         return np.fromiter(digests, "S16", len(starts)).view(np.int64).reshape(-1, 2).T
 
 
-def _sketch(block: pa.Table, length: int, shards: int) -> pa.Table:
-    """A block's sketch. Counts stop at two, so a very frequent window cannot flood its shard."""
-    windows = _Windows(block, length)
-    addresses, counts = np.unique(windows.addresses(shards), return_counts=True)
-    addresses = np.repeat(addresses, np.minimum(counts, 2))
-    return _by_shard(addresses >> 32, windows.block, keys=addresses.astype(np.int32))
-
+def _sketch_block(block: Block, length: int, lines: int) -> pa.Table:
+    hashes, _ = _Windows(block, length).anchors()
+    return block.tag(**sketch(hashes, lines))
 
-def _estimate_repeats(sketches: pa.Table) -> pa.Table:
-    """Merge one shard of all sketches; tell each block its keys with an estimate above one."""
-    keys = _values(sketches["keys"])
-    repeated = count_min_estimates(keys, _COUNTERS_PER_KEY * len(keys)) > 1
-    return sketches.drop_columns("keys").append_column("keys", _only(sketches["keys"], repeated))
 
+def _digest_candidates(block: Block, merged: pa.Table, length: int, lines: int) -> pa.Table:
+    """A row for each candidate and for each stretch of them; ``windows`` is a start and a count.
 
-def _digest_candidates(block: pa.Table, estimated: pa.Table, length: int, shards: int) -> pa.Table:
-    """Each distinct candidate window once. Repeats within the block are ``settled`` already."""
+    A stretch has a made-up digest that nothing matches. So the unmatched rows are the stretches and
+    the candidates to take out of them, which are far fewer than the repeats.
+    """
     windows = _Windows(block, length)
-    keys = estimated["keys"].combine_chunks()
-    shard = estimated["shard"].to_numpy()[keys.value_parent_indices().to_numpy()]
-    wanted = shard.astype(np.int64) << 32 | keys.flatten().to_numpy().view(np.uint32)
-    starts = windows.starts[np.asarray(pc.is_in(windows.addresses(shards), pa.array(wanted)))]
+    hashes, served = windows.anchors()
+    starts = windows.starts[np.repeat(may_repeat(hashes, lines, merged), served)]
+    firsts = np.flatnonzero(np.diff(starts, prepend=-2) > 1)
+    stretches = starts[firsts] << 32 | np.diff(firsts, append=len(starts))
     high, low = windows.digests(starts)
-    firsts, repeated = _group_digests(high, low)
-    firsts = firsts[np.argsort(high[firsts] % shards)]
-    high, low = high[firsts], low[firsts]
-    rows = _by_shard(high % shards, windows.block, high=high, low=low, starts=starts[firsts])
-    even_parts = np.linspace(0, repeated.sum(), len(rows) + 1).astype(np.int32)
-    return rows.append_column("settled", pa.ListArray.from_arrays(even_parts, starts[repeated]))
-
-
-def _confirm_repeats(candidates: pa.Table) -> pa.Table:
-    """Of one shard's candidates, keep the starts of those that several blocks sent."""
-    _, repeated = _group_digests(_values(candidates["high"]), _values(candidates["low"]))
-    starts = _only(candidates["starts"], repeated)
-    return candidates.select(["block", "settled"]).add_column(1, "starts", starts)
+    order = np.argsort(high)
+    # Two copies prove a repeat as well as more would.
+    is_third = (high[order[2:]] == high[order[:-2]]) & (low[order[2:]] == low[order[:-2]])
+    sent = np.delete(order, 2 + np.flatnonzero(is_third))
+    return block.tag(
+        high=np.concatenate([high[sent], np.full_like(stretches, block.number)]),
+        low=np.concatenate([low[sent], stretches]),
+        windows=np.concatenate([starts[sent] << 32 | 1, stretches]),
+    )
 
 
-def _cut(block: pa.Table, repeats: pa.Table, length: int) -> pa.Table:
+def _cut(block: Block, unmatched: pa.Table, length: int) -> pa.Table:
     windows = _Windows(block, length)
-    starts = np.concatenate([_values(repeats["starts"]), _values(repeats["settled"])])
     tally = partial(np.bincount, minlength=windows.borders[-1] + 1)
-    covered = np.cumsum(tally(starts) - tally(starts + length)) > 0
+    firsts, counts = np.divmod(unmatched["windows"].to_numpy(), 2**32)
+    repeats = np.flatnonzero(np.cumsum(tally(firsts) - tally(firsts + counts)) == 1)
+    covered = np.cumsum(tally(repeats) - tally(repeats + length)) > 0
     texts, spans = [], []
     for first, stop in pairwise(windows.borders):
         edges = np.flatnonzero(np.diff(covered[first:stop], prepend=False, append=False))
@@ -171,40 +192,9 @@ def _cut(block: pa.Table, repeats: pa.Table, length: int) -> pa.Table:
         spans.append([tuple(span) for span in edges.reshape(-1, 2).tolist()])
     return pa.table(
         {
-            "doc_id": windows.doc_ids,
             "text": pa.array(texts, pa.binary()).view(pa.string()),
             "n_words": np.diff(windows.borders),
             "n_removed": [sum(stop - start for start, stop in removed) for removed in spans],
             "removed_spans": pa.array(spans, _SPANS),
         }
     )
-
-
-def _group_digests(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One position of each distinct digest, and for every position whether its digest repeats."""
-    order = np.lexsort([low, high])
-    opens = np.ones(len(order) + 1, dtype=bool)
-    opens[1:-1] = (np.diff(high[order]) != 0) | (np.diff(low[order]) != 0)
-    repeated = np.empty(len(order), dtype=bool)
-    repeated[order] = ~(opens[:-1] & opens[1:])
-    return order[opens[:-1]], repeated
-
-
-def _by_shard(shards: np.ndarray, block: int, **columns: np.ndarray) -> pa.Table:
-    """A row for each value of the sorted ``shards``, with its part of every column as a list."""
-    distinct, firsts = np.unique(shards.astype(np.int32), return_index=True)
-    offsets = np.append(firsts, len(shards)).astype(np.int32)
-    lists = {name: pa.ListArray.from_arrays(offsets, values) for name, values in columns.items()}
-    return pa.table({"shard": distinct, "block": np.full_like(distinct, block), **lists})
-
-
-def _values(lists: pa.ChunkedArray) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy()
-
-
-def _only(lists: pa.ChunkedArray, chosen: np.ndarray) -> pa.ListArray:
-    """The same lists with only the ``chosen`` of their values."""
-    lists = lists.combine_chunks()
-    owners = lists.value_parent_indices().to_numpy()[chosen]
-    offsets = np.searchsorted(owners, np.arange(len(lists) + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, lists.flatten().filter(chosen))

@@ -73,6 +73,14 @@ def shingle_hashes(text: bytes, length: int) -> np.ndarray:
     return _mixed(np.correlate(_mixed(hashes), powers[: min(length, len(hashes))]))
 
 
+def span_hashes(text: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each ``text[start:stop]``, at a cost that does not depend on its length."""
+    powers = np.full(len(text) + 1, _BASE, np.uint64).cumprod()
+    sums = (powers * np.frombuffer(b" " + text, np.uint8)).cumsum()
+    to_start = powers[~starts] * np.uint64(pow(_INVERSE, len(text), 2**64))
+    return _mixed(_mixed((sums[stops] - sums[starts]) * to_start))
+
+
 def slices(text: bytes, starts: np.ndarray, stops: np.ndarray) -> Iterator[bytes]:
     """``text[start:stop]`` for each pair, without a Python frame per slice."""
     return map(text.__getitem__, map(slice, memoryview(starts), memoryview(stops)))

@@ -7,10 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hopweave.llm import presets, queries
+from hopweave.llm import byte_bpe, presets, queries
 from hopweave.llm.bpe import decode_documents, encode_documents
 from hopweave.llm.byte_bpe import ByteBpe, split_chunks
-from tests.helpers import rows_of
+from hopweave.plans.skew import HOT_KEY_ROWS_SETTING
+from tests.helpers import final_plan, rows_of
 from tests.llm.corpora import documents_of, numbered, prose
 
 FRAGMENTS = [
@@ -49,6 +50,16 @@ def test_texts_encoded_together_get_the_ids_that_they_get_alone(bpe, tokenizer,
     assert [ids.tolist() for ids in bpe.encode_all(texts)] == expected
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=60), st.integers(1, 40))
+def test_the_engines_for_short_and_for_long_texts_agree(bpe, fragments, times):
+    text = "".join(fragment * times for fragment in fragments).encode()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(byte_bpe, "_FAST_BYTES", -1)
+        as_long = bpe.encode(text)
+    assert len(text) <= byte_bpe._FAST_BYTES and bpe.encode(text) == as_long
+
+
 def test_a_shared_passage_is_cut_alike_after_any_opening():
     rng = random.Random(0)
     passage = prose(rng, 2_000)
@@ -74,6 +85,20 @@ def test_a_chunk_that_many_blocks_hold_is_encoded_once(spark, bpe, tokenizer):
     assert encodings.value == 1
 
 
+def test_a_chunk_that_every_block_holds_is_sliced_and_one_worker_finishes(spark, bpe, tokenizer):
+    session = spark.newSession()
+    for name in ("spark.sql.autoBroadcastJoinThreshold", HOT_KEY_ROWS_SETTING):
+        session.conf.set(name, "2")
+    session.conf.set("spark.sql.exchange.reuse", "false")
+    rows = [(n, "the same text", f"source {n}") for n in range(60)]
+    documents = documents_of(session, rows).repartitionByRange(4, "doc_id")
+    encoded = encode_documents(documents, bpe, block_bytes=1, keep=["source"], round_trip=True)
+    plan = final_plan(encoded)
+    assert "_slice" in plan and "ArrowEvalPython" not in plan
+    ids = tokenizer.encode("the same text").ids
+    assert {row.source: row.ids for row in encoded.collect()} == {row[2]: ids for row in rows}
+
+
 def test_the_query_equals_the_tokenizers_library(spark, tokenizer, awkward, corpus_of):
     rows = [*awkward, (-1, " " * 1_100_000 + "end", None)]
     expected = []

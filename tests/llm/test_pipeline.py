@@ -84,5 +84,16 @@ def test_a_much_repeated_row_is_mixed_in_many_tasks(cluster, corpus_of):
     assert per_task.total() == 2_000 and max(per_task.values()) < 1_500
 
 
+def test_rows_that_differ_only_in_a_microsecond_or_a_null_stay_apart(spark):
+    docs = spark.range(5).selectExpr(
+        *("1L AS doc_id", "'the same words' AS text", "'web' AS source"),
+        "timestamp_micros(int(id = 1)) AS seen",
+        "map('fetched', timestamp_micros(int(id = 2))) AS times",
+        "if(id = 3, array(NULL, 1), array(1, NULL)) AS scores",
+        *("if(id = 4, 'x', NULL) AS one", "if(id = 4, NULL, 'x') AS other"),
+    )
+    assert rows_of(corpus_pipeline.mix_sources(spark, docs, "unused")) == rows_of(docs)
+
+
 def test_an_empty_corpus_stays_empty(spark, corpus_of):
     assert corpus_pipeline.run(spark, corpus_of([])).collect() == []

@@ -1,12 +1,19 @@
 import random
-from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
+from pyspark.sql import functions as F
 
-from hopweave.llm.blocks import Blocks
-from hopweave.llm.substring_dedup import count_min_estimates, remove_repeated_passages
-from tests.helpers import final_plan
+from hopweave.llm.blocks import Block, Blocks
+from hopweave.llm.substring_dedup import (
+    may_repeat,
+    merge_sketches,
+    remove_repeated_passages,
+    sketch,
+)
+from tests.helpers import final_plan, rows_of, shuffled_rows
 from tests.llm import plain
 from tests.llm.corpora import documents_of, numbered, prose
 
@@ -30,21 +37,46 @@ def test_windows_stay_within_documents_and_keep_their_case(spark):
     assert kept == ["a b", "c d", "x a b c y", "p", "P t", ""]
 
 
-def test_the_texts_are_shuffled_once_for_all_three_visits(spark, awkward_corpus):
-    cut = remove_repeated_passages(spark.read.parquet(f"{awkward_corpus}/documents.parquet"))
-    assert final_plan(cut).count("ReusedExchange") == 2
+def test_kept_columns_stay_with_their_rows_however_the_input_is_dealt(spark, awkward):
+    session = spark.newSession()
+    session.conf.set("spark.sql.exchange.reuse", "false")
+    ranged = documents_of(session, awkward).repartitionByRange(5, "doc_id")
+    cut = remove_repeated_passages(ranged, 35, 10_000, keep=["source", "a.b", "doc_id", "text"])
+    assert cut.columns[:4] == ["source", "a.b", "doc_id", "text"]
+    places = plain.repeated_places([text for _, text, _ in awkward], 35)
+    expected = [(doc_id, source, len(gone)) for (doc_id, _, source), gone in zip(awkward, places)]
+    assert rows_of(cut.select("doc_id", "source", "n_removed")) == sorted(expected, key=repr)
 
 
-def test_exact_copies_of_a_row_do_not_fill_one_block(spark):
-    blocks = Blocks(documents_of(spark, [(1, prose(random.Random(0), 20), None)] * 600), 10_000)
-    sizes = Counter(blocks.visit(lambda block: block.select(["block"]), "block int").collect())
-    assert max(sizes.values()) <= 600 / blocks.count + 3
+def test_no_text_is_shuffled_and_twice_the_blocks_shuffle_twice_the_rows(spark):
+    rng, moved = random.Random(0), []
+    for count in (50, 100):
+        texts = [prose(rng, 300) for _ in range(count)]
+        documents = documents_of(spark, numbered(texts + texts[::10]))
+        cut = remove_repeated_passages(documents, block_bytes=1_000)
+        assert final_plan(cut).count("Bucketed: true") == 3
+        moved.append(sum(shuffled_rows(cut)))
+    assert moved[1] == pytest.approx(2 * moved[0], rel=0.1) and moved[1] < 110 * 300 / 3
 
 
-def test_the_sketch_never_underestimates_and_rarely_overestimates():
-    keys = np.random.default_rng(0).integers(-(2**31), 2**31, 50_000).astype(np.int32)
-    keys = np.concatenate([keys, keys[:500], keys[:10]])
-    _, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    assert (count_min_estimates(keys, width=64) >= counts[which]).all()
-    estimates = count_min_estimates(keys, width=4 * len(keys))
-    assert (estimates >= counts[which]).all() and (estimates > counts[which]).mean() < 0.005
+def test_exact_copies_of_a_row_fill_neither_one_block_nor_one_task(cluster):
+    text = prose(random.Random(0), 20)
+    blocks = Blocks(documents_of(cluster, [(1, text, None)] * 6_000), 10_000)
+    sizes = blocks.visit(lambda block: block.tag(rows=[len(block.texts)]), "block long, rows long")
+    per_task = dict(sizes.groupBy(F.spark_partition_id()).sum("rows").collect())
+    assert max(row.rows for row in sizes.collect()) <= 10_000 / len(text)
+    assert sum(per_task.values()) == 6_000 and max(per_task.values()) <= 6_000 / 6
+
+
+@pytest.mark.parametrize("lines, most_mistakes", [(50, 1), (25_000, 0.005)])
+def test_merged_sketches_never_underestimate_and_rarely_overestimate(spark, lines, most_mistakes):
+    unique = np.random.default_rng(0).integers(2**64, size=50_000, dtype=np.uint64)
+    hashes = np.concatenate([unique[:10], unique, unique[:500]])
+    parts = np.array_split(hashes, 7)
+    sketches = [Block(n, None, []).tag(**sketch(part, lines)) for n, part in enumerate(parts)]
+    merged = merge_sketches(spark.createDataFrame(pa.concat_tables(sketches))).toArrow()
+    answers = [merged.filter(pc.field("block") == n) for n in range(len(parts))]
+    estimated = np.concatenate([may_repeat(part, lines, own) for part, own in zip(parts, answers)])
+    assert (estimated == may_repeat(hashes, lines, pa.table(sketch(hashes, lines)))).all()
+    repeated = np.isin(hashes, unique[:500])
+    assert estimated[repeated].all() and 0 < estimated[~repeated].mean() <= most_mistakes
