@@ -25,6 +25,12 @@ def depth(spark: SparkSession, location: str) -> int:
     return filesystem.makeQualified(path).depth()
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    filesystem, path = _open(spark, folder)
+    return filesystem.getContentSummary(path).getLength()
+
+
 def touch(spark: SparkSession, file: str) -> None:
     """Create an empty file."""
     filesystem, path = _open(spark, file)

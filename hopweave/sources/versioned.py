@@ -5,47 +5,56 @@ Spark has put its ``_SUCCESS`` marker there. Readers therefore never see half a
 read the table that it replaces, and nothing that exists is changed or removed.
 """
 
+import math
 import re
 import uuid
-from collections.abc import Collection, Sequence
-from functools import cached_property, lru_cache
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.util import MLWritable
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from hopweave import jvm
+from hopweave.functions.columns import exprs
 from hopweave.plans.iteration import union_all
 
-# A keyed or bucketed table is rewritten in full after this many partial versions, which bounds the
-# files that a read opens.
+# Beyond this many partial versions, a keyed or bucketed table merges its newest ones, which bounds
+# the files that a read opens.
 MAX_PARTIAL_VERSIONS = 16
 
-BUCKETS_SETTING = "spark.hopweave.tableBuckets"
-DEFAULT_BUCKETS = 8
+# More values than this are not looked up one by one; the table is then read whole.
+MAX_LOOKUPS = 2**14
+_LOOKUPS_PER_SCAN = 512
+# Spark hands Parquet a longer list only as a whole, by which it cannot skip pages.
+_LONGEST_PUSHED_LIST = 10
+_SMALL_PAGES = {"parquet.page.row.count.limit": "128", "parquet.enable.dictionary": "false"}
+_BYTES_PER_LOOKUP = 1_024
 
-_MARKER = re.compile(r"(?P<path>.*/v(?P<number>\d+)-(?P<kind>full|part)-\w+)/_SUCCESS")
-_BUCKET_FOLDER = re.compile(r".*/bucket_of_(?P<count>\d+)=(?P<number>\d+)")
+_MARKER = re.compile(
+    r"(?P<path>.*/v(?P<number>\d+)-(?:(?P<full>full)|part|since(?P<since>\d+))-\w+)/_SUCCESS"
+)
+
+Buckets = Sequence[int] | None
 
 
 class Version(NamedTuple):
-    """A finished write: the whole table if ``full``, else rows that add to earlier versions."""
+    """A finished write, with the rows of the versions ``since`` one up to its own ``number``."""
 
     number: int
-    full: bool
+    since: int
     path: str
 
 
 class VersionedTable:
     """A Parquet table with one writer, kept as numbered versions under ``folder``.
 
-    With a ``key``, added rows replace stored rows with the same key; without, they are appended.
-    With a ``schema``, a table that has not been written yet reads as empty.
+    With a ``key``, added rows replace stored rows with the same key, or are combined with them by
+    the aggregates ``totals``; without, they are appended. Neither reads the table. With a
+    ``schema``, a table that has not been written yet reads as empty.
 
-    With ``bucket_by``, each version has a subfolder per hash bucket of those columns, so that a few
-    values are looked up without reading the rest. ``spark.hopweave.tableBuckets`` sets the number
-    of buckets when the table gets its first rows.
+    With ``bucket_by``, the rows are sorted by a 32-bit hash of those columns, their bucket, and
+    stored in small pages. Parquet's page index then lets a lookup read about a page for each value.
     """
 
     def __init__(
@@ -55,6 +64,7 @@ class VersionedTable:
         schema: str | None = None,
         key: Sequence[str] = (),
         bucket_by: Sequence[str] = (),
+        totals: Sequence[str] = (),
     ):
         if bucket_by and not schema:
             raise ValueError("a bucketed table needs a schema")
@@ -63,111 +73,138 @@ class VersionedTable:
         self._schema = schema
         self._key = list(key)
         self._bucket_by = list(bucket_by)
+        self._totals = totals
         self._versions = list_versions(spark, folder)
-        self._bucket_folders = lru_cache(2 * MAX_PARTIAL_VERSIONS)(self._list_bucket_folders)
 
     @property
     def version(self) -> int | None:
         """The number of the newest version, if there is one."""
         return self._versions[-1].number if self._versions else None
 
-    def read(self, before: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+    def read(self, before: int | None = None, buckets: Buckets = None) -> DataFrame:
         """The table or some of its ``buckets``, now or before version ``before`` was written."""
         versions = self._in_force(before)
         if not versions and self._schema is None:
             raise FileNotFoundError(f"no table has been written to {self._folder}")
-        if len(versions) < 2 or not self._key:
-            return self._load(versions, buckets)
-        stored = self._load(versions[:1], buckets)
-        changes = union_all(
-            [self._load([v], buckets).withColumn("_version", F.lit(v.number)) for v in versions[1:]]
-        )
-        newest = (
-            changes.groupBy(*self._key)
-            .agg(F.max_by(F.struct(*stored.columns), "_version").alias("row"))
-            .select("row.*")
-        )
-        return newest.unionByName(stored.join(changes, self._key, "left_anti"))
+        if len(versions) < 2:
+            return self._load(versions, buckets).drop("_version")
+        if buckets is not None or self._totals or not self._key:
+            return self._combine(self._load(versions, buckets))
+        stored, changes = self._load(versions[:1]).drop("_version"), self._load(versions[1:])
+        return self._combine(changes).unionByName(stored.join(changes, self._key, "left_anti"))
 
     def matching(self, values: DataFrame, before: int | None = None) -> DataFrame:
         """The rows whose ``bucket_by`` columns occur in ``values``, read from their buckets alone.
 
-        A row that an upsert has moved to another bucket is still found under its old value.
+        A row that an upsert has moved to another bucket may still be found under its old value.
         """
         wanted = values.select(*self._bucket_by).distinct()
         buckets = self.buckets_of(values) if self._in_force(before) else ()
         return self.read(before, buckets).join(wanted, self._bucket_by, "left_semi")
 
-    def buckets_of(self, values: DataFrame) -> set[int]:
-        """The buckets in which rows with the ``bucket_by`` columns of ``values`` lie."""
-        buckets = values.select(self.bucket(*self._bucket_by).alias("bucket"))
-        return set(buckets.select(F.collect_set("bucket")).first()[0])
+    def buckets_of(self, values: DataFrame) -> Buckets:
+        """The sorted buckets of the rows of ``values``, or None if they are too many to look up."""
+        most = min(MAX_LOOKUPS, self._bytes(self._in_force()) // _BYTES_PER_LOOKUP)
+        found = values.selectExpr(self.bucket(*self._bucket_by)).distinct().take(most + 1)
+        return sorted(bucket for (bucket,) in found) if len(found) <= most else None
 
-    def bucket(self, *columns: str) -> Column:
-        """The bucket of a row whose ``bucket_by`` columns have the values of ``columns``."""
-        return F.pmod(F.xxhash64(*columns), F.lit(self._bucket_count))
+    @staticmethod
+    def bucket(*columns: str) -> str:
+        """SQL for the bucket of a row whose ``bucket_by`` columns equal ``columns``."""
+        return f"hash({', '.join(columns)})"
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the table's content, unless ``version`` has been written already."""
-        self._write(rows, version, full=True)
+        if (number := self._unwritten(version)) is not None:
+            self._write(rows, number, since=0)
 
     def add(self, rows: DataFrame, version: int | None = None) -> None:
-        """Upsert or append ``rows``, unless ``version`` has been written already."""
-        if (self._key or self._bucket_by) and len(self._in_force()) > MAX_PARTIAL_VERSIONS:
-            kept = self.read().join(rows, self._key, "left_anti") if self._key else self.read()
-            self._write(rows.unionByName(kept), version, full=True)
+        """Upsert or append ``rows``, at most one per key, unless ``version`` has been written."""
+        if (number := self._unwritten(version)) is None:
+            return
+        if merged := self._due_for_merging():
+            both = self._load(merged).unionByName(rows.withColumn("_version", F.lit(number)))
+            self._write(self._combine(both), number, merged[0].since)
         else:
-            self._write(rows, version, full=not self._versions)
+            self._write(rows, number, since=number if self._versions else 0)
 
-    @cached_property
-    def _bucket_count(self) -> int:
-        used = (match["count"] for v in self._in_force() for match in self._bucket_folders(v))
-        return int(next(used, None) or self._spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+    def _unwritten(self, version: int | None) -> int | None:
+        following = _next_number(self._versions)
+        return following if version is None else version if version >= following else None
 
     def _in_force(self, before: int | None = None) -> list[Version]:
-        """The last full version and those after it."""
-        versions = [v for v in self._versions if before is None or v.number < before]
-        return versions[max((n for n, version in enumerate(versions) if version.full), default=0) :]
+        """The versions whose rows no later one holds, oldest first."""
+        versions, limit = [], math.inf if before is None else before
+        for version in reversed(self._versions):
+            if version.number < limit:
+                versions, limit = [version, *versions], version.since
+        return versions
 
-    def _list_bucket_folders(self, version: Version) -> list[re.Match]:
-        folders = jvm.glob(self._spark, f"{version.path}/bucket_of_*")
-        return [_BUCKET_FOLDER.fullmatch(folder) for folder in folders]
+    def _due_for_merging(self) -> list[Version]:
+        """The newest versions, back to one that is over twice as large as they are together.
 
-    def _write(self, rows: DataFrame, number: int | None, full: bool) -> None:
-        following = _next_number(self._versions)
-        if number is not None and number < following:
-            return
+        A row is so rewritten only a logarithmic number of times, and a large table rarely.
+        """
+        older = self._in_force()
+        if len(older) <= MAX_PARTIAL_VERSIONS or not (self._key or self._bucket_by):
+            return []
+        older, merged = older[:-2], older[-2:]
+        while older and self._bytes(older[-1:]) <= 2 * self._bytes(merged):
+            merged.insert(0, older.pop())
+        return merged
+
+    def _bytes(self, versions: Sequence[Version]) -> int:
+        return sum(jvm.stored_bytes(self._spark, version.path) for version in versions)
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        """What the rows of several versions amount to."""
+        columns = rows.drop("_version").columns
+        if not self._key:
+            return rows.select(*columns)
+        if self._totals:
+            return rows.groupBy(*self._key).agg(*exprs(*self._totals))
+        newest = F.max_by(F.struct(*columns), "_version").alias("row")
+        return rows.groupBy(*self._key).agg(newest).select("row.*")
+
+    def _write(self, rows: DataFrame, number: int, since: int) -> None:
         writer = rows.write
         if self._bucket_by:
-            name = f"bucket_of_{self._bucket_count}"
-            placed = rows.withColumn(name, self.bucket(*self._bucket_by))
-            writer = placed.hint("rebalance", name).write.partitionBy(name)
-        number = following if number is None else number
-        self._versions.append(_save(writer.format("parquet"), self._folder, number, full))
-
-    def _load(self, versions: Sequence[Version], buckets: Collection[int] | None) -> DataFrame:
-        paths = []
-        for version in versions:
-            if folders := self._bucket_folders(version):
-                paths += [f[0] for f in folders if buckets is None or int(f["number"]) in buckets]
-            else:
-                paths.append(version.path)
-        if not paths:
-            return self._spark.createDataFrame([], self._schema).limit(0)
+            hidden = f"{self.bucket(*self._bucket_by)} AS _bucket", f"{number}L AS _version"
+            # The further columns let a bucket with very many rows span several files.
+            in_order = rows.selectExpr("*", *hidden).orderBy("_bucket", *rows.columns)
+            writer = in_order.write.options(**_SMALL_PAGES)
+        self._versions.append(_save(writer.format("parquet"), self._folder, number, since))
+
+    def _load(self, versions: Sequence[Version], buckets: Buckets = None) -> DataFrame:
+        """The rows of some versions, each with the ``_version`` that it was last written in."""
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        return reader.parquet(*paths)
+        if not versions or (buckets is not None and not buckets):
+            return self._spark.createDataFrame([], f"{self._schema}, _version bigint").limit(0)
+        if not self._bucket_by:
+            parts = ((reader.parquet(path), F.lit(number)) for number, _, path in versions)
+            return union_all([rows.withColumn("_version", number) for rows, number in parts])
+        reader = reader.schema(f"{self._schema}, _bucket int, _version bigint")
+        rows = reader.parquet(*(version.path for version in versions))
+        if buckets is not None:
+            starts = range(0, len(buckets), _LOOKUPS_PER_SCAN)
+            lots = (buckets[start : start + _LOOKUPS_PER_SCAN] for start in starts)
+            rows = union_all([rows.where(_is_among(lot)) for lot in lots])
+        return rows.drop("_bucket")
 
 
 def list_versions(spark: SparkSession, folder: str) -> list[Version]:
     """The finished versions under ``folder``, oldest first."""
-    markers = map(_MARKER.fullmatch, jvm.glob(spark, f"{folder}/v[0-9]*/_SUCCESS"))
-    return sorted(Version(int(m["number"]), m["kind"] == "full", m["path"]) for m in markers if m)
+    markers = filter(None, map(_MARKER.fullmatch, jvm.glob(spark, f"{folder}/v[0-9]*/_SUCCESS")))
+    return sorted(
+        Version(int(m["number"]), 0 if m["full"] else int(m["since"] or m["number"]), m["path"])
+        for m in markers
+    )
 
 
 def current_path(spark: SparkSession, path: str) -> str:
     """Where to read ``path`` from: its newest version if a job published to it, else itself."""
     versions = list_versions(spark, path)
-    if versions and not versions[-1].full:
+    if versions and versions[-1].since:
         raise ValueError(f"{path} has partial versions; open it as a VersionedTable")
     return versions[-1].path if versions else path
 
@@ -178,7 +215,7 @@ def publish_files(
     """Write ``rows`` as the new content of ``folder`` and return the path of their files."""
     writer = rows.write.format(file_format).partitionBy(*partition_by)
     number = _next_number(list_versions(rows.sparkSession, folder))
-    return _save(writer, folder, number, full=True).path
+    return _save(writer, folder, number, since=0).path
 
 
 def publish(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -190,21 +227,31 @@ def publish(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> D
 
 def publish_model(spark: SparkSession, model: MLWritable, folder: str) -> str:
     """Save ``model`` as the new content of ``folder`` and return the path to load it from."""
-    path = _new_path(folder, _next_number(list_versions(spark, folder)), full=True)
+    path = _new_path(folder, _next_number(list_versions(spark, folder)), since=0)
     model.save(path)
     jvm.touch(spark, f"{path}/_SUCCESS")
     return path
 
 
-def _new_path(folder: str, number: int, full: bool) -> str:
-    return f"{folder}/v{number:09d}-{'full' if full else 'part'}-{uuid.uuid4().hex[:8]}"
+def _is_among(buckets: Sequence[int]) -> str:
+    """SQL for a binary search of the sorted ``buckets``, which is pushed down to Parquet whole."""
+    if len(buckets) <= _LONGEST_PUSHED_LIST:
+        return f"_bucket IN ({', '.join(map(str, buckets))})"
+    low, high = buckets[: len(buckets) // 2], buckets[len(buckets) // 2 :]
+    is_low, is_high = f"_bucket < {high[0]}", f"_bucket >= {high[0]}"
+    return f"({is_low} AND {_is_among(low)} OR {is_high} AND {_is_among(high)})"
+
+
+def _new_path(folder: str, number: int, since: int) -> str:
+    kind = "full" if not since else "part" if since == number else f"since{since}"
+    return f"{folder}/v{number:09d}-{kind}-{uuid.uuid4().hex[:8]}"
 
 
 def _next_number(versions: Sequence[Version]) -> int:
     return versions[-1].number + 1 if versions else 0
 
 
-def _save(writer: DataFrameWriter, folder: str, number: int, full: bool) -> Version:
-    path = _new_path(folder, number, full)
+def _save(writer: DataFrameWriter, folder: str, number: int, since: int) -> Version:
+    path = _new_path(folder, number, since)
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
-    return Version(number, full, path)
+    return Version(number, since, path)

@@ -65,11 +65,9 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
 
-    def table(
-        self, name: str, schema: str, key: Sequence[str] = (), bucket_by: Sequence[str] = ()
-    ) -> VersionedTable:
+    def table(self, name: str, schema: str, **options: Sequence[str]) -> VersionedTable:
         """Open one of the job's tables."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key, bucket_by)
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, **options)
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Spark keeps the progress of the latest batches only, so it is added up along the way.

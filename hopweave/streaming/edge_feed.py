@@ -15,6 +15,7 @@ from hopweave.plans.skew import lookup_ends
 from hopweave.streaming.base import StreamJob
 
 _MICROS_PER_HOUR = 3_600_000_000
+_DEGREES = "sum(in_degree) AS in_degree", "sum(out_degree) AS out_degree"
 
 
 class LiveDegrees(StreamJob):
@@ -25,7 +26,7 @@ class LiveDegrees(StreamJob):
         schema = "src bigint, dst bigint, event_time timestamp_ntz, event_id bigint, op string"
         self.pairs = self.table("pairs", schema, key=["src", "dst"], bucket_by=["src", "dst"])
         schema = "id bigint, in_degree bigint, out_degree bigint"
-        self.degrees = self.table("degrees", schema, key=["id"], bucket_by=["id"])
+        self.degrees = self.table("degrees", schema, key=["id"], totals=_DEGREES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(EDGE_FEED.is_valid).select("src", "dst", "event_time", "event_id", "op")
@@ -43,10 +44,8 @@ class LiveDegrees(StreamJob):
         changes = newer.selectExpr(
             "stack(2, dst, change, 0, src, 0, change) AS (id, in_degree, out_degree)"
         )
-        both = changes.unionByName(self.degrees.matching(changes, before=version))
-        totals = exprs("sum(in_degree) AS in_degree", "sum(out_degree) AS out_degree")
         self.pairs.add(newer.drop("change"), version)
-        self.degrees.add(both.groupBy("id").agg(*totals), version)
+        self.degrees.add(changes.groupBy("id").agg(*exprs(*_DEGREES)), version)
 
     def result(self) -> DataFrame:
         return self.degrees.read()

@@ -11,17 +11,19 @@ from hopweave.plans.checkpoints import materialize
 from hopweave.sources.edge_list import classify_lines, parse_edges
 from hopweave.streaming.base import StreamJob
 
+_SIGHTINGS = "sum(sightings) sightings", "min(first_seen) first_seen", "max(last_seen) last_seen"
+
 
 class EdgeIngest(StreamJob):
     """Keeps each distinct edge with its ``sightings`` and when it was first and last seen.
 
-    Malformed lines go to the ``quarantine`` table.
+    A batch adds its own totals and reads nothing. Malformed lines go to the ``quarantine`` table.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "src bigint, dst bigint, sightings bigint, first_seen date, last_seen date"
-        self.edges = self.table("edges", schema, key=["src", "dst"], bucket_by=["src", "dst"])
+        self.edges = self.table("edges", schema, key=["src", "dst"], totals=_SIGHTINGS)
         self.quarantine = self.table("quarantine", "file_name string, line string")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -34,13 +36,7 @@ class EdgeIngest(StreamJob):
         seen = batch.where("rejected IS NULL").selectExpr(
             "src", "dst", "1L AS sightings", "crawl_date AS first_seen", "crawl_date AS last_seen"
         )
-        totals = exprs(
-            "sum(sightings) AS sightings",
-            "min(first_seen) AS first_seen",
-            "max(last_seen) AS last_seen",
-        )
-        both = seen.unionByName(self.edges.matching(seen, before=version))
-        self.edges.add(both.groupBy("src", "dst").agg(*totals), version)
+        self.edges.add(seen.groupBy("src", "dst").agg(*exprs(*_SIGHTINGS)), version)
 
     def result(self) -> DataFrame:
         return self.edges.read()

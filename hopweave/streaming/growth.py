@@ -61,7 +61,9 @@ class GrowingGraphJob(StreamJob):
     def links_around(self, ids: DataFrame, before: int) -> DataFrame:
         """Each stored link with an end in the bucket of one of the ``ids``, once."""
         buckets = self.arcs.buckets_of(ids.selectExpr("id AS src"))
-        once = F.expr("src < dst") | ~self.arcs.bucket("dst").isin(buckets)
+        once = "src < dst"
+        if buckets:
+            once += f" OR {self.arcs.bucket('dst')} NOT IN ({', '.join(map(str, buckets))})"
         arcs = self.arcs.read(before, buckets).where(once)
         return arcs.selectExpr("least(src, dst) AS a", "greatest(src, dst) AS b")
 

@@ -28,12 +28,21 @@ def final_plan(frame: DataFrame) -> str:
 
 def shuffled_rows(frame: DataFrame) -> list[int]:
     """Run ``frame`` and return how many rows each of its shuffles wrote."""
+    return _measure(frame, "ShuffleExchangeExec", "shuffleRecordsWritten")
+
+
+def scanned_rows(frame: DataFrame) -> int:
+    """Run ``frame`` and return how many rows it read from files, before filtering them."""
+    return sum(_measure(frame, "FileSourceScanExec", "numOutputRows"))
+
+
+def _measure(frame: DataFrame, operator: str, metric: str) -> list[int]:
     frame.collect()
-    written, nodes = [], [frame._jdf.queryExecution().executedPlan().executedPlan()]
+    values, nodes = [], [frame._jdf.queryExecution().executedPlan()]
     for node in nodes:
         kind, children = node.getClass().getSimpleName(), node.children()
-        if kind == "ShuffleExchangeExec":
-            written.append(node.metrics().apply("shuffleRecordsWritten").value())
+        values += [node.metrics().apply(metric).value()] if kind == operator else []
+        nodes += [node.executedPlan()] if kind == "AdaptiveSparkPlanExec" else []
         nodes += [node.plan()] if kind.endswith("QueryStageExec") else []
         nodes += [children.apply(index) for index in range(children.size())]
-    return written
+    return values

@@ -1,8 +1,6 @@
 """Streams in several batches, with a crash between a batch's writes and a restart."""
 
 import random
-import re
-from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
@@ -10,17 +8,17 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrameReader
 
+from hopweave import Graph
 from hopweave.jobs.streams import ingest_files, track_answers
 from hopweave.queries.dataset import TABLES, Dataset
 from hopweave.sources.tables import stream_table
-from hopweave.sources.versioned import BUCKETS_SETTING, VersionedTable
+from hopweave.sources.versioned import VersionedTable
 from hopweave.streaming import edge_feed, edge_files, growth
 from hopweave.streaming.base import StreamJob
 from tests import datasets
 from tests.expectations import Expectations
-from tests.helpers import graph_of, rows_of, table_of
+from tests.helpers import rows_of, scanned_rows
 
 # By the query that states its result: a job's feed, and how to open it on a graph and a folder.
 JOBS = {
@@ -103,24 +101,33 @@ def test_arriving_text_files_are_dated_by_name_and_bad_lines_set_aside(spark, tm
         ("stream_hop_distances", []),
     ],
 )
-def test_a_batch_of_one_row_reads_only_its_buckets(spark, tmp_path, monkeypatch, name, columns):
-    session = spark.newSession()
-    session.conf.set(BUCKETS_SETTING, "16")
-    graph = graph_of(session, [(n, n + 1) for n in range(0, 400, 2)])
+def test_a_batch_reads_about_a_page_for_each_key(spark, tmp_path, monkeypatch, name, columns):
+    graph = Graph.from_edges(spark.range(0, 100_000, 2).selectExpr("id AS src", "id + 1 AS dst"))
     job = JOBS[name][1](graph, str(tmp_path))
     if not isinstance(job, growth.GrowingGraphJob):
         job.absorb(graph.edges.selectExpr("*", *columns), 1)
-    opened, read = [], DataFrameReader.parquet
-
-    def record_and_read(reader: DataFrameReader, *paths: str):
-        opened.extend(path for path in paths if str(tmp_path) in path)
-        return read(reader, *paths)
-
-    monkeypatch.setattr(DataFrameReader, "parquet", record_and_read)
-    job.absorb(table_of(session, "src dst", [(1, 2)]).selectExpr("*", *columns), 2)
-    buckets = {re.search(r"(\w+)/v[^/]*/bucket_of_16=(\d+)$", path).groups() for path in opened}
-    # The edge joins the vertices 0 to 3, and no others are affected.
-    assert 1 <= max(Counter(table for table, _ in buckets).values()) <= 4
+    reads, load = [0], VersionedTable._load
+
+    def load_and_measure(*arguments):
+        reads.append(scanned_rows(load(*arguments)))
+        return load(*arguments)
+
+    monkeypatch.setattr(VersionedTable, "_load", load_and_measure)
+    batch = spark.range(1, 40, 4).selectExpr("id AS src", "id + 1 AS dst", *columns)
+    job.absorb(batch, 2)
+    # Each of the ten edges joins four vertices, and no others are affected.
+    assert max(reads) <= 10 * 4 * 128 and any(reads) == (name != "stream_edge_file_ingest")
+
+
+def test_a_thousand_keys_cost_little_more_in_a_table_ten_times_as_large(spark, tmp_path):
+    reads, keys = [], spark.range(0, 100_000, 100)
+    for size in (100_000, 1_000_000):
+        table = VersionedTable(spark, f"{tmp_path}/{size}", "id bigint", ["id"], bucket_by=["id"])
+        table.add(spark.range(size))
+        found = table.matching(keys)
+        reads.append(scanned_rows(found))
+        assert rows_of(found) == rows_of(keys)
+    assert reads[1] < 2 * reads[0]
 
 
 def test_rows_are_counted_once_over_more_batches_than_spark_remembers(spark, tmp_path):
