@@ -1,4 +1,6 @@
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,11 +10,42 @@ from hopweave.plans.skew import HOT_KEY_ROWS_SETTING
 from hopweave.session import build_session
 from tests import datasets
 
+OUTCOME = pytest.StashKey[Future]()
+
 
 def pytest_addoption(parser):
     parser.addoption("--exhaustive", action="store_true", help="run every query on every input")
 
 
+def pytest_pyfunc_call(pyfuncitem) -> bool | None:
+    """Reports the outcome of a test that has run ``side_by_side`` already."""
+    if OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[OUTCOME].result()
+    return True
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request, tmp_path_factory, strained_spark, cluster) -> None:
+    """Runs a module's tests at the same time, since one small query leaves most cores idle.
+
+    Tests that patch something or draw their own examples run afterwards, one at a time.
+    """
+
+    def argument(item: pytest.Function, name: str):
+        if hasattr(item, "callspec") and name in item.callspec.params:
+            return item.callspec.params[name]
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("test")
+        return request if name == "request" else request.getfixturevalue(name)
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        for item in (item for item in request.session.items if item.module is request.module):
+            if "monkeypatch" not in item.fixturenames and not hasattr(item.function, "hypothesis"):
+                given = [argument(item, n) for n in inspect.signature(item.function).parameters]
+                item.stash[OUTCOME] = pool.submit(item.function, *given)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     session = build_session(

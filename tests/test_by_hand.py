@@ -9,6 +9,8 @@ from hopweave.operators import centrality, communities, crawls, traversal, trian
 from hopweave.operators.component_reports import component_changes
 from tests.helpers import graph_of, rows_of, table_of
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def test_pagerank_shares_out_the_score_of_a_dead_end(spark):
     # From 1/2 each, one update gives 3/8 and 5/8. In the next, both get 1/4 + 5/32 and 2 gets 3/16.

@@ -1,7 +1,9 @@
 """Searches that cross a whole region in a round, and the partitions that regions come from."""
 
 import random
+from collections import defaultdict
 from itertools import combinations, pairwise
+from threading import get_ident
 
 import pytest
 from pyspark.sql import SparkSession
@@ -17,6 +19,8 @@ from tests import brute_force
 from tests.expectations import cut_share
 from tests.helpers import graph_of, rows_of, table_of
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def scattered_path(hops: int) -> list[tuple[int, int]]:
     """A path from 0 whose ids say nothing about its order."""
@@ -28,7 +32,7 @@ def lattice(width: int, height: int) -> list[tuple[int, int]]:
     return [*((n, n + 1) for n in cells if (n + 1) % width), *zip(cells, cells[width:])]
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def impatient(spark) -> SparkSession:
     """A session that turns to regions after three hops."""
     session = spark.newSession()
@@ -36,17 +40,23 @@ def impatient(spark) -> SparkSession:
     return session
 
 
-@pytest.fixture
-def rounds(monkeypatch) -> list:
-    """Gains an entry for each round of a search by regions."""
-    log, apply = [], LayeredState.apply
-    monkeypatch.setattr(LayeredState, "apply", lambda *arguments: log.append(apply(*arguments)))
-    return log
+@pytest.fixture(scope="module")
+def log_rounds():
+    """Gives a new list that gains an entry for each round by regions in the calling thread."""
+    logs, apply = defaultdict(list), LayeredState.apply
+
+    def new_log() -> list:
+        logs[get_ident()] = []
+        return logs[get_ident()]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(LayeredState, "apply", lambda *given: logs[get_ident()].append(apply(*given)))
+        yield new_log
 
 
 @pytest.mark.parametrize("hops", [300, 30_000])
-def test_a_long_path_takes_far_fewer_rounds_than_hops(spark, rounds, hops):
-    pairs = scattered_path(hops)
+def test_a_long_path_takes_far_fewer_rounds_than_hops(spark, log_rounds, hops):
+    pairs, rounds = scattered_path(hops), log_rounds()
     distances = traversal.hop_distances(graph_of(spark, pairs))
     expected = brute_force.distances(brute_force.neighbors_of(pairs), [0])
     assert sorted(distances.collect()) == sorted(expected.items())
@@ -73,8 +83,8 @@ def test_the_smallest_of_the_nearest_roots_wins(impatient):
     assert sorted(found.collect()) == sorted((v, root, dist) for v, (dist, root) in nearest.items())
 
 
-def test_cheapest_paths_equal_dijkstras(impatient, rounds):
-    rng = random.Random(0)
+def test_cheapest_paths_equal_dijkstras(impatient, log_rounds):
+    rng, rounds = random.Random(0), log_rounds()
     edges = [(*pair, rng.choice([0, 1, 1, 9])) for pair in lattice(6, 20)]
     found = traversal.cheapest_paths(Graph.from_edges(table_of(impatient, "src dst attr", edges)))
     assert {row.id: row[1:] for row in found.collect()} == brute_force.cheapest_paths(edges, 0)
@@ -91,11 +101,12 @@ def test_direction_is_followed_inside_regions(impatient):
     assert rows_of(sizes) == [(-1, 1), (0, 201)]
 
 
-def test_regions_are_bounded_even_if_a_hub_has_a_third_of_the_arcs(impatient):
-    impatient.conf.set(REGION_SIZE_SETTING, "500")
-    impatient.conf.set(HOT_KEY_ROWS_SETTING, "100")
+def test_regions_are_bounded_even_if_a_hub_has_a_third_of_the_arcs(spark):
+    session = spark.newSession()
+    session.conf.set(REGION_SIZE_SETTING, "500")
+    session.conf.set(HOT_KEY_ROWS_SETTING, "100")
     pairs = [*lattice(32, 32), *((-1, vertex) for vertex in range(1_024))]
-    placed = Regions(table_of(impatient, "src dst", pairs)).arcs
+    placed = Regions(table_of(session, "src dst", pairs)).arcs
     assert sorted(placed.drop("region").collect()) == sorted(pairs)
     sizes = dict(placed.groupBy("region").count().collect())
     assert len(sizes) >= 8 and max(sizes.values()) <= 2 * 500

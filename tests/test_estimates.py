@@ -18,6 +18,8 @@ from tests import brute_force, datasets
 from tests.expectations import assert_same_rows, share
 from tests.helpers import graph_of, rows_of, table_of
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def test_triangle_estimate_withstands_an_edge_that_lies_in_most_triangles(spark):
     book = [(0, 1), *((page, spine) for page in range(2, 20_002) for spine in (0, 1))]

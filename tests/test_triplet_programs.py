@@ -15,6 +15,8 @@ from tests import brute_force
 from tests.datasets import awkward_edges
 from tests.helpers import graph_of, rows_of, shuffled_rows, table_of
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 EDGES = [(src, dst, n % 5) for n, (src, dst, _) in enumerate(awkward_edges(random.Random(5)))]
 # Sums that depend on both ends, on every copy of an edge and on which edges get to send.
 RULES = {

@@ -13,6 +13,8 @@ from tests import brute_force
 from tests.datasets import awkward_edges
 from tests.helpers import final_plan, graph_of, rows_of, shuffled_rows, table_of
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 PAIRS = [edge[:2] for edge in awkward_edges(random.Random(4))]
 NEIGHBORS = brute_force.neighbors_of(PAIRS)
 
