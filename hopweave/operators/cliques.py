@@ -4,54 +4,114 @@ Every triangle goes to its least-connected corner, which so learns the links amo
 better-connected neighbours; a hub learns almost none. It lists the cliques that it is the lowest
 member of and that no higher vertex extends. One of those can be extended downwards exactly if it is
 what remains of another without its lowest member, which an anti-join finds.
+
+A few neighbours can form very many cliques. They leave a task in batches of bounded size, and a
+search that takes too many steps hands its open branches back as rows, which other tasks continue.
 """
 
 import sys
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hopweave.graph import SimpleGraph
 from hopweave.operators.triangles import list_triangles
-from hopweave.plans.checkpoints import materialize
+from hopweave.plans.buckets import shuffle_partitions
+from hopweave.plans.checkpoints import Checkpoint
+from hopweave.plans.iteration import union_all
 
 # The code travels with the tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_ROWS_PER_BATCH = 4_096
+_ROWS_PER_SPLIT = 16
+
+# A row is a clique, ``u`` and the ``others``, or else a search among the ``vertices`` around ``u``.
+# Sets of those are bit masks: each one's ``neighbors``, and three for each open branch.
+_FINDING = pa.schema(
+    {
+        "u": pa.int64(),
+        "others": pa.list_(pa.int64()),
+        "vertices": pa.list_(pa.int64()),
+        "neighbors": pa.list_(pa.binary()),
+        "branches": pa.list_(pa.list_(pa.binary())),
+    }
+)
 
-def maximal_cliques(simple: SimpleGraph) -> DataFrame:
-    """The sorted ``members`` and the ``size`` of every maximal clique of three or more."""
 
-    @F.arrow_udf("array<array<bigint>>")
-    def cliques_among(rows: pa.Array) -> pa.Array:
-        return pa.array([list(_bron_kerbosch(links.as_py())) for links in rows])
+def maximal_cliques(simple: SimpleGraph, steps_per_row: int = 2**17) -> DataFrame:
+    """The sorted ``members`` and the ``size`` of every maximal clique of three or more.
 
+    A search is split after ``steps_per_row`` branches, which changes no result.
+    """
     around = list_triangles(simple).groupBy("u").agg(F.expr("collect_list(array(v, w)) AS links"))
-    found = materialize(around.select("u", F.explode(cliques_among("links")).alias("others")))
+    search, tasks = partial(_search, steps=steps_per_row), shuffle_partitions(around.sparkSession)
+    passes = []
+    while not passes or passes[-1].metrics["unfinished"]:
+        findings = around.mapInArrow(search, from_arrow_schema(_FINDING))
+        passes.append(Checkpoint(findings, unfinished="count(branches)"))
+        around = passes[-1].rows.where("others IS NULL").repartition(tasks, "u", "branches")
+    found = union_all([saved.rows for saved in passes]).where("others IS NOT NULL")
     cliques = found.selectExpr("sort_array(array_append(others, u)) AS members")
     extended = found.where("size(others) > 2").selectExpr("others AS members").distinct()
     return cliques.join(extended, "members", "left_anti").withColumn("size", F.size("members"))
 
 
-def _bron_kerbosch(links: Iterable[list[int]]) -> Iterator[list[int]]:
-    """The maximal cliques of a small graph, branching only outside a pivot's neighbours."""
-    neighbors = defaultdict(set)
-    for a, b in links:
-        neighbors[a].add(b)
-        neighbors[b].add(a)
-    open_branches = [([], set(neighbors), set())]
-    while open_branches:
-        clique, possible, tried = open_branches.pop()
-        if not possible and not tried:
-            yield sorted(clique)
-        elif possible:
-            pivot = max(possible | tried, key=lambda vertex: len(possible & neighbors[vertex]))
-            for vertex in possible - neighbors[pivot]:
-                linked = neighbors[vertex]
-                open_branches.append(([*clique, vertex], possible & linked, tried & linked))
-                possible.remove(vertex)
-                tried.add(vertex)
+def _search(batches: Iterable[pa.RecordBatch], steps: int) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in batch.to_struct_array())
+    searches = (_new_search(row) if "links" in row else row.as_py() for row in rows)
+    findings = (finding for search in searches for finding in _bron_kerbosch(search, steps))
+    while some := list(islice(findings, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, _FINDING)
+
+
+def _new_search(row: pa.StructScalar) -> dict:
+    vertices, ends = np.unique(row["links"].values.flatten(), return_inverse=True)
+    others = ends.reshape(-1, 2)[:, ::-1].ravel()
+    masks = np.zeros((len(vertices), len(vertices) // 8 + 1), np.uint8)
+    np.bitwise_or.at(masks, (ends, -1 - others // 8), (1 << others % 8).astype(np.uint8))
+    return {
+        "u": row["u"].as_py(),
+        "vertices": vertices.tolist(),
+        "neighbors": list(map(bytes, masks)),
+        "branches": [[b"", _as_bytes(2 ** len(vertices) - 1), b""]],
+    }
+
+
+def _bron_kerbosch(search: dict, steps: int) -> Iterator[dict]:
+    """Go on with a search, branching only outside a pivot's neighbours, and split what is left."""
+    vertices, neighbors = search["vertices"], list(map(int.from_bytes, search["neighbors"]))
+    branches = [tuple(map(int.from_bytes, branch)) for branch in search["branches"]]
+    while branches and steps:
+        (clique, possible, tried), steps = branches.pop(), steps - 1
+        if not possible | tried:
+            yield {"u": search["u"], "others": [vertices[member] for member in _bits(clique)]}
+        choices = possible
+        for pivot in _bits(possible | tried):
+            choices = min(choices, possible & ~neighbors[pivot], key=int.bit_count)
+            if choices.bit_count() <= 1:
+                break
+        for vertex in _bits(choices):
+            linked = neighbors[vertex]
+            branches.append((clique | 1 << vertex, possible & linked, tried & linked))
+            possible, tried = possible ^ 1 << vertex, tried | 1 << vertex
+    left = [list(map(_as_bytes, branch)) for branch in branches]
+    for first in range(min(len(left), _ROWS_PER_SPLIT)):
+        yield search | {"branches": left[first::_ROWS_PER_SPLIT]}
+
+
+def _bits(mask: int) -> Iterator[int]:
+    while mask:
+        yield (mask & -mask).bit_length() - 1
+        mask &= mask - 1
+
+
+def _as_bytes(mask: int) -> bytes:
+    return mask.to_bytes(mask.bit_length() // 8 + 1)

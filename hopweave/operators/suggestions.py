@@ -52,9 +52,11 @@ def suggest_links(simple: SimpleGraph, count: int = 5, hub_degree: int = 256) ->
     pages = materialize(
         hub_spokes.groupBy("id", page.alias("page")).agg(F.expr("collect_list(via) AS hubs"))
     )
+    needs = simple.degrees.selectExpr("id", f"degree + {count + 1} AS need")
     members = _classes(hub_sets.rows)
-    overlapping = _with_shared_hubs(_classes_at_one_hub(members, hub_spokes, hub_degree), pages)
-    pooled = _first_of_pools(simple, hub_spokes, members, overlapping.where("common >= 2"), count)
+    compared = _classes_to_compare(members.join(needs, "id"), hub_spokes, hub_degree)
+    overlapping = _with_shared_hubs(compared, pages).where("common >= 2")
+    pooled = _first_of_pools(needs, hub_spokes, members, overlapping)
     evidence.append(pooled.selectExpr("id", "candidate", "0 AS common", "false AS linked"))
     return _best(_with_shared_hubs(_tally(evidence), pages), count)
 
@@ -89,33 +91,68 @@ def _classes(hub_sets: DataFrame) -> DataFrame:
     several = hub_sets.where("hubs >= 2")
     pools = materialize(several.groupBy("fingerprint").agg(F.expr("min(id) AS pool")))
     pooled = lookup_repeats(several, pools, ["fingerprint"], "inner")
-    return materialize(pooled.select("id", "pool", "busiest"))
+    return materialize(pooled.select("id", "pool", "hubs", "busiest"))
 
 
-def _classes_at_one_hub(members: DataFrame, hub_spokes: DataFrame, side: int) -> DataFrame:
-    """Pairs of classes that may share two hubs, by way of a grid of about ``side`` by ``side``.
+def _classes_to_compare(members: DataFrame, hub_spokes: DataFrame, side: int) -> DataFrame:
+    """The pairs of classes ``(id, candidate)`` of which one may be suggested for two shared hubs.
 
-    Of two shared hubs the quieter is the busiest of neither class, so that one is not joined on.
+    They meet in the pool of the quieter one, which is the busiest hub of neither. A crowded pool is
+    not paired but split by the busier hubs that only some of it have. Classes that share none of
+    those share no more than all of the pool does, so its first few classes are enough for them.
     """
-    firsts = members.where("id = pool")
-    quieter = materialize(firsts.join(hub_spokes, "id").where("via <> busiest").select("via", "id"))
-    grids = measured(quieter.groupBy("via").agg(F.expr(f"ceil(count(*) / {side}) AS cuts")))
-    tiled = lookup(quieter, grids, "via").selectExpr(
-        "via", "pmod(xxhash64(id), cuts) AS x", "explode(sequence(0, cuts - 1)) AS y", "id"
+    summary = exprs("max(need) AS need", "max(hubs) AS hubs", "max(busiest) AS busiest")
+    classes = members.groupBy(F.expr("pool AS id")).agg(*summary)
+    spokes = materialize(classes.join(hub_spokes, "id").selectExpr("*", "struct(degree, via) hub"))
+    entries = spokes.where("via <> busiest").selectExpr("via AS pool", "id", "need", "hubs", "hub")
+    pairs = [spokes.where("via = busiest").selectExpr("id", "id AS candidate")]
+    while not entries.isEmpty():
+        sizes = entries.groupBy("pool").agg(*exprs("count(*) AS size", "sum(hubs) AS spokes"))
+        sized = materialize(lookup(entries, measured(sizes), "pool"))
+        crowded = sized.where(f"size > {side} AND spokes <= pow(size, 2)")
+        split, entries = _split_pools(crowded, spokes.selectExpr("id", "hub AS busier"))
+        pairs.append(_all_pairs(lookup(sized, split, "pool", "left_anti"), side))
+        if not split.isEmpty():
+            draws = materialize(lookup(sized, split, "pool", "left_semi"))
+            pairs.append(_draw(draws.select("id", "pool", "need"), draws.select("id", "pool")))
+    return union_all(pairs).distinct().selectExpr("*", "0 AS common")
+
+
+def _split_pools(entries: DataFrame, spokes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``pool`` whose parts have fewer pairs than it has, and the entries of those parts."""
+    longer = materialize(lookup(entries, spokes, "id", "inner").where("busier > hub"))
+    parts = materialize(
+        longer.groupBy("pool", "size", "busier")
+        .count()
+        .where("count BETWEEN 2 AND size - 1")
+        .selectExpr("*", "monotonically_increasing_id() AS part")
+    )
+    costs = parts.groupBy("pool").agg(F.expr("sum(pow(count / size, 2)) AS cost"))
+    pools = entries.select("pool").distinct()
+    split = materialize(pools.join(costs.where("cost > 1"), "pool", "left_anti"))
+    parts = measured(lookup(parts, split, "pool", "left_semi").select("pool", "busier", "part"))
+    moved = lookup(longer, parts, "pool", "inner", scope=["busier"])
+    return split, materialize(moved.selectExpr("part AS pool", "id", "need", "hubs", "busier hub"))
+
+
+def _all_pairs(entries: DataFrame, side: int) -> DataFrame:
+    """All pairs within each pool, by way of a grid of about ``side`` by ``side``."""
+    cuts = f"ceil(size / {side})"
+    tiled = entries.selectExpr(
+        "pool", f"pmod(xxhash64(id), {cuts}) AS x", f"explode(sequence(0, {cuts} - 1)) AS y", "id"
     )
-    paired = tiled.join(tiled.toDF("via", "y", "x", "candidate"), ["via", "x", "y"])
-    return paired.selectExpr("id", "candidate", "0 AS common").distinct()
+    paired = tiled.join(tiled.toDF("pool", "y", "x", "candidate"), ["pool", "x", "y"])
+    return paired.select("id", "candidate")
 
 
 def _first_of_pools(
-    simple: SimpleGraph, hub_spokes: DataFrame, members: DataFrame, overlaps: DataFrame, count: int
+    needs: DataFrame, hub_spokes: DataFrame, members: DataFrame, overlaps: DataFrame
 ) -> DataFrame:
     """``id`` and ``candidate`` for all who could be suggested on shared hubs alone.
 
     A vertex draws from the neighbours of each of its hubs. To find those who share several hubs,
     it also draws from each class of vertices with one set of hubs that overlaps its own twice.
     """
-    needs = simple.degrees.selectExpr("id", f"degree + {count + 1} AS need")
     by_hub, by_class = hub_spokes.selectExpr("id", "via AS pool"), members.select("id", "pool")
     others = materialize(overlaps.selectExpr("id AS pool", "candidate AS other"))
     class_draws = lookup(by_class, others, "pool", "inner").selectExpr("id", "other AS pool")

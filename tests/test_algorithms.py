@@ -4,10 +4,12 @@ import random
 from collections import Counter
 from itertools import combinations, pairwise, permutations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from hopweave.operators import (
+    cliques,
     cohesion,
     components,
     landmarks,
@@ -22,6 +24,8 @@ from tests import brute_force
 from tests.datasets import awkward_edges
 from tests.helpers import graph_of, rows_of, table_of
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 AWKWARD = awkward_edges(random.Random(3))
 PAIRS = [edge[:2] for edge in AWKWARD]
 NEIGHBORS = brute_force.neighbors_of(PAIRS)
@@ -149,6 +153,43 @@ def test_suggestions_with_many_overlapping_hubs(spark, monkeypatch):
     assert sorted(suggested.collect()) == best_suggestions(brute_force.neighbors_of(pairs))
 
 
+def test_twice_the_classes_at_one_hub_take_twice_the_comparisons(spark, monkeypatch):
+    compared, find = [], suggestions._classes_to_compare
+
+    def find_and_count(*arguments):
+        compared.append((pairs := find(*arguments)).count())
+        return pairs
+
+    monkeypatch.setattr(suggestions, "_classes_to_compare", find_and_count)
+    for size in (240, 480):
+        # All share two hubs, some a busier one, and every six a hub of their own.
+        pairs = [(n, hub) for n in range(size) for hub in (-1, -2, -10 - n % (size // 6))]
+        pairs += [(n, -3) for n in range(size // 2, 2 * size)]
+        suggested = suggestions.suggest_links(graph_of(spark, pairs).simple, 3, hub_degree=5)
+    assert sorted(suggested.collect()) == best_suggestions(brute_force.neighbors_of(pairs))
+    assert compared[1] <= 2.1 * compared[0]
+
+
+def test_split_searches_find_every_clique_once(spark):
+    rng = random.Random(0)
+    pairs = [pair for pair in combinations(range(22), 2) if rng.random() < 0.7]
+    found = cliques.maximal_cliques(graph_of(spark, pairs).simple, steps_per_row=7)
+    expected = brute_force.maximal_cliques(brute_force.neighbors_of(pairs))
+    assert sorted(tuple(row.members) for row in found.collect()) == sorted(expected)
+
+
+def test_half_a_million_cliques_at_one_vertex_come_in_small_batches():
+    links = [[a, b] for a, b in combinations(range(36), 2) if a // 3 != b // 3]
+    waiting, found, searches = [pa.record_batch({"u": [-1], "links": [[*links]]})], 0, 0
+    while waiting:
+        for batch in cliques._search([waiting.pop()], steps=2**17):
+            unfinished = batch.filter(batch["others"].is_null())
+            assert len(batch) <= 4_096
+            found, searches = found + len(batch) - len(unfinished), searches + len(unfinished)
+            waiting += [unfinished] if len(unfinished) else []
+    assert found == 3**12 and searches > 4
+
+
 def test_layouts_and_programs_chain_on_a_graph(spark):
     graph = graph_of(spark, [(1, 2), (2, 3)]).partition_edges("grid", 4).map_vertices(n="1L")
     rules = {"to_dst": "src_n", "merge": F.sum, "update": {"n": "n + message"}, "max_steps": 1}
