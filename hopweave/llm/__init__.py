@@ -2,8 +2,8 @@
 
 They read ``doc_id BIGINT`` and ``text STRING`` and agree on the awkward cases:
 
-- The result has one row per input row. Repeated rows stay repeated, a null or repeated ``doc_id``
-  is passed on as it is, and an empty table gives an empty result.
+- The result has one row per input row, unless it is a report on sources. Repeated rows stay
+  repeated, a null or repeated ``doc_id`` is passed on as it is, and an empty table gives no rows.
 - A null text is an empty text. Texts are processed whole, however long they are.
 - Other columns are ignored, whatever they are called, unless ``keep`` names them. Those that it
   names come first in the result, except where the operator returns a column of the same name.

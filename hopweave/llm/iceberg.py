@@ -3,7 +3,8 @@
 Most different terms of a crawl are rare, and many are long. No term is in more documents than its
 prefix is, so the terms are first counted by their leading bytes alone. Prefixes that are in too few
 documents are discarded, the others are extended to twice the length, and so on until each is a
-whole term. The rest of a rare term is never shuffled.
+whole term. A Bloom filter of the surviving prefixes drops the other terms before any shuffle; past
+a few million survivors it lets more of them through, which costs time but changes no result.
 
 The texts are read once. Among a document's terms with one prefix, the first in byte order *opens*
 it. How often each term does so is a plain sum, and adds up to the prefix's exact document count.
