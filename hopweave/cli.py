@@ -91,6 +91,8 @@ def build_parser() -> argparse.ArgumentParser:
             job.__name__.replace("_", "-"),
             help=description.splitlines()[0],
             description=description,
+            # A job with two sources takes the options that they share once.
+            conflict_handler="resolve",
         )
         command.set_defaults(job=job)
         _add_options(command, job)
