@@ -100,24 +100,26 @@ class LineIndex:
         for found in sorted(markers, key=lambda run: (int(run["first"]), -int(run["level"]))):
             if found["rule"] != self._rule_name:
                 raise ValueError(f"{folder} holds an index for another rule: {found['rule']}")
-            if int(found["first"]) == self.batches:
+            if int(found["first"]) == self.next_batch:
                 self._buckets = int(found["buckets"])
                 span = map(int, found.group("first", "last", "level"))
                 self.runs.append(Run(*span, self._read(found["path"])))
 
     @property
-    def batches(self) -> int:
-        """How many batches have been added, which is also the number of the next."""
+    def next_batch(self) -> int:
+        """The lowest number that a new batch can have."""
         return self.runs[-1].last + 1 if self.runs else 0
 
     def add(self, documents: DataFrame, batch: int | None = None) -> None:
-        """Add ``documents`` as the next batch, unless their ``batch`` number has been added."""
-        if batch is None or batch >= self.batches:
-            self.add_entries(line_entries(documents, self._rule))
+        """Add ``documents``. With rising ``batch`` numbers, a rerun adds nothing twice."""
+        self.add_entries(line_entries(documents, self._rule), batch)
 
-    def add_entries(self, entries: DataFrame) -> None:
+    def add_entries(self, entries: DataFrame, batch: int | None = None) -> None:
         """:meth:`add` for documents whose :func:`line_entries` are at hand."""
-        self.runs.append(self._write(self.unsettled(entries), self.batches, self.batches, 0))
+        batch = self.next_batch if batch is None else batch
+        if batch < self.next_batch:
+            return
+        self.runs.append(self._write(self.unsettled(entries), self.next_batch, batch, 0))
         while len(full := self._newest_level()) >= self._runs_per_level:
             merged = self._write(_merged(full), full[0].first, full[-1].last, full[0].level + 1)
             self.runs[-len(full) :] = [merged]

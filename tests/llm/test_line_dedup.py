@@ -83,7 +83,7 @@ def test_a_reopened_index_goes_on_and_merges_its_runs_by_level(spark, tmp_path):
     for batch, row in enumerate(rows):
         index = LineIndex(spark, folder, runs_per_level=2, buckets=2 + batch)
         for _ in range(2):
-            index.add(documents_of(spark, [row]), batch)
+            index.add(documents_of(spark, [row]), batch=10 * batch + 3)
         levels.append([run.level for run in index.runs])
         if batch in (1, 2, 4):
             cleaned = index.clean(documents_of(spark, rows[: batch + 1]))
@@ -97,7 +97,7 @@ def test_a_reopened_index_goes_on_and_merges_its_runs_by_level(spark, tmp_path):
 def test_a_half_written_run_is_ignored(spark, tmp_path):
     (tmp_path / "level0-batches0to0-buckets3-chars20docs3-0a1b2c3d").mkdir()
     index = LineIndex(spark, str(tmp_path))
-    assert index.batches == 0
+    assert index.next_batch == 0
     assert rows_of(index.clean(documents_of(spark, [(1, None, None)]))) == [(1, "", 1, 0)]
 
 
