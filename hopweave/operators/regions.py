@@ -26,8 +26,9 @@ _FEWEST_REGIONS = 4
 class Regions:
     """Distinct, stored arcs ``(src, dst, ...)`` in regions, for any number of :meth:`spread` calls.
 
-    A region has ``spark.hopweave.regionSize`` arcs and vertices on average at most, and twice that
-    at worst. An arc lies in the region of its source, but a hub's arcs in those of their targets.
+    The average region has at most ``spark.hopweave.regionSize`` arcs and vertices. One has over
+    twice that only if a single vertex fills it: an arc lies in the region of its source, except
+    that the arcs of a hot key lie in the regions of their targets.
     """
 
     def __init__(self, arcs: DataFrame):

@@ -14,6 +14,7 @@ from hopweave.operators.neighbors import shared_neighbors
 from hopweave.operators.pregel import active_triplets, edges_by_vertex, keep_smallest, superstep
 from hopweave.plans import checkpoints
 from hopweave.plans.adjacency import Adjacency
+from hopweave.plans.buckets import read_buckets, store_numbered, write_buckets
 from hopweave.plans.checkpoints import Checkpoint, materialize, scratch_path, scratch_scope
 from hopweave.plans.iteration import repeat, strides
 from hopweave.plans.layers import LayeredState
@@ -134,6 +135,22 @@ def test_running_sums_per_key_split_the_hot_key(cluster):
     assert largest_share(ranked) < 1 / 4
 
 
+def test_buckets_are_grouped_in_place_and_leave_no_catalog_entry(cluster, tmp_path):
+    write_buckets(table_of(cluster, "key n", SKEWED), f"{tmp_path}/rows", "key", 5)
+    stored = read_buckets(cluster, f"{tmp_path}/rows", "key bigint", "key", 5)
+    counted = stored.groupBy("key").count()
+    assert dict(counted.collect()) == Counter(key for key, _ in SKEWED)
+    assert "Exchange" not in final_plan(counted) and not cluster.catalog.listTables()
+
+
+def test_numbered_rows_fill_the_buckets_evenly_from_few_files(cluster):
+    stored = store_numbered(cluster.range(0, 240, 1, 3), "number")
+    grouped = stored.groupBy("number").agg({"id": "max"})
+    assert sorted(row[1] for row in grouped.collect()) == list(range(240))
+    assert "Exchange" not in final_plan(grouped) and largest_share(grouped) < 1 / 10
+    assert len(stored.inputFiles()) <= 3 * 9
+
+
 def test_strides_cover_each_step_once():
     assert [list(stride) for stride in strides(9, start=2)] == [[2, 3, 4, 5, 6], [7, 8]]
     assert list(strides(0)) == []
