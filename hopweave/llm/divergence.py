@@ -63,8 +63,7 @@ def audit_sources(
         raise ValueError("smoothing must be at least 1")
 
     def share(count: str, total: str) -> str:
-        scaled = f"CAST({count} + {smoothing} AS DECIMAL(20)) * {_WHOLE}"
-        return f"1 + {scaled} DIV greatest({total} + {smoothing} * terms, 1)"
+        return _billionths(f"{count} + {smoothing}", f"greatest({total} + {smoothing} * terms, 1)")
 
     frequent = frequent_terms(documents, min_documents)
     groups = materialize(_groups(documents, frequent))
@@ -82,6 +81,13 @@ def audit_sources(
     return _distances(used, unused, tiling).selectExpr("*", _RANK).unionByName(overused)
 
 
+def _billionths(part: str, total: str) -> str:
+    """SQL for ``1 + floor(10^9 * part / total)``, in slow decimals only where 64 bits overflow."""
+    narrow = f"bigint({part}) * {_WHOLE} DIV {total}"
+    wide = f"CAST({part} AS DECIMAL(20)) * {_WHOLE} DIV {total}"
+    return f"1 + if({part} <= {2**63 // _WHOLE}, {narrow}, {wide})"
+
+
 def _groups(documents: DataFrame, frequent: FrequentTerms) -> DataFrame:
     """Each source's ``total``, and its language's ``terms``, ``lang_total`` and ``sources``."""
     occurring = documents.select(*(text_or_empty(name).alias(name) for name in _GROUP))

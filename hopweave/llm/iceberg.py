@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from hopweave.functions.columns import exprs
 from hopweave.llm.rows import SERIAL
+from hopweave.llm.source_counts import PACKED, SourceCounts, add_up
 from hopweave.llm.terms import Terms, chunks
 from hopweave.llm.text import text_or_empty
 from hopweave.plans.checkpoints import Checkpoint, materialize
@@ -34,10 +35,7 @@ _FIRST_PREFIX_BYTES = 4
 # The 64-bit words of the Bloom filter that tells the tasks which prefixes are left.
 _FILTER_WORDS = 2**18
 
-_TALLY = (
-    "lang string, term binary, opens array<int>, occurrences bigint, "
-    "sources array<string>, counts array<int>"
-)
+_TALLY = f"lang string, term binary, opens array<int>, occurrences bigint, {PACKED}"
 
 
 class FrequentTerms(NamedTuple):
@@ -71,11 +69,10 @@ def frequent_terms(
         )
     )
     counts = materialize(
-        _possibly_among(tallies.rows.drop("occurrences"), "term", vocabulary, "term")
-        .join(vocabulary, ["lang", "term"])
-        .selectExpr(*vocabulary.columns, "inline(arrays_zip(sources, counts)) AS (source, count)")
-        .groupBy(*vocabulary.columns, "source")
-        .agg(F.sum("count").alias("count"))
+        add_up(_possibly_among(tallies.rows, "term", vocabulary, "term"))
+        .join(vocabulary, ["term", "lang"])
+        .selectExpr("*", "posexplode(sources) AS (place, source)")
+        .selectExpr(*vocabulary.columns, "source", "counts[place] AS count")
     )
     tallies.discard()
     as_text = F.col("term").cast("string")
@@ -119,16 +116,16 @@ def _possibly_among(rows: DataFrame, value: str, members: DataFrame, member: str
 
     The filter has a fixed size. What passes it by chance is too rare and goes at the next count.
     """
-
-    def address(item: str) -> tuple[str, str]:
-        hashed = f"xxhash64(lang, {item})"
-        bits = (f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (46, 52, 58))
-        return f"pmod({hashed}, {_FILTER_WORDS})", " | ".join(bits)
-
-    word, bits = address(member)
-    bloom = members.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bits}) AS bits"))
-    word, bits = address(value)
-    return rows.join(F.broadcast(bloom), F.expr(f"word = {word} AND ({bits}) & ~bits = 0"), "semi")
+    word = f"pmod(_hash, {_FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (46, 52, 58))
+    bloom = (
+        members.selectExpr(f"xxhash64(lang, {member}) AS _hash")
+        .groupBy(F.expr(f"{word} AS word"))
+        .agg(F.expr(f"bit_or({bits}) AS bits"))
+    )
+    hashed = rows.selectExpr("*", f"xxhash64(lang, {value}) AS _hash")
+    passes = F.expr(f"word = {word} AND ({bits}) & ~bits = 0")
+    return hashed.join(F.broadcast(bloom), passes).select(*rows.columns)
 
 
 def _tally_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -149,7 +146,6 @@ def _tally(terms: Terms, texts: pa.Table) -> pa.Table:
     owners = np.repeat(np.arange(len(texts)), np.diff(terms.borders))
     sources = texts["source"].combine_chunks().dictionary_encode()
     uses, counts = np.unique(ranks << 32 | sources.indices.to_numpy()[owners], return_counts=True)
-    firsts = np.searchsorted(uses >> 32, np.arange(len(order) + 1)).astype(np.int32)
     holdings, _ = np.unique(owners << 32 | ranks, return_counts=True)
     return pa.table(
         {
@@ -157,8 +153,7 @@ def _tally(terms: Terms, texts: pa.Table) -> pa.Table:
             "term": in_order.cast(pa.binary()),
             "opens": _openings(in_order, holdings >> 32, holdings & 0xFFFFFFFF),
             "occurrences": np.bincount(ranks),
-            "sources": pa.ListArray.from_arrays(firsts, sources.dictionary.take(uses & 0xFFFFFFFF)),
-            "counts": pa.ListArray.from_arrays(firsts, counts.astype(np.int32)),
+            **SourceCounts.of_pairs(uses, counts, sources.dictionary).pack(),
         }
     )
 

@@ -3,6 +3,7 @@ import re
 from collections import Counter, defaultdict
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hopweave.llm import divergence, iceberg, queries
 from hopweave.llm.divergence import Tiling, audit_sources
+from hopweave.llm.source_counts import SourceCounts, merge_runs
 from hopweave.llm.terms import Terms, chunks
 from tests.helpers import rows_of
 from tests.llm import plain
@@ -134,3 +136,24 @@ def test_chunks_of_any_size_hold_the_same_terms(batches, chunk_bytes):
         lists = pa.ListArray.from_arrays(terms.borders, terms.distinct.take(terms.numbers))
         found += [[term.decode() for term in own] for own in lists.to_pylist()]
     assert found == [terms_of(text) for texts in batches for text in texts]
+
+
+USES = st.dictionaries(st.text("aé\x00", max_size=2), st.integers(1, 2**50), min_size=1)
+PARTIAL_COUNTS = st.lists(st.tuples(st.binary(max_size=1), st.text("e", max_size=1), USES))
+
+
+@settings(deadline=None, database=None)
+@given(PARTIAL_COUNTS, st.integers(1, 9))
+def test_packed_counts_add_up_wherever_the_batches_end(partial_counts, batch_rows):
+    expected, rows = defaultdict(Counter), []
+    for term, lang, uses in sorted(partial_counts, key=lambda row: row[:2]):
+        expected[term, lang].update(uses)
+        counts = SourceCounts.of_pairs(np.arange(len(uses)), [*uses.values()], pa.array([*uses]))
+        rows.append(pa.record_batch({"term": [term], "lang": [lang], **counts.pack()}))
+    starts, found = range(0, len(rows), batch_rows), []
+    for merged in merge_runs(pa.concat_batches(rows[n : n + batch_rows]) for n in starts):
+        firsts, names, counts = SourceCounts.unpack(merged)
+        for row, own in zip(merged.to_pylist(), map(slice, firsts, firsts[1:])):
+            sums = dict(zip(names[own].to_pylist(), counts[own]))
+            found.append(((row["term"], row["lang"]), sums))
+    assert found == list(expected.items())
