@@ -46,6 +46,7 @@ JOBS: tuple[Callable[..., JobResult], ...] = (
     search.search_log,
     search.resumable_search,
     search.distance_index,
+    search.cheapest_roots,
     components.list_components,
     components.count_components,
     components.extract_largest_component,

@@ -18,9 +18,10 @@ def relax_region(arcs: pa.Table, seeds: pa.Table) -> pa.Table:
 
     ``arcs (src, dst, *values)`` say what they add to each value, and values are compared in the
     order of their columns. The result has the columns of ``seeds``, and those of the seeds only
-    that were improved.
+    that were improved. The columns before ``id`` are the same in all rows.
     """
-    names = seeds.column_names[2:]
+    place = seeds.column_names.index("id")
+    names = seeds.column_names[place + 1 :]
     arcs = arcs.sort_by("src")
     ids, ends = np.unique(_matrix(arcs, ["src", "dst"]).T, return_inverse=True)
     tails, heads = ends.reshape(2, -1)
@@ -41,8 +42,15 @@ def relax_region(arcs: pa.Table, seeds: pa.Table) -> pa.Table:
         winners = winners[winners >= len(holders)]
         frontier = bidders[winners]
         values[frontier], is_known[frontier], is_improved[frontier] = bids[winners], True, True
-    region = pa.repeat(seeds["region"][0], is_improved.sum())
-    return pa.table([region, ids[is_improved], *values[is_improved].T], names=seeds.column_names)
+    keys = (pa.repeat(key[0], is_improved.sum()) for key in seeds.columns[:place])
+    return pa.table([*keys, ids[is_improved], *values[is_improved].T], names=seeds.column_names)
+
+
+def relax_searches(arcs: pa.Table, seeds: pa.Table) -> pa.Table:
+    """:func:`relax_region` for each ``search`` of the ``seeds``, on one copy of the arcs."""
+    searches = seeds["search"].to_numpy()
+    own_seeds = (seeds.filter(searches == search) for search in np.unique(searches))
+    return pa.concat_tables(relax_region(arcs, own) for own in own_seeds)
 
 
 def _matrix(table: pa.Table, names: list[str]) -> np.ndarray:

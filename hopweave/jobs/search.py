@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from hopweave.jobs.base import JobResult, Stopwatch, publish_result
-from hopweave.operators import landmarks, traversal
+from hopweave.operators import landmarks, paths, traversal
 from hopweave.sources.edge_list import EdgeList
 from hopweave.sources.tables import SEARCH_ROOTS, GraphTables, read_table
 
@@ -59,3 +59,12 @@ def distance_index(spark: SparkSession, tables: GraphTables, roots: str, output:
     wanted = read_table(spark, roots, SEARCH_ROOTS).selectExpr("root_id AS id")
     distances = landmarks.distances_from_each(tables.load(spark), wanted)
     return publish_result(distances, output, roots="count_if(dist = 0)", distances="count(*)")
+
+
+def cheapest_roots(spark: SparkSession, tables: GraphTables, roots: str, output: str) -> JobResult:
+    """Assign every vertex to the ``root_id`` that it reaches most cheaply, by its edges' values."""
+    wanted = read_table(spark, roots, SEARCH_ROOTS).selectExpr("root_id AS id")
+    assigned = paths.cheapest_root(tables.load(spark), wanted)
+    return publish_result(
+        assigned, output, reached="count(root)", unreached="count_if(root IS NULL)"
+    )

@@ -2,7 +2,8 @@
 
 The searches run in batches of 64, one bit of a mask each, so that one message serves all the
 searches of a batch that cross an arc at the same time (Then and others, 2014). Roots are
-DataFrames with an ``id`` column; repeats, nulls and ids that are no vertex are ignored.
+DataFrames with an ``id`` column; repeats, nulls and ids that are no vertex are ignored. Searches
+that prove to be deep go on through whole :mod:`regions <hopweave.operators.regions>`.
 """
 
 from collections.abc import Iterator
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 
 from hopweave.functions.columns import exprs, quoted
 from hopweave.graph import Graph
+from hopweave.operators.regions import Regions
 from hopweave.operators.traversal import known_roots
 from hopweave.plans.adjacency import Adjacency
 from hopweave.plans.checkpoints import materialize
 from hopweave.plans.frontier import LevelSearch
-from hopweave.plans.iteration import Step
+from hopweave.plans.iteration import Step, hops_by_level
 from hopweave.plans.skew import HotKeys, lookup
 
 _SEARCHES_IN_MASK = "explode(filter(sequence(0, 63), place -> bit_get(mask, place) = 1)) AS place"
@@ -55,7 +57,7 @@ def distances_to(adjacency: Adjacency, starts: DataFrame, targets: DataFrame) ->
 
     ``starts`` has the ``id`` values at which each ``search`` begins.
     """
-    masks = LevelSearch(_masked_step).run(adjacency, _start_masks(starts))
+    masks = _all_levels(adjacency, _start_masks(starts))
     wanted = masks.join(targets, "id", "left_semi").selectExpr("*", _SEARCHES_IN_MASK)
     return wanted.selectExpr("id", "64 * batch + place AS search", "dist")
 
@@ -102,9 +104,26 @@ def _masked_search(
     )
     with graph.adjacency() as adjacency:
         start = bits.toDF("id", "batch", "mask")
+        if max_hops is None:
+            return bits, _all_levels(adjacency, start)
         return bits, LevelSearch(_masked_step).run(adjacency, start, max_hops)
 
 
+def _all_levels(adjacency: Adjacency, start: DataFrame) -> DataFrame:
+    """The masks of whole searches: level by level at first, and by regions for those that go on."""
+    by_level = hops_by_level(start.sparkSession)
+    near, depth = LevelSearch(_masked_step).run_to(adjacency, start, by_level)
+    if depth < by_level or near.where(f"dist = {by_level}").isEmpty():
+        return near
+    visits = near.selectExpr("*", _SEARCHES_IN_MASK)
+    visits = visits.selectExpr("id", "64 * batch + place AS search", "dist")
+    unfinished = materialize(visits.where(f"dist = {by_level}").select("search").distinct())
+    known = lookup(visits, unfinished, "search", "left_semi")
+    far = Regions(adjacency.arcs).spread_each(known, dist="1").where(f"dist > {by_level}")
+    bit = "search DIV 64 AS batch", "shiftleft(1L, int(search % 64)) AS mask"
+    return near.unionByName(far.selectExpr("id", "dist", *bit))
+
+
 def _masked_step(adjacency: Adjacency) -> Step:
     moved = exprs(
         "coalesce(dst, id) AS id",

@@ -22,6 +22,7 @@ from hopweave.plans.adjacency import Adjacency
 from hopweave.plans.checkpoints import materialize
 from hopweave.plans.cuts import PART, CutAdjacency
 from hopweave.plans.iteration import Step, hops_by_level, iterate, settle
+from hopweave.plans.journal import JournaledState
 from hopweave.plans.layers import STEP, LayeredState, Progress
 from hopweave.plans.pinned import pinned
 
@@ -180,6 +181,7 @@ def pregel_on_triplets(
     active_direction: Literal["out", "in", "either", "both"] = "either",
     max_steps: int | None = None,
     on_superstep: Callable[[Progress], None] | None = None,
+    journal: str | None = None,
 ) -> Graph:
     """Run a program whose send rules see both ends of an edge, giving a graph for the next call.
 
@@ -191,6 +193,10 @@ def pregel_on_triplets(
     The edges are laid out once, in the graph's cut if it has one. A superstep takes those at the
     active vertices, looks up their other ends and writes only the vertices that received something.
     That is one more shuffle than :func:`pregel` needs; prefer that where it is enough.
+
+    With a ``journal`` folder, each superstep's receivers are saved there too, and a rerun continues
+    after the last saved superstep; ``max_steps`` counts from the very first. The journal of another
+    graph is refused. The rules are not compared, so give each program a folder of its own.
     """
     if active_direction not in _SENDING_EDGES:
         raise ValueError(f"active_direction must be one of {tuple(_SENDING_EDGES)}")
@@ -199,8 +205,14 @@ def pregel_on_triplets(
     if initial_message is not None:
         start = _receive_initial(start, {"message": initial_message}, update)
     merged = {"message": merge(F.expr("message"))}
-    with edges_by_vertex(graph, active_direction) as adjacency, LayeredState(start) as state:
-        for _ in itertools.count() if max_steps is None else range(max_steps):
+    inputs = {"edges": graph.edges}
+    state = LayeredState(start) if journal is None else JournaledState(start, journal, inputs)
+    if max_steps is not None and 0 <= max_steps < state.step:
+        raise ValueError(f"{journal} has {state.step} supersteps already, more than max_steps")
+    if state.step and state.latest.isEmpty():
+        return graph.with_vertices(state.rows)
+    with edges_by_vertex(graph, active_direction) as adjacency, state:
+        for _ in itertools.count() if max_steps is None else range(state.step, max_steps):
             triplets = active_triplets(adjacency, state, active_direction)
             messages = aggregate_messages(triplets, merged, to_src=to_src, to_dst=to_dst)
             receivers = state.attach(messages.where("message IS NOT NULL"), "id", "own")

@@ -7,20 +7,26 @@ rounds are as many as a best path changes regions, and only regions that are awa
 """
 
 import math
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.functions.relaxation import relax_region
+from hopweave.functions.relaxation import relax_region, relax_searches
 from hopweave.graph import links_of
 from hopweave.operators.partitioning import assign_by_locality
 from hopweave.plans.checkpoints import Checkpoint, materialize
 from hopweave.plans.layers import LayeredState
+from hopweave.plans.pinned import pinned
 from hopweave.plans.skew import HotKeys, measured
 
 REGION_SIZE_SETTING = "spark.hopweave.regionSize"
 DEFAULT_REGION_SIZE = 1_000_000
 _FEWEST_REGIONS = 4
+# Searches that share a task and its copy of a region. Each may return all the region's vertices.
+SEARCHES_PER_TASK = 8
+
+OnRound = Callable[[DataFrame], None] | None
 
 
 class Regions:
@@ -45,43 +51,65 @@ class Regions:
         homes = assign_by_locality(links, vertices.rows, count, imbalance=1)
         placed = owned.join(measured(homes.toDF("id", "region")), "id").drop("id")
         self.arcs = Checkpoint(placed.repartition("region"), "region").rows
-        self._ids = vertices.rows.select("id")
 
-    def spread(self, start: DataFrame, **gains: str) -> DataFrame:
+    def spread(self, start: DataFrame, on_round: OnRound = None, /, **gains: str) -> DataFrame:
         """The smallest values that any path from ``start (id, ...)`` gives each ``id`` it reaches.
 
         ``gains`` names the 64-bit integer columns of ``start``, in the order in which they are
         compared, each with SQL for what an arc adds to it. An arc that adds null cannot be used. No
         cycle may lower the values.
+
+        ``on_round`` is given the rows that each round improves. After a failure, a ``start`` that
+        is updated with them leads to the same result.
+        """
+        return self._spread(start, gains, (), on_round)
+
+    def spread_each(self, start: DataFrame, /, **gains: str) -> DataFrame:
+        """A separate :meth:`spread` for each numbered ``search`` of ``start``, in shared rounds.
+
+        A search has state only where it has been, and wakes only the regions that it reaches.
         """
+        return self._spread(start, gains, ["search"], None)
+
+    def _spread(
+        self, start: DataFrame, gains: Mapping[str, str], scope: Sequence[str], on_round: OnRound
+    ) -> DataFrame:
         added = (f"bigint({gain}) AS {name}" for name, gain in gains.items())
         arcs = self.arcs.selectExpr("region", "src", "dst", *added).dropna()
-        with LayeredState(self._initial(arcs, start.select("id", *gains))) as state:
+        homes = arcs.groupBy(F.expr("src AS id")).agg(F.expr("collect_set(region) AS regions"))
+        homes, result = materialize(homes), ["id", *scope, *gains]
+        known = start.selectExpr(*result, "-1 AS origin").dropna().join(homes, "id", "left")
+        with pinned(homes, "id") as routes, LayeredState(known, scope) as state:
             while True:
                 # The region that made an offer has followed it already.
                 others = "explode(array_remove(regions, origin)) AS region"
-                seeds = state.latest.selectExpr(others, "id", *gains).dropna()
+                seeds = state.latest.selectExpr(others, *scope, "id", *gains)
                 awake = seeds.select(F.collect_set("region")).first()[0]
                 if not awake:
-                    return state.rows.select("id", *gains).dropna()
-                regions = arcs.where(f"region IN ({', '.join(map(str, awake))})").groupBy("region")
-                met = regions.cogroup(seeds.groupBy("region"))
-                state.apply(_taken(met.applyInArrow(relax_region, seeds.schema), state))
-
-    def _initial(self, arcs: DataFrame, start: DataFrame) -> DataFrame:
-        """Each vertex's values, the ``regions`` that it has arcs in, and no ``origin`` yet."""
-        routes = arcs.groupBy(F.expr("src AS id")).agg(F.expr("collect_set(region) AS regions"))
-        vertices = self._ids.join(start, "id", "full").join(routes, "id", "left")
-        return vertices.withColumn("origin", F.lit(-1))
-
-
-def _taken(offers: DataFrame, state: LayeredState) -> DataFrame:
-    """The new rows of the vertices whose best offer beats what they hold."""
-    names = offers.columns[2:]
-    best = offers.groupBy("id").agg(F.min(F.struct(*names, "region")).alias("offer"))
+                    return state.rows.select(*result)
+                offers = _offers(arcs.where(f"region IN ({', '.join(map(str, awake))})"), seeds)
+                state.apply(_taken(offers, state, list(gains)).join(routes, "id", "left"))
+                if on_round:
+                    on_round(state.latest.select(*result))
+
+
+def _offers(arcs: DataFrame, seeds: DataFrame) -> DataFrame:
+    """What the ``seeds (region, [search,] id, ...)`` offer others inside their regions."""
+    task, relax = ["region"], relax_region
+    if seeds.columns[1] == "search":
+        task, relax = ["region", "_batch"], relax_searches
+        seeds = seeds.selectExpr(f"search DIV {SEARCHES_PER_TASK} AS _batch", "*")
+        arcs = arcs.join(materialize(seeds.select(*task).distinct()), "region")
+    schema = seeds.schema.toNullable()
+    return arcs.groupBy(*task).cogroup(seeds.groupBy(*task)).applyInArrow(relax, schema)
+
+
+def _taken(offers: DataFrame, state: LayeredState, names: Sequence[str]) -> DataFrame:
+    """The new values of the vertices whose best offer beats what they hold, and its ``origin``."""
+    best = offers.groupBy("id", *state.scope).agg(F.min(F.struct(*names, "region")).alias("offer"))
     offered, held = ([f"{row}.{name}" for name in names] for row in ("offer", "held"))
     return (
         state.attach(best, "id", "held")
         .where(F.isnull(held[0]) | (F.array(*offered) < F.array(*held)))
-        .selectExpr("id", *offered, "held.regions", "offer.region AS origin")
+        .selectExpr("id", *state.scope, *offered, "offer.region AS origin")
     )

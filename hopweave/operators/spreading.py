@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from hopweave.graph import Graph, SimpleGraph
 from hopweave.operators.components import connected_components
-from hopweave.operators.pregel import keep_smallest, run_program, superstep
+from hopweave.operators.paths import smallest_over_paths
+from hopweave.operators.pregel import keep_smallest, superstep
 from hopweave.plans.checkpoints import materialize
 from hopweave.plans.iteration import converge
 
@@ -16,23 +17,23 @@ def farthest_first_centers(graph: Graph, centers: int) -> DataFrame:
     The first is the component's smallest id, and ties go to the smallest id (Gonzalez, 1985).
     Returns every vertex's ``id``, ``component``, nearest ``center`` (the earliest on ties), its
     ``center_no`` and the ``dist`` to it. Each search goes on from the distances that the last one
-    left, so it stops where an earlier centre is as near.
+    left, so it stops where an earlier centre is as near. Deep searches share one set of regions.
     """
     if centers < 1:
         raise ValueError("centers must be at least 1")
-    spread = keep_smallest(nearest="struct(nearest.dist + 1 AS dist, nearest.no, nearest.center)")
-    placed = "struct(0L AS dist, {} AS no, id AS center)".format
-    graph = graph.with_vertices(materialize(connected_components(graph).drop("size")))
-    graph = graph.map_vertices(nearest=f"if(id = component, {placed(1)}, NULL)")
+    gains = {"dist": "1", "center_no": "0", "center": "0"}
+    unset = (f"bigint(NULL) AS {name}" for name in gains)
+    members = connected_components(graph).selectExpr("id", "component", *unset)
+    graph = graph.with_vertices(materialize(members)).map_vertices(chosen="id = component")
     with graph.keeping_layouts() as graph:
-        graph = run_program(graph, spread, senders="id = component")
-        for number in range(2, centers + 1):
-            unmarked = graph.with_vertices(graph.vertices.drop("chosen"))
-            graph = unmarked.join_vertices(_farthest(graph))
-            graph = graph.map_vertices(nearest=f"if(chosen, {placed(number)}, nearest)")
-            graph = run_program(graph, spread, senders="chosen")
+        for number in range(1, centers + 1):
+            if number > 1:
+                unmarked = graph.with_vertices(graph.vertices.drop("chosen"))
+                graph = unmarked.join_vertices(_farthest(graph))
+            placed = {n: f"if(chosen, {value}, {n})" for n, value in zip(gains, (0, number, "id"))}
+            graph = smallest_over_paths(graph.map_vertices(**placed), gains, senders="chosen")
     return graph.vertices.selectExpr(
-        "id", "component", "nearest.center", "nearest.no AS center_no", "nearest.dist"
+        "id", "component", "center", "int(center_no) AS center_no", "dist"
     )
 
 
@@ -53,6 +54,6 @@ def earliest_arrivals(contacts: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _farthest(graph: Graph) -> DataFrame:
     """The ``id`` to be ``chosen`` next in each component that has a vertex left."""
-    pick = F.expr("min(struct(-nearest.dist, id)).id AS id")
-    picks = graph.vertices.where("nearest.dist > 0").groupBy("component").agg(pick)
+    pick = F.expr("min(struct(-dist, id)).id AS id")
+    picks = graph.vertices.where("dist > 0").groupBy("component").agg(pick)
     return picks.selectExpr("id", "true AS chosen")

@@ -27,13 +27,15 @@ from hopweave.operators.regions import Regions
 from hopweave.plans.adjacency import Adjacency
 from hopweave.plans.checkpoints import Checkpoint, materialize
 from hopweave.plans.frontier import LevelSearch
-from hopweave.plans.iteration import Step, hops_by_level, union_all
+from hopweave.plans.iteration import Step, hops_by_level
 from hopweave.plans.ranking import running_sums
 from hopweave.plans.skew import lookup, lookup_ends
-from hopweave.sources.versioned import VersionedTable
+from hopweave.sources.versioned import VersionedTable, claim_folder
 
 Carried = Mapping[str, tuple[Expression, Merge]]
 
+_DISTANCES = "id bigint, dist bigint"
+
 
 def search(
     adjacency: Adjacency,
@@ -212,19 +214,24 @@ def resumable_search(
 
     Returns ``id`` and ``dist`` of the vertices found so far: all that can be reached, or those
     within ``stop_at`` hops. Every level is saved as soon as it is complete. A folder that holds the
-    progress of another graph or other roots is refused.
+    progress of another graph or other roots is refused. Without ``stop_at``, a deep search goes on
+    by regions and saves every round, from which a rerun continues just the same.
     """
     roots = materialize(roots.select("id").distinct())
-    _claim_folder(folder, {"links": graph.simple.links, "roots": roots})
-    progress = VersionedTable(graph.spark, folder, "id bigint, dist bigint")
+    claim_folder(folder, "a search", {"links": graph.simple.links, "roots": roots})
+    progress = VersionedTable(graph.spark, folder, _DISTANCES)
     progress.add(roots.selectExpr("id", "0L AS dist"), version=0)
     level = progress.version
     frontier, behind = (progress.read().where(f"dist = {dist}") for dist in (level, level - 1))
     if not frontier.isEmpty():
+        by_level = hops_by_level(graph.spark) if stop_at is None else stop_at
         with graph.adjacency() as adjacency:
             rest = LevelSearch(_search_step, single_visit=True, levels_per_query=1)
-            for reached, found in rest.levels(adjacency, frontier, behind, level, stop_at):
+            for reached, found in rest.levels(adjacency, frontier, behind, level, by_level):
                 progress.add(found, version=reached)
+            if stop_at is None and progress.version >= by_level:
+                bounds = VersionedTable(graph.spark, f"{folder}/bounds", _DISTANCES, key=["id"])
+                _finish_by_regions(adjacency, progress, bounds)
     return progress.read()
 
 
@@ -253,20 +260,22 @@ def cheapest_paths(graph: Graph, root: int | None = None, cost: str = "attr") ->
     return graph.ids.join(reached.selectExpr("id", "best.*"), "id", "left")
 
 
-def _claim_folder(folder: str, inputs: Mapping[str, DataFrame]) -> None:
-    """Record a fingerprint of each input in ``folder``, or check those that are recorded there."""
-    prints = union_all(
-        [
-            rows.selectExpr(f"'{name}' AS input", "nvl(bit_xor(xxhash64(*)), 0) AS fingerprint")
-            for name, rows in inputs.items()
-        ]
-    )
-    recorded = VersionedTable(prints.sparkSession, f"{folder}/inputs")
-    if recorded.version is None:
-        recorded.replace(prints)
-    elif changed := set(prints.take(len(inputs))) - set(recorded.read().take(len(inputs))):
-        names = " and ".join(sorted(row.input for row in changed))
-        raise ValueError(f"{folder} holds the progress of a search with other {names}")
+def _finish_by_regions(
+    adjacency: Adjacency, progress: VersionedTable, bounds: VersionedTable
+) -> None:
+    """Add all further levels to ``progress`` in one write.
+
+    Until the last round a distance may still fall, so the rounds are saved as upper ``bounds``.
+    """
+    level, near = progress.version, progress.read()
+    frontier = near.where(f"dist = {level}")
+    if frontier.isEmpty():
+        return
+    start = frontier.unionByName(bounds.read().join(near, "id", "left_anti"))
+    regions = Regions(adjacency.without(near.where(f"dist < {level}")).arcs)
+    far = Checkpoint(regions.spread(start, bounds.add, dist="1"), depth="max(dist)")
+    # A version whose level is empty tells a rerun that the search has ended.
+    progress.add(far.rows.where(f"dist > {level}"), version=far.metrics["depth"] + 1)
 
 
 def _search_step(

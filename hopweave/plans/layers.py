@@ -1,5 +1,6 @@
 """State that a loop changes a little at a time, kept as a base table and layers of changes."""
 
+from collections.abc import Sequence
 from contextlib import ExitStack
 from typing import NamedTuple
 
@@ -30,14 +31,18 @@ class LayeredState(ExitStack):
     Every step reads all layers. Once that has added up to half the base, a step folds them into a
     new base, so the rewrites never cost much more than the reading that they save. Each row knows
     the :data:`STEP` that last changed it. Everything is stored in the shared checkpoint folder.
+    With ``scope`` columns there is a row per ``id`` for each of their values. To continue after a
+    ``step`` other than 0, give rows that end with their :data:`STEP`.
 
     Use it in one ``with`` block, whose end releases the cached base; :attr:`rows` outlives it.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, scope: Sequence[str] = (), step: int = 0):
         super().__init__()
-        self.step = 0
-        self._tables = [Checkpoint(rows.withColumn(STEP, F.lit(0)), size="count(*)")]
+        self.step = step
+        self.scope = tuple(scope)
+        stamped = rows if step else rows.withColumn(STEP, F.lit(0))
+        self._tables = [Checkpoint(stamped, size="count(*)")]
         self._rows_reread = 0
         self._pinned_base: DataFrame | None = None
 
@@ -47,7 +52,8 @@ class LayeredState(ExitStack):
         base = self._tables[0].rows
         if len(self._tables) > 1:
             changes = self._changes()
-            base = base.join(changes, "id", "left_anti").select(base["*"]).union(changes)
+            unchanged = base.join(changes, ["id", *self.scope], "left_anti")
+            base = unchanged.select(base["*"]).union(changes)
         return base.drop(STEP)
 
     @property
@@ -58,11 +64,11 @@ class LayeredState(ExitStack):
     def attach(self, rows: DataFrame, key: str, name: str) -> DataFrame:
         """Add the present row whose id is ``key`` as a struct ``name``; no ``key`` may be hot."""
         if self._pinned_base is None:
-            self._pinned_base = self.enter_context(pinned(self._tables[0].rows, "id"))
+            self._pinned_base = self.enter_context(pinned(self._tables[0].rows, "id", *self.scope))
 
         def join(left: DataFrame, table: DataFrame, column: str) -> DataFrame:
-            packed = table.select(F.col("id").alias(key), F.struct("*").alias(column))
-            return left.join(packed, key, "left")
+            packed = table.select(F.col("id").alias(key), *self.scope, F.struct("*").alias(column))
+            return left.join(packed, [key, *self.scope], "left")
 
         rows = join(rows, self._pinned_base, name)
         if len(self._tables) == 1:
@@ -79,7 +85,7 @@ class LayeredState(ExitStack):
         absorbed = self._tables if folds else layers if len(layers) >= MAX_LAYERS else []
         changed = changed.withColumn(STEP, F.lit(self.step))
         saved = Checkpoint(
-            _newest([*(table.rows for table in absorbed), changed]),
+            _newest([*(table.rows for table in absorbed), changed], self.scope),
             size="count(*)",
             changed=f"count_if({STEP} = {self.step})",
         )
@@ -92,11 +98,12 @@ class LayeredState(ExitStack):
         return Progress(self.step, saved.metrics["changed"], saved.metrics["size"])
 
     def _changes(self) -> DataFrame:
-        return _newest([layer.rows for layer in self._tables[1:]])
+        return _newest([layer.rows for layer in self._tables[1:]], self.scope)
 
 
-def _newest(tables: list[DataFrame]) -> DataFrame:
+def _newest(tables: list[DataFrame], scope: Sequence[str]) -> DataFrame:
     if len(tables) == 1:
         return tables[0]
-    age = f"row_number() OVER (PARTITION BY id ORDER BY {STEP} DESC) AS _age"
+    key = ", ".join(["id", *scope])
+    age = f"row_number() OVER (PARTITION BY {key} ORDER BY {STEP} DESC) AS _age"
     return union_all(tables).selectExpr("*", age).where("_age = 1").drop("_age")

@@ -1,10 +1,11 @@
 """Breadth-first searches, and the distances and centralities that come from them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hopweave.graph import Graph
 from hopweave.jobs import search
-from hopweave.operators import centrality, landmarks, spanning, traversal
+from hopweave.operators import centrality, degrees, landmarks, spanning, traversal
 from hopweave.queries.dataset import Dataset
 from hopweave.queries.graph_sql import FROM_ROOTS, ON_MESH, ON_PEERS, ON_PEOPLE, search_cte
 
@@ -71,6 +72,14 @@ def backbone_depths(spark: SparkSession, data_dir: str) -> DataFrame:
     return traversal.search_forest(backbone, with_parents=True)
 
 
+def backbone_landmark_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A distance index of that forest: the hops from its eight busiest junctions to each vertex."""
+    links = spanning.minimum_spanning_forest(Dataset(spark, data_dir).table("mesh_edges"))
+    backbone = Graph.from_edges(links.selectExpr("a AS src", "b AS dst"))
+    junctions = degrees.neighbor_counts(backbone).orderBy(F.desc("degree"), "id").limit(8)
+    return landmarks.distances_from_each(backbone, junctions)
+
+
 def bfs_component_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of those searches: each root, what it visited and what was still unvisited."""
     data = Dataset(spark, data_dir)
@@ -158,6 +167,12 @@ FROM vertices LEFT JOIN from_roots USING (id) GROUP BY id
 """
 
 
+def cheapest_root(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every person's cheapest chosen root when edge values are costs, with the cost and hops."""
+    data = Dataset(spark, data_dir)
+    return search.cheapest_roots(spark, data.people, data.path("search_roots"), data.output()).rows
+
+
 def landmark_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored index of the distance from each chosen root to everyone whom it reaches."""
     data = Dataset(spark, data_dir)

@@ -8,7 +8,7 @@ read the table that it replaces, and nothing that exists is changed or removed.
 import math
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.util import MLWritable
@@ -209,6 +209,25 @@ def current_path(spark: SparkSession, path: str) -> str:
     return versions[-1].path if versions else path
 
 
+def claim_folder(folder: str, owner: str, inputs: Mapping[str, DataFrame]) -> None:
+    """Record a fingerprint of each input in ``folder``, or check those that are recorded there.
+
+    No input may have a row twice. ``owner`` names the kind of run for the error message.
+    """
+    prints = union_all(
+        [
+            rows.selectExpr(f"'{name}' AS input", "nvl(bit_xor(xxhash64(*)), 0) AS fingerprint")
+            for name, rows in inputs.items()
+        ]
+    )
+    recorded = VersionedTable(prints.sparkSession, f"{folder}/inputs")
+    if recorded.version is None:
+        recorded.replace(prints)
+    elif changed := set(prints.take(len(inputs))) - set(recorded.read().take(len(inputs))):
+        names = " and ".join(sorted(row.input for row in changed))
+        raise ValueError(f"{folder} holds the progress of {owner} with other {names}")
+
+
 def publish_files(
     rows: DataFrame, folder: str, file_format: str, partition_by: Sequence[str] = ()
 ) -> str:

@@ -187,6 +187,17 @@ def cheapest_paths(edges: Iterable[tuple], root: int) -> dict[int, tuple[int, in
     return best
 
 
+def cheapest_roots(edges: list[tuple], ids: Iterable[int], roots: Iterable[int]) -> list[tuple]:
+    """Each vertex with its cheapest root, that cost and the fewest hops, by a search per root."""
+    usable = [edge for edge in edges if edge[2] is not None and edge[2] >= 0]
+    offers = {vertex: [] for vertex in ids}
+    for root in offers.keys() & roots:
+        for vertex, (cost, hops) in cheapest_paths(usable, root).items():
+            offers[vertex].append((cost, root, hops))
+    best = {vertex: min(found, default=(None,) * 3) for vertex, found in offers.items()}
+    return [(vertex, root, cost, hops) for vertex, (cost, root, hops) in best.items()]
+
+
 def layers(edges: list[tuple]) -> list[tuple[int, int, int]]:
     """Each vertex with its strong component and the longest chain of components before that."""
     component = strong_components(edges)

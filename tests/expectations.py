@@ -160,6 +160,17 @@ class Expectations:
         backbone = brute_force.spanning_forest(self.rows("FROM mesh_edges"))
         assert_same_rows(rows, brute_force.search_trees(brute_force.neighbors_of(backbone)))
 
+    def backbone_landmark_distances(self, rows):
+        tree = brute_force.neighbors_of(brute_force.spanning_forest(self.rows("FROM mesh_edges")))
+        roots = sorted(tree, key=lambda vertex: (-len(tree[vertex]), vertex))[:8]
+        reached = {root: brute_force.distances(tree, [root]) for root in roots}
+        assert_same_rows(rows, [(root, *end) for root in roots for end in reached[root].items()])
+
+    def cheapest_root(self, rows):
+        edges = self.rows("SELECT src, dst, attr FROM people_edges")
+        roots = [root for (root,) in self.rows("SELECT root_id FROM search_roots")]
+        assert_same_rows(rows, brute_force.cheapest_roots(edges, self.people, roots))
+
     def core_numbers(self, rows):
         assert_same_rows(rows, brute_force.core_numbers(self.peers).items())
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from functools import partial
 from itertools import pairwise
 
 import pytest
@@ -62,6 +63,35 @@ def test_equals_running_the_rules_edge_by_edge(request, session, strategy, activ
     assert result.cut == graph.cut and result.edges is graph.edges
 
 
+def test_a_journaled_program_continues_after_a_crash(spark, tmp_path):
+    def crash(progress):
+        if progress.step == 2:
+            raise InterruptedError
+
+    graph = Graph.from_edges(table_of(spark, "src dst attr", EDGES)).map_vertices(n="pmod(id, 11)")
+    run, log = partial(pregel_on_triplets, **RULES, max_steps=4, journal=str(tmp_path)), []
+    with pytest.raises(InterruptedError):
+        run(graph, on_superstep=crash)
+    resumed = run(graph.partition_edges("grid", 4), on_superstep=log.append)
+    assert sorted(resumed.vertices.collect()) == sorted(simulate("either", 4).items())
+    assert [progress.step for progress in log] == [3, 4]
+    with pytest.raises(ValueError, match="more than max_steps"):
+        run(graph, max_steps=3)
+
+
+def test_a_finished_journal_gives_its_result_but_only_for_its_own_graph(spark, tmp_path):
+    def run(pairs):
+        graph = graph_of(spark, pairs).map_vertices(label="id", **{"my tags": "map('id', id)"})
+        rules = lowering("label") | {"on_superstep": log.append, "journal": str(tmp_path)}
+        return rows_of(pregel_on_triplets(graph, **rules).vertices)
+
+    log = []
+    assert run([(1, 2)]) == run([(1, 2)]) == [(1, 1, {"id": 1}), (2, 1, {"id": 2})]
+    assert [progress.changed for progress in log] == [1, 0]
+    with pytest.raises(ValueError, match="a program with other edges"):
+        run([(1, 2)] * 3)
+
+
 def test_a_late_superstep_writes_only_its_receivers(spark):
     pairs = [*((0, leaf) for leaf in range(100, 2_100)), *pairwise(range(9))]
     graph, log = graph_of(spark, pairs).map_vertices(dist="if(id = 0, 0L, NULL)"), []
