@@ -14,8 +14,8 @@ from hopweave.functions.columns import Expression, as_column, exprs, quoted
 from hopweave.operators.layout import VertexCut
 from hopweave.plans.adjacency import Adjacency, SharedLayouts
 from hopweave.plans.checkpoints import materialize
-from hopweave.plans.cuts import PART, CutAdjacency
-from hopweave.plans.skew import HotKeys, lookup_ends, measured
+from hopweave.plans.cuts import PART, CutAdjacency, ends_in_parts
+from hopweave.plans.skew import HotKeys, is_broadcast, lookup_ends, measured
 from hopweave.schema import EDGE_COLUMNS, VERTEX_COLUMNS, require_columns
 
 Direction = Literal["out", "in", "either"]
@@ -197,8 +197,14 @@ class Graph:
 
     @cached_property
     def triplets(self) -> DataFrame:
-        """Every edge with the attributes of its ends, as ``src_...`` and ``dst_...``."""
-        joined = lookup_ends(self.edges, self.listed, hot=self.hubs)
+        """Every edge with the attributes of its ends, as ``src_...`` and ``dst_...``.
+
+        They are formed in the parts of the cut, unless the vertices are few enough to broadcast.
+        """
+        if self.cut and not is_broadcast(self.listed):
+            joined = ends_in_parts(self.edges, self.listed, self.cut.part(), self.cut.parts)
+        else:
+            joined = lookup_ends(self.edges, self.listed, hot=self.hubs)
         added = [name for name in joined.columns if name not in self.edges.columns]
         return joined.selectExpr(*map(quoted, [*self.edges.columns, *added]))
 
@@ -212,8 +218,8 @@ class Graph:
     def partition_edges(self, strategy: str | None, parts: int | None = None) -> Self:
         """The same graph with a :class:`VertexCut`, by default as fine as its edges' partitions.
 
-        Nothing moves yet. Links, searches and vertex programs then shuffle the edges once, into
-        those parts, and work on them there. Graphs that are derived from this one keep the cut.
+        Nothing moves yet. Links, triplets, components, searches and vertex programs then shuffle
+        the edges once, into those parts, and work on them there. Derived graphs keep the cut.
         Without a ``strategy`` the layout is left to each operator.
         """
         cut = None if strategy is None else VertexCut.of(self.edges, strategy, parts)

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from hopweave.functions.columns import Expression, as_column, exprs
 from hopweave.graph import Graph
-from hopweave.operators.components import group_sizes, label_components, name_groups, spanning_edges
+from hopweave.operators.components import (
+    component_labels,
+    group_sizes,
+    label_components,
+    name_groups,
+    spanning_edges,
+)
 from hopweave.operators.degrees import neighbor_counts, out_degrees
 from hopweave.operators.traversal import component_roots, deep_search, search_forest
 from hopweave.operators.triangles import local_clustering
@@ -26,7 +32,7 @@ def member_lists(components: DataFrame, page_size: int = 1_000) -> DataFrame:
 def component_profile(graph: Graph) -> DataFrame:
     """Per ``component``: ``vertices``, ``edges``, ``simple_edges``, ``triangles`` and ``hub``."""
     return (
-        label_components(spanning_edges(graph))
+        component_labels(graph)
         .join(local_clustering(graph.simple), "id", "left")
         .join(out_degrees(graph), "id", "left")
         .fillna(0, ["degree", "triangles", "out_degree"])
@@ -188,7 +194,7 @@ def renumber_largest(graph: Graph) -> DataFrame:
 
     Of equally large components, the one with the smallest id is taken.
     """
-    labels = materialize(label_components(spanning_edges(graph)))
+    labels = materialize(component_labels(graph))
     largest = group_sizes(labels).orderBy(F.desc("size"), "component").limit(1)
     members = labels.join(F.broadcast(largest), "label", "left_semi").select("id")
     return running_sums(members, ["id"], {"place": "1"}).selectExpr("id", "place - 1 AS new_id")

@@ -16,18 +16,23 @@ from pyspark.sql import functions as F
 from hopweave.functions.columns import exprs
 from hopweave.functions.contraction import label_chunks
 from hopweave.graph import Graph
+from hopweave.operators.layout import VertexCut
 from hopweave.plans.checkpoints import Checkpoint, materialize
 from hopweave.plans.skew import HotKeys, lookup, lookup_ends, measured
 
 
-def label_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def label_components(
+    edges: DataFrame, scope: Sequence[str] = (), cut: VertexCut | None = None
+) -> DataFrame:
     """``id`` and ``label`` of every edge end; the label is some member of its component.
 
-    Each value of the ``scope`` columns is a separate graph, and all are labelled together.
+    Each value of the ``scope`` columns is a separate graph, and all are labelled together. With a
+    ``cut``, the first pass, the only one that moves the edges, merges inside its parts.
     """
     levels = []
     for seed in itertools.count():
-        level = Checkpoint(_contract(edges, scope, seed), unmerged="count_if(seen <> label)")
+        merged = contract(edges, scope, seed, None if seed else cut)
+        level = Checkpoint(merged, unmerged="count_if(seen <> label)")
         levels.append(level.rows.where("is_first").selectExpr("id", "label", *scope))
         if not level.metrics["unmerged"]:
             break
@@ -59,14 +64,19 @@ def spanning_edges(graph: Graph) -> DataFrame:
     return graph.edges.selectExpr("src", "dst").union(graph.listed.selectExpr("id", "id"))
 
 
+def component_labels(graph: Graph) -> DataFrame:
+    """:func:`label_components` for every vertex of a graph, on its cut if it has one."""
+    return label_components(spanning_edges(graph), cut=graph.cut)
+
+
 def component_sizes(graph: Graph) -> DataFrame:
     """One row per component: ``component``, its smallest id, and ``size``."""
-    return group_sizes(label_components(spanning_edges(graph))).drop("label")
+    return group_sizes(component_labels(graph)).drop("label")
 
 
 def connected_components(graph: Graph) -> DataFrame:
     """Every vertex's ``id``, ``component`` (the smallest id connected to it) and its ``size``."""
-    return name_groups(label_components(spanning_edges(graph)))
+    return name_groups(component_labels(graph))
 
 
 def count_components(graph: Graph) -> DataFrame:
@@ -116,14 +126,18 @@ def changed_labels(
     return moved.selectExpr("id", "merged AS component").union(added)
 
 
-def _contract(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
+def contract(edges: DataFrame, scope: Sequence[str], seed: int, cut: VertexCut | None) -> DataFrame:
     """One pass: a row per vertex and label ``seen`` for it, with the ``label`` that it keeps."""
     links = _from_quiet_ends(edges, scope, deduplicate=seed > 0)
+    if cut:
+        placed = cut.place(links.toDF("src", "dst", *scope), undirected=True)
+        placed = placed.selectExpr("src AS a", "dst AS b", *scope)
+    else:
+        placed = links.repartition(*exprs("a", *scope))
     vertex = f"OVER (PARTITION BY {', '.join(['id', *scope])} ORDER BY label)"
     return (
-        links.repartition(*exprs("a", *scope))
         # Sorting keeps a vertex's links in one chunk and makes a retried task repeat its labels.
-        .sortWithinPartitions(*exprs(*scope, "a", "b"))
+        placed.sortWithinPartitions(*exprs(*scope, "a", "b"))
         .mapInArrow(partial(label_chunks, seed=seed), links.toDF("id", "label", *scope).schema)
         .selectExpr(
             "id",

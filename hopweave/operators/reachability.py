@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.graph import Graph
-from hopweave.operators.components import group_sizes, label_components, name_groups, spanning_edges
+from hopweave.operators.components import component_labels, group_sizes, name_groups
 from hopweave.operators.degrees import edge_degrees
 from hopweave.operators.pregel import smallest_by_direction
 from hopweave.operators.traversal import directed_search
@@ -52,7 +52,7 @@ def bow_tie(graph: Graph) -> DataFrame:
     """
     core = largest_strong_component(graph)
     reached = directed_search(graph, core, ["in", "out"]).where("dist > 0 OR direction = 'in'")
-    weak = materialize(label_components(spanning_edges(graph)))
+    weak = materialize(component_labels(graph))
     home = weak.join(core.limit(1), "id").selectExpr("max(label)").first()[0]
     return (
         weak.withColumn("attached", F.col("label") == home)

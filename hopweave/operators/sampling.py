@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hopweave.functions.columns import exprs
 from hopweave.graph import Graph, SimpleGraph, links_of
-from hopweave.operators.components import label_components, spanning_edges
+from hopweave.operators.components import component_labels
 from hopweave.operators.landmarks import distances_to, meet_halfway
 from hopweave.operators.neighbors import answer_requests, near_pairs
 from hopweave.plans.checkpoints import Checkpoint, materialize
@@ -76,7 +76,7 @@ def estimate_distances(
     most are in a graph without hubs, are searched from both ends.
     """
     simple = graph.simple
-    labels = materialize(label_components(spanning_edges(graph)))
+    labels = materialize(component_labels(graph))
     located = materialize(
         lookup_ends(requests, labels).select(
             *requests.columns, F.expr("nvl(src_label = dst_label, false) AS connected")

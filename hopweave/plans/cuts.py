@@ -1,4 +1,4 @@
-"""Run a loop on arcs that stay in the parts of a vertex cut, by sending the vertices to them."""
+"""Work on edges that stay in the parts of a vertex cut, by sending the vertices to them."""
 
 from collections.abc import Callable
 from functools import cached_property
@@ -13,6 +13,23 @@ from hopweave.plans.pinned import cached, is_small, pinned
 PART = "_part"
 
 
+def ends_in_parts(edges: DataFrame, vertices: DataFrame, part: str, parts: int) -> DataFrame:
+    """The edges in the partitions that the SQL ``part`` names, with ``src_...`` and ``dst_...``.
+
+    A join for each end would shuffle the edges twice. Here they move once, and a vertex's
+    attributes are copied to each part in which it has edges, so a hub needs no slices.
+    """
+    assigned = edges.selectExpr("*", f"{part} AS {PART}")
+    homes = assigned.selectExpr("explode(array(src, dst)) AS id", PART)
+    routed = vertices.join(homes.groupBy("id").agg(F.collect_set(PART).alias(PART)), "id")
+    copies = routed.withColumn(PART, F.explode(PART)).repartitionById(parts, PART)
+    placed = assigned.repartitionById(parts, PART)
+    for end in ("src", "dst"):
+        names = ({"id": end, PART: PART}.get(name, f"{end}_{name}") for name in copies.columns)
+        placed = placed.join(copies.toDF(*names).hint("merge"), [PART, end], "left")
+    return placed.drop(PART)
+
+
 class CutAdjacency(Adjacency):
     """Arcs that ``repartitionById`` has put in ``parts`` partitions by their column :data:`PART`.
 

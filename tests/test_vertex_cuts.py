@@ -7,7 +7,7 @@ from itertools import pairwise, product
 import pytest
 
 from hopweave import Graph
-from hopweave.operators import cohesion, layout, traversal, triangles
+from hopweave.operators import cohesion, components, layout, traversal, triangles
 from hopweave.operators.pregel import keep_smallest, superstep
 from tests import brute_force
 from tests.datasets import awkward_edges
@@ -58,6 +58,49 @@ def test_the_copies_of_one_edge_are_merged_before_they_reach_their_part(cluster)
     assert max(shuffled_rows(graph.placed_links())) == 2_001
 
 
+@pytest.mark.parametrize("strategy", layout.STRATEGIES)
+def test_a_triplet_is_formed_in_the_part_of_its_edge(cluster, strategy):
+    listed = {vertex: vertex % 7 or None for vertex in [*list(NEIGHBORS)[::2], 123_456]}
+    people = table_of(cluster, "id age", listed.items()).toDF("id", "years.old")
+    graph = Graph(people, table_of(cluster, "src dst", PAIRS)).partition_edges(strategy, 5)
+    placed = graph.placed_edges.selectExpr("*", "spark_partition_id()").collect()
+    expected = [(src, dst, listed.get(src), listed.get(dst), part) for src, dst, part in placed]
+    found = graph.triplets.selectExpr("*", "spark_partition_id() AS part")
+    assert found.columns == ["src", "dst", "src_years.old", "dst_years.old", "part"]
+    assert rows_of(found) == sorted(expected, key=repr)
+
+
+def test_triplets_on_a_grid_move_the_edges_once_and_not_twice(cluster):
+    edges = table_of(cluster, "src dst", product(range(40), repeat=2))
+    graph = Graph(cluster.range(40).selectExpr("id", "-id AS value"), edges)
+    assert shuffled_rows(graph.triplets).count(1_600) == 2
+    *vertices, moved = sorted(shuffled_rows(graph.partition_edges("grid", 9).triplets))
+    # A vertex lies in a row and a column of the grid, which are five cells.
+    assert moved == 1_600 and max(vertices) == 40 * 5
+
+
+def test_triplets_of_few_vertices_move_no_edges(spark):
+    graph = Graph(table_of(spark, "id age", [(1, 30)]), table_of(spark, "src dst", PAIRS))
+    assert not shuffled_rows(graph.partition_edges("grid", 4).triplets)
+
+
+@pytest.mark.parametrize("strategy", layout.STRATEGIES)
+def test_components_are_the_same_on_every_cut(strained_spark, strategy):
+    loner = table_of(strained_spark, "id", [(123_456,)])
+    graph = Graph(loner, table_of(strained_spark, "src dst", PAIRS))
+    found = components.connected_components(graph.partition_edges(strategy, 7))
+    members = {vertex: brute_force.distances(NEIGHBORS, [vertex]) for vertex in NEIGHBORS}
+    expected = [(vertex, min(others), len(others)) for vertex, others in members.items()]
+    assert sorted(found.collect()) == sorted([*expected, (123_456, 123_456, 1)])
+
+
+def test_a_grid_bounds_the_labels_that_a_contraction_pass_sends(cluster):
+    edges = table_of(cluster, "src dst", product(range(40), repeat=2))
+    labels, moved = shuffled_rows(components.contract(edges, (), 0, layout.VertexCut("grid", 9)))
+    assert moved == 1_600 and labels <= 40 * 5
+    assert labels < shuffled_rows(components.contract(edges, (), 0, None))[0]
+
+
 def test_derived_graphs_keep_the_cut(spark):
     graph = graph_of(spark, PAIRS).partition_edges("grid", 7)
     derived = graph.map_vertices(n="id").subgraph("n > 3").join_vertices(graph.smallest_id)
