@@ -1,5 +1,7 @@
 """Helpers for code that accepts either SQL text or Columns."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,14 @@ def exprs(*expressions: Expression) -> list[Column]:
     return [as_column(expression) for expression in expressions]
 
 
+def wording(expression: Expression | None) -> str | None:
+    """Text that is the same whenever the same code builds the expression, in any application."""
+    if not isinstance(expression, Column):
+        return expression
+    # PySpark numbers the variables of lambdas by a counter that runs through the application.
+    return re.sub(r"\b([xyz])_\d+\b", r"\1", str(expression))
+
+
 def quoted(name: str) -> str:
     """A caller's column name in a form that is safe inside SQL text."""
     return "`" + name.replace("`", "``") + "`"

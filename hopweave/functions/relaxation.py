@@ -13,12 +13,13 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def relax_region(arcs: pa.Table, seeds: pa.Table) -> pa.Table:
+def relax_region(arcs: pa.Table, seeds: pa.Table, *, limit: int | None = None) -> pa.Table:
     """The smallest values that ``seeds (region, id, *values)`` give vertices over a region's arcs.
 
     ``arcs (src, dst, *values)`` say what they add to each value, and values are compared in the
     order of their columns. The result has the columns of ``seeds``, and those of the seeds only
-    that were improved. The columns before ``id`` are the same in all rows.
+    that were improved. The columns before ``id`` are the same in all rows. A path ends where its
+    first value would pass ``limit``.
     """
     place = seeds.column_names.index("id")
     names = seeds.column_names[place + 1 :]
@@ -33,6 +34,8 @@ def relax_region(arcs: pa.Table, seeds: pa.Table) -> pa.Table:
     while len(frontier):
         counts = firsts[frontier + 1] - firsts[frontier]
         used = np.arange(counts.sum()) + np.repeat(firsts[frontier + 1] - counts.cumsum(), counts)
+        if limit is not None:
+            used = used[values[tails[used], 0] + gains[used, 0] <= limit]
         # What a vertex holds competes too, and comes first so that it wins a tie.
         holders = heads[used][is_known[heads[used]]]
         bidders = np.concatenate([holders, heads[used]])
@@ -46,11 +49,11 @@ def relax_region(arcs: pa.Table, seeds: pa.Table) -> pa.Table:
     return pa.table([*keys, ids[is_improved], *values[is_improved].T], names=seeds.column_names)
 
 
-def relax_searches(arcs: pa.Table, seeds: pa.Table) -> pa.Table:
+def relax_searches(arcs: pa.Table, seeds: pa.Table, *, limit: int | None = None) -> pa.Table:
     """:func:`relax_region` for each ``search`` of the ``seeds``, on one copy of the arcs."""
     searches = seeds["search"].to_numpy()
     own_seeds = (seeds.filter(searches == search) for search in np.unique(searches))
-    return pa.concat_tables(relax_region(arcs, own) for own in own_seeds)
+    return pa.concat_tables(relax_region(arcs, own, limit=limit) for own in own_seeds)
 
 
 def _matrix(table: pa.Table, names: list[str]) -> np.ndarray:

@@ -9,11 +9,18 @@ from hopweave.sources.tables import SEARCH_ROOTS, GraphTables, read_table
 
 
 def hop_distances(
-    spark: SparkSession, tables: GraphTables, output: str, root: int | None = None
+    spark: SparkSession,
+    tables: GraphTables,
+    output: str,
+    root: int | None = None,
+    max_hops: int | None = None,
 ) -> JobResult:
-    """Give every vertex its hop distance from a root, by default the smallest id."""
+    """Give every vertex its hop distance from a root, by default the smallest id.
+
+    Vertices that are farther away than ``max_hops`` count as unreached.
+    """
     watch = Stopwatch()
-    distances = traversal.hop_distances(tables.load(spark), root)
+    distances = traversal.hop_distances(tables.load(spark), root, max_hops=max_hops)
     result = publish_result(
         distances,
         output,
@@ -54,17 +61,27 @@ def resumable_search(
     )
 
 
-def distance_index(spark: SparkSession, tables: GraphTables, roots: str, output: str) -> JobResult:
-    """Write the distance from each ``root_id`` in the ``roots`` table to all that it reaches."""
+def distance_index(
+    spark: SparkSession, tables: GraphTables, roots: str, output: str, max_hops: int | None = None
+) -> JobResult:
+    """Write the distance from each ``root_id`` in the ``roots`` table to all that it reaches.
+
+    With ``max_hops``, the index holds only the distances up to that.
+    """
     wanted = read_table(spark, roots, SEARCH_ROOTS).selectExpr("root_id AS id")
-    distances = landmarks.distances_from_each(tables.load(spark), wanted)
+    distances = landmarks.distances_from_each(tables.load(spark), wanted, max_hops)
     return publish_result(distances, output, roots="count_if(dist = 0)", distances="count(*)")
 
 
-def cheapest_roots(spark: SparkSession, tables: GraphTables, roots: str, output: str) -> JobResult:
-    """Assign every vertex to the ``root_id`` that it reaches most cheaply, by its edges' values."""
+def cheapest_roots(
+    spark: SparkSession, tables: GraphTables, roots: str, output: str, budget: int | None = None
+) -> JobResult:
+    """Assign every vertex to the ``root_id`` that it reaches most cheaply, by its edges' values.
+
+    Vertices that cost more than ``budget`` to reach count as unreached.
+    """
     wanted = read_table(spark, roots, SEARCH_ROOTS).selectExpr("root_id AS id")
-    assigned = paths.cheapest_root(tables.load(spark), wanted)
+    assigned = paths.cheapest_root(tables.load(spark), wanted, budget=budget)
     return publish_result(
         assigned, output, reached="count(root)", unreached="count_if(root IS NULL)"
     )

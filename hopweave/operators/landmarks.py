@@ -103,23 +103,22 @@ def _masked_search(
         numbered.selectExpr("id AS root", "n DIV 64 AS batch", "shiftleft(1L, int(n % 64)) AS bit")
     )
     with graph.adjacency() as adjacency:
-        start = bits.toDF("id", "batch", "mask")
-        if max_hops is None:
-            return bits, _all_levels(adjacency, start)
-        return bits, LevelSearch(_masked_step).run(adjacency, start, max_hops)
+        return bits, _all_levels(adjacency, bits.toDF("id", "batch", "mask"), max_hops)
 
 
-def _all_levels(adjacency: Adjacency, start: DataFrame) -> DataFrame:
-    """The masks of whole searches: level by level at first, and by regions for those that go on."""
+def _all_levels(adjacency: Adjacency, start: DataFrame, max_hops: int | None = None) -> DataFrame:
+    """The masks up to ``max_hops``: level by level at first, by regions for searches that go on."""
     by_level = hops_by_level(start.sparkSession)
+    by_level = by_level if max_hops is None else min(by_level, max_hops)
     near, depth = LevelSearch(_masked_step).run_to(adjacency, start, by_level)
-    if depth < by_level or near.where(f"dist = {by_level}").isEmpty():
+    if depth < by_level or by_level == max_hops or near.where(f"dist = {by_level}").isEmpty():
         return near
     visits = near.selectExpr("*", _SEARCHES_IN_MASK)
     visits = visits.selectExpr("id", "64 * batch + place AS search", "dist")
     unfinished = materialize(visits.where(f"dist = {by_level}").select("search").distinct())
     known = lookup(visits, unfinished, "search", "left_semi")
-    far = Regions(adjacency.arcs).spread_each(known, dist="1").where(f"dist > {by_level}")
+    regions = Regions(adjacency.arcs).within(max_hops)
+    far = regions.spread_each(known, dist="1").where(f"dist > {by_level}")
     bit = "search DIV 64 AS batch", "shiftleft(1L, int(search % 64)) AS mask"
     return near.unionByName(far.selectExpr("id", "dist", *bit))
 

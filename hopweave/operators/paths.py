@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hopweave.functions.columns import Expression, as_column, quoted
 from hopweave.graph import Direction, Graph, oriented
-from hopweave.operators.pregel import keep_smallest, pregel
+from hopweave.operators.pregel import keep_smallest, pregel, up_to
 from hopweave.operators.regions import Regions
 from hopweave.operators.traversal import known_roots
 from hopweave.plans.adjacency import Adjacency
@@ -27,12 +27,14 @@ def smallest_over_paths(
     gains: Mapping[str, str],
     direction: Direction = "either",
     senders: Expression = "true",
+    limit: int | None = None,
 ) -> Graph:
     """The graph in which every vertex holds the smallest values that any path offers it.
 
     ``gains`` names integer vertex attributes in the order in which they are compared, each with SQL
     over an edge's columns for what crossing it adds. ``{"cost": "attr", "root": "0"}`` finds the
-    least cost, and the smallest root at that cost. They come back as 64-bit integers.
+    least cost, and the smallest root at that cost. They come back as 64-bit integers. A path ends
+    where the first of them would pass ``limit``, so the run covers only what lies within it.
 
     A vertex with a null among them has nothing to offer, and an edge that adds a null cannot be
     crossed. Self-loops are ignored, and any other edge that would lower the values is refused.
@@ -53,26 +55,30 @@ def smallest_over_paths(
             added = {field: f"gain.{field}" for field in fields}
             arcs = adjacency.arcs.select("src", "dst", "gain")
             with graph.layouts.get((Regions, layout), lambda: nullcontext(Regions(arcs))) as kept:
-                best = kept.spread(state.select("id", "best.*"), **added)
+                best = kept.within(limit).spread(state.select("id", "best.*"), **added)
             return best.select("id", F.struct(*fields).alias("best"))
 
-        program, known = keep_smallest(best=f"struct({offer})"), start.where("best IS NOT NULL")
+        program = keep_smallest(best=up_to(limit, "best.v0 + gain.v0", f"struct({offer})"))
+        known = start.where("best IS NOT NULL")
         reached = pregel(adjacency, known, program, senders="sends", finish=by_regions)
     joined = graph.vertices.join(reached.selectExpr("id", "best AS _best"), "id", "left")
     lowered = {n: F.expr(f"nvl(_best.{field}, {quoted(n)})") for n, field in zip(gains, fields)}
     return graph.with_vertices(materialize(joined.withColumns(lowered).drop("_best")))
 
 
-def cheapest_root(graph: Graph, roots: DataFrame, cost: str = "attr") -> DataFrame:
+def cheapest_root(
+    graph: Graph, roots: DataFrame, cost: str = "attr", budget: int | None = None
+) -> DataFrame:
     """Every vertex's ``id``, its cheapest ``root``, that ``cost`` and the fewest ``hops`` at it.
 
     Of equally cheap roots the smallest is taken. Edges can be crossed either way, but not if their
-    integer ``cost`` is null or negative. Unknown roots are ignored; the unreached get nulls.
+    integer ``cost`` is null or negative. Unknown roots are ignored. A vertex that no root reaches,
+    or none for at most ``budget``, gets nulls.
     """
     marks = known_roots(graph, roots).selectExpr("id", "id AS root", "0L AS cost", "0L AS hops")
     marked = graph.with_vertices(materialize(graph.ids.join(marks, "id", "left")))
     gains = {"cost": f"if({cost} >= 0, {cost}, NULL)", "root": "0", "hops": "1"}
-    return smallest_over_paths(marked, gains).vertices
+    return smallest_over_paths(marked, gains, limit=budget).vertices
 
 
 def _priced_arcs(graph: Graph, gains: Mapping[str, str], direction: Direction) -> Adjacency:

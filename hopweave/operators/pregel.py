@@ -14,7 +14,7 @@ from typing import Any, Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.functions.columns import Expression, as_column, exprs, quoted
+from hopweave.functions.columns import Expression, as_column, exprs, quoted, wording
 from hopweave.graph import Direction, Graph, along
 from hopweave.operators.messages import aggregate_messages
 from hopweave.operators.regions import Regions
@@ -79,6 +79,12 @@ def keep_smallest(**offers: str) -> VertexProgram:
     )
 
 
+def up_to(limit: int | None, total: str, offer: str | None = None) -> str:
+    """SQL for ``offer``, by default the ``total`` itself, or null if the total passes ``limit``."""
+    offer = offer or total
+    return offer if limit is None else f"if({total} <= {limit}, {offer}, NULL)"
+
+
 def superstep(
     adjacency: Adjacency,
     program: VertexProgram,
@@ -196,7 +202,7 @@ def pregel_on_triplets(
 
     With a ``journal`` folder, each superstep's receivers are saved there too, and a rerun continues
     after the last saved superstep; ``max_steps`` counts from the very first. The journal of another
-    graph is refused. The rules are not compared, so give each program a folder of its own.
+    graph, or of rules that are worded differently, is refused.
     """
     if active_direction not in _SENDING_EDGES:
         raise ValueError(f"active_direction must be one of {tuple(_SENDING_EDGES)}")
@@ -205,8 +211,12 @@ def pregel_on_triplets(
     if initial_message is not None:
         start = _receive_initial(start, {"message": initial_message}, update)
     merged = {"message": merge(F.expr("message"))}
-    inputs = {"edges": graph.edges}
-    state = LayeredState(start) if journal is None else JournaledState(start, journal, inputs)
+    if journal is None:
+        state = LayeredState(start)
+    else:
+        rules = [active_direction, *map(wording, (to_src, to_dst, merged["message"], *updated))]
+        worded = graph.spark.range(1).select(F.lit(repr(rules)).alias("rules"))
+        state = JournaledState(start, journal, {"edges": graph.edges, "rules": worded})
     if max_steps is not None and 0 <= max_steps < state.step:
         raise ValueError(f"{journal} has {state.step} supersteps already, more than max_steps")
     if state.step and state.latest.isEmpty():
@@ -282,18 +292,20 @@ def smallest_by_direction(
     *,
     per_hop: int = 0,
     max_steps: int | None = None,
+    limit: int | None = None,
 ) -> DataFrame:
     """Spread ``start (id, value)`` in several directions at once, adding ``per_hop`` on each edge.
 
     Returns ``id`` and, per direction, the smallest value to arrive: ``value_out``, ``value_in`` or
-    ``value_either``. Vertices that nothing reaches have no row.
+    ``value_either``. No value above ``limit`` is sent, and vertices that nothing reaches have no
+    row. Unlike ``max_steps``, a limit lets a deep run go on by regions.
     """
-    offers = {f"value_{d}": along(d, f"value_{d} + {per_hop}") for d in directions}
+    offers = {f"value_{d}": along(d, up_to(limit, f"value_{d} + {per_hop}")) for d in directions}
     state = start.selectExpr("id", *(f"value AS {name}" for name in offers))
     with graph.two_way_adjacency() as adjacency:
 
         def by_regions(reached: DataFrame) -> DataFrame:
-            regions = Regions(adjacency.arcs)
+            regions = Regions(adjacency.arcs).within(limit)
             gains = ({f"value_{d}": along(d, str(per_hop))} for d in directions)
             runs = (regions.spread(reached, **gain) for gain in gains)
             return reduce(partial(DataFrame.join, on="id", how="full"), runs)

@@ -8,6 +8,9 @@ rounds are as many as a best path changes regions, and only regions that are awa
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from copy import copy
+from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +54,16 @@ class Regions:
         homes = assign_by_locality(links, vertices.rows, count, imbalance=1)
         placed = owned.join(measured(homes.toDF("id", "region")), "id").drop("id")
         self.arcs = Checkpoint(placed.repartition("region"), "region").rows
+        self._limit: int | None = None
+
+    def within(self, limit: int | None) -> Self:
+        """The same regions, in which a path ends where its first value would pass ``limit``.
+
+        Regions beyond the limit are never woken. The first value must not fall along an arc.
+        """
+        limited = copy(self)
+        limited._limit = limit
+        return limited
 
     def spread(self, start: DataFrame, on_round: OnRound = None, /, **gains: str) -> DataFrame:
         """The smallest values that any path from ``start (id, ...)`` gives each ``id`` it reaches.
@@ -87,21 +100,22 @@ class Regions:
                 awake = seeds.select(F.collect_set("region")).first()[0]
                 if not awake:
                     return state.rows.select(*result)
-                offers = _offers(arcs.where(f"region IN ({', '.join(map(str, awake))})"), seeds)
+                reached = arcs.where(f"region IN ({', '.join(map(str, awake))})")
+                offers = _offers(reached, seeds, self._limit)
                 state.apply(_taken(offers, state, list(gains)).join(routes, "id", "left"))
                 if on_round:
                     on_round(state.latest.select(*result))
 
 
-def _offers(arcs: DataFrame, seeds: DataFrame) -> DataFrame:
+def _offers(arcs: DataFrame, seeds: DataFrame, limit: int | None) -> DataFrame:
     """What the ``seeds (region, [search,] id, ...)`` offer others inside their regions."""
     task, relax = ["region"], relax_region
     if seeds.columns[1] == "search":
         task, relax = ["region", "_batch"], relax_searches
         seeds = seeds.selectExpr(f"search DIV {SEARCHES_PER_TASK} AS _batch", "*")
         arcs = arcs.join(materialize(seeds.select(*task).distinct()), "region")
-    schema = seeds.schema.toNullable()
-    return arcs.groupBy(*task).cogroup(seeds.groupBy(*task)).applyInArrow(relax, schema)
+    tasks = arcs.groupBy(*task).cogroup(seeds.groupBy(*task))
+    return tasks.applyInArrow(partial(relax, limit=limit), seeds.schema.toNullable())
 
 
 def _taken(offers: DataFrame, state: LayeredState, names: Sequence[str]) -> DataFrame:

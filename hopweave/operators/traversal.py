@@ -56,13 +56,18 @@ def search(
 
 
 def deep_search(
-    adjacency: Adjacency, roots: DataFrame, with_parents: bool = False, by_level: int | None = None
+    adjacency: Adjacency,
+    roots: DataFrame,
+    with_parents: bool = False,
+    by_level: int | None = None,
+    max_hops: int | None = None,
 ) -> DataFrame:
     """:func:`search` in far fewer rounds than hops: ``id``, ``dist`` and, if asked, ``parent``.
 
     ``roots`` may have one more 64-bit integer column. A vertex gets the smallest value of it among
     its nearest roots, and the smallest parent. The first ``by_level`` hops take a superstep each,
     by default ``spark.hopweave.hopsByLevel``; what is unvisited then is searched by regions.
+    Neither part goes farther than ``max_hops``.
     """
     labels = [name for name in roots.columns if name != "id"]
     if len(labels) > 1:
@@ -71,13 +76,14 @@ def deep_search(
     if with_parents:
         roots, carry["parent"] = roots.selectExpr("*", "bigint(NULL) AS parent"), ("id", F.min)
     by_level = hops_by_level(roots.sparkSession) if by_level is None else by_level
+    by_level = by_level if max_hops is None else min(by_level, max_hops)
     levels = LevelSearch(partial(_search_step, carry=carry), single_visit=True)
     near, depth = levels.run_to(adjacency, roots, by_level)
     frontier = near.where(f"dist = {by_level}")
-    if depth < by_level or frontier.isEmpty():
+    if depth < by_level or by_level == max_hops or frontier.isEmpty():
         return near
     arcs = adjacency.without(near.where(f"dist < {by_level}")).arcs if by_level else adjacency.arcs
-    far = Regions(arcs).spread(frontier, dist="1", **dict.fromkeys(labels, "0"))
+    far = Regions(arcs).within(max_hops).spread(frontier, dist="1", **dict.fromkeys(labels, "0"))
     if with_parents:
         far = materialize(far)
         steps = lookup_ends(arcs, far.select("id", "dist"), "inner").where("src_dist < dst_dist")
@@ -86,11 +92,13 @@ def deep_search(
     return near.unionByName(far.where(f"dist > {by_level}"))
 
 
-def directed_search(graph: Graph, roots: DataFrame, directions: Sequence[Direction]) -> DataFrame:
+def directed_search(
+    graph: Graph, roots: DataFrame, directions: Sequence[Direction], max_hops: int | None = None
+) -> DataFrame:
     """Search in several directions at once: ``id``, ``direction`` and ``dist`` where reached."""
     start = roots.selectExpr("id", "0L AS value")
-    found = smallest_by_direction(graph, start, directions, per_hop=1).toDF("id", *directions)
-    return found.unpivot("id", None, "direction", "dist").where("dist IS NOT NULL")
+    found = smallest_by_direction(graph, start, directions, per_hop=1, limit=max_hops)
+    return found.toDF("id", *directions).unpivot("id", None, "direction", "dist").dropna()
 
 
 def choose_root(graph: Graph, root: int | None = None) -> DataFrame:
@@ -109,15 +117,18 @@ def known_roots(graph: Graph, wanted: DataFrame) -> DataFrame:
 
 
 def hop_distances(
-    graph: Graph, root: int | None = None, direction: Direction = "either"
+    graph: Graph,
+    root: int | None = None,
+    direction: Direction = "either",
+    max_hops: int | None = None,
 ) -> DataFrame:
-    """Every vertex's ``id`` and ``dist``, the fewest edges on a path from the root."""
+    """Every vertex's ``id`` and ``dist``, the fewest edges from the root, up to ``max_hops``."""
     start = choose_root(graph, root)
     if direction == "either":
         with graph.adjacency() as adjacency:
-            reached = deep_search(adjacency, start)
+            reached = deep_search(adjacency, start, max_hops=max_hops)
     else:
-        reached = directed_search(graph, start, [direction]).drop("direction")
+        reached = directed_search(graph, start, [direction], max_hops).drop("direction")
     return graph.ids.join(reached, "id", "left")
 
 
@@ -163,10 +174,14 @@ def search_from_nearest(
     return deep_search(adjacency, roots.selectExpr("id", "id AS root"), with_parents, by_level)
 
 
-def nearest_root(graph: Graph, roots: DataFrame) -> DataFrame:
-    """Every vertex's ``id``, nearest ``root`` and ``dist``. Unknown roots are ignored."""
+def nearest_root(graph: Graph, roots: DataFrame, max_hops: int | None = None) -> DataFrame:
+    """Every vertex's ``id``, nearest ``root`` and ``dist``, null if none is within ``max_hops``.
+
+    Of equally near roots the smallest is taken. Unknown roots are ignored.
+    """
+    start = known_roots(graph, roots).selectExpr("id", "id AS root")
     with graph.adjacency() as adjacency:
-        reached = search_from_nearest(adjacency, known_roots(graph, roots))
+        reached = deep_search(adjacency, start, max_hops=max_hops)
     return graph.ids.join(reached, "id", "left")
 
 

@@ -74,6 +74,22 @@ def test_trees_and_their_ties_are_those_of_a_plain_search(request, session, stra
     assert rows_of(forest) == sorted(expected, key=repr)
 
 
+@pytest.mark.parametrize("direction", ["either", "out"])
+def test_a_limit_of_many_hops_takes_few_rounds_and_ends_there(impatient, log_rounds, direction):
+    pairs, rounds = scattered_path(2_000), log_rounds()
+    found = traversal.hop_distances(graph_of(impatient, pairs), 0, direction, max_hops=700)
+    hops = brute_force.distances(brute_force.neighbors_of(pairs), [0])
+    assert dict(found.collect()) == {v: dist if dist <= 700 else None for v, dist in hops.items()}
+    assert len(rounds) <= 12 and sum(progress.changed for progress in rounds) == 700 - 3
+
+
+@pytest.mark.parametrize("max_hops", [0, 3])
+def test_a_limit_of_few_hops_forms_no_regions(impatient, log_rounds, max_hops):
+    graph, rounds = graph_of(impatient, pairwise(range(9))), log_rounds()
+    found = traversal.hop_distances(graph, max_hops=max_hops).dropna()
+    assert rows_of(found) == [(n, n) for n in range(max_hops + 1)] and not rounds
+
+
 def test_the_smallest_of_the_nearest_roots_wins(impatient):
     pairs, roots = lattice(13, 13), [0, 12, 84, 168]
     reached = [brute_force.distances(brute_force.neighbors_of(pairs), [root]) for root in roots]

@@ -2,6 +2,7 @@
 
 import random
 from itertools import pairwise
+from statistics import median_low
 
 import pytest
 from pyspark.sql import SparkSession
@@ -53,6 +54,27 @@ def test_the_cheapest_root_is_dijkstras(spark, hops, strained, strategy):
     assert rows_of(found) == sorted(expected, key=repr)
 
 
+def test_each_search_ends_at_the_limit_inside_a_region(spark):
+    session, pairs, roots = turning_after(spark, 2), lattice(3, 40), range(0, 120, 13)
+    wanted, neighbors = table_of(session, "id", zip(roots)), brute_force.neighbors_of(pairs)
+    found = landmarks.distances_from_each(graph_of(session, pairs), wanted, max_hops=17)
+    whole = [(r, *end) for r in roots for end in brute_force.distances(neighbors, [r]).items()]
+    assert sorted(found.collect()) == sorted(row for row in whole if row[2] <= 17)
+
+
+@pytest.mark.parametrize("hops", [2, 40])
+def test_a_budget_leaves_the_dearer_vertices_unreached(spark, hops):
+    session, rng, pairs = turning_after(spark, hops), random.Random(1), lattice(3, 30)
+    edges = [(*pair, rng.choice([0, 1, 2, 9])) for pair in pairs]
+    graph = Graph.from_edges(table_of(session, "src dst attr", edges))
+    whole = brute_force.cheapest_roots(edges, brute_force.neighbors_of(pairs), [0, 89])
+    budget = median_low(row[2] for row in whole)
+    found = paths.cheapest_root(graph, table_of(session, "id", [(0,), (89,)]), budget=budget)
+    expected = [row if row[2] <= budget else (row[0], None, None, None) for row in whole]
+    assert {budget, None} <= {row[2] for row in expected}
+    assert rows_of(found) == sorted(expected, key=repr)
+
+
 def test_a_program_follows_direction_and_keeps_other_attributes(spark):
     graph = graph_of(turning_after(spark, 2), pairwise(range(200)))
     graph = graph.map_vertices(**{"my dist": "if(id = 150, 0, NULL)", "best": "-id", "gain": "'x'"})

@@ -92,6 +92,20 @@ def test_a_finished_journal_gives_its_result_but_only_for_its_own_graph(spark, t
         run([(1, 2)] * 3)
 
 
+def test_a_journal_knows_its_rules(spark, tmp_path):
+    def run(**changes):
+        smaller = F.filter(F.array("src_n"), lambda offer: offer < F.col("dst_n"))
+        rules = {"to_dst": F.array_min(smaller), "merge": F.min, "update": {"n": "message"}}
+        return rows_of(pregel_on_triplets(graph, **rules | changes, journal=str(tmp_path)).vertices)
+
+    graph = graph_of(spark, [(1, 2)]).map_vertices(n="id")
+    assert run() == run() == [(1, 1), (2, 1)]
+    others = {"to_src": "1L", "merge": F.max, "update": {"n": "-message"}, "active_direction": "in"}
+    for name, rule in others.items():
+        with pytest.raises(ValueError, match="a program with other rules"):
+            run(**{name: rule})
+
+
 def test_a_late_superstep_writes_only_its_receivers(spark):
     pairs = [*((0, leaf) for leaf in range(100, 2_100)), *pairwise(range(9))]
     graph, log = graph_of(spark, pairs).map_vertices(dist="if(id = 0, 0L, NULL)"), []
