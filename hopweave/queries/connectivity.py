@@ -9,6 +9,7 @@ from hopweave.jobs import components as jobs
 from hopweave.jobs import structure
 from hopweave.operators import component_reports, components, reachability, spanning
 from hopweave.operators.changes import EDGE_FEED
+from hopweave.plans.buckets import shuffle_partitions
 from hopweave.plans.checkpoints import materialize
 from hopweave.queries.dataset import Dataset
 from hopweave.queries.graph_sql import (
@@ -68,6 +69,17 @@ SELECT count(*) AS vertices, count(DISTINCT component) AS components FROM compon
 """
 
 
+def components_on_grid_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every peer's component and its size, merged first inside the cells of a grid of edges."""
+    graph = Dataset(spark, data_dir).peer_graph().partition_edges("grid", shuffle_partitions(spark))
+    return components.connected_components(graph)
+
+
+COMPONENTS_ON_GRID_CUT_SQL = f"""{ON_PEERS}
+SELECT id, component, count(*) OVER (PARTITION BY component) AS size FROM components
+"""
+
+
 def component_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fragmented the peer network is: its number of components of each size."""
     return components.size_distribution(Dataset(spark, data_dir).peer_graph())

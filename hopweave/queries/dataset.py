@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hopweave.graph import Graph
+from hopweave.operators.spanning import minimum_spanning_forest
 from hopweave.plans.checkpoints import scratch_path
 from hopweave.schema import Columns
 from hopweave.sources import tables
@@ -53,6 +54,11 @@ class Dataset:
         """Vertices with one number each; an edge's ``attr`` is the cost of crossing it."""
         return self.mesh.load(self._spark)
 
+    def backbone(self) -> Graph:
+        """The mesh's cheapest spanning forest, which each call computes. Its paths are long."""
+        links = minimum_spanning_forest(self.table("mesh_edges"))
+        return Graph.from_edges(links.selectExpr("a AS src", "b AS dst"))
+
     def peer_graph(self) -> Graph:
         """The edges of all crawls together, without the malformed lines."""
         return self.peers.load(self._spark)

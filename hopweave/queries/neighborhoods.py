@@ -6,6 +6,7 @@ from hopweave.functions.columns import first_id_by
 from hopweave.graph import Graph, SimpleGraph
 from hopweave.operators import degrees, neighbors, suggestions
 from hopweave.operators.messages import aggregate_messages
+from hopweave.plans.buckets import shuffle_partitions
 from hopweave.queries.dataset import Dataset
 from hopweave.queries.graph_sql import ON_MESH, ON_PEERS, ON_PEOPLE
 
@@ -132,6 +133,23 @@ FROM arcs JOIN people ON people.id = src WHERE age IS NOT NULL GROUP BY dst
 """
 
 
+def older_contacts_on_grid_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many contacts each person has from older people, and their mean lead in years."""
+    graph = Dataset(spark, data_dir).people_graph()
+    return aggregate_messages(
+        graph.partition_edges("grid", shuffle_partitions(spark)).triplets,
+        to_dst="if(src_age > dst_age, bigint(src_age) - dst_age, NULL)",
+        merge={"contacts": "count(*)", "mean_lead": "avg(message)"},
+    )
+
+
+OLDER_CONTACTS_ON_GRID_CUT_SQL = """
+SELECT dst AS id, count(*) AS contacts, avg(sender.age::BIGINT - receiver.age) AS mean_lead
+FROM people_edges JOIN people sender ON sender.id = src JOIN people receiver ON receiver.id = dst
+WHERE sender.age > receiver.age GROUP BY dst
+"""
+
+
 def pair_common_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every request: whether the two are linked, and the neighbours that they share."""
     data = Dataset(spark, data_dir)

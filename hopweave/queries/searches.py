@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hopweave.graph import Graph
 from hopweave.jobs import search
-from hopweave.operators import centrality, degrees, landmarks, spanning, traversal
+from hopweave.operators import centrality, degrees, landmarks, traversal
 from hopweave.queries.dataset import Dataset
 from hopweave.queries.graph_sql import FROM_ROOTS, ON_MESH, ON_PEERS, ON_PEOPLE, search_cte
 
@@ -67,19 +67,23 @@ BFS_FOREST_BY_REGIONS_SQL = f"{ON_MESH} SELECT id, root, dist FROM forest"
 
 def backbone_depths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mesh's cheapest spanning forest, whose paths are long, as rooted trees with depths."""
-    links = spanning.minimum_spanning_forest(Dataset(spark, data_dir).table("mesh_edges"))
-    backbone = Graph.from_edges(links.selectExpr("a AS src", "b AS dst"))
-    return traversal.search_forest(backbone, with_parents=True)
+    return traversal.search_forest(Dataset(spark, data_dir).backbone(), with_parents=True)
 
 
 def backbone_landmark_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """A distance index of that forest: the hops from its eight busiest junctions to each vertex."""
-    links = spanning.minimum_spanning_forest(Dataset(spark, data_dir).table("mesh_edges"))
-    backbone = Graph.from_edges(links.selectExpr("a AS src", "b AS dst"))
+    backbone = Dataset(spark, data_dir).backbone()
     junctions = degrees.neighbor_counts(backbone).orderBy(F.desc("degree"), "id").limit(8)
     return landmarks.distances_from_each(backbone, junctions)
 
 
+def backbone_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vertex of that forest, the nearest of those junctions within 60 hops, if any."""
+    backbone = Dataset(spark, data_dir).backbone()
+    junctions = degrees.neighbor_counts(backbone).orderBy(F.desc("degree"), "id").limit(8)
+    return traversal.nearest_root(backbone, junctions, max_hops=60)
+
+
 def bfs_component_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of those searches: each root, what it visited and what was still unvisited."""
     data = Dataset(spark, data_dir)

@@ -166,6 +166,17 @@ class Expectations:
         reached = {root: brute_force.distances(tree, [root]) for root in roots}
         assert_same_rows(rows, [(root, *end) for root in roots for end in reached[root].items()])
 
+    def backbone_catchments(self, rows):
+        tree = brute_force.neighbors_of(brute_force.spanning_forest(self.rows("FROM mesh_edges")))
+        roots = sorted(tree, key=lambda vertex: (-len(tree[vertex]), vertex))[:8]
+        reached = {root: brute_force.distances(tree, [root]) for root in roots}
+
+        def nearest(vertex: int) -> tuple:
+            offers = [(dist[vertex], root) for root, dist in reached.items() if vertex in dist]
+            return min((offer for offer in offers if offer[0] <= 60), default=(None, None))[::-1]
+
+        assert_same_rows(rows, [(vertex, *nearest(vertex)) for vertex in tree])
+
     def cheapest_root(self, rows):
         edges = self.rows("SELECT src, dst, attr FROM people_edges")
         roots = [root for (root,) in self.rows("SELECT root_id FROM search_roots")]
