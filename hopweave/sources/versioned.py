@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from hopweave import jvm
-from hopweave.functions.columns import exprs
+from hopweave.functions.columns import exprs, quoted
 from hopweave.plans.iteration import union_all
 
 # Beyond this many partial versions, a keyed or bucketed table merges its newest ones, which bounds
@@ -158,7 +158,7 @@ class VersionedTable:
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         """What the rows of several versions amount to."""
-        columns = rows.drop("_version").columns
+        columns = [quoted(name) for name in rows.drop("_version").columns]
         if not self._key:
             return rows.select(*columns)
         if self._totals:
@@ -171,7 +171,7 @@ class VersionedTable:
         if self._bucket_by:
             hidden = f"{self.bucket(*self._bucket_by)} AS _bucket", f"{number}L AS _version"
             # The further columns let a bucket with very many rows span several files.
-            in_order = rows.selectExpr("*", *hidden).orderBy("_bucket", *rows.columns)
+            in_order = rows.selectExpr("*", *hidden).orderBy("_bucket", *map(quoted, rows.columns))
             writer = in_order.write.options(**_SMALL_PAGES)
         self._versions.append(_save(writer.format("parquet"), self._folder, number, since))
 
