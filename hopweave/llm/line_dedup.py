@@ -23,7 +23,7 @@ from hopweave import jvm
 from hopweave.llm.rows import ID, pack, unpack
 from hopweave.llm.text import text_or_empty
 from hopweave.plans.buckets import read_buckets, shuffle_partitions, write_buckets
-from hopweave.plans.checkpoints import Checkpoint, scratch_path
+from hopweave.plans.checkpoints import Checkpoint, materialize, scratch_path
 from hopweave.plans.iteration import union_all
 from hopweave.plans.skew import lookup_repeats, measured
 
@@ -142,6 +142,26 @@ class LineIndex:
         A document that was never added is returned whole.
         """
         entries = _merged(self.runs) if self.runs else self._spark.createDataFrame([], _ENTRY)
+        return self._judge(documents, entries, keep)
+
+    def add_and_clean(
+        self, documents: DataFrame, batch: int | None = None, *, keep: Sequence[str] = ID
+    ) -> DataFrame:
+        """What :meth:`add` and then :meth:`clean` give, for a batch far smaller than the index.
+
+        Its lines are hashed once, and only the entries that share one of them are shuffled.
+        """
+        entries = materialize(line_entries(documents, self._rule))
+        self.add_entries(entries, batch)
+        return self._judge(documents, self.sharing(entries), keep)
+
+    def sharing(self, entries: DataFrame) -> DataFrame:
+        """What the runs, of which there must be one, hold about the lines of some ``entries``."""
+        digests = entries.select("digest").distinct().repartition(self._buckets, "digest")
+        return _merged(self.runs).join(digests.hint("merge"), "digest", "left_semi")
+
+    def _judge(self, documents: DataFrame, entries: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Cut ``documents`` down to the lines that stay, given all ``entries`` of their lines."""
         numbers = F.expr("sort_array(array_distinct(flatten(collect_list(lines)))) AS staying")
         decisions = measured(self._staying(entries).groupBy("holder").agg(numbers))
         rows = pack(documents, keep, holder=_HOLDER, text=text_or_empty())

@@ -4,9 +4,11 @@ from collections import Counter, defaultdict
 
 import duckdb
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from hopweave.llm import queries
 from hopweave.llm.line_dedup import LineIndex, LineRule, line_entries, remove_common_lines
+from hopweave.llm.line_stream import LineDedupStream
 from tests.helpers import final_plan, rows_of, shuffled_rows
 from tests.llm import plain
 from tests.llm.corpora import Document, arrow_table, documents_of, numbered, prose
@@ -114,3 +116,57 @@ def test_a_batch_is_merged_against_runs_that_stay_in_place(cluster, tmp_path):
     }
     (moved,) = shuffled_rows(left)
     assert left.isEmpty() and moved < 100
+
+
+def judged_on_arrival(batches: list[list[Document]]) -> list[list[tuple]]:
+    """Each batch's rows when only it and the earlier ones are known. No id is in two batches."""
+    known, results = [], []
+    for batch in batches:
+        known, ids = [*known, *batch], {row[0] for row in batch}
+        results.append([row for row in without_common_lines(known, LineRule()) if row[0] in ids])
+    return results
+
+
+def dealt(rows: list[Document], batches: int) -> list[list[Document]]:
+    return [[row for row in rows if (row[0] or 0) % batches == n] for n in range(batches)]
+
+
+@pytest.mark.parametrize("session", ["spark", "cluster"])
+def test_a_batch_is_cleaned_by_all_that_came_before(request, pages, tmp_path, session):
+    spark, batches = request.getfixturevalue(session), [*dealt(pages, 4), []]
+    index = LineIndex(spark, str(tmp_path), buckets=5)
+    cleaned = [rows_of(index.add_and_clean(documents_of(spark, batch))) for batch in batches]
+    assert cleaned == judged_on_arrival(batches)
+
+
+def test_cleaning_a_batch_shuffles_nothing_else_of_the_index(cluster, tmp_path):
+    index, rows = LineIndex(cluster, str(tmp_path)), numbered(f"{n:020}" for n in range(2_000))
+    for batch in dealt(rows, 2):
+        index.add(documents_of(cluster, batch))
+    shared = index.sharing(line_entries(documents_of(cluster, rows[:3]), LineRule()))
+    # Each document has an entry for its line and one for its short lines.
+    assert shared.count() == 6 and max(shuffled_rows(shared)) == 6
+
+
+def test_a_stream_cleans_each_document_once_in_spite_of_a_crash(spark, pages, tmp_path):
+    class Crashing(LineDedupStream):
+        def absorb(self, batch, version):
+            self.index.add(batch, version)
+            raise InterruptedError
+
+    def catch_up(job=LineDedupStream):
+        stream = spark.readStream.schema(documents_of(spark, []).schema).parquet(str(inbox))
+        return job(spark, str(tmp_path / "job"), keep=["doc_id", "a.b"]).catch_up(stream)
+
+    inbox, batches = tmp_path / "inbox", dealt(pages, 2)
+    inbox.mkdir()
+    nothing = catch_up()
+    assert nothing.columns == ["doc_id", "a.b", "text", "n_lines", "n_dropped"]
+    assert nothing.isEmpty()
+    for batch in batches:
+        documents_of(spark, batch).write.parquet(str(inbox), mode="append")
+        with pytest.raises(StreamingQueryException, match="InterruptedError"):
+            catch_up(Crashing)
+        cleaned = catch_up()
+    first, second = judged_on_arrival(batches)
+    assert rows_of(cleaned.drop("a.b")) == sorted([*first, *second], key=repr)
