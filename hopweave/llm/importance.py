@@ -22,7 +22,7 @@ from hopweave.llm.regular_sampling import rank_first
 from hopweave.llm.rows import ID, SERIAL, pack, unpack
 from hopweave.llm.terms import Terms, chunks
 from hopweave.llm.text import text_or_empty
-from hopweave.plans.checkpoints import Checkpoint, materialize
+from hopweave.plans.checkpoints import Checkpoint
 
 _WORD_CHARACTERS = ascii_letters + digits
 # Logarithms are kept as whole thousandths, so sums of them are exact in any order.
@@ -133,13 +133,19 @@ def resample_towards(
     draw = f"bigint(conv(left(sha2(concat('{seed}:', nvl(string(id), '')), 256), 8), 16, 10))"
     noise = f"floor({-_SCALE} * ln(-ln(({draw} + 0.5D) / {2**32})))"
     columns = "row", "id", "sums.*", f"sums.weight + {noise} AS score", f"{SERIAL} AS serial"
-    scored = Checkpoint(weighed.selectExpr(*columns), eligible=f"count_if(n_words >= {min_words})")
-    keys = scored.rows.where(f"n_words >= {min_words}").selectExpr(
+    is_eligible = f"n_words >= {min_words}"
+    scored = Checkpoint(weighed.selectExpr(*columns), eligible=f"count_if({is_eligible})")
+    keys = scored.rows.where(is_eligible).selectExpr(
         "-score AS lack", "bigint(id IS NULL) AS nameless", "nvl(id, 0) AS id", "serial"
     )
-    drawn = rank_first(keys, scored.metrics["eligible"] * percent // 100).select("serial", "rank")
-    ranked = scored.rows.join(materialize(drawn), "serial", "left")
-    return unpack(ranked, "n_features", "weight", "score", "rank")
+    wanted = scored.metrics["eligible"] * percent // 100
+    drawn = Checkpoint(rank_first(keys, wanted), lowest=f"nvl(-max(lack), {2**63 - 1})")
+    # Only the rows that score as high as the last drawn one are shuffled to fetch a rank.
+    is_candidate = F.expr(f"{is_eligible} AND score >= {drawn.metrics['lowest']}")
+    ranks = drawn.rows.select("serial", "rank")
+    ranked = scored.rows.where(is_candidate).join(ranks, "serial", "left")
+    everything = ranked.unionByName(scored.rows.where(~is_candidate), allowMissingColumns=True)
+    return unpack(everything, "n_features", "weight", "score", "rank")
 
 
 def _advance_tables(lengths: np.ndarray) -> np.ndarray:

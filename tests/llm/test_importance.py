@@ -12,7 +12,7 @@ from hopweave.llm import queries
 from hopweave.llm.importance import HashedNgrams, resample_towards
 from hopweave.llm.regular_sampling import cut_into_segments, rank_first
 from tests.datasets import LARGEST_ID, SMALLEST_ID
-from tests.helpers import rows_of, table_of
+from tests.helpers import rows_of, shuffled_rows, table_of
 from tests.llm import plain
 from tests.llm.corpora import arrow_table, documents_of, numbered, prose
 
@@ -86,6 +86,16 @@ def test_documents_like_the_target_are_drawn(spark):
     assert rows_of(drawn.dropna().select("source", "rank")) == [("sums", n) for n in range(1, 6)]
 
 
+def test_only_the_drawn_documents_are_shuffled_to_their_ranks(cluster):
+    rng = random.Random(0)
+    rows = numbered(prose(rng, rng.choice([5, 30])) for _ in range(1_000))
+    target = [prose(rng, 200)]
+    drawn = resample_towards(documents_of(cluster, rows), documents_of(cluster, numbered(target)))
+    expected = resampled(rows, target, 5, 20)
+    assert rows_of(drawn) == expected
+    assert max(shuffled_rows(drawn)) == sum(row[4] is not None for row in expected)
+
+
 def test_empty_tables_give_the_columns_and_no_rows(spark, tmp_path):
     for name in ("documents", "benchmark"):
         pq.write_table(arrow_table([]), tmp_path / f"{name}.parquet")
