@@ -6,17 +6,25 @@ A sketch with ``2 ** precision`` registers errs by about ``1.04 / sqrt(2 ** prec
 sets are counted almost exactly. ``seed`` picks the hash function.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.functions.columns import exprs
 from hopweave.graph import Graph, SimpleGraph
+from hopweave.operators.communities import label_propagation
 from hopweave.operators.components import label_components
 from hopweave.plans.adjacency import Adjacency
-from hopweave.plans.checkpoints import Checkpoint, materialize
-from hopweave.plans.iteration import STEPS_PER_CHECKPOINT, Step, converge, repeat, union_all
+from hopweave.plans.checkpoints import materialize, prompt_shuffle_cleanup
+from hopweave.plans.clusters import ClusteredAdjacency
+from hopweave.plans.iteration import STEPS_PER_CHECKPOINT, Step, advance, strides, union_all
 from hopweave.plans.skew import HotKeys, lookup
 
+# Steps of label propagation that find the communities for a layout.
+_VOTES = 5
+
 
 def two_hop_reach(graph: Graph, precision: int = 11, seed: int = 0) -> DataFrame:
     """Every vertex's exact ``neighbors`` and estimated ``reach``, the others within two hops."""
@@ -40,10 +48,17 @@ def ball_sizes(graph: Graph, max_hops: int, precision: int = 9, seed: int = 0) -
     all sketches have stopped changing.
     """
     simple = graph.simple
-    start = _first_state(simple, precision, seed).selectExpr("*", "array(size) AS sizes")
-    with simple.adjacency() as adjacency:
-        grown = converge(start, _grow(adjacency, sizes="array_append(sizes, grown)"), max_hops - 1)
-    everyone = grown.join(graph.possible_loners.distinct(), "id", "full")
+    state = _first_state(simple, precision, seed).selectExpr("*", "array(size) AS sizes")
+    with _sketch_layout(graph) as adjacency:
+        step, previous = _grow(adjacency, sizes="array_append(sizes, grown)"), None
+        for stride in strides(max_hops - 1):
+            saved = advance(adjacency.place(state), step, len(stride))
+            if previous:
+                previous.discard()
+            state, previous = saved.rows, saved
+            if not saved.metrics["active"]:
+                break
+    everyone = state.join(graph.possible_loners.distinct(), "id", "full")
     return everyone.selectExpr("id", "nvl(sizes, array(1L)) AS sizes")
 
 
@@ -75,22 +90,42 @@ def harmonic_centrality(graph: Graph, precision: int = 9, seed: int = 0) -> Data
     whole = F.expr(f"hll_sketch_agg(xxhash64({seed}, id), {precision}) AS whole")
     wholes, giants = materialize(labels.groupBy("label").agg(whole)), HotKeys(labels, "label")
     state = _first_state(simple, precision, seed).selectExpr("*", "size - 1D AS harmonic")
-    state, settled = state.join(labels, "id"), []
-    with simple.adjacency() as adjacency:
+    state, settled, previous = state.join(labels, "id"), [], None
+    # A complete sketch has no further use, so only the sums of the settled vertices are kept.
+    incomplete = F.expr(f"if({_adds_to('ball', 'whole')}, ball, NULL)")
+    with _sketch_layout(graph) as adjacency:
         step = _grow(adjacency, harmonic="harmonic + (grown - size) / (hops + 1)", label="label")
         while True:
-            grown = lookup(repeat(state, step, STEPS_PER_CHECKPOINT), wholes, "label", hot=giants)
-            is_open = F.expr(f"active OR {_adds_to('ball', 'whole')}")
-            saved = Checkpoint(grown.withColumn("open", is_open).drop("whole"), any="any(active)")
-            settled.append(saved.rows.where("NOT open").select("id", "harmonic"))
-            state = saved.rows.where("open").drop("open")
-            if not saved.metrics["any"]:
+            saved = advance(adjacency.place(state), step, STEPS_PER_CHECKPOINT)
+            if previous:
+                previous.discard()
+            if not saved.metrics["active"]:
                 break
-    sums = union_all([*settled, state.select("id", "harmonic")])
+            resting = lookup(saved.rows.where("NOT active"), wholes, "label", hot=giants)
+            resting = materialize(resting.withColumn("ball", incomplete).drop("whole"))
+            settled.append(resting.where("ball IS NULL").select("id", "harmonic"))
+            state = saved.rows.where("active").unionByName(resting.where("ball IS NOT NULL"))
+            previous = saved
+    sums = union_all([*settled, saved.rows.select("id", "harmonic")])
     everyone = sums.join(graph.possible_loners.distinct(), "id", "full")
     return everyone.selectExpr("id", "nvl(harmonic, 0) AS harmonic")
 
 
+@contextmanager
+def _sketch_layout(graph: Graph) -> Iterator[Adjacency]:
+    """The arcs for a loop that sends sketches, whose shuffles are dropped at every checkpoint.
+
+    Many arcs are laid out by communities, unless a hub needs its messages united before they move.
+    """
+    simple = graph.simple
+    with prompt_shuffle_cleanup(graph.spark), simple.adjacency() as plain:
+        if plain.is_small or simple.hubs:
+            yield plain
+            return
+        with ClusteredAdjacency(simple.arcs, label_propagation(graph, _VOTES)) as clustered:
+            yield clustered
+
+
 def _adds_to(sketch: str, other: str) -> str:
     # Equal sets can have unequal bytes, but not after the same steps from the same start.
     return f"hll_union({sketch}, {other}) <> hll_union({sketch}, {sketch})"
@@ -119,7 +154,6 @@ def _grow(adjacency: Adjacency, **carried: str) -> Step:
 
     ``carried`` gives further columns' next values, from the old state and the ``grown`` size.
     """
-    receiver = F.expr("coalesce(dst, id) AS id")
     own = ("ball", "size", "hops", *carried)
     merged = exprs(
         "hll_union_agg(ball) AS wider",
@@ -129,11 +163,12 @@ def _grow(adjacency: Adjacency, **carried: str) -> Step:
     measured = exprs("*", f"if(active, greatest({_size('wider')}, size), size) AS grown")
     advanced = exprs(
         *("id", "wider AS ball", "grown AS size", "hops + 1 AS hops", "active"),
+        *adjacency.address,
         *(f"{value} AS {name}" for name, value in carried.items()),
     )
 
     def step(state: DataFrame) -> DataFrame:
-        united = adjacency.scatter(state).groupBy(receiver).agg(*merged).where("hops IS NOT NULL")
+        united = adjacency.inboxes(state).agg(*merged).where("hops IS NOT NULL")
         return united.select(*changed).select(*measured).select(*advanced)
 
     return step

@@ -31,6 +31,12 @@ def shuffled_rows(frame: DataFrame) -> list[int]:
     return _measure(frame, "ShuffleExchangeExec", "shuffleRecordsWritten")
 
 
+def shuffled_bytes(frame: DataFrame, compressed: bool = True) -> list[int]:
+    """Run ``frame`` and return the size of each of its shuffles."""
+    metric = "shuffleBytesWritten" if compressed else "dataSize"
+    return _measure(frame, "ShuffleExchangeExec", metric)
+
+
 def scanned_rows(frame: DataFrame) -> int:
     """Run ``frame`` and return how many rows it read from files, before filtering them."""
     return sum(_measure(frame, "FileSourceScanExec", "numOutputRows"))
