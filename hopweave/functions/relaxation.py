@@ -12,6 +12,9 @@ from pyspark import cloudpickle
 # The code travels with the tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Arcs that are followed at once, so that the working arrays stay small beside the region itself.
+_SLICE_ARCS = 2**16
+
 
 def relax_region(arcs: pa.Table, seeds: pa.Table, *, limit: int | None = None) -> pa.Table:
     """The smallest values that ``seeds (region, id, *values)`` give vertices over a region's arcs.
@@ -23,17 +26,22 @@ def relax_region(arcs: pa.Table, seeds: pa.Table, *, limit: int | None = None) -
     """
     place = seeds.column_names.index("id")
     names = seeds.column_names[place + 1 :]
-    arcs = arcs.sort_by("src")
-    ids, ends = np.unique(_matrix(arcs, ["src", "dst"]).T, return_inverse=True)
-    tails, heads = ends.reshape(2, -1)
-    firsts, gains = np.searchsorted(tails, np.arange(len(ids) + 1)), _matrix(arcs, names)
+    ids = np.union1d(*(np.unique(arcs[end].to_numpy()) for end in ("src", "dst")))
+    tails, heads = (_numbers(arcs[end], ids) for end in ("src", "dst"))
+    by_tail = np.argsort(tails).astype(np.int32)
+    firsts = np.concatenate([[0], np.bincount(tails, minlength=len(ids)).cumsum()])
+    gains = _matrix(arcs, names)
     values = np.zeros((len(ids), len(names)), np.int64)
-    is_known, is_improved = np.zeros((2, len(ids)), bool)
-    frontier = np.searchsorted(ids, seeds["id"].to_numpy())
-    values[frontier], is_known[frontier] = _matrix(seeds, names), True
-    while len(frontier):
-        counts = firsts[frontier + 1] - firsts[frontier]
+    is_known, is_improved, is_waiting = np.zeros((3, len(ids)), bool)
+    waiting = _numbers(seeds["id"], ids)
+    values[waiting], is_known[waiting], is_waiting[waiting] = _matrix(seeds, names), True, True
+    while len(waiting):
+        counts = firsts[waiting[:_SLICE_ARCS] + 1] - firsts[waiting[:_SLICE_ARCS]]
+        counts = counts[: np.searchsorted(counts.cumsum(), _SLICE_ARCS) + 1]
+        frontier, waiting = waiting[: len(counts)], waiting[len(counts) :]
+        is_waiting[frontier] = False
         used = np.arange(counts.sum()) + np.repeat(firsts[frontier + 1] - counts.cumsum(), counts)
+        used = by_tail[used]
         if limit is not None:
             used = used[values[tails[used], 0] + gains[used, 0] <= limit]
         # What a vertex holds competes too, and comes first so that it wins a tie.
@@ -43,8 +51,10 @@ def relax_region(arcs: pa.Table, seeds: pa.Table, *, limit: int | None = None) -
         order = np.lexsort([*bids.T[::-1], bidders])
         winners = order[np.diff(bidders[order], prepend=-1) > 0]
         winners = winners[winners >= len(holders)]
-        frontier = bidders[winners]
-        values[frontier], is_known[frontier], is_improved[frontier] = bids[winners], True, True
+        takers = bidders[winners]
+        values[takers], is_known[takers], is_improved[takers] = bids[winners], True, True
+        waiting = np.concatenate([waiting, takers[~is_waiting[takers]]])
+        is_waiting[takers] = True
     keys = (pa.repeat(key[0], is_improved.sum()) for key in seeds.columns[:place])
     return pa.table([*keys, ids[is_improved], *values[is_improved].T], names=seeds.column_names)
 
@@ -56,5 +66,12 @@ def relax_searches(arcs: pa.Table, seeds: pa.Table, *, limit: int | None = None)
     return pa.concat_tables(relax_region(arcs, own, limit=limit) for own in own_seeds)
 
 
+def _numbers(column: pa.ChunkedArray, ids: np.ndarray) -> np.ndarray:
+    return np.searchsorted(ids, column.to_numpy()).astype(np.int32)
+
+
 def _matrix(table: pa.Table, names: list[str]) -> np.ndarray:
-    return np.column_stack([table[name].to_numpy() for name in names])
+    matrix = np.empty((len(table), len(names)), np.int64)
+    for place, name in enumerate(names):
+        matrix[:, place] = table[name].to_numpy()
+    return matrix
