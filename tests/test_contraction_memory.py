@@ -32,3 +32,7 @@ def peak_bytes(count: int, scoped: bool = False) -> int:
 
 def test_a_chunk_takes_few_bytes_for_each_link():
     assert peak_bytes(CHUNK) < 60 * CHUNK
+
+
+def test_many_chunks_take_no_more_memory_than_one():
+    assert peak_bytes(4 * CHUNK) < min(1.1 * peak_bytes(CHUNK), 60 * CHUNK)
