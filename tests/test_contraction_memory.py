@@ -36,3 +36,8 @@ def test_a_chunk_takes_few_bytes_for_each_link():
 
 def test_many_chunks_take_no_more_memory_than_one():
     assert peak_bytes(4 * CHUNK) < min(1.1 * peak_bytes(CHUNK), 60 * CHUNK)
+
+
+def test_labels_leave_in_small_batches():
+    sizes = [len(batch) for batch in label_chunks(sparse_links(CHUNK), 0)]
+    assert sum(sizes) > CHUNK and max(sizes) <= 2**16
