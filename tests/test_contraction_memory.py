@@ -41,3 +41,7 @@ def test_many_chunks_take_no_more_memory_than_one():
 def test_labels_leave_in_small_batches():
     sizes = [len(batch) for batch in label_chunks(sparse_links(CHUNK), 0)]
     assert sum(sizes) > CHUNK and max(sizes) <= 2**16
+
+
+def test_several_graphs_in_a_chunk_take_few_bytes_for_each_link():
+    assert peak_bytes(2 * CHUNK, scoped=True) < 70 * CHUNK
