@@ -12,9 +12,16 @@ from hopweave.operators.neighbors import shared_neighbors
 from hopweave.operators.traversal import choose_root, deep_search
 from hopweave.operators.triangles import local_clustering
 from hopweave.plans.checkpoints import Checkpoint, materialize, scratch_scope
+from hopweave.plans.iteration import union_all
+from hopweave.plans.layers import MAX_LAYERS
 from hopweave.plans.skew import lookup
+from hopweave.sources.versioned import BYTES_PER_LOOKUP
 from hopweave.streaming.base import StreamJob
 
+# A key's filter is planned, and then tested against the page index of every file, which takes about
+# as long as scanning this many bytes. A search pays that again at every hop.
+_SEARCH_LOOKUP_COST = 2**18
+
 
 class GrowingGraphJob(StreamJob):
     """Stores the graph's ``arcs`` and a table of ``vertices``, starting from ``graph``.
@@ -58,9 +65,11 @@ class GrowingGraphJob(StreamJob):
         self.vertices.add(self.changes(touched, fresh, version), version)
         self.arcs.add(fresh.arcs, version)
 
-    def links_around(self, ids: DataFrame, before: int) -> DataFrame:
+    def links_around(
+        self, ids: DataFrame, before: int, lookup_cost: int = BYTES_PER_LOOKUP
+    ) -> DataFrame:
         """Each stored link with an end in the bucket of one of the ``ids``, once."""
-        buckets = self.arcs.buckets_of(ids.selectExpr("id AS src"))
+        buckets = self.arcs.buckets_of(ids.selectExpr("id AS src"), lookup_cost)
         once = "src < dst"
         if buckets:
             once += f" OR {self.arcs.bucket('dst')} NOT IN ({', '.join(map(str, buckets))})"
@@ -114,26 +123,37 @@ class LiveDistances(GrowingGraphJob):
         return graph.ids.join(reached, "id", "left").selectExpr("id", "dist AS start_dist", "dist")
 
     def changes(self, touched: DataFrame, fresh: SimpleGraph, version: int) -> DataFrame:
-        """Offer distances over the fresh links, then onwards from each vertex that took one."""
-        known, senders, links = touched, touched, fresh
-        merged = exprs("max(start_dist) AS start_dist", "min(dist) AS dist", "min(offer) AS offer")
+        """Offer distances over the fresh links, then onwards from each vertex that took one.
+
+        A step stores only the vertices that it improves. Their true size then lets the next step
+        broadcast them when they are few, and leave the stored arcs unshuffled.
+        """
+        improved, senders, links = [], touched, fresh
+        held = exprs("max(start_dist) AS start_dist", "min(dist) AS dist")
+        best = F.expr("min(offer) AS offer")
         while True:
             offering = senders.selectExpr("id AS src", "dist + 1 AS offer").dropna()
             sent = lookup(links.arcs, offering, "src", "inner", hot=links.hubs)
-            offers = materialize(sent.groupBy(F.expr("dst AS id")).agg(merged[-1]))
-            rows = known.unionByName(self.vertices.matching(offers, before=version))
+            offers = materialize(sent.groupBy(F.expr("dst AS id")).agg(best))
+            rows = self.vertices.matching(offers, version, _SEARCH_LOOKUP_COST)
+            if improved:
+                rows = rows.unionByName(union_all(improved).join(offers, "id", "left_semi"))
             saved = Checkpoint(
                 rows.unionByName(offers, allowMissingColumns=True)
                 .groupBy("id")
-                .agg(*merged)
-                .withColumn("improved", F.expr("least(dist, offer) IS DISTINCT FROM dist"))
-                .selectExpr("id", "start_dist", "least(dist, offer) AS dist", "improved"),
-                improved="count_if(improved)",
+                .agg(*held, best)
+                .where("least(dist, offer) IS DISTINCT FROM dist")
+                .selectExpr("id", "start_dist", "offer AS dist"),
+                size="count(*)",
             )
-            known, senders = saved.rows.drop("improved"), saved.rows.where("improved")
-            if not saved.metrics["improved"]:
-                return known
-            links = SimpleGraph(self.links_around(senders, version).union(fresh.links))
+            if not saved.metrics["size"]:
+                return materialize(union_all([touched, *improved]).groupBy("id").agg(*held))
+            if len(improved) >= MAX_LAYERS:
+                improved = [materialize(union_all(improved).groupBy("id").agg(*held))]
+            senders = saved.rows
+            improved.append(senders)
+            stored = self.links_around(senders, version, _SEARCH_LOOKUP_COST)
+            links = SimpleGraph(stored.union(fresh.links))
 
     def result(self) -> DataFrame:
         return self.vertices.read()
