@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.functions.columns import Expression
-from hopweave.graph import Graph
+from hopweave.graph import Graph, links_of
 from hopweave.plans.checkpoints import materialize
 from hopweave.plans.iteration import union_all
 from hopweave.plans.skew import HotKeys, lookup, lookup_ends, lookup_repeats, measured
@@ -42,7 +42,7 @@ def match_pattern(
 
     usable = _ranked(graph.edges.where(edge_condition))
     hubs = HotKeys(usable, "src", "dst")
-    tables = {edge: usable.toDF(*edge, *(f"{name}_rank" for name in edge)) for edge in required}
+    tables = {edge: usable.toDF(*edge, *(f"{name}_degree" for name in edge)) for edge in required}
     for name, condition in conditions.items():
         allowed = measured(graph.vertices.where(condition).select("id")).toDF(name)
         for edge in (edge for edge in tables if name in edge):
@@ -50,18 +50,30 @@ def match_pattern(
 
     matches = union_all([_join_all(_branches(top, tables, hubs)) for top in names])
     matches = matches.where(" AND ".join(f"{x} <> {y}" for x, y in combinations(names, 2)))
-    for edge in forbidden:
-        present = graph.edges.select("src", "dst").distinct().toDF(*edge)
-        matches = lookup_repeats(materialize(matches), present, edge, "left_anti")
-    return matches.select(*names)
+    return _without_edges(matches, graph.edges, forbidden).select(*names)
+
+
+def _without_edges(rows: DataFrame, edges: DataFrame, pairs: Sequence[PatternEdge]) -> DataFrame:
+    """The rows with no edge along any of the ``pairs``; one pass serves a pair's two directions."""
+    left = list(dict.fromkeys(map(tuple, pairs)))
+    while left:
+        pair, rows = left.pop(), materialize(rows)
+        if pair[::-1] in left:
+            left.remove(pair[::-1])
+            rows = rows.withColumns({"_low": F.least(*pair), "_high": F.greatest(*pair)})
+            pair, present = ("_low", "_high"), links_of(edges)
+        else:
+            present = edges.select("src", "dst").distinct()
+        rows = lookup_repeats(rows, present.toDF(*pair), pair, "left_anti")
+    return rows
 
 
 def _ranked(edges: DataFrame) -> DataFrame:
-    """The distinct edges, with the place of each end in the order by degree and id."""
+    """The distinct edges with the degree of each end. Vertices rank by degree, then by id."""
     pairs = Graph.from_edges(materialize(edges.where("src <> dst").select("src", "dst").distinct()))
     degrees = measured(pairs.ends.groupBy("id").count())
-    ranks = (f"struct({end}_count AS degree, {end} AS id) AS {end}_rank" for end in ("src", "dst"))
-    return materialize(lookup_ends(pairs.edges, degrees).selectExpr("src", "dst", *ranks))
+    ranked = lookup_ends(pairs.edges, degrees)
+    return materialize(ranked.select("src", "dst", "src_count", "dst_count"))
 
 
 def _branches(top: str, tables: Mapping[PatternEdge, DataFrame], hubs: HotKeys) -> list[DataFrame]:
@@ -74,12 +86,13 @@ def _branches(top: str, tables: Mapping[PatternEdge, DataFrame], hubs: HotKeys)
         for edge in [edge for edge in left if near in edge]:
             far = edge[edge[0] == near]
             if near == top:
-                grown = left.pop(edge).withColumn("ceiling", F.col(f"{top}_rank"))
+                grown = left.pop(edge).withColumn("ceiling", F.col(f"{top}_degree"))
                 implied.setdefault(far, edge)
             else:
                 grown = lookup(left.pop(edge), candidates[near], near, "inner", hot=hubs)
                 branches.pop(implied.get(near), None)
-            grown = grown.where(f"{far}_rank < ceiling")
+            tied = f"{far}_degree = ceiling AND {far} < {top}"
+            grown = grown.where(f"{far}_degree < ceiling OR {tied}")
             branches[edge] = grown.select(*dict.fromkeys([top, near, far]))
             if far not in queue:
                 queue.append(far)
