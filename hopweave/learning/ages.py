@@ -41,8 +41,12 @@ def infer_ages(graph: Graph, held_out_percent: int = 20, seed: int = 0) -> DataF
         for prefix, ages in (("", "known_age"), ("training_", "if(held_out, NULL, known_age)"))
         for name, summary in _FEATURES.items()
     }
+    # An age is far smaller than the running sums, so the ages move first and a task holds sums
+    # only for its own people. Those of a hub are formed in slices.
+    inbox = ["dst", graph.hubs.one_slice("dst", ["src"])] if graph.hubs else ["dst"]
     heard = (
         lookup(arcs, senders, "src", "inner", hot=graph.hubs)
+        .repartition(*exprs(*inbox))
         .groupBy(F.expr("dst AS id"))
         .agg(*exprs(*(f"double({summary}) AS {name}" for name, summary in summaries.items())))
     )
