@@ -37,7 +37,8 @@ def test_tight_groups_shuffle_far_less_and_get_the_same_sketches(cluster):
         with layout as adjacency:
             step, stored = sketches._grow(adjacency), materialize(adjacency.place(state))
             grown = step(step(adjacency.place(stored))).select("id", "size")
-            results.append(rows_of(grown))
+            # Measured on the first run: a second one writes dropped shuffles again and adds them.
             traffic.append(shuffled_bytes(grown))
+            results.append(rows_of(grown))
     assert results[0] == results[1]
     assert len(traffic[1]) == 3 and sum(traffic[1]) < sum(traffic[0]) / 2
