@@ -46,23 +46,25 @@ def smallest_over_paths(
     _require_integers(graph.vertices.selectExpr(*map(quoted, gains)))
     _require_integers(graph.edges.selectExpr(*gains.values()))
     fields, layout = [f"v{n}" for n in range(len(gains))], (direction, *gains.values())
-    offer = ", ".join(f"best.{field} + gain.{field} AS {field}" for field in fields)
+    best, added = _unpacked("best", len(gains)), {field: f"gain_{field}" for field in fields}
+    totals = [f"{value} + {gain}" for value, gain in zip(best, added.values())]
     held = F.expr(f"{_packed(map(quoted, gains))} AS best")
     start = graph.vertices.select("id", held, as_column(senders).alias("sends"))
     with graph.layouts.get(layout, partial(_priced_arcs, graph, gains, direction)) as adjacency:
 
         def by_regions(state: DataFrame) -> DataFrame:
-            added = {field: f"gain.{field}" for field in fields}
-            arcs = adjacency.arcs.select("src", "dst", "gain")
+            arcs = adjacency.arcs.select("src", "dst", *added.values())
+            seeds = state.select("id", *best).toDF("id", *fields)
             with graph.layouts.get((Regions, layout), lambda: nullcontext(Regions(arcs))) as kept:
-                best = kept.within(limit).spread(state.select("id", "best.*"), **added)
-            return best.select("id", F.struct(*fields).alias("best"))
+                found = kept.within(limit).spread(seeds, **added)
+            return found.selectExpr("id", f"{_packed(fields)} AS best")
 
-        program = keep_smallest(best=up_to(limit, "best.v0 + gain.v0", f"struct({offer})"))
+        program = keep_smallest(best=up_to(limit, totals[0], _packed(totals)))
         known = start.where("best IS NOT NULL")
         reached = pregel(adjacency, known, program, senders="sends", finish=by_regions)
     joined = graph.vertices.join(reached.selectExpr("id", "best AS _best"), "id", "left")
-    lowered = {n: F.expr(f"nvl(_best.{field}, {quoted(n)})") for n, field in zip(gains, fields)}
+    results = zip(gains, _unpacked("_best", len(gains)))
+    lowered = {name: F.expr(f"nvl({value}, {quoted(name)})") for name, value in results}
     return graph.with_vertices(materialize(joined.withColumns(lowered).drop("_best")))
 
 
@@ -82,7 +84,10 @@ def cheapest_root(
 
 
 def _priced_arcs(graph: Graph, gains: Mapping[str, str], direction: Direction) -> Adjacency:
-    """One arc for all parallel edges, with the smallest ``gain`` among them."""
+    """One arc for all parallel edges, with the smallest gains among them as ``gain_v0``...
+
+    Every superstep scans the cached arcs, which is far slower if one of their columns is a struct.
+    """
     priced = graph.edges.selectExpr("src", "dst", f"{_packed(gains.values())} AS gain")
     arcs = oriented(priced.where("src <> dst AND gain IS NOT NULL"), direction)
     stored = Checkpoint(
@@ -91,16 +96,27 @@ def _priced_arcs(graph: Graph, gains: Mapping[str, str], direction: Direction) -
     )
     if stored.metrics["lowering"]:
         raise ValueError(f"{stored.metrics['lowering']} arcs have a negative gain")
-    return graph.adjacency_of(stored.rows)
+    flat = (f"{value} AS gain_v{n}" for n, value in enumerate(_unpacked("gain", len(gains))))
+    return graph.adjacency_of(stored.rows.selectExpr("src", "dst", *flat))
 
 
 def _packed(values: Iterable[str]) -> str:
-    """SQL for a struct ``(v0, v1...)`` of the integer ``values``, or null if one of them is."""
+    """SQL for a struct ``(v0, v1...)`` of the integer ``values``, or null if one of them is.
+
+    A single value stays a number, whose minimum Spark finds without sorting the messages.
+    """
     wide = [f"bigint({value})" for value in values]
+    if len(wide) == 1:
+        return wide[0]
     fields = ", ".join(f"{value} AS v{n}" for n, value in enumerate(wide))
     return f"if({' OR '.join(f'{value} IS NULL' for value in wide)}, NULL, struct({fields}))"
 
 
+def _unpacked(column: str, count: int) -> list[str]:
+    """SQL for each of the ``count`` values that :func:`_packed` has put in ``column``."""
+    return [column] if count == 1 else [f"{column}.v{n}" for n in range(count)]
+
+
 def _require_integers(values: DataFrame) -> None:
     if others := [name for name, kind in values.dtypes if kind not in _INTEGERS]:
         raise ValueError(f"attributes and gains must be integers, but these are not: {others}")

@@ -19,7 +19,7 @@ from hopweave.graph import Direction, Graph, along
 from hopweave.operators.messages import aggregate_messages
 from hopweave.operators.regions import Regions
 from hopweave.plans.adjacency import Adjacency
-from hopweave.plans.checkpoints import materialize
+from hopweave.plans.checkpoints import Checkpoint, materialize
 from hopweave.plans.cuts import PART, CutAdjacency
 from hopweave.plans.iteration import Step, hops_by_level, iterate, settle
 from hopweave.plans.journal import JournaledState
@@ -31,6 +31,8 @@ Merge = Callable[[Column], Column]
 # A run is quiet when it has this many resting vertices, in all and for each active one.
 QUIET_VERTICES = 50_000
 QUIET_RATIO = 50
+# At its start fewer will do, since no vertex has been moved yet.
+QUIET_START_RATIO = 10
 
 # Per active direction: whether an active vertex sees the edges from it, to it or both, and which of
 # those send. An edge with two active ends must send only once.
@@ -135,7 +137,8 @@ def pregel(
 
     The vertices that meet the condition ``senders`` send in the first superstep. Messages travel in
     the direction of the ``adjacency``, as in ``graph.adjacency("out")``. Most programs end with a
-    long tail in which few vertices change; that part runs as a :func:`ripple`.
+    long tail in which few vertices change; that part runs as a :func:`ripple`, and so does a whole
+    run that starts from few senders.
 
     ``finish`` is a faster way from any state to the final one on deep graphs. A run without
     ``max_steps`` turns to it after ``spark.hopweave.hopsByLevel`` supersteps.
@@ -143,9 +146,13 @@ def pregel(
     if program.initial_message:
         state = _receive_initial(state, program.initial_message, program.update)
     start = state.withColumn("active", as_column(senders).eqNullSafe(True))
+    run = _supersteps
+    if not (isinstance(senders, str) and senders == "true"):
+        saved = Checkpoint(start, size="count(*)", active="count_if(active)")
+        start, run = saved.rows, _stir if _is_quiet(saved, QUIET_START_RATIO) else _supersteps
     if finish is None or max_steps is not None:
-        return _supersteps(adjacency, start, program, max_steps)[0]
-    state, is_final = _supersteps(adjacency, start, program, hops_by_level(state.sparkSession))
+        return run(adjacency, start, program, max_steps)[0]
+    state, is_final = run(adjacency, start, program, hops_by_level(state.sparkSession))
     return state if is_final else finish(state)
 
 
@@ -328,16 +335,27 @@ def _supersteps(
     """The state after ``max_steps``, and whether it is known to be final."""
     state, active = start.drop("active"), None
     for done, saved in iterate(start, superstep(adjacency, program, state.columns), max_steps):
-        state = saved.rows.drop("active")
-        size, active = saved.metrics["size"], saved.metrics["active"]
-        if active and done != max_steps and size >= max(QUIET_VERTICES, active * QUIET_RATIO):
-            moving = saved.rows.where("active").drop("active")
+        state, active = saved.rows.drop("active"), saved.metrics["active"]
+        if done != max_steps and _is_quiet(saved, QUIET_RATIO):
             left = None if max_steps is None else max_steps - done
-            stirred, is_final = _ripple(adjacency, state, moving, program, left)
-            return stirred.unionByName(state.join(stirred, "id", "left_anti")), is_final
+            return _stir(adjacency, saved.rows, program, left)
     return state, active == 0
 
 
+def _is_quiet(saved: Checkpoint, ratio: int) -> bool:
+    size, active = saved.metrics["size"], saved.metrics["active"]
+    return active > 0 and size >= max(QUIET_VERTICES, active * ratio)
+
+
+def _stir(
+    adjacency: Adjacency, stored: DataFrame, program: VertexProgram, max_steps: int | None
+) -> tuple[DataFrame, bool]:
+    """What :func:`_supersteps` gives, by a ripple from the active rows of the ``stored`` state."""
+    state, moving = stored.drop("active"), stored.where("active").drop("active")
+    stirred, is_final = _ripple(adjacency, state, moving, program, max_steps)
+    return stirred.unionByName(state.join(stirred, "id", "left_anti")), is_final
+
+
 def _ripple(
     adjacency: Adjacency,
     stored: DataFrame,

@@ -9,6 +9,7 @@ from hopweave.operators.paths import smallest_over_paths
 from hopweave.operators.pregel import keep_smallest, superstep
 from hopweave.plans.checkpoints import materialize
 from hopweave.plans.iteration import converge
+from hopweave.plans.skew import lookup, measured
 
 
 def farthest_first_centers(graph: Graph, centers: int) -> DataFrame:
@@ -21,20 +22,23 @@ def farthest_first_centers(graph: Graph, centers: int) -> DataFrame:
     """
     if centers < 1:
         raise ValueError("centers must be at least 1")
-    gains = {"dist": "1", "center_no": "0", "center": "0"}
-    unset = (f"bigint(NULL) AS {name}" for name in gains)
-    members = connected_components(graph).selectExpr("id", "component", *unset)
+    # One number orders a vertex's offers by distance and then by centre.
+    gains = {"rank": str(centers)}
+    members = connected_components(graph).selectExpr("id", "component", "bigint(NULL) AS rank")
     graph = graph.with_vertices(materialize(members)).map_vertices(chosen="id = component")
     with graph.keeping_layouts() as graph:
         for number in range(1, centers + 1):
             if number > 1:
                 unmarked = graph.with_vertices(graph.vertices.drop("chosen"))
-                graph = unmarked.join_vertices(_farthest(graph))
-            placed = {n: f"if(chosen, {value}, {n})" for n, value in zip(gains, (0, number, "id"))}
-            graph = smallest_over_paths(graph.map_vertices(**placed), gains, senders="chosen")
-    return graph.vertices.selectExpr(
-        "id", "component", "center", "int(center_no) AS center_no", "dist"
+                graph = unmarked.join_vertices(_farthest(graph, centers))
+            placed = graph.map_vertices(rank=f"if(chosen, {number - 1}, rank)")
+            graph = smallest_over_paths(placed, gains, senders="chosen")
+    nearest = graph.vertices.selectExpr(
+        "id", "component", f"int(rank % {centers} + 1) AS center_no", f"rank DIV {centers} AS dist"
     )
+    names = measured(nearest.where("dist = 0").selectExpr("component", "center_no", "id AS center"))
+    named = lookup(nearest, names, "component", scope=["center_no"])
+    return named.select("id", "component", "center", "center_no", "dist")
 
 
 def earliest_arrivals(contacts: DataFrame, roots: DataFrame) -> DataFrame:
@@ -52,8 +56,10 @@ def earliest_arrivals(contacts: DataFrame, roots: DataFrame) -> DataFrame:
     return reached.where("id <> root").select("root", "id", "arrival")
 
 
-def _farthest(graph: Graph) -> DataFrame:
+def _farthest(graph: Graph, centers: int) -> DataFrame:
     """The ``id`` to be ``chosen`` next in each component that has a vertex left."""
-    pick = F.expr("min(struct(-dist, id)).id AS id")
-    picks = graph.vertices.where("dist > 0").groupBy("component").agg(pick)
-    return picks.selectExpr("id", "true AS chosen")
+    others = graph.vertices.where(f"rank >= {centers}")
+    rings = others.groupBy("component", F.expr(f"rank DIV {centers} AS dist"))
+    firsts = rings.agg(F.expr("min(id) AS id"))
+    picks = firsts.groupBy("component").agg(F.expr("max_by(id, dist) AS id"))
+    return materialize(picks.selectExpr("id", "true AS chosen"))
