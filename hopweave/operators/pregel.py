@@ -25,6 +25,7 @@ from hopweave.plans.iteration import Step, hops_by_level, iterate, settle
 from hopweave.plans.journal import JournaledState
 from hopweave.plans.layers import STEP, LayeredState, Progress
 from hopweave.plans.pinned import pinned
+from hopweave.plans.skew import is_broadcast
 
 Merge = Callable[[Column], Column]
 
@@ -42,6 +43,8 @@ _SENDING_EDGES = {
     "either": ("array(true, false)", "outgoing OR NOT far_active"),
     "both": ("array(true)", "far_active"),
 }
+# Turns an edge into the arc from one of its ends, and that arc back into the edge.
+_TURNED_ENDS = ("if(outgoing, src, dst) AS src", "if(outgoing, dst, src) AS dst")
 
 
 @dataclass(frozen=True)
@@ -261,18 +264,23 @@ def lowering(name: str, per_hop: Expression | int = 0) -> dict[str, Any]:
 
 
 def edges_by_vertex(graph: Graph, active_direction: str) -> AbstractContextManager[Adjacency]:
-    """Every whole ``edge`` as an arc from each end that can make it send."""
+    """Every edge as an arc from each end that can make it send, with its columns as ``edge_...``.
+
+    The rows are flat, so that a superstep reads and moves only the columns that its rules name.
+    """
     sides = f"explode({_SENDING_EDGES[active_direction][0]}) AS outgoing"
-    whole = f"struct({', '.join(map(quoted, graph.edges.columns))}) AS edge"
-    ends = "if(outgoing, edge.src, edge.dst) AS src", "if(outgoing, edge.dst, edge.src) AS dst"
+    values = {n: quoted(f"edge_{n}") for n in graph.edges.columns if n not in ("src", "dst")}
+    edges = graph.edges.selectExpr("src", "dst", *(f"{quoted(n)} AS {values[n]}" for n in values))
+    arc = [*_TURNED_ENDS, "outgoing", *values.values()]
 
     def lay_out() -> Adjacency:
         if graph.cut:
-            seen = graph.cut.place(graph.edges).selectExpr(whole, PART, sides)
-            return CutAdjacency(seen.selectExpr(*ends, "*"), graph.cut.parts)
+            seen = graph.cut.place(edges).selectExpr("*", sides)
+            return CutAdjacency(seen.selectExpr(*arc, PART), graph.cut.parts)
         # The copies of an edge differ in their stored number, by which a hub's slices share them.
-        stored = materialize(graph.edges.selectExpr(whole, "monotonically_increasing_id() AS copy"))
-        return Adjacency(stored.selectExpr("*", sides).selectExpr(*ends, "*"), graph.hubs, ["copy"])
+        stored = materialize(edges.selectExpr("*", "monotonically_increasing_id() AS copy"))
+        seen = stored.selectExpr("*", sides)
+        return Adjacency(seen.selectExpr(*arc, "copy"), graph.hubs, ["copy"])
 
     return graph.layouts.get(sides, lay_out)
 
@@ -280,16 +288,29 @@ def edges_by_vertex(graph: Graph, active_direction: str) -> AbstractContextManag
 def active_triplets(adjacency: Adjacency, state: LayeredState, active_direction: str) -> DataFrame:
     """The triplets of :func:`edges_by_vertex` that send after the ``state``'s last step."""
     attributes = [name for name in state.latest.columns if name != "id"]
-    senders = state.latest.selectExpr("id", "true AS active", "struct(*) AS near")
+    near = {name: quoted(f"near_{name}") for name in attributes}
+    far = {name: f"far.{quoted(name)}" for name in attributes}
+    carried = (f"{quoted(name)} AS {near[name]}" for name in attributes)
+    senders = state.latest.selectExpr("id", "true AS active", *carried)
     reached = adjacency.scatter(senders).where("dst IS NOT NULL")
-    joined = adjacency.with_targets(reached, partial(state.attach, key="dst", name="far"))
+    if active_direction == "either" and not state.step:
+        # All vertices are active at first, so every edge sends from its source.
+        reached = reached.where("outgoing")
+    attach = partial(state.attach, key="dst", name="far")
+    joined = adjacency.with_targets(reached, attach, few=is_broadcast(senders))
+    values = (
+        F.expr(quoted(name)).alias(name.removeprefix("edge_"))
+        for name in adjacency.arcs.columns
+        if name.startswith("edge_")
+    )
     ends = (
-        F.expr(f"if(outgoing, {one}.{quoted(name)}, {other}.{quoted(name)})").alias(f"{end}_{name}")
-        for end, one, other in (("src", "near", "far"), ("dst", "far", "near"))
+        F.expr(f"if(outgoing, {one[name]}, {other[name]})").alias(f"{end}_{name}")
+        for end, one, other in (("src", near, far), ("dst", far, near))
         for name in attributes
     )
     judged = joined.withColumn("far_active", F.expr(f"far.{STEP} = {state.step}"))
-    return judged.where(_SENDING_EDGES[active_direction][1]).select("edge.*", *ends)
+    sending = judged.where(_SENDING_EDGES[active_direction][1])
+    return sending.select(*exprs(*_TURNED_ENDS), *values, *ends)
 
 
 def smallest_by_direction(

@@ -1,8 +1,10 @@
 """Supersteps over triplets on a graph with a hub."""
 
+from hopweave import Graph
 from hopweave.operators.pregel import active_triplets, edges_by_vertex
 from hopweave.plans.layers import LayeredState
-from tests.helpers import graph_of, shuffled_rows
+from hopweave.plans.skew import HOT_KEY_ROWS_SETTING
+from tests.helpers import graph_of, rows_of, scanned_rows, shuffled_rows, table_of
 
 
 def test_the_edges_to_a_hub_are_not_shuffled(cluster):
@@ -13,3 +15,26 @@ def test_the_edges_to_a_hub_are_not_shuffled(cluster):
         triplets = active_triplets(adjacency, state, "out")
         assert sorted(triplets.collect()) == sorted((a, b, a + 5, b + 5) for a, b in pairs)
         assert max(shuffled_rows(triplets)) < len(pairs) / 3
+
+
+def test_the_first_superstep_moves_each_edge_once(cluster):
+    edges = [(a, b, a * b) for a in range(30) for b in range(30)]
+    graph = Graph.from_edges(table_of(cluster, "src dst attr", edges))
+    with edges_by_vertex(graph, "either") as adjacency, LayeredState(graph.ids) as state:
+        triplets = active_triplets(adjacency, state, "either")
+        assert max(shuffled_rows(triplets)) == len(edges)
+        assert sorted(triplets.collect()) == edges
+
+
+def test_a_late_superstep_reads_the_edges_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    session.conf.set(HOT_KEY_ROWS_SETTING, "1000")
+    pairs = [*((leaf, 0) for leaf in range(2, 202) for _ in range(100)), (1, 0), (2, 1)]
+    graph = graph_of(session, pairs)
+    values = graph.ids.selectExpr("id", "id + 5 AS value")
+    with edges_by_vertex(graph, "either") as adjacency, LayeredState(values) as state:
+        state.apply(table_of(session, "id value", [(1, -1)]))
+        triplets = active_triplets(adjacency, state, "either")
+        assert graph.hubs and len(pairs) <= scanned_rows(triplets) < 1.1 * len(pairs)
+        assert rows_of(triplets) == [(1, 0, -1, 5), (2, 1, 7, -1)]
