@@ -20,10 +20,13 @@ from hopweave.plans.adjacency import Adjacency
 from hopweave.plans.checkpoints import materialize, prompt_shuffle_cleanup
 from hopweave.plans.clusters import ClusteredAdjacency
 from hopweave.plans.iteration import STEPS_PER_CHECKPOINT, Step, advance, strides, union_all
+from hopweave.plans.mirrors import MirroredAdjacency
 from hopweave.plans.skew import HotKeys, lookup
 
 # Steps of label propagation that find the communities for a layout.
 _VOTES = 5
+# The registers follow a header of 40 bytes. They decide only the order in which sketches are sent.
+_FIRST_REGISTERS = "substring(ball, 41, 64)"
 
 
 def two_hop_reach(graph: Graph, precision: int = 11, seed: int = 0) -> DataFrame:
@@ -58,7 +61,7 @@ def ball_sizes(graph: Graph, max_hops: int, precision: int = 9, seed: int = 0) -
             state, previous = saved.rows, saved
             if not saved.metrics["active"]:
                 break
-    everyone = state.join(graph.possible_loners.distinct(), "id", "full")
+    everyone = adjacency.originals(state).join(graph.possible_loners.distinct(), "id", "full")
     return everyone.selectExpr("id", "nvl(sizes, array(1L)) AS sizes")
 
 
@@ -103,10 +106,10 @@ def harmonic_centrality(graph: Graph, precision: int = 9, seed: int = 0) -> Data
                 break
             resting = lookup(saved.rows.where("NOT active"), wholes, "label", hot=giants)
             resting = materialize(resting.withColumn("ball", incomplete).drop("whole"))
-            settled.append(resting.where("ball IS NULL").select("id", "harmonic"))
+            settled.append(resting.where("ball IS NULL"))
             state = saved.rows.where("active").unionByName(resting.where("ball IS NOT NULL"))
             previous = saved
-    sums = union_all([*settled, saved.rows.select("id", "harmonic")])
+    sums = adjacency.originals(union_all([*settled, saved.rows])).select("id", "harmonic")
     everyone = sums.join(graph.possible_loners.distinct(), "id", "full")
     return everyone.selectExpr("id", "nvl(harmonic, 0) AS harmonic")
 
@@ -115,15 +118,19 @@ def harmonic_centrality(graph: Graph, precision: int = 9, seed: int = 0) -> Data
 def _sketch_layout(graph: Graph) -> Iterator[Adjacency]:
     """The arcs for a loop that sends sketches, whose shuffles are dropped at every checkpoint.
 
-    Many arcs are laid out by communities, unless a hub needs its messages united before they move.
+    Many arcs are laid out by communities. With a hub, most sketches are nearly one of the hub's
+    own, so they are sent in the order of their registers instead.
     """
     simple = graph.simple
     with prompt_shuffle_cleanup(graph.spark), simple.adjacency() as plain:
-        if plain.is_small or simple.hubs:
+        if plain.is_small:
             yield plain
-            return
-        with ClusteredAdjacency(simple.arcs, label_propagation(graph, _VOTES)) as clustered:
-            yield clustered
+        elif simple.hubs:
+            with MirroredAdjacency(simple.arcs, simple.hubs, "ball", _FIRST_REGISTERS) as mirrored:
+                yield mirrored
+        else:
+            with ClusteredAdjacency(simple.arcs, label_propagation(graph, _VOTES)) as clustered:
+                yield clustered
 
 
 def _adds_to(sketch: str, other: str) -> str:
@@ -159,16 +166,22 @@ def _grow(adjacency: Adjacency, **carried: str) -> Step:
         "hll_union_agg(ball) AS wider",
         *(f"any_value(if(dst IS NULL, {name}, NULL), true) AS {name}" for name in own),
     )
-    changed = exprs("*", f"{_adds_to('ball', 'wider')} AS active")
-    measured = exprs("*", f"if(active, greatest({_size('wider')}, size), size) AS grown")
+    changed = {"active": F.expr(_adds_to("ball", "wider")), "ball": F.col("wider")}
+    agreed = exprs(
+        "hll_union_agg(ball) AS ball",
+        "bool_or(active) AS active",
+        *(f"any_value({name}) AS {name}" for name in own if name != "ball"),
+    )
+    measured = exprs("*", f"if(active, greatest({_size('ball')}, size), size) AS grown")
     advanced = exprs(
-        *("id", "wider AS ball", "grown AS size", "hops + 1 AS hops", "active"),
+        *("id", "ball", "grown AS size", "hops + 1 AS hops", "active"),
         *adjacency.address,
         *(f"{value} AS {name}" for name, value in carried.items()),
     )
 
     def step(state: DataFrame) -> DataFrame:
         united = adjacency.inboxes(state).agg(*merged).where("hops IS NOT NULL")
-        return united.select(*changed).select(*measured).select(*advanced)
+        heard = adjacency.reconcile(united.withColumns(changed), *agreed)
+        return heard.select(*measured).select(*advanced)
 
     return step

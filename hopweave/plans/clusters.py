@@ -15,6 +15,12 @@ ARCS_PER_PART = 200_000
 _VERTICES_PER_HOME = 500
 
 
+def parts_for(arcs: DataFrame) -> int:
+    """A number of parts that keeps all cores busy, with at most :data:`ARCS_PER_PART` each."""
+    cores = arcs.sparkSession.sparkContext.defaultParallelism
+    return cores * max(math.ceil(arcs.count() / ARCS_PER_PART / cores), 1)
+
+
 class ClusteredAdjacency(Adjacency):
     """Arcs without hubs, cached in parts that follow ``clusters (id, label, community_size)``.
 
@@ -27,8 +33,7 @@ class ClusteredAdjacency(Adjacency):
 
     def __init__(self, arcs: DataFrame, clusters: DataFrame):
         super().__init__(arcs)
-        cores = arcs.sparkSession.sparkContext.defaultParallelism
-        self._parts = cores * max(math.ceil(arcs.count() / ARCS_PER_PART / cores), 1)
+        self._parts = parts_for(arcs)
         home = f"hash(label, pmod(xxhash64(id), ceil(community_size / {_VERTICES_PER_HOME})))"
         part = f"pmod({home}, {self._parts})"
         self._homes = materialize(clusters.selectExpr("id", f"{part} AS _part", f"{home} AS _home"))

@@ -10,6 +10,7 @@ import pytest
 
 from hopweave.operators import sketches
 from hopweave.plans.checkpoints import materialize, scratch_path, scratch_scope
+from hopweave.plans.iteration import repeat
 from tests.helpers import graph_of, rows_of, shuffled_bytes
 
 
@@ -42,3 +43,18 @@ def test_tight_groups_shuffle_far_less_and_get_the_same_sketches(cluster):
             results.append(rows_of(grown))
     assert results[0] == results[1]
     assert len(traffic[1]) == 3 and sum(traffic[1]) < sum(traffic[0]) / 2
+
+
+def test_sketches_around_a_hub_shuffle_far_less_and_are_the_same(cluster):
+    rng = random.Random(0)
+    pairs = [(rng.randrange(3_000), rng.randrange(3_000)) for _ in range(5_000)]
+    graph = graph_of(cluster, [*pairs, *((-1, vertex) for vertex in range(600))])
+    state = materialize(sketches._first_state(graph.simple, 9, 0))
+    results, traffic = [], []
+    for layout in (graph.simple.adjacency(), sketches._sketch_layout(graph)):
+        with layout as adjacency:
+            grown = repeat(adjacency.place(state), sketches._grow(adjacency), 4)
+            traffic.append(sum(shuffled_bytes(grown)))
+            results.append(rows_of(adjacency.originals(grown).select("id", "size", "active")))
+    assert graph.simple.hubs and results[0] == results[1]
+    assert traffic[1] < 0.6 * traffic[0]
