@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.functions.columns import exprs
-from hopweave.graph import Graph
+from hopweave.graph import Graph, SimpleGraph
 from hopweave.operators.degrees import with_degrees
-from hopweave.operators.pregel import VertexProgram, superstep
-from hopweave.operators.traversal import known_roots, search
+from hopweave.operators.landmarks import masked_search
 from hopweave.plans.adjacency import Adjacency
 from hopweave.plans.checkpoints import Checkpoint, materialize
 from hopweave.plans.iteration import strides, union_all
-from hopweave.plans.skew import HotKeys
+from hopweave.plans.skew import HotKeys, lookup
 
 
 def pagerank(graph: Graph, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -68,36 +67,59 @@ def closeness(distances: DataFrame) -> DataFrame:
 def betweenness(graph: Graph, roots: DataFrame) -> DataFrame:
     """Every vertex's ``betweenness``: its summed share of the shortest paths from ``roots``.
 
-    Brandes' method, for all roots at once: a search counts the shortest paths to every vertex,
-    then credit flows back from the deepest level to the first. Nothing is halved or normalised.
+    Brandes' method, for all roots at once: the shortest paths to every vertex are counted level by
+    level, then credit flows back from the deepest level to the first. Nothing is halved or
+    normalised. A search in which 64 roots share a message comes first and finds the arcs that lie
+    on shortest paths, so a root's counts and credit travel only along those.
     """
-    start = known_roots(graph, roots).selectExpr("id", "id AS root", "1D AS paths")
-    # ``turn`` counts down the steps until a vertex sends; it accepts credit just before that.
-    pass_back = VertexProgram(
-        send={"share": "(1 + credit) / paths"},
-        merge={"share": F.sum},
-        update={"credit": "if(turn = 1, paths * share, credit)"},
+    bits, visits = masked_search(graph, roots, None)
+    rings = exprs(*(f"bit_or(if(dist % 3 = {r}, mask, 0)) AS ring{r}" for r in range(3)))
+    reached = visits.groupBy("id", "batch").agg(*rings, F.expr("max(dist) AS dist"))
+    # A node is a vertex in one batch of roots. Its number is stored, so no retry can change it.
+    numbered = reached.selectExpr("*", "monotonically_increasing_id() AS node")
+    nodes = Checkpoint(numbered, depth="nvl(max(dist), 0)")
+    start = bits.toDF("id", "batch", "bit").join(nodes.rows, ["id", "batch"])
+    levels = [materialize(start.selectExpr("node AS id", "bit", "1D AS paths"))]
+    totals = exprs("max(paths) AS paths", "nvl(max(paths) * sum(amount), 0) AS credit")
+    with _shortest_arcs(graph.simple, nodes.rows.drop("dist")) as adjacency:
+        for _ in range(nodes.metrics["depth"]):
+            counts = _handed(adjacency, levels[-1], "onward", "paths").groupBy("id", "bit")
+            levels.append(materialize(counts.agg(F.expr("sum(amount) AS paths"))))
+        done = [levels.pop().selectExpr("*", "0D AS credit")]
+        for level in reversed(levels[1:]):
+            shares = _handed(adjacency, done[-1], "back", "(1 + credit) / paths")
+            inboxes = shares.unionByName(level, allowMissingColumns=True).groupBy("id", "bit")
+            done.append(materialize(inboxes.agg(*totals)))
+    earned = union_all(done).where("credit <> 0").groupBy(F.expr("id AS node"))
+    credits = earned.agg(F.expr("sum(credit) AS credit")).join(nodes.rows, "node")
+    everyone = graph.mentions.selectExpr("id", "0D AS credit").union(credits.select("id", "credit"))
+    return everyone.groupBy("id").agg(F.expr("sum(credit) AS betweenness"))
+
+
+def _shortest_arcs(simple: SimpleGraph, nodes: DataFrame) -> Adjacency:
+    """Arcs between ``nodes``, with masks of the roots from which they lead ``onward`` or ``back``.
+
+    The ends of a link are at most one level apart, so their distances modulo 3 tell the nearer.
+    """
+    ends = simple.links.select("a", "b")
+    for end, scope in (("a", []), ("b", ["batch"])):
+        named = nodes.toDF(end, "batch", f"{end}0", f"{end}1", f"{end}2", f"{end}_node")
+        ends = lookup(ends, named, end, "inner", scope=scope, hot=simple.hubs, spread_by=["a", "b"])
+    ways = (
+        " | ".join(f"({near}{r} & {far}{(r + 1) % 3})" for r in range(3)) + f" AS to_{far}"
+        for near, far in ("ab", "ba")
     )
-    credits = [graph.mentions.selectExpr("id", "0D AS credit")]
-    with graph.adjacency() as adjacency:
-        counted = search(adjacency, start, scope=["root"], carry={"paths": ("paths", F.sum)})
-        reached = Checkpoint(counted, "dist", depth="nvl(max(dist), 0)")
-        waiting, depth = reached.rows.selectExpr("*", "0D AS credit"), reached.metrics["depth"]
-        step = superstep(adjacency, pass_back, [*waiting.columns, "turn"], ["root"])
-        count_down = {"turn": F.expr("turn - 1"), "active": F.expr("turn = 1")}
-        done = waiting
-        for stride in strides(depth - 1, length=None if adjacency.is_small else 1):
-            deepest, nearest = depth - stride.start, depth - stride.stop
-            state = (
-                done.where(f"dist = {deepest}")
-                .unionByName(waiting.where(f"dist >= {nearest} AND dist < {deepest}"))
-                .selectExpr("*", f"{deepest} - dist AS turn", f"dist = {deepest} AS active")
-            )
-            for _ in stride:
-                state = step(state).where("turn IS NOT NULL").withColumns(count_down)
-            done = materialize(state.where(f"dist < {deepest}").drop("turn", "active"))
-            credits.append(done.selectExpr("id", "credit"))
-    return union_all(credits).groupBy("id").agg(F.expr("sum(credit) AS betweenness"))
+    steps = ends.selectExpr("a_node AS a", "b_node AS b", *ways).where("(to_a | to_b) <> 0")
+    steps = materialize(steps)
+    both = "stack(2, a, b, to_b, to_a, b, a, to_a, to_b) AS (src, dst, onward, back)"
+    return Adjacency(steps.selectExpr(both), HotKeys(steps, "a", "b"))
+
+
+def _handed(adjacency: Adjacency, level: DataFrame, way: str, amount: str) -> DataFrame:
+    """The ``amount`` that each row of a ``level`` sends along the arcs that lead its ``way``."""
+    senders = level.selectExpr("id", "bit", f"{amount} AS amount", "true AS active")
+    sent = adjacency.scatter(senders).where(f"dst IS NOT NULL AND ({way} & bit) <> 0")
+    return sent.selectExpr("dst AS id", "bit", "amount")
 
 
 def _flow(adjacency: Adjacency, state: DataFrame, damping: float) -> DataFrame:

@@ -19,6 +19,7 @@ from hopweave.plans.adjacency import Adjacency
 from hopweave.plans.checkpoints import materialize
 from hopweave.plans.frontier import LevelSearch
 from hopweave.plans.iteration import Step, hops_by_level
+from hopweave.plans.ranking import running_sums
 from hopweave.plans.skew import HotKeys, lookup
 
 _SEARCHES_IN_MASK = "explode(filter(sequence(0, 63), place -> bit_get(mask, place) = 1)) AS place"
@@ -26,14 +27,14 @@ _SEARCHES_IN_MASK = "explode(filter(sequence(0, 63), place -> bit_get(mask, plac
 
 def distances_from_each(graph: Graph, roots: DataFrame, max_hops: int | None = None) -> DataFrame:
     """``root``, ``id`` and ``dist`` for every root and all that it reaches."""
-    bits, masks = _masked_search(graph, roots, max_hops)
+    bits, masks = masked_search(graph, roots, max_hops)
     decoded = lookup(masks, bits, "batch", "inner").where("mask & bit <> 0")
     return decoded.selectExpr("root", "id", "dist")
 
 
 def ego_subgraphs(graph: Graph, roots: DataFrame, hops: int = 2) -> DataFrame:
     """Per ``root``, the edges with both ends within ``hops``, and each end's distance."""
-    bits, masks = _masked_search(graph, roots, hops)
+    bits, masks = masked_search(graph, roots, hops)
     radii = range(hops + 1)
     within = exprs(*(f"bit_or(if(dist <= {r}, mask, 0)) AS within{r}" for r in radii))
     balls = materialize(masks.groupBy("id", "batch").agg(*within))
@@ -89,16 +90,13 @@ def meet_halfway(adjacency: Adjacency, pairs: DataFrame) -> Iterator[tuple[int,
         rim = found.where(f"dist = {radius}")
 
 
-def _start_masks(starts: DataFrame) -> DataFrame:
-    mask = F.expr("bit_or(shiftleft(1L, int(search % 64))) AS mask")
-    return starts.groupBy("id", F.expr("search DIV 64 AS batch")).agg(mask)
-
-
-def _masked_search(
+def masked_search(
     graph: Graph, roots: DataFrame, max_hops: int | None
 ) -> tuple[DataFrame, DataFrame]:
     """Each ``root``'s ``batch`` and ``bit``, and the ``mask`` per ``id`` and ``dist``."""
-    numbered = known_roots(graph, roots).selectExpr("id", "monotonically_increasing_id() AS n")
+    # Numbers without gaps fill the batches, over however many partitions the roots lie.
+    places = running_sums(materialize(known_roots(graph, roots)), ["id"], {"place": "1"})
+    numbered = places.selectExpr("id", "place - 1 AS n")
     bits = materialize(
         numbered.selectExpr("id AS root", "n DIV 64 AS batch", "shiftleft(1L, int(n % 64)) AS bit")
     )
@@ -106,6 +104,11 @@ def _masked_search(
         return bits, _all_levels(adjacency, bits.toDF("id", "batch", "mask"), max_hops)
 
 
+def _start_masks(starts: DataFrame) -> DataFrame:
+    mask = F.expr("bit_or(shiftleft(1L, int(search % 64))) AS mask")
+    return starts.groupBy("id", F.expr("search DIV 64 AS batch")).agg(mask)
+
+
 def _all_levels(adjacency: Adjacency, start: DataFrame, max_hops: int | None = None) -> DataFrame:
     """The masks up to ``max_hops``: level by level at first, by regions for searches that go on."""
     by_level = hops_by_level(start.sparkSession)
