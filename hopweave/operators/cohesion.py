@@ -12,6 +12,10 @@ from hopweave.plans.adjacency import Adjacency
 from hopweave.plans.checkpoints import Checkpoint, materialize
 from hopweave.plans.iteration import STEPS_PER_CHECKPOINT, Step, advance, repeat, union_all
 
+# Up to this core number, a vertex counts its neighbours' claims in a column each.
+_COUNTED_CORES = 8
+_COUNTS = {k: f"from{k}" for k in range(2, _COUNTED_CORES + 1)}
+
 
 def core_numbers(graph: Graph) -> DataFrame:
     """Every vertex's ``id`` and ``core``: the largest k for which it lies in the k-core.
@@ -21,27 +25,24 @@ def core_numbers(graph: Graph) -> DataFrame:
     keeps a tally of its neighbours' claims by value, so only a claim that fell is sent again, and a
     hub holds its distinct claims and not its neighbours.
 
-    If no vertex fell below some k in a step, none ever will. Those at or below k are then final
-    and leave the loop, which goes on with the denser rest.
+    Most vertices have small core numbers, so a first run caps the claims and tallies them in plain
+    sums. Only the vertices that reach the cap go on to a run with tallies of any length.
     """
-    state = neighbor_counts(graph).selectExpr(
-        "id",
-        "degree AS core",
-        "0L AS withdrawn",
-        "CAST(array() AS array<struct<claim: bigint, n: bigint>>) AS tally",
-        "true AS active",
-    )
-    final = []
+    degrees = materialize(neighbor_counts(graph))
+    unsent = "0L AS withdrawn", "true AS active"
+    counts = (f"0L AS {name}" for name in _COUNTS.values())
+    capped = f"least(degree, {_COUNTED_CORES}) AS core"
+    tally = "CAST(array() AS array<struct<claim: bigint, n: bigint>>) AS tally"
     with graph.adjacency() as adjacency:
-        step = _lower_claims(adjacency)
-        while True:
-            lowered = repeat(state, step, STEPS_PER_CHECKPOINT)
-            saved = Checkpoint(lowered, floor="min(if(active, core, NULL))")
-            if saved.metrics["floor"] is None:
-                return union_all([*final, saved.rows]).select("id", "core")
-            is_open = F.expr(f"active OR core > {saved.metrics['floor']}")
-            final.append(saved.rows.where(~is_open))
-            state = saved.rows.where(is_open)
+        inner = degrees.where("degree > 1").selectExpr("id", capped, *unsent, *counts)
+        low = _settle_claims(inner, _lower_small_claims(adjacency))
+        at_cap = degrees.join(low.where(f"core = {_COUNTED_CORES}"), "id", "left_semi")
+        dense = Checkpoint(at_cap.selectExpr("id", "degree AS core"), size="count(*)")
+        found = [low.where(f"core < {_COUNTED_CORES}")]
+        if dense.metrics["size"]:
+            start = dense.rows.selectExpr("*", *unsent, tally)
+            found.append(_settle_claims(start, _lower_claims(adjacency)))
+    return union_all([*found, degrees.where("degree <= 1").toDF("id", "core")])
 
 
 def truss(edges: DataFrame, k: int = 4) -> DataFrame:
@@ -87,6 +88,39 @@ def truss(edges: DataFrame, k: int = 4) -> DataFrame:
     return kept.selectExpr("a", "b", f"spare + {k - 2} AS support")
 
 
+def _settle_claims(state: DataFrame, step: Step) -> DataFrame:
+    """``id`` and ``core`` once ``step`` lowers no claim any more.
+
+    If no vertex fell below some k in a step, none ever will. Those at or below k are then final
+    and leave the loop, which goes on with the denser rest.
+    """
+    final = []
+    while True:
+        lowered = repeat(state, step, STEPS_PER_CHECKPOINT)
+        saved = Checkpoint(lowered, floor="min(if(active, core, NULL))")
+        if saved.metrics["floor"] is None:
+            return union_all([*final, saved.rows]).select("id", "core")
+        is_open = F.expr(f"active OR core > {saved.metrics['floor']}")
+        final.append(saved.rows.where(~is_open))
+        state = saved.rows.where(is_open)
+
+
+def _lower_small_claims(adjacency: Adjacency) -> Step:
+    """:func:`_lower_claims` on capped claims; ``from3`` counts the neighbours with at least 3."""
+    own = "max(if(dst IS NULL, {}, NULL))".format
+    change = "sum(if(dst IS NULL, 0, int(core >= {0}) - int(withdrawn >= {0})))".format
+    counts = exprs(*(f"{own(name)} + {change(k)} AS {name}" for k, name in _COUNTS.items()))
+    backed = ", ".join(f"if({name} >= {k}, {k}L, 1L)" for k, name in _COUNTS.items())
+    lowered = exprs("*", f"greatest({backed}) AS core")
+    flagged = exprs("*", "core < withdrawn AS active")
+
+    def step(state: DataFrame) -> DataFrame:
+        heard = adjacency.inboxes(state).agg(F.expr(f"{own('core')} AS withdrawn"), *counts)
+        return heard.where("withdrawn IS NOT NULL").select(*lowered).select(*flagged)
+
+    return step
+
+
 def _lower_claims(adjacency: Adjacency) -> Step:
     """One step of :func:`core_numbers`: the fallen withdraw their old claim and make a new one."""
     news = "array(struct(core AS claim, 1L AS n), struct(withdrawn AS claim, -1L AS n))"
