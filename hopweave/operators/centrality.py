@@ -1,5 +1,7 @@
 """Which vertices matter: PageRank, and closeness and betweenness for chosen roots."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from hopweave.operators.landmarks import masked_search
 from hopweave.plans.adjacency import Adjacency
 from hopweave.plans.checkpoints import Checkpoint, materialize
 from hopweave.plans.iteration import strides, union_all
+from hopweave.plans.pinned import cached
 from hopweave.plans.skew import HotKeys, lookup
 
 
@@ -18,38 +21,34 @@ def pagerank(graph: Graph, iterations: int = 20, damping: float = 0.85) -> DataF
 
     Each edge row counts, and the score of vertices without outgoing edges is shared by all.
 
-    In every iteration all vertices get one and the same *jump* amount, which depends on a sum over
-    the whole graph. Waiting for that sum would end a query per iteration. But the update is
-    linear: if ``term k`` is what a jump of 1 becomes after flowing k steps, the final score is the
-    sum of ``term k`` times the jump of k iterations before the end. So the terms are computed in
-    chained supersteps, and the jumps afterwards from how much of each term was stranded.
+    A score is what the vertex has ``received`` along arcs plus a *jump* that is the same for all
+    and brings the total to 1. So an iteration shuffles only its messages, of one number each.
+    Between checkpoints their sums stay cached in the partitions in which they meet the arcs again.
     """
-    start = with_degrees(graph).selectExpr("id", "out_degree", "1D AS term0")
-    saved = Checkpoint(start, vertices="count(*)", stranded="count_if(out_degree = 0)")
-    vertices, stranded = saved.metrics["vertices"], [saved.metrics["stranded"]]
-    stored = [(saved.rows, {0: "term0"})]
-    arcs = materialize(graph.edges.groupBy("src", "dst").agg(F.expr("count(*) AS copies")))
+    degrees = Checkpoint(with_degrees(graph).select("id", "out_degree"), vertices="count(*)")
+    vertices = max(degrees.metrics["vertices"], 1)
+    sources = degrees.rows.toDF("src", "out_degree")
+    pairs = graph.edges.groupBy("src", "dst").agg(F.expr("count(*) AS copies"))
+    pairs = lookup(pairs, sources, "src", "inner", hot=HotKeys(graph.edges, "src"))
+    arcs = materialize(pairs.selectExpr("src", "dst", "copies / out_degree AS share"))
+    state = degrees.rows.selectExpr("id", "double(NULL) AS received")
+    jump, total, previous = 1 / vertices, "nvl(sum(received), 0)", None
     with Adjacency(arcs, HotKeys(arcs, "src")) as adjacency:
-        state = saved.rows
         for stride in strides(iterations):
-            names = {k + 1: f"term{k + 1 - stride.start}" for k in stride}
-            for _ in stride:
-                state = _flow(adjacency, state, damping)
-            sums = {name: f"nvl(sum(if(out_degree = 0, {name}, 0)), 0)" for name in names.values()}
-            saved = Checkpoint(state, **sums)
-            stored.append((saved.rows, names))
-            stranded += [saved.metrics[name] for name in sums]
-            state = saved.rows.selectExpr("id", "out_degree", f"{names[stride.stop]} AS term0")
-
-    jumps = [1 / max(vertices, 1)]
-    for _ in range(iterations):
-        lost = sum(jump * amount for jump, amount in zip(reversed(jumps), stranded))
-        jumps.append((1 - damping + damping * lost) * jumps[0])
-    shares = [
-        rows.select("id", sum(F.col(n) * jumps[-1 - k] for k, n in names.items()).alias("share"))
-        for rows, names in stored
-    ]
-    return union_all(shares).groupBy("id").agg(F.expr("sum(share) AS score"))
+            with ExitStack() as caches:
+                for iteration in stride:
+                    state = _flow(adjacency, state, jump, damping)
+                    if iteration == stride[-1]:
+                        saved = Checkpoint(state, flowed=total)
+                        state, flowed = saved.rows, saved.metrics["flowed"]
+                    else:
+                        state = caches.enter_context(cached(state))
+                        flowed = state.selectExpr(total).first()[0]
+                    jump = max(1 - flowed, 0) / vertices
+            if previous:
+                previous.discard()
+            previous = saved
+    return state.selectExpr("id", f"{_score(jump)} AS score")
 
 
 def closeness(distances: DataFrame) -> DataFrame:
@@ -122,15 +121,14 @@ def _handed(adjacency: Adjacency, level: DataFrame, way: str, amount: str) -> Da
     return sent.selectExpr("dst AS id", "bit", "amount")
 
 
-def _flow(adjacency: Adjacency, state: DataFrame, damping: float) -> DataFrame:
-    """Add the next term to ``state (id, out_degree, term0, ...)`` by moving its last one step."""
-    own = state.columns[1:]
-    moved = f"if(dst IS NULL, 0, {own[-1]} * copies / out_degree)"
-    return (
-        adjacency.scatter(state.selectExpr("*", "out_degree > 0 AS active"))
-        .groupBy(F.expr("coalesce(dst, id) AS id"))
-        .agg(
-            *exprs(*(f"max(if(dst IS NULL, {name}, NULL)) AS {name}" for name in own)),
-            F.expr(f"double({damping}) * sum({moved}) AS term{len(own) - 1}"),
-        )
-    )
+def _score(jump: float) -> str:
+    return f"(nvl(received, 0) + double('{jump!r}'))"
+
+
+def _flow(adjacency: Adjacency, state: DataFrame, jump: float, damping: float) -> DataFrame:
+    """What each vertex of ``state (id, received)`` receives next; null if no arc leads to it."""
+    sent = adjacency.scatter(state.selectExpr("*", "true AS active"))
+    # A vertex that has received once does so every time, so only the others need their own row.
+    inboxes = sent.where("dst IS NOT NULL OR received IS NULL")
+    received = F.expr(f"double({damping}) * sum({_score(jump)} * share) AS received")
+    return inboxes.groupBy(F.expr("coalesce(dst, id) AS id")).agg(received)
