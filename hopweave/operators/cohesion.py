@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.functions.columns import exprs
-from hopweave.graph import Graph, SimpleGraph, links_of, oriented
+from hopweave.graph import Graph, SimpleGraph, links_of
 from hopweave.operators.degrees import neighbor_counts
-from hopweave.operators.pregel import VertexProgram, ripple, superstep
 from hopweave.operators.triangles import list_triangles
 from hopweave.plans.adjacency import Adjacency
 from hopweave.plans.checkpoints import Checkpoint, materialize
-from hopweave.plans.iteration import STEPS_PER_CHECKPOINT, Step, advance, repeat, union_all
+from hopweave.plans.iteration import STEPS_PER_CHECKPOINT, Step, repeat, union_all
+from hopweave.plans.skew import HotKeys, is_broadcast, lookup
+
+_SIDES = ("uv", "uw", "vw")
 
 # Up to this core number, a vertex counts its neighbours' claims in a column each.
 _COUNTED_CORES = 8
@@ -48,44 +50,51 @@ def core_numbers(graph: Graph) -> DataFrame:
 def truss(edges: DataFrame, k: int = 4) -> DataFrame:
     """The links ``a < b`` of the k-truss with their ``support``, the triangles they have in it.
 
-    Triangles are listed once. Links and triangles then form a graph on which removal spreads as
-    messages: a link with fewer than k - 2 triangles breaks them, and a broken triangle takes one
-    from the support of its sides. Only what has just been removed sends anything.
+    Triangles are listed once, by the numbers of their sides. A link with fewer than k - 2 triangles
+    breaks them, which may weaken other links. While many links are weak, each pass rewrites the
+    triangles that are left. Once they are few, the rest of the cascade only scans the triangles.
     """
     if k < 3:
         raise ValueError("k must be at least 3")
-    # Both sets of numbers are stored before they are used, so a retried task cannot change them.
+    # The numbers are stored before they are used, so a retried task cannot change them.
     links = materialize(links_of(edges).selectExpr("*", "monotonically_increasing_id() AS id"))
-    sides = materialize(
-        list_triangles(SimpleGraph(links), "id")
-        .selectExpr("-1 - monotonically_increasing_id() AS src", "array(uv, uw, vw) AS sides")
-        .selectExpr("src", "explode(sides) AS dst")
-    )
-    arcs = oriented(sides, "either")
-    # ``spare`` is how many losses a node can still take; a triangle (negative id) can take none.
-    start = (
-        arcs.groupBy(F.expr("src AS id"))
-        .count()
-        .selectExpr("id", f"if(id < 0, 0, count - {k - 2}) AS spare")
-        .selectExpr("*", "spare < 0 AS active")
-    )
-    cascade = VertexProgram(
-        send={"lost": "1"},
-        merge={"lost": F.sum},
-        update={"spare": "spare - lost"},
-        stay_active="spare >= 0 AND spare < lost",
-    )
-    with Adjacency(arcs) as adjacency:
-        spread = superstep(adjacency, cascade, start.columns)
-        # Most removals happen at once. What follows touches few nodes, so the rest lie still.
-        thinned = advance(
-            start, lambda state: spread(state).where("spare >= 0 OR active"), STEPS_PER_CHECKPOINT
-        ).rows
-        resting = thinned.drop("active")
-        stirred = ripple(adjacency, resting, thinned.where("active").drop("active"), cascade)
-    nodes = resting.union(stirred).where("id >= 0").groupBy("id").agg(F.expr("min(spare) AS spare"))
-    kept = links.join(nodes.where("spare >= 0"), "id")
-    return kept.selectExpr("a", "b", f"spare + {k - 2} AS support")
+    triangles = Checkpoint(list_triangles(SimpleGraph(links), "id").select(*_SIDES))
+    while True:
+        supports = Checkpoint(_supports(triangles.rows), weak=f"count_if(support < {k - 2})")
+        if not supports.metrics["weak"]:
+            return links.join(supports.rows, "id").select("a", "b", "support")
+        left, doomed = triangles.rows, _doomed_links(triangles.rows, supports.rows, k - 2)
+        crowded = HotKeys(triangles.rows, *_SIDES)
+        for side in _SIDES:
+            left = lookup(left, doomed.toDF(side), side, "left_anti", hot=crowded)
+        previous, triangles = triangles, Checkpoint(left)
+        previous.discard()
+        supports.discard()
+
+
+def _supports(triangles: DataFrame) -> DataFrame:
+    """The ``id`` of every side with its ``support``, the number of ``triangles`` that have it."""
+    sides = triangles.select(F.explode(F.array(*_SIDES)).alias("id"))
+    return sides.groupBy("id").agg(F.expr("count(*) AS support"))
+
+
+def _doomed_links(triangles: DataFrame, supports: DataFrame, needed: int) -> DataFrame:
+    """The weak links and, while they are few enough to broadcast, those that fall with them."""
+    doomed = Checkpoint(supports.where(f"support < {needed}").select("id"), size="count(*)")
+    while is_broadcast(doomed.rows):
+        marked = triangles
+        for side in _SIDES:
+            marks = doomed.rows.selectExpr(f"id AS lost_{side}")
+            marked = marked.join(F.broadcast(marks), F.expr(f"{side} = lost_{side}"), "left")
+        broken = marked.dropna(how="all", subset=[f"lost_{side}" for side in _SIDES])
+        losses = Checkpoint(_supports(broken).toDF("id", "lost"))
+        weak = supports.join(losses.rows, "id").where(f"support - lost < {needed}")
+        previous, doomed = doomed, Checkpoint(weak.select("id"), size="count(*)")
+        previous.discard()
+        losses.discard()
+        if doomed.metrics == previous.metrics:
+            break
+    return doomed.rows
 
 
 def _settle_claims(state: DataFrame, step: Step) -> DataFrame:
