@@ -26,7 +26,7 @@ def relax_region(arcs: pa.Table, seeds: pa.Table, *, limit: int | None = None) -
     """
     place = seeds.column_names.index("id")
     names = seeds.column_names[place + 1 :]
-    ids = np.union1d(*(np.unique(arcs[end].to_numpy()) for end in ("src", "dst")))
+    ids = _distinct(np.concatenate([_distinct(arcs[end].to_numpy()) for end in ("src", "dst")]))
     tails, heads = (_numbers(arcs[end], ids) for end in ("src", "dst"))
     by_tail = np.argsort(tails).astype(np.int32)
     firsts = np.concatenate([[0], np.bincount(tails, minlength=len(ids)).cumsum()])
@@ -66,8 +66,20 @@ def relax_searches(arcs: pa.Table, seeds: pa.Table, *, limit: int | None = None)
     return pa.concat_tables(relax_region(arcs, own, limit=limit) for own in own_seeds)
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The different ``values`` in order. Sorting them is many times faster than ``np.unique``."""
+    ordered = np.sort(values)
+    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+
+
 def _numbers(column: pa.ChunkedArray, ids: np.ndarray) -> np.ndarray:
-    return np.searchsorted(ids, column.to_numpy()).astype(np.int32)
+    """Each value's place among the ``ids``. Looking them up in order spares most cache misses."""
+    numbers = np.empty(len(column), np.int32)
+    for start in range(0, len(column), _SLICE_ARCS):
+        values = column.slice(start, _SLICE_ARCS).to_numpy()
+        order = np.argsort(values)
+        numbers[start + order] = np.searchsorted(ids, values[order])
+    return numbers
 
 
 def _matrix(table: pa.Table, names: list[str]) -> np.ndarray:

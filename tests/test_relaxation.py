@@ -35,3 +35,19 @@ def test_cheapest_paths_do_not_depend_on_the_slices(monkeypatch, slice_arcs):
     seeds = pa.table({"region": [3], "id": [0], "cost": [0], "hops": [0]})
     found = {row[1]: row[2:] for row in as_tuples(relaxation.relax_region(arcs, seeds))}
     assert found | {0: (0, 0)} == brute_force.cheapest_paths(edges, 0)
+
+
+def test_the_ends_of_arcs_are_looked_up_in_order(monkeypatch):
+    searchsorted, in_order = np.searchsorted, []
+
+    def watching(ids, values):
+        in_order.append(bool(np.all(np.diff(np.atleast_1d(values)) >= 0)))
+        return searchsorted(ids, values)
+
+    path = np.random.default_rng(0).permutation(200) - 100
+    arcs = pa.table({"src": path[:-1], "dst": path[1:], "dist": np.ones(199, np.int64)})
+    seeds = pa.table({"region": [0], "id": path[:1], "dist": [0]})
+    monkeypatch.setattr(np, "searchsorted", watching)
+    found = dict(row[1:] for row in as_tuples(relaxation.relax_region(arcs, seeds)))
+    assert found == {vertex: dist for dist, vertex in enumerate(path) if dist}
+    assert in_order and all(in_order)
