@@ -17,46 +17,46 @@ class MirroredAdjacency(Adjacency):
     ``message`` together, and the shuffle's compression stores little more than their differences.
     """
 
-    address = ("_slice",)
+    address = ("_mirror",)
 
     def __init__(self, arcs: DataFrame, hubs: HotKeys, message: str, order: str):
         super().__init__(arcs, hubs)
         self._parts, self._message, self._order = parts_for(arcs), message, order
         ends = (("src", "dst"), ("dst", "src"))
-        slices = (f"{hubs.one_slice(end, [other])} AS {end}_slice" for end, other in ends)
-        placed = arcs.selectExpr("*", *slices).repartition(self._parts, "src", "src_slice")
-        ordered = placed.sortWithinPartitions("src", "src_slice")
+        slices = (f"{hubs.one_slice(end, [other])} AS {end}_mirror" for end, other in ends)
+        placed = arcs.selectExpr("*", *slices).repartition(self._parts, "src", "src_mirror")
+        ordered = placed.sortWithinPartitions("src", "src_mirror")
         self._placed = self.enter_context(cached(ordered)).hint("merge")
 
     def place(self, state: DataFrame) -> DataFrame:
-        return self._delivered(state if "_slice" in state.columns else self._mirrored(state))
+        return self._delivered(state if "_mirror" in state.columns else self._mirrored(state))
 
     def inboxes(self, state: DataFrame) -> GroupedData:
         # The slot -1 matches no arc and carries the vertex's own state.
         slots = state.selectExpr("*", "explode(if(active, array(-1, 0), array(-1))) AS _slot")
-        meets = F.expr("id = src AND _slice = src_slice AND _slot = 0")
-        private = (name for name in state.columns if name not in ("id", "_slice", self._message))
+        meets = F.expr("id = src AND _mirror = src_mirror AND _slot = 0")
+        private = (name for name in state.columns if name not in ("id", "_mirror", self._message))
         sent = self._sorted(slots.join(self._placed, meets, "left")).select(
             *(F.when(F.isnull("dst"), F.col(name)).alias(name) for name in private),
             F.when(F.isnotnull("dst"), 0).alias("dst"),
-            F.coalesce("dst_slice", "_slice").alias("_slice"),
+            F.coalesce("dst_mirror", "_mirror").alias("_mirror"),
             self._message,
             F.coalesce("dst", "id").alias("id"),
         )
-        return self._delivered(sent).groupBy("id", "_slice")
+        return self._delivered(sent).groupBy("id", "_mirror")
 
     def reconcile(self, heard: DataFrame, *merged: Column) -> DataFrame:
         copies = self._sorted(self._mirrored(heard))
-        return self._delivered(copies).groupBy("id", "_slice").agg(*merged)
+        return self._delivered(copies).groupBy("id", "_mirror").agg(*merged)
 
     def originals(self, state: DataFrame) -> DataFrame:
-        return state.where("_slice = 0") if "_slice" in state.columns else state
+        return state.where("_mirror = 0") if "_mirror" in state.columns else state
 
     def _mirrored(self, state: DataFrame) -> DataFrame:
-        return state.withColumn("_slice", F.expr(f"explode({self._hubs.all_slices('id')})"))
+        return state.withColumn("_mirror", F.expr(f"explode({self._hubs.all_slices('id')})"))
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_order", F.expr(self._order)).sortWithinPartitions("_order", "id")
 
     def _delivered(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self._parts, "id", "_slice")
+        return rows.repartition(self._parts, "id", "_mirror")
