@@ -24,6 +24,7 @@ from hopweave.operators.pregel import (
     superstep,
 )
 from hopweave.operators.regions import Regions
+from hopweave.operators.trees import root_trees
 from hopweave.plans.adjacency import Adjacency
 from hopweave.plans.checkpoints import Checkpoint, materialize
 from hopweave.plans.frontier import LevelSearch
@@ -186,8 +187,8 @@ def nearest_root(graph: Graph, roots: DataFrame, max_hops: int | None = None) ->
 
 
 def component_roots(graph: Graph) -> DataFrame:
-    """The smallest ``id`` of every component."""
-    return materialize(component_sizes(graph).selectExpr("component AS id"))
+    """The smallest ``id`` of every component, and the component's ``size``."""
+    return materialize(component_sizes(graph).selectExpr("component AS id", "size"))
 
 
 def search_forest(
@@ -196,9 +197,13 @@ def search_forest(
     """Every vertex's ``id``, ``root`` (the smallest id of its component) and ``dist`` from it.
 
     This is what searching again and again from the smallest unvisited id gives. Finding the
-    components first lets all those searches run at once, as one :func:`deep_search`.
+    components first lets all those searches run at once, as one :func:`deep_search`. If they are
+    all :mod:`trees <hopweave.operators.trees>`, they are contracted before they are searched,
+    unless the caller has chosen a plan by a cut or ``by_level``.
     """
     roots = component_roots(graph)
+    if by_level is None and not graph.cut and _is_forest(graph, roots):
+        return root_trees(graph.simple, roots, with_parents)
     with graph.adjacency() as adjacency:
         return search_from_nearest(adjacency, roots, with_parents, by_level)
 
@@ -275,6 +280,11 @@ def cheapest_paths(graph: Graph, root: int | None = None, cost: str = "attr") ->
     return graph.ids.join(reached.selectExpr("id", "best.*"), "id", "left")
 
 
+def _is_forest(graph: Graph, roots: DataFrame) -> bool:
+    """Whether the graph has only as many links as it takes to connect its components."""
+    return graph.simple.links.count() == roots.selectExpr("sum(size - 1)").first()[0]
+
+
 def _finish_by_regions(
     adjacency: Adjacency, progress: VersionedTable, bounds: VersionedTable
 ) -> None:
