@@ -32,10 +32,11 @@ def condense(grouped: Graph) -> Graph:
     The new edges are laid out by the same vertex cut as the old.
     """
     members = grouped.vertices.select("id", "component")
-    ends = lookup_ends(grouped.edges.select("src", "dst"), members, hot=grouped.hubs)
+    ends = lookup_ends(grouped.arcs, members)
     between = ends.selectExpr("src_component AS src", "dst_component AS dst").where("src <> dst")
     groups = members.groupBy(F.expr("component AS id")).agg(F.expr("count(*) AS size"))
     condensed = Graph(materialize(groups), materialize(between.distinct()), cut=grouped.cut)
+    condensed.arcs = condensed.edges
     return condensed.with_vertices(condensed.listed)
 
 
@@ -53,15 +54,22 @@ def layer_vertices(graph: Graph, known_acyclic: bool = False) -> Graph:
     Self-loops are ignored, and any other cycle raises ``ValueError``. Only a graph that is
     ``known_acyclic`` skips that check and has its deep layers found many at a time.
     """
-    with graph.adjacency("out") as adjacency:
-        inbound = adjacency.arcs.selectExpr("dst AS id", "1 AS arcs")
-        waiting = inbound.union(graph.mentions.selectExpr("id", "0")).groupBy("id").sum("arcs")
+    # Nothing waits for a vertex that no arc leaves, so it needs no part in the supersteps.
+    tails = materialize(graph.arcs.selectExpr("src AS id").distinct())
+    inner = materialize(lookup(graph.arcs, tails.toDF("dst"), "dst", "left_semi"))
+    with graph.adjacency_of(inner) as adjacency:
+        inbound = inner.selectExpr("dst AS id", "1 AS arcs")
+        waiting = inbound.union(tails.selectExpr("id", "0")).groupBy("id").sum("arcs")
         start = waiting.toDF("id", "waiting").withColumn("layer", F.expr("0L"))
         finish = partial(_deep_layers, adjacency.arcs) if known_acyclic else None
         state = pregel(adjacency, start, _LAYER_WHEN_READY, senders="waiting = 0", finish=finish)
     if not known_acyclic and (stuck := state.where("waiting > 0").first()):
         raise ValueError(f"the graph has a cycle that leads to the vertex {stuck.id}")
-    return _with_columns(graph, state.select("id", "layer"))
+    layers = measured(state.select("id", "layer"))
+    beyond = lookup(graph.arcs, layers.toDF("src", "layer"), "src").selectExpr("dst", "layer + 1")
+    offers = layers.union(beyond).union(graph.possible_loners.selectExpr("id", "0L"))
+    highest = offers.groupBy("id").agg(F.expr("max(layer) AS layer"))
+    return _with_columns(graph, materialize(highest))
 
 
 def _deep_layers(arcs: DataFrame, state: DataFrame) -> DataFrame:

@@ -6,17 +6,23 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopweave.functions.columns import exprs
 from hopweave.graph import Graph
 from hopweave.operators.components import component_labels, group_sizes, name_groups
 from hopweave.operators.degrees import edge_degrees
 from hopweave.operators.pregel import smallest_by_direction
 from hopweave.operators.traversal import directed_search
 from hopweave.plans.checkpoints import Checkpoint, materialize
-from hopweave.plans.iteration import union_all
+from hopweave.plans.iteration import hops_by_level, union_all
 from hopweave.plans.skew import lookup_ends
 
 _FIRST_MARK = "-9223372036854775808L"
 
+# A sweep over fewer vertices costs less than the searches that would shrink it.
+_MANY_VERTICES = 20_000
+# Those searches stop once they have found this many times the vertices of their last level.
+_TAIL_RATIO = 16
+
 
 def strong_components(graph: Graph) -> DataFrame:
     """Every vertex's ``id``, strong ``component`` (named by its smallest id) and its ``size``."""
@@ -24,9 +30,9 @@ def strong_components(graph: Graph) -> DataFrame:
     if not found:
         return graph.ids.selectExpr("id", "id AS component", "1L AS size")
     named = name_groups(union_all(found), ["sweep"])
-    return graph.ids.join(named, "id", "left").selectExpr(
-        "id", "nvl(component, id) AS component", "nvl(size, 1) AS size"
-    )
+    ids = graph.arcs.selectExpr("explode(array(src, dst)) AS id").union(graph.possible_loners)
+    members = ids.distinct().join(named, "id", "left")
+    return members.selectExpr("id", "nvl(component, id) AS component", "nvl(size, 1) AS size")
 
 
 def largest_strong_component(graph: Graph) -> DataFrame:
@@ -76,7 +82,7 @@ def _peel_components(graph: Graph) -> Iterator[tuple[DataFrame, bool]]:
 
     Yields ``(id, label, sweep)`` and whether one of them outnumbers all that can still be found.
     """
-    arcs = graph.edges.where("src <> dst").selectExpr("src", "dst")
+    arcs = graph.arcs
     for sweep in itertools.count():
         passable = Checkpoint(
             edge_degrees(arcs).where("in_degree > 0 AND out_degree > 0"),
@@ -86,9 +92,11 @@ def _peel_components(graph: Graph) -> Iterator[tuple[DataFrame, bool]]:
         if not passable.metrics["vertices"]:
             return
         ids = passable.rows.selectExpr("id")
-        arcs = materialize(lookup_ends(arcs, ids, "left_semi").distinct())
+        arcs = materialize(lookup_ends(arcs, ids, "left_semi"))
+        is_large = passable.metrics["vertices"] >= _MANY_VERTICES
+        find_marks = _marks_around_core if is_large else _smallest_marks
         marks = Checkpoint(
-            _smallest_marks(Graph(ids, arcs, cut=graph.cut), passable.metrics["pivot"], sweep),
+            find_marks(Graph(ids, arcs, cut=graph.cut), passable.metrics["pivot"], sweep),
             with_pivot=f"count_if(upstream = {_FIRST_MARK} AND downstream = {_FIRST_MARK})",
         )
         settled = marks.rows.where("upstream = downstream")
@@ -108,3 +116,43 @@ def _smallest_marks(graph: Graph, pivot: int, sweep: int) -> DataFrame:
     mark = f"xxhash64({sweep}, id) ^ xxhash64({sweep}, {pivot}L) ^ {_FIRST_MARK}"
     start = graph.listed.selectExpr("id", f"{mark} AS value")
     return smallest_by_direction(graph, start, ["out", "in"]).toDF("id", "upstream", "downstream")
+
+
+def _marks_around_core(graph: Graph, pivot: int, sweep: int) -> DataFrame:
+    """:func:`_smallest_marks`, after the bulk of the pivot's component is merged into the pivot.
+
+    What one of its members reaches or is reached by gets the pivot's mark anyway, so no mark
+    changes, and a giant component stays out of the supersteps.
+    """
+    core = materialize(_core(graph, pivot))
+    ends = lookup_ends(graph.edges, core.selectExpr("id", f"{pivot}L AS pivot"), hot=graph.hubs)
+    merged = ends.selectExpr("nvl(src_pivot, src) AS src", "nvl(dst_pivot, dst) AS dst")
+    others = graph.listed.join(core, "id", "left_anti")
+    rest = Graph(materialize(others), Graph.from_edges(merged).arcs, cut=graph.cut)
+    inside = core.selectExpr("id", f"{_FIRST_MARK} AS upstream", f"{_FIRST_MARK} AS downstream")
+    return _smallest_marks(rest, pivot, sweep).union(inside)
+
+
+def _core(graph: Graph, pivot: int) -> DataFrame:
+    """The ``id`` of other vertices that searches from the pivot find both forwards and backwards.
+
+    A vertex sends once for each search, and the searches leave out their long, thin tails.
+    """
+    ways = {"from_pivot": "forward", "to_pivot": "backward"}
+    passed = [f"{side} AND {way} AS {side}" for side, way in ways.items()]
+    news = exprs(*(f"nvl(bool_and(is_new) FILTER (WHERE {s}), false) AS {s}" for s in ways))
+    either, found = " OR ".join(ways), dict.fromkeys(ways, 1)
+    levels = [graph.spark.range(1).selectExpr(f"{pivot}L AS id", *(f"true AS {s}" for s in ways))]
+    with graph.two_way_adjacency() as adjacency:
+        for _ in range(hops_by_level(graph.spark)):
+            sent = adjacency.scatter(levels[-1].selectExpr("*", "true AS active"))
+            heard = sent.selectExpr("dst AS id", *passed, "true AS is_new").where(either)
+            seen = union_all(levels).selectExpr("*", "false AS is_new")
+            fresh = heard.union(seen).groupBy("id").agg(*news).where(either)
+            level = Checkpoint(fresh, **{side: f"count_if({side})" for side in ways})
+            levels.append(level.rows)
+            found = {side: found[side] + level.metrics[side] for side in ways}
+            if all(level.metrics[side] * _TAIL_RATIO < found[side] for side in ways):
+                break
+    sides = union_all(levels).groupBy("id").agg(*exprs(*(f"bool_or({s}) AS {s}" for s in ways)))
+    return sides.where(f"from_pivot AND to_pivot AND id <> {pivot}L").select("id")
