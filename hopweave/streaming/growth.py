@@ -14,7 +14,7 @@ from hopweave.operators.triangles import local_clustering
 from hopweave.plans.checkpoints import Checkpoint, materialize, scratch_scope
 from hopweave.plans.iteration import union_all
 from hopweave.plans.layers import MAX_LAYERS
-from hopweave.plans.skew import lookup
+from hopweave.plans.skew import is_broadcast, lookup
 from hopweave.sources.versioned import BYTES_PER_LOOKUP
 from hopweave.streaming.base import StreamJob
 
@@ -47,11 +47,13 @@ class GrowingGraphJob(StreamJob):
         """The vertex table of the starting graph."""
 
     @abstractmethod
-    def changes(self, touched: DataFrame, fresh: SimpleGraph, version: int) -> DataFrame:
+    def changes(
+        self, touched: DataFrame, nearby: DataFrame, fresh: SimpleGraph, version: int
+    ) -> DataFrame:
         """The rows to upsert into the vertex table as it was before ``version``.
 
-        ``touched`` has the batch's vertices with their stored columns, null for new vertices, and
-        ``fresh`` the links that the batch adds.
+        ``touched`` has the batch's vertices with their stored columns, null for new vertices,
+        ``nearby`` their :meth:`nearby_links`, and ``fresh`` the links that the batch adds.
         """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -59,12 +61,18 @@ class GrowingGraphJob(StreamJob):
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         offered, ids = links_of(batch), Graph.from_edges(batch).ids
-        known = self.links_around(ids, version).join(offered, ["a", "b"], "left_semi")
-        fresh = SimpleGraph(materialize(offered.join(known, ["a", "b"], "left_anti")))
         touched = materialize(ids.join(self.vertices.matching(ids, before=version), "id", "left"))
-        self.vertices.add(self.changes(touched, fresh, version), version)
+        nearby = self.nearby_links(touched, version)
+        # Picking out the offered links first pays only if it spares the others a shuffle.
+        known = nearby.join(offered, ["a", "b"], "left_semi") if is_broadcast(offered) else nearby
+        fresh = SimpleGraph(materialize(offered.join(known, ["a", "b"], "left_anti")))
+        self.vertices.add(self.changes(touched, nearby, fresh, version), version)
         self.arcs.add(fresh.arcs, version)
 
+    def nearby_links(self, touched: DataFrame, before: int) -> DataFrame:
+        """The stored links that end at a ``touched`` vertex, and possibly others."""
+        return self.links_around(touched, before)
+
     def links_around(
         self, ids: DataFrame, before: int, lookup_cost: int = BYTES_PER_LOOKUP
     ) -> DataFrame:
@@ -83,13 +91,27 @@ class LiveTriangles(GrowingGraphJob):
     vertex_schema = "id bigint, degree bigint, triangles bigint, gained bigint"
 
     def initial(self, graph: Graph, simple: SimpleGraph) -> DataFrame:
-        everyone = local_clustering(simple).join(graph.possible_loners.distinct(), "id", "full")
+        linked = local_clustering(simple.with_counted_hubs())
+        everyone = linked.join(graph.possible_loners.distinct(), "id", "full")
         return everyone.selectExpr(
             "id", "nvl(degree, 0) AS degree", "nvl(triangles, 0) AS triangles", "0L AS gained"
         )
 
-    def changes(self, touched: DataFrame, fresh: SimpleGraph, version: int) -> DataFrame:
-        grown = SimpleGraph(self.links_around(touched, version).union(fresh.links))
+    def nearby_links(self, touched: DataFrame, before: int) -> DataFrame:
+        """A batch reads these several times, so they are taken out of the arcs only once.
+
+        The arcs hold every link twice, in small pages that are slow to scan. Other links are left
+        out if that needs no shuffle.
+        """
+        links = super().nearby_links(touched, before)
+        if is_broadcast(ends := touched.selectExpr("id", "true AS touched")):
+            links = SimpleGraph(links).with_ends(ends).where("a_touched OR b_touched")
+        return materialize(links.select("a", "b"))
+
+    def changes(
+        self, touched: DataFrame, nearby: DataFrame, fresh: SimpleGraph, version: int
+    ) -> DataFrame:
+        grown = SimpleGraph(nearby.union(fresh.links))
         degrees = touched.selectExpr("id", "nvl(degree, 0) AS degree")
         closed = shared_neighbors(grown, fresh.links, degrees)
         # A triangle with several fresh sides is found from each of them.
@@ -122,7 +144,9 @@ class LiveDistances(GrowingGraphJob):
             reached = deep_search(adjacency, choose_root(graph, self._root))
         return graph.ids.join(reached, "id", "left").selectExpr("id", "dist AS start_dist", "dist")
 
-    def changes(self, touched: DataFrame, fresh: SimpleGraph, version: int) -> DataFrame:
+    def changes(
+        self, touched: DataFrame, nearby: DataFrame, fresh: SimpleGraph, version: int
+    ) -> DataFrame:
         """Offer distances over the fresh links, then onwards from each vertex that took one.
 
         A step stores only the vertices that it improves. Their true size then lets the next step
