@@ -1,6 +1,7 @@
 """Jobs that keep a per-vertex result current while a feed adds edges to a stored graph."""
 
 from abc import abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from hopweave.operators.triangles import local_clustering
 from hopweave.plans.checkpoints import Checkpoint, materialize, scratch_scope
 from hopweave.plans.iteration import union_all
 from hopweave.plans.layers import MAX_LAYERS
-from hopweave.plans.skew import is_broadcast, lookup
+from hopweave.plans.skew import CountedKeys, HotKeys, hot_key_rows, is_broadcast, lookup
 from hopweave.sources.versioned import BYTES_PER_LOOKUP
 from hopweave.streaming.base import StreamJob
 
@@ -27,15 +28,19 @@ class GrowingGraphJob(StreamJob):
     """Stores the graph's ``arcs`` and a table of ``vertices``, starting from ``graph``.
 
     Both are bucketed by vertex, so a batch reads only the buckets of the vertices that it affects.
-    The starting state is computed only if the folder does not hold it yet.
+    The starting state is computed only if the folder does not hold it yet. A vertex's new row
+    replaces its stored one, unless the aggregates ``vertex_totals`` combine the two.
     """
 
     vertex_schema: str
+    vertex_totals: Sequence[str] = ()
 
     def __init__(self, graph: Graph, folder: str):
         super().__init__(graph.spark, folder)
         self.arcs = self.table("arcs", "src bigint, dst bigint", bucket_by=["src"])
-        self.vertices = self.table("vertices", self.vertex_schema, key=["id"], bucket_by=["id"])
+        self.vertices = self.table(
+            "vertices", self.vertex_schema, key=["id"], bucket_by=["id"], totals=self.vertex_totals
+        )
         if self.vertices.version is None:
             with scratch_scope(self.spark):
                 simple = SimpleGraph.from_edges(graph.edges)
@@ -61,7 +66,7 @@ class GrowingGraphJob(StreamJob):
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         offered, ids = links_of(batch), Graph.from_edges(batch).ids
-        touched = materialize(ids.join(self.vertices.matching(ids, before=version), "id", "left"))
+        touched = materialize(self.vertices.matching(ids, before=version, keep_missing=True))
         nearby = self.nearby_links(touched, version)
         # Picking out the offered links first pays only if it spares the others a shuffle.
         known = nearby.join(offered, ["a", "b"], "left_semi") if is_broadcast(offered) else nearby
@@ -86,9 +91,17 @@ class GrowingGraphJob(StreamJob):
 
 
 class LiveTriangles(GrowingGraphJob):
-    """Keeps every vertex's ``triangles`` and how many of them it has ``gained`` from the feed."""
+    """Keeps every vertex's ``triangles`` and how many of them it has ``gained`` from the feed.
+
+    A batch does not read those two counts. It stores how many triangles it ``closed``, which come
+    on top of both. The other columns hold whole values that only grow, so the largest is current.
+    """
 
-    vertex_schema = "id bigint, degree bigint, triangles bigint, gained bigint"
+    vertex_schema = "id bigint, degree bigint, triangles bigint, gained bigint, closed bigint"
+    vertex_totals = (
+        *(f"max({name}) AS {name}" for name in ("degree", "triangles", "gained")),
+        "sum(closed) AS closed",
+    )
 
     def initial(self, graph: Graph, simple: SimpleGraph) -> DataFrame:
         linked = local_clustering(simple.with_counted_hubs())
@@ -111,23 +124,38 @@ class LiveTriangles(GrowingGraphJob):
     def changes(
         self, touched: DataFrame, nearby: DataFrame, fresh: SimpleGraph, version: int
     ) -> DataFrame:
+        degrees = materialize(
+            touched.selectExpr("id", "nvl(degree, 0) AS degree")
+            .union(fresh.arcs.selectExpr("src", "1"))
+            .groupBy("id")
+            .agg(F.expr("sum(degree) AS degree"))
+        )
         grown = SimpleGraph(nearby.union(fresh.links))
-        degrees = touched.selectExpr("id", "nvl(degree, 0) AS degree")
+        if not is_broadcast(degrees):
+            grown.hubs = self._hubs(grown.links, degrees, version)
         closed = shared_neighbors(grown, fresh.links, degrees)
         # A triangle with several fresh sides is found from each of them.
         triangles = closed.selectExpr("sort_array(array(a, b, via)) AS corners").distinct()
-        totals = exprs(*(f"sum({name}) AS {name}" for name in ("degree", "triangles", "gained")))
-        gains = materialize(
-            touched.selectExpr("id", "0 AS degree", "0 AS triangles", "0 AS gained")
-            .union(fresh.arcs.selectExpr("src", "1", "0", "0"))
-            .union(triangles.selectExpr("explode(corners)", "0", "1", "1"))
+        return (
+            degrees.selectExpr("id", "degree", "0 AS closed")
+            .union(triangles.selectExpr("explode(corners)", "0", "1"))
             .groupBy("id")
-            .agg(*totals)
+            .agg(*exprs("max(degree) AS degree", "sum(closed) AS closed"))
+            .selectExpr("id", "degree", "0L AS triangles", "0L AS gained", "closed")
         )
-        return gains.unionByName(self.vertices.matching(gains, version)).groupBy("id").agg(*totals)
 
     def result(self) -> DataFrame:
-        return self.vertices.read().drop("degree")
+        counts = (f"{name} + nvl(closed, 0) AS {name}" for name in ("triangles", "gained"))
+        return self.vertices.read().selectExpr("id", *counts)
+
+    def _hubs(self, links: DataFrame, degrees: DataFrame, before: int) -> HotKeys:
+        """The hubs among the stored vertices and a batch's ``degrees``, without reading ``links``.
+
+        Parquet skips the pages of the vertex table that hold no hub.
+        """
+        known = self.vertices.uncombined(before).select("id", "degree").union(degrees)
+        busiest = known.where(f"degree >= {hot_key_rows(self.spark)}").groupBy("id").max("degree")
+        return CountedKeys(links, "a", "b", counts=busiest)
 
 
 class LiveDistances(GrowingGraphJob):

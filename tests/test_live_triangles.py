@@ -6,7 +6,10 @@ from itertools import pairwise
 import pytest
 
 from hopweave import Graph
+from hopweave.operators.neighbors import shared_neighbors
 from hopweave.plans.checkpoints import Checkpoint
+from hopweave.plans.skew import CountedKeys
+from hopweave.sources import versioned
 from hopweave.streaming import growth
 from tests import brute_force
 from tests.helpers import graph_of, rows_of, table_of
@@ -60,3 +63,49 @@ def test_null_repeated_and_missing_events_add_no_triangle(request, session, tmp_
         before, now = corners(STORED), corners(edges)
         ids = brute_force.neighbors_of(edges, [70])
         assert sorted(job.result().collect()) == sorted((v, now[v], now[v] - before[v]) for v in ids)
+
+
+def counts_after(added: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+    before, now = corners(STORED), corners(STORED + added)
+    return sorted((v, now[v], now[v] - before[v]) for v in brute_force.neighbors_of(STORED + added))
+
+
+def test_a_batch_writes_its_gains_without_reading_the_stored_counts(spark, tmp_path, monkeypatch):
+    job, files = growth.LiveTriangles(graph_of(spark, STORED), str(tmp_path)), []
+
+    def add(rows, version, add=job.vertices.add):
+        files.extend(rows.inputFiles())
+        add(rows, version)
+
+    monkeypatch.setattr(job.vertices, "add", add)
+    job.absorb(table_of(spark, "src dst", [(1, 3), (20, 21)]), 1)
+    assert files and not any("/vertices/" in file for file in files)
+    assert sorted(job.result().collect()) == counts_after([(1, 3), (20, 21)])
+
+
+def test_old_and_new_hubs_are_known_from_the_degrees(strained_spark, tmp_path, monkeypatch):
+    def shared(simple, pairs, degrees):
+        seen.append((simple.hubs, dict(degrees.collect())))
+        return shared_neighbors(simple, pairs, degrees)
+
+    job, seen = growth.LiveTriangles(graph_of(strained_spark, STORED), str(tmp_path)), []
+    monkeypatch.setattr(growth, "shared_neighbors", shared)
+    new_hub = [(99, leaf) for leaf in range(1, 21)]
+    job.absorb(table_of(strained_spark, "src dst", new_hub), 1)
+    [(hubs, degrees)] = seen
+    assert isinstance(hubs, CountedKeys) and set(hubs.slices) == {0, 99}
+    assert degrees[99] == 20 and 0 not in degrees
+    assert sorted(job.result().collect()) == counts_after(new_hub)
+
+
+def test_gains_add_to_whole_stored_counts_and_survive_merging(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_PARTIAL_VERSIONS", 2)
+    job, added = growth.LiveTriangles(graph_of(spark, STORED), str(tmp_path)), [(20, 21)]
+    assert sorted(job.result().collect()) == counts_after([])
+    whole = [(0, 39, 5, 1), (20, 2, 1, 1), (21, 2, 1, 1)]
+    job.vertices.add(table_of(spark, "id degree triangles gained", whole), 1)
+    job.arcs.add(table_of(spark, "src dst", [(20, 21), (21, 20)]), 1)
+    for version, edge in enumerate([(21, 22), (20, 22), (1, 3)], 2):
+        job.absorb(table_of(spark, "src dst", [edge]), version)
+        added.append(edge)
+        assert sorted(job.result().collect()) == counts_after(added)
