@@ -37,11 +37,7 @@ def shared_neighbors(
     Pass ``degrees`` if they are known for all ends of the pairs; rough ones will do.
     """
     sided = _with_sides(pairs, simple.degrees if degrees is None else degrees)
-    closing = simple.links.selectExpr("a AS next_a", "b AS next_b")
-    if is_broadcast(sided):
-        # For few pairs, only the links at their busier ends are shuffled.
-        at_busy_ends = simple.arcs.join(sided.selectExpr("busy AS src"), "src", "left_semi")
-        closing = at_busy_ends.selectExpr("least(src, dst) next_a", "greatest(src, dst) next_b")
+    closing = _closing_links(simple, sided)
     return _closed(simple, sided, _first_steps(simple, sided), closing).selectExpr("a", "b", "via")
 
 
@@ -96,11 +92,23 @@ def root_neighbors(graph: Graph, roots: DataFrame) -> DataFrame:
 
 
 def near_pairs(simple: SimpleGraph, pairs: DataFrame, max_hops: int) -> DataFrame:
-    """Those of the distinct ``pairs (a < b)`` that lie within ``max_hops``, with ``hops``."""
-    found = []
-    for hops in range(1, max_hops + 1):
-        pairs = materialize(pairs.join(found[-1], ["a", "b"], "left_anti") if found else pairs)
-        joined = _joined_by_walk(simple, pairs, hops)
+    """Those of the distinct ``pairs (a < b)`` that lie within ``max_hops``, with ``hops``.
+
+    A pair's first steps are taken once and serve the walks of every length.
+    """
+    pairs = materialize(pairs)
+    if max_hops == 1:
+        return materialize(_joined_by_walk(simple, pairs, 1).selectExpr("a", "b", "1 AS hops"))
+    sided = _with_sides(pairs, simple.degrees)
+    steps = _short_walks(simple, sided)
+    if max_hops > 2:
+        steps = materialize(steps)
+    shortest = steps.where(f"hops <= {max_hops}").groupBy("a", "b").agg(F.expr("min(hops) AS hops"))
+    found, steps = [materialize(shortest)], steps.where("hops IS NULL").drop("hops")
+    for hops in range(3, max_hops + 1):
+        steps = lookup(steps, found[-1], "a", "left_anti", scope=["b"], hot=simple.hubs)
+        steps = materialize(steps)
+        joined = _joined_after(simple, sided, steps, hops)
         found.append(materialize(joined.selectExpr("a", "b", f"{hops} AS hops")))
     return union_all(found)
 
@@ -111,8 +119,9 @@ def pair_separation(graph: Graph, requests: DataFrame, max_hops: int = 3) -> Dat
     A pair is ``near`` if it is at most ``max_hops`` apart, and only then has ``hops``. It is
     ``unknown`` if an end is not a vertex, and otherwise ``far``.
     """
-    near = near_pairs(graph.simple, links_of(requests), max_hops)
-    checked = lookup_ends(requests, measured(graph.ids.selectExpr("id", "true AS known")))
+    near = near_pairs(graph.simple.with_counted_hubs(), links_of(requests), max_hops)
+    known = measured(_vertex_ids(graph).selectExpr("id", "true AS known"))
+    checked = materialize(lookup_ends(requests, known))
     answered = answer_requests(checked, near).withColumn(
         "hops", F.expr("if(src_known AND src = dst, 0, hops)")
     )
@@ -122,6 +131,17 @@ def pair_separation(graph: Graph, requests: DataFrame, max_hops: int = 3) -> Dat
     return answered.select(*requests.columns, *exprs(status, "hops"))
 
 
+def _vertex_ids(graph: Graph) -> DataFrame:
+    """:attr:`Graph.ids`, with the help of the degrees if the graph is large enough to store them.
+
+    They name the ends of all links, so only the edges that make no link can add a vertex.
+    """
+    if is_broadcast(graph.simple.links):
+        return graph.ids
+    named = graph.listed.select("id").union(graph.simple.degrees.select("id"))
+    return Graph(named, graph.edges.where("(src <> dst) IS NOT TRUE")).ids
+
+
 def _with_sides(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
     """Name each pair's ``quiet`` and ``busy`` end; drop pairs with an end that has no degree."""
     return measured(
@@ -134,29 +154,42 @@ def _with_sides(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
     )
 
 
-def _first_steps(simple: SimpleGraph, sided: DataFrame) -> DataFrame:
-    """Step from each pair's quiet end to its neighbours ``via``, other than the busy end.
+def _first_steps(simple: SimpleGraph, sided: DataFrame, direct: bool = False) -> DataFrame:
+    """Step from each pair's quiet end to its neighbours ``via``; to the busy end if ``direct``.
 
-    ``next_a < next_b`` is the pair that then remains to be joined.
+    ``next_a <= next_b`` is the pair that then remains to be joined, equal after a direct step.
     """
     arcs = simple.arcs.selectExpr("src AS quiet", "dst AS via")
-    steps = lookup(arcs, sided, "quiet", "inner", hot=simple.hubs).where("via <> busy")
-    return steps.selectExpr(
+    steps = lookup(arcs, sided, "quiet", "inner", hot=simple.hubs)
+    return (steps if direct else steps.where("via <> busy")).selectExpr(
         "a", "b", "via", "least(via, busy) AS next_a", "greatest(via, busy) AS next_b"
     )
 
 
+def _closing_links(simple: SimpleGraph, sided: DataFrame) -> DataFrame:
+    """The links ``(next_a, next_b)`` that can follow a first step; some may come twice."""
+    if not is_broadcast(sided):
+        return simple.links.selectExpr("a AS next_a", "b AS next_b")
+    # For few pairs, only the links at their busier ends are shuffled.
+    at_busy_ends = simple.arcs.join(sided.selectExpr("busy AS src"), "src", "left_semi")
+    return at_busy_ends.selectExpr("least(src, dst) next_a", "greatest(src, dst) next_b")
+
+
 def _closed(
-    simple: SimpleGraph, sided: DataFrame, steps: DataFrame, closing: DataFrame
+    simple: SimpleGraph,
+    sided: DataFrame,
+    steps: DataFrame,
+    closing: DataFrame,
+    how: str = "left_semi",
 ) -> DataFrame:
-    """The ``steps`` whose remaining pair is in ``closing (next_a, next_b)``.
+    """The ``steps`` whose remaining pair is in ``closing (next_a, next_b)``; all in a left join.
 
     Many steps leave the same pair only if they lead to a hub and share a much-asked-for busy end.
     Those are spread over slices, and only the few closing pairs of that kind are copied to each.
     """
     asked, key = HotKeys(sided, "busy"), ["next_a", "next_b"]
     if is_broadcast(closing) or not simple.hubs or not asked:
-        return steps.join(closing, key, "left_semi")
+        return steps.join(closing, key, how)
     cases = " ".join(
         f"WHEN {simple.hubs.contain(hub)} AND {asked.contain(busy)} THEN {busy}"
         for hub, busy in (key, reversed(key))
@@ -164,7 +197,14 @@ def _closed(
     crowded = f"CASE {cases} END"
     sliced = steps.selectExpr("*", f"{asked.one_slice(crowded, ['a', 'b'])} AS _slice")
     copied = closing.selectExpr("*", f"explode({asked.all_slices(crowded)}) AS _slice")
-    return sliced.join(copied, [*key, "_slice"], "left_semi")
+    return sliced.join(copied, [*key, "_slice"], how)
+
+
+def _short_walks(simple: SimpleGraph, sided: DataFrame) -> DataFrame:
+    """All first steps, with ``hops``: 1 if one reaches the busy end, 2 if a link then does."""
+    links = _closing_links(simple, sided).selectExpr("*", "2 AS hops")
+    steps = _closed(simple, sided, _first_steps(simple, sided, direct=True), links, "left")
+    return steps.selectExpr("a", "b", "next_a", "next_b", "if(next_a = next_b, 1, hops) AS hops")
 
 
 def _joined_by_walk(simple: SimpleGraph, pairs: DataFrame, length: int) -> DataFrame:
@@ -175,6 +215,13 @@ def _joined_by_walk(simple: SimpleGraph, pairs: DataFrame, length: int) -> DataF
         return shared_neighbors(simple, pairs).selectExpr("a", "b").distinct()
     sided = _with_sides(pairs, simple.degrees)
     steps = materialize(_first_steps(simple, sided).drop("via"))
+    return _joined_after(simple, sided, steps, length)
+
+
+def _joined_after(
+    simple: SimpleGraph, sided: DataFrame, steps: DataFrame, length: int
+) -> DataFrame:
+    """:func:`_joined_by_walk` for pairs whose first ``steps`` are stored already."""
     remaining = steps.selectExpr("next_a AS a", "next_b AS b").distinct()
     closing = measured(_joined_by_walk(simple, remaining, length - 1).toDF("next_a", "next_b"))
     return _closed(simple, sided, steps, closing).selectExpr("a", "b").distinct()
