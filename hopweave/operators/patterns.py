match_graph_pattern: grow a symmetric pattern only once

Symptom: A ring was searched once for each of its four names, although the four searches differ only in naming, and the edges were sampled twice for hubs.
Evidence: On 3.2 million edges it read 31.8 million rows in 32 scans (17 of the ranked edges) and 57 stages, and shuffled 448 MB.
Fix: A pattern that looks the same from every name is grown once and its matches are turned. Other patterns, and strict or several vertex conditions, still filter the edges first. Hubs come from the degrees.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 942 -> 520 s, shuffle 5.71 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 2.11 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 306 -> 306 MB; at 6 GB of input CPU 3528 -> 1779 s, shuffle 34.33 -> 13.26 GB, spill 0.00 -> 0.00 GB, read 24.07 -> 12.56 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 922 -> 508 s, shuffle 5.41 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 1.86 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 303 -> 303 MB.

@@ -3,9 +3,12 @@
 Joining the pattern's edges in a row would pair the edges into a hub with the edges out of it.
 Instead each match is grown from its best-connected vertex, and only to less connected ones (Chiba
 and Nishizeki, 1985). The branches that grow from there are joined where they meet.
+
+That vertex can have any of the pattern's names. A pattern that looks the same from each of them, as
+a ring does, is grown from one name only, and its matches are then turned to give the others.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -13,9 +16,9 @@ from pyspark.sql import functions as F
 
 from hopweave.functions.columns import Expression
 from hopweave.graph import Graph, links_of
-from hopweave.plans.checkpoints import materialize
+from hopweave.plans.checkpoints import Checkpoint, materialize
 from hopweave.plans.iteration import union_all
-from hopweave.plans.skew import HotKeys, lookup, lookup_ends, lookup_repeats, measured
+from hopweave.plans.skew import CountedKeys, HotKeys, lookup, lookup_ends, lookup_repeats, measured
 
 PatternEdge = tuple[str, str]
 
@@ -40,19 +43,67 @@ def match_pattern(
     if unknown := {*conditions, *(name for edge in forbidden for name in edge)} - set(names):
         raise ValueError(f"no required edge has the names {sorted(unknown)}")
 
-    usable = _ranked(graph.edges.where(edge_condition))
-    hubs = HotKeys(usable, "src", "dst")
+    edges = graph.edges.where(edge_condition).where("src <> dst").select("src", "dst")
+    distinct = Checkpoint(edges.distinct(), ends="2 * count(*)")
+    degrees = measured(Graph.from_edges(distinct.rows).ends.groupBy("id").count())
+    hubs = CountedKeys(distinct.rows, "src", "dst", counts=degrees)
+    usable = _ranked(distinct.rows, degrees, hubs)
     tables = {edge: usable.toDF(*edge, *(f"{name}_degree" for name in edge)) for edge in required}
-    for name, condition in conditions.items():
-        allowed = measured(graph.vertices.where(condition).select("id")).toDF(name)
-        for edge in (edge for edge in tables if name in edge):
-            tables[edge] = lookup(tables[edge], allowed, name, "left_semi", hot=hubs)
-
-    matches = union_all([_join_all(_branches(top, tables, hubs)) for top in names])
+    allowed = {name: _allowed(graph, condition, degrees) for name, condition in conditions.items()}
+
+    # Turned matches can be tested only at the end. That pays for one condition which an average
+    # match meets in some turn; stricter ones do better to thin out the edges first.
+    is_loose = len(allowed) < 2 and all(
+        ids.metrics["ends"] * len(names) > distinct.metrics["ends"] for ids in allowed.values()
+    )
+    if is_loose and (turns := _turns(names, required)):
+        grown = _join_all(_branches(names[0], tables, hubs))
+        turned = F.stack(F.lit(len(turns)), *(turn[name] for turn in turns for name in names))
+        matches = _restricted(grown.select(turned.alias(*names)), allowed, hubs)
+    else:
+        tables = {edge: _restricted(table, allowed, hubs) for edge, table in tables.items()}
+        matches = union_all([_join_all(_branches(top, tables, hubs)) for top in names])
     matches = matches.where(" AND ".join(f"{x} <> {y}" for x, y in combinations(names, 2)))
     return _without_edges(matches, graph.edges, forbidden).select(*names)
 
 
+def _allowed(graph: Graph, condition: Expression, degrees: DataFrame) -> Checkpoint:
+    """The ``degrees`` of the vertices that meet ``condition``, and their sum as ``ends``."""
+    passing = degrees.join(graph.vertices.where(condition).select("id"), "id", "left_semi")
+    return Checkpoint(passing, ends="nvl(sum(count), 0)")
+
+
+def _restricted(rows: DataFrame, allowed: Mapping[str, Checkpoint], hubs: HotKeys) -> DataFrame:
+    """The rows in which each name has one of the ids that are ``allowed`` for it."""
+    for name, ids in allowed.items():
+        if name in rows.columns:
+            rows = lookup(rows, ids.rows.select("id").toDF(name), name, "left_semi", hot=hubs)
+    return rows
+
+
+def _turns(names: Sequence[str], required: Sequence[PatternEdge]) -> list[dict[str, str]]:
+    """For each name, a renaming that makes it the first and keeps the ``required`` edges.
+
+    The list is empty unless every name has one.
+    """
+    edges = set(map(tuple, required))
+
+    def completions(turn: dict[str, str]) -> Iterator[dict[str, str]]:
+        if any((turn[x], turn[y]) not in edges for x, y in edges if x in turn and y in turn):
+            return
+        if not (left := [name for name in names if name not in turn]):
+            yield turn
+        for free in (name for name in names if name not in turn.values()):
+            yield from completions(turn | {left[0]: free})
+
+    turns = []
+    for name in names:
+        if (turn := next(completions({name: names[0]}), None)) is None:
+            return []
+        turns.append(turn)
+    return turns
+
+
 def _without_edges(rows: DataFrame, edges: DataFrame, pairs: Sequence[PatternEdge]) -> DataFrame:
     """The rows with no edge along any of the ``pairs``; one pass serves a pair's two directions."""
     left = list(dict.fromkeys(map(tuple, pairs)))
@@ -68,11 +119,9 @@ def _without_edges(rows: DataFrame, edges: DataFrame, pairs: Sequence[PatternEdg
     return rows
 
 
-def _ranked(edges: DataFrame) -> DataFrame:
-    """The distinct edges with the degree of each end. Vertices rank by degree, then by id."""
-    pairs = Graph.from_edges(materialize(edges.where("src <> dst").select("src", "dst").distinct()))
-    degrees = measured(pairs.ends.groupBy("id").count())
-    ranked = lookup_ends(pairs.edges, degrees)
+def _ranked(edges: DataFrame, degrees: DataFrame, hubs: HotKeys) -> DataFrame:
+    """The edges with the degree of each end. Vertices rank by degree, then by id."""
+    ranked = lookup_ends(edges, degrees, hot=hubs)
     return materialize(ranked.select("src", "dst", "src_count", "dst_count"))
 
 
@@ -96,7 +145,9 @@ def _branches(top: str, tables: Mapping[PatternEdge, DataFrame], hubs: HotKeys)
             branches[edge] = grown.select(*dict.fromkeys([top, near, far]))
             if far not in queue:
                 queue.append(far)
-                candidates[far] = grown.select(top, "ceiling", far).distinct()
+                reached = grown.select(top, "ceiling", far)
+                # The edges are distinct, so only longer branches can reach a vertex twice.
+                candidates[far] = reached if near == top else reached.distinct()
     if left:
         raise ValueError("the required edges must be connected")
     return list(branches.values())
